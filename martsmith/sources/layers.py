@@ -1,0 +1,24 @@
+"""Where a warehouse keeps things: one folder per layer, and in it one folder per table."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from martsmith.scratch import fresh_folder
+from martsmith.sources.table import Layout, Table
+
+
+class Layers:
+    """A warehouse location. Without one, a new folder in the cluster's shared space is used."""
+
+    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+        self.spark = spark
+        self.location = location or fresh_folder(spark, "warehouse")
+
+    def folder(self, layer: str, name: str) -> str:
+        """The path of something called ``name`` in a layer such as ``marts``."""
+        return f"{self.location}/{layer}/{name}"
+
+    def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
+        """A table of a layer, which need not exist yet."""
+        return Table(self.spark, self.folder(layer, name), layout)
