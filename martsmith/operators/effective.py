@@ -6,13 +6,15 @@ A history has the columns ``valid_from`` (inclusive) and ``valid_to`` (exclusive
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import day_number, instant
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import lookup, needed_by
+from martsmith.scratch import written
 
 _FIRST_DAY = -(2**31)
 _LAST_DAY = 2**31 - 1
@@ -26,81 +28,87 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= at) & still_valid)
 
 
-def join_effective(
-    facts: DataFrame,
-    history: DataFrame,
-    key: str,
-    at: str,
-    columns: Sequence[str],
-    *,
-    tie_break: Sequence[str] = (),
-    match_column: str | None = None,
-) -> DataFrame:
-    """Add to each fact the ``columns`` of the one version in effect on the date of ``at``.
+@dataclass(frozen=True)
+class Versions:
+    """A history prepared for effective-dated joins. Build it with :meth:`of`.
 
     Versions cover whole days: from the date of ``valid_from`` up to, excluding, the date of
-    ``valid_to``. Of several that cover the day, the earliest wins (by ``valid_from``, then
-    ``tie_break``). If none does, or ``at`` is null, the key's earliest version stands in. A key
-    without versions gives nulls. ``match_column`` says which it was: ``covered``, ``fallback`` or
-    ``none``. Facts are never lost or multiplied, whatever gaps and overlaps the history has.
-
-    The facts pass through a single join and no aggregate, so they may also be a stream.
-    """
-    day = F.col("_day")
-    in_block = (day >= F.col("_from")) & (day < F.col("_until"))
-    dated = facts.withColumn("_day", F.coalesce(day_number(at), F.lit(_FIRST_DAY)))
-    blocks = _version_blocks(history, key, columns, tie_break)
-
-    # Later versions start no sooner, so if the first that has not ended has not begun either,
-    # none covers the day.
-    first_unended = F.get(F.filter("_versions", lambda version: version["end"] > day), 0)
-    joined = lookup(dated, blocks, key, where=in_block).withColumn("_candidate", first_unended)
-    covered = F.col("_candidate.start") <= day
-    values = F.when(covered, F.col("_candidate.values")).otherwise(F.col("_earliest"))
-
-    added = [values[name].alias(name) for name in columns]
-    if match_column:
-        fallback = F.col("_earliest").isNotNull()
-        kind = F.when(covered, "covered").when(fallback, "fallback").otherwise("none")
-        added.append(kind.alias(match_column))
-    return joined.select(*facts.columns, *added)
-
-
-def _version_blocks(
-    history: DataFrame, key: str, columns: Sequence[str], tie_break: Sequence[str]
-) -> DataFrame:
-    """Pack each key's versions, in order, into small blocks that divide all of time.
-
-    A fact then meets one block rather than each version of its key. Most keys have one block.
+    ``valid_to``. Of several that cover a day, the earliest wins. If none does, the key's earliest
+    version stands in. Gaps and overlaps therefore never lose or multiply a fact.
     """
-    # Of the versions that end on the same day only the earliest can win. That leaves a key no more
-    # rows than the calendar has days, however many versions it has, and makes the window safe.
-    end = F.coalesce(day_number("valid_to"), F.lit(_LAST_DAY)).alias("end")
-    version = F.struct("valid_from", *tie_break, F.struct(*columns).alias("values"))
-    contenders = history.groupBy(key, end).agg(F.min(version).alias("version"))
-
-    in_order = Window.partitionBy(key).orderBy("version")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    is_last = F.lead("end").over(in_order).isNull()
-    placed = contenders.select(
-        key,
-        "end",
-        "version.values",
-        day_number("version.valid_from").alias("start"),
-        F.row_number().over(in_order).alias("place"),
-        F.coalesce(F.max("end").over(before), F.lit(_FIRST_DAY)).alias("_from"),
-        F.when(is_last, _LAST_DAY).otherwise(F.max("end").over(so_far)).alias("_until"),
-        F.first("version.values").over(so_far).alias("_earliest"),
-    )
-    packed = F.sort_array(F.collect_list(F.struct("place", "start", "end", "values")))
-    return (
-        placed.groupBy(key, F.ceil(F.col("place") / _VERSIONS_PER_BLOCK).alias("block"))
-        .agg(
+
+    key: str
+    columns: Sequence[str]
+    blocks: DataFrame
+
+    @classmethod
+    def of(
+        cls, history: DataFrame, key: str, columns: Sequence[str], tie_break: Sequence[str] = ()
+    ) -> Versions:
+        """Pack each key's versions, by ``valid_from`` and ``tie_break``, into small blocks.
+
+        A key's blocks divide all of time, so a fact meets one block rather than each version of
+        its key. Most keys have a single block.
+        """
+        # Of the versions that end on one day only the earliest can win. That leaves a key no more
+        # rows than the calendar has days, however many versions it has, and makes the window safe.
+        end = F.coalesce(day_number("valid_to"), F.lit(_LAST_DAY)).alias("end")
+        version = F.struct("valid_from", *tie_break, F.struct(*columns).alias("values"))
+        contenders = history.groupBy(key, end).agg(F.min(version).alias("version"))
+
+        in_order = Window.partitionBy(key).orderBy("version")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        is_last = F.lead("end").over(in_order).isNull()
+        placed = contenders.select(
+            key,
+            "end",
+            "version.values",
+            day_number("version.valid_from").alias("start"),
+            F.row_number().over(in_order).alias("place"),
+            F.coalesce(F.max("end").over(before), F.lit(_FIRST_DAY)).alias("_from"),
+            F.when(is_last, _LAST_DAY).otherwise(F.max("end").over(so_far)).alias("_until"),
+            F.first("version.values").over(so_far).alias("_earliest"),
+        )
+        packed = F.sort_array(F.collect_list(F.struct("place", "start", "end", "values")))
+        block = F.ceil(F.col("place") / _VERSIONS_PER_BLOCK).alias("block")
+        blocks = placed.groupBy(key, block).agg(
             F.min("_from").alias("_from"),
             F.max("_until").alias("_until"),
             F.first("_earliest").alias("_earliest"),
             packed.alias("_versions"),
         )
-        .drop("block")
-    )
+        return cls(key, columns, blocks.drop("block"))
+
+    def stored(self) -> Versions:
+        """The same versions, written once for a job that joins them again and again."""
+        return replace(self, blocks=written(self.blocks, "versions"))
+
+    def needed_by(self, batch: DataFrame) -> Versions:
+        """Only the versions of the keys in a small ``batch``."""
+        return replace(self, blocks=needed_by(self.blocks, batch, self.key))
+
+    def attach(self, facts: DataFrame, at: str, match_column: str | None = None) -> DataFrame:
+        """Add to each fact the ``columns`` of the version in effect on the date of ``at``.
+
+        A null date takes the earliest version, and a key without versions gives nulls.
+        ``match_column`` says which it was: ``covered``, ``fallback`` or ``none``. The facts pass
+        through a single join and no aggregate, so they may also be a stream.
+        """
+        day = F.col("_day")
+        dated = facts.withColumn("_day", F.coalesce(day_number(at), F.lit(_FIRST_DAY)))
+        in_block = (day >= F.col("_from")) & (day < F.col("_until"))
+        joined = lookup(dated, self.blocks, self.key, where=in_block)
+
+        # Later versions start no sooner, so if the first that has not ended has not begun either,
+        # none covers the day.
+        first_unended = F.get(F.filter("_versions", lambda version: version["end"] > day), 0)
+        covered = F.col("_candidate.start") <= day
+        values = F.when(covered, F.col("_candidate.values")).otherwise(F.col("_earliest"))
+
+        added = [values[name].alias(name) for name in self.columns]
+        if match_column:
+            has_versions = F.col("_earliest").isNotNull()
+            kind = F.when(covered, "covered").when(has_versions, "fallback").otherwise("none")
+            added.append(kind.alias(match_column))
+        return joined.withColumn("_candidate", first_unended).select(*facts.columns, *added)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.columns import Names, all_of, names
+from martsmith.functions.columns import Names, names
 from martsmith.functions.dates import instant, seconds_between
 
 _EPOCH = datetime(1970, 1, 1)
@@ -29,14 +29,22 @@ def lookup(
     the join and pin the hot key to one task. Comparing with ``<=>`` gives the join partitioning
     expressions of its own, which rules that out. Null keys still match nothing.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; ``where`` is a further condition.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``where`` narrows the match.
     """
-    renamed = {name: f"_other_{name}" for name in names(on)}
-    keyed = other.where(all_of(F.col(name).isNotNull() for name in renamed))
-    condition = all_of(F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items())
-    if where is not None:
-        condition &= where
-    return rows.join(keyed.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    aliases = {name: f"_other_{name}" for name in names(on)}
+    keyed = other.where(" AND ".join(f"`{name}` IS NOT NULL" for name in aliases))
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
+    condition = same_key if where is None else same_key & where
+    return rows.join(keyed.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def needed_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in ``batch``.
+
+    Looking a small batch up in a large table would shuffle the table. Narrowing it first lets Spark
+    broadcast the batch's keys, if it finds them few, and filter the table as it is scanned.
+    """
+    return lookup(table, batch.select(key).distinct(), key, "left_semi")
 
 
 def flag_followed(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import date_key
 from martsmith.operators import snapshots
 from martsmith.operators.changes import ChangeFeed, ChangeHistory, Replica
-from martsmith.operators.effective import as_of, join_effective
+from martsmith.operators.effective import Versions, as_of
 from martsmith.operators.extracts import Extracts
 from martsmith.operators.history import History, recover_history
 from martsmith.operators.rows import first_rows, labelled_union
@@ -140,15 +140,10 @@ def fact_customer_moves(
 def join_effective_dated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order with the address true on its date, in spite of gaps and overlaps in the log."""
     shop = Shop(spark, source_dir)
-    return join_effective(
-        shop.orders().select("order_id", "customer_id", "order_date"),
-        shop.source("customer_address_history"),
-        "customer_id",
-        "order_date",
-        ["history_id", *_LOGGED],
-        tie_break=["history_id"],
-        match_column="match_kind",
-    )
+    logged = shop.source("customer_address_history")
+    addresses = Versions.of(logged, "customer_id", ["history_id", *_LOGGED], ["history_id"])
+    orders = shop.orders().select("order_id", "customer_id", "order_date")
+    return addresses.attach(orders, "order_date", match_column="match_kind")
 
 
 def history_as_of(

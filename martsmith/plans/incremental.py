@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import date_key, date_key_of, instant
-from martsmith.operators.joins import lookup
+from martsmith.operators.effective import Versions
+from martsmith.operators.joins import needed_by
 from martsmith.operators.merge import MergeResult, upsert, write_changes
 from martsmith.operators.rows import latest
 from martsmith.plans import models
@@ -81,7 +82,7 @@ class OrderFactLoader:
         self.shop = shop
         self.table = table
         # Every run joins the customer versions, so their history is worked out only once.
-        self._customers = written(shop.customer_keys(), "customer-keys")
+        self._customers = shop.customer_keys().stored()
 
     def load_once(self, *extra_columns: Column) -> None:
         """Load the whole fact from the database tables, unless it is stored already."""
@@ -106,8 +107,13 @@ class OrderFactLoader:
     def _latest_facts(self, events: DataFrame) -> DataFrame:
         shop = self.shop
         lines = latest(events, "order_item_id", EVENT_ORDER)
-        facts = models.event_facts(lines, self._customers, shop.dim_products(), shop.dim_employees())
-        paid = models.with_payments(facts, _payments_for(shop, events))
+        facts = models.event_facts(
+            lines,
+            self._customers.needed_by(events),
+            needed_by(shop.dim_products(), events, "product_id"),
+            shop.dim_employees(),
+        )
+        paid = models.with_payments(facts, needed_by(shop.payments(), events, "order_id"))
         return paid.select(*FACT_COLUMNS, *EVENT_ORDER)
 
     def _report(self, step: str, result: MergeResult) -> MergeResult:
@@ -126,7 +132,8 @@ def fact_order_lifecycle(
 
     feed = shop.source("order_feed")
     headers = feed.select("order_id", "order_status", "order_date", "ship_date", *EVENT_ORDER)
-    progress = _milestones(latest(headers, "order_id", EVENT_ORDER), _payments_for(shop, feed))
+    payments = needed_by(shop.payments(), feed, "order_id")
+    progress = _milestones(latest(headers, "order_id", EVENT_ORDER), payments)
     upsert(table, progress, "order_id", newer_by=_recency())
     return table.read().drop(*EVENT_ORDER)
 
@@ -199,10 +206,10 @@ def rekey_facts(
     return repair_customer_keys(table, shop.customer_keys())
 
 
-def repair_customer_keys(table: Table, customers: DataFrame) -> DataFrame:
+def repair_customer_keys(table: Table, customers: Versions) -> DataFrame:
     """Choose each stored line's customer version anew, store those that differ, and list them."""
     stored = table.scan().withColumnRenamed("customer_key", "old_customer_key")
-    rekeyed = models.with_customer_key(stored, customers, "order_date")
+    rekeyed = customers.attach(stored, "order_date")
     differs = ~F.col("customer_key").eqNullSafe(F.col("old_customer_key"))
     repairs = written(rekeyed.where(differs), "key-repairs")
     write_changes(table, repairs, "order_item_id")
@@ -218,8 +225,3 @@ def _no_event() -> Column:
 def _recency() -> list[Column]:
     """The later update wins. At equal times the database beats the feed, then the later event."""
     return [F.col("updated_at"), F.col("event_id").isNull(), F.col("event_id")]
-
-
-def _payments_for(shop: Shop, events: DataFrame) -> DataFrame:
-    """The payments of the orders in a batch, so that a small batch does not sum them all."""
-    return lookup(shop.payments(), events.select("order_id").distinct(), "order_id", "left_semi")

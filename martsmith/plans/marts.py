@@ -112,7 +112,7 @@ def fact_payments(
     """Payment fact on the dimensions of the order fact, keyed to the customer when they paid."""
     shop = Shop(spark, source_dir, run_time)
     payments = lookup(shop.payments(), shop.orders(), "order_id")
-    keyed = models.with_customer_key(payments, shop.customer_keys(), "paid_at")
+    keyed = shop.customer_keys().attach(payments, "paid_at")
     fact = keyed.select(
         "payment_id",
         "order_id",

@@ -13,7 +13,7 @@ from martsmith.functions.keys import surrogate_key
 from martsmith.functions.money import cents, discounted, or_zero
 from martsmith.functions.text import full_name, lower_case
 from martsmith.operators.calendar import calendar, date_spine
-from martsmith.operators.effective import join_effective
+from martsmith.operators.effective import Versions
 from martsmith.operators.joins import lookup
 from martsmith.operators.rows import fill_nulls
 from martsmith.operators.snapshots import OnDifference, Snapshot
@@ -198,18 +198,18 @@ def dim_date(spark: SparkSession, run_time: datetime, start: date = CALENDAR_STA
     return calendar(date_spine(spark, start, run_time.date() + CALENDAR_HORIZON))
 
 
-def with_customer_key(rows: DataFrame, customers: DataFrame, at: str) -> DataFrame:
-    """Add the key of the customer version that was true on the date of ``at``."""
-    return join_effective(rows, customers, "customer_id", at, ["customer_key"])
+def customer_keys(dimension: DataFrame) -> Versions:
+    """The customer dimension, prepared to give a fact the key of the version true on its date."""
+    return Versions.of(dimension, "customer_id", ["customer_key"])
 
 
 def with_order_keys(
-    orders: DataFrame, customers: DataFrame | None = None, employees: DataFrame | None = None
+    orders: DataFrame, customers: Versions | None = None, employees: DataFrame | None = None
 ) -> DataFrame:
     """Add the date key, and the key into each dimension that is given."""
     orders = orders.withColumn("order_date_key", date_key("order_date"))
     if customers is not None:
-        orders = with_customer_key(orders, customers, "order_date")
+        orders = customers.attach(orders, "order_date")
     if employees is not None:
         orders = lookup(orders, employees.select("employee_id", "employee_key"), "employee_id")
     return orders
@@ -231,7 +231,7 @@ def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 def fact_orders(
     items: DataFrame,
     orders: DataFrame,
-    customers: DataFrame | None = None,
+    customers: Versions | None = None,
     products: DataFrame | None = None,
     employees: DataFrame | None = None,
     carry: Sequence[str] = (),
@@ -248,7 +248,7 @@ def fact_orders(
 
 
 def event_facts(
-    events: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame
+    events: DataFrame, customers: Versions, products: DataFrame, employees: DataFrame
 ) -> DataFrame:
     """Feed events with the keys and line measures of the order fact. They need no header."""
     keyed = with_order_keys(stg_order_events(events), customers, employees)

@@ -165,7 +165,7 @@ def scd7_as_was_as_is(
     shop = Shop(spark, source_dir, run_time)
     versions = written(shop.dim_customers(), "dim-customers")
     # The fact holds both the durable customer_id and the version's customer_key.
-    fact = models.with_customer_key(shop.orders_with_totals(), versions, "order_date")
+    fact = models.customer_keys(versions).attach(shop.orders_with_totals(), "order_date")
     revenue = fact.groupBy("customer_id", "customer_key").agg(total("net_amount_total").alias("net"))
 
     group = F.struct("region", "segment")

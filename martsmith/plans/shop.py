@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import instant
+from martsmith.operators.effective import Versions
 from martsmith.operators.extracts import EXTRACTED_AT, Extracts
 from martsmith.plans import models
 from martsmith.sources.shop_schema import SOURCES
@@ -70,10 +71,10 @@ class Shop:
             extracted = extracted.where(F.col(EXTRACTED_AT) < instant(before))
         return models.CUSTOMER_SNAPSHOT.versions(extracted)
 
-    def customer_keys(self, before: datetime | None = None) -> DataFrame:
+    def customer_keys(self, before: datetime | None = None) -> Versions:
         """All that keying a fact takes of the customer dimension: each version's key and range."""
         versions = self.customer_versions(before)
-        return versions.select(models.customer_key(), "customer_id", "valid_from", "valid_to")
+        return models.customer_keys(versions.select("*", models.customer_key()))
 
     def dim_customers(self) -> DataFrame:
         """The customer dimension."""
@@ -92,7 +93,7 @@ class Shop:
         return models.dim_date(self.spark, self.run_time)
 
     def fact_orders(
-        self, customers: DataFrame | None = None, carry: Sequence[str] = ()
+        self, customers: Versions | None = None, carry: Sequence[str] = ()
     ) -> DataFrame:
         """The whole order fact, keyed to ``customers`` if that dimension is stored already."""
         return models.fact_orders(

@@ -34,7 +34,13 @@ def open_star(
         "dim_employees": shop.dim_employees,
     }
     star = {name: derive[name]() for name in dimensions}
-    fact = models.fact_orders(shop.order_items(), shop.orders(), *map(star.get, derive))
+    fact = models.fact_orders(
+        shop.order_items(),
+        shop.orders(),
+        customers=shop.customer_keys() if "dim_customers" in star else None,
+        products=star.get("dim_products"),
+        employees=star.get("dim_employees"),
+    )
     return {**star, "dim_date": shop.dim_date(), "fact_orders": fact}.__getitem__
 
 

@@ -72,6 +72,12 @@ class CustomerHistoryModel(Model):
         models.CUSTOMER_SNAPSHOT.load(warehouse.table(self.name), runs)
 
 
+def _fact_orders(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, *dimensions: DataFrame
+) -> DataFrame:
+    return models.fact_orders(items, orders, models.customer_keys(customers), *dimensions)
+
+
 # The models in stages. Those of one stage need only earlier stages, and are built side by side.
 STAGES: tuple[tuple[Model, ...], ...] = (
     (
@@ -107,7 +113,7 @@ STAGES: tuple[tuple[Model, ...], ...] = (
         Model(
             "fact_orders",
             "marts",
-            models.fact_orders,
+            _fact_orders,
             inputs=(
                 "stg_order_items",
                 "int_orders_enriched",
@@ -157,11 +163,15 @@ class Warehouse:
         self.replay_extracts = replay_extracts
         self.stages = stages
         self.models = {model.name: model for stage in stages for model in stage}
+        self._tables = {
+            name: self.layers.table(model.layer, name, model.layout)
+            for name, model in self.models.items()
+            if not model.is_view
+        }
 
     def table(self, name: str) -> Table:
         """The table that holds a stored model."""
-        model = self.models[name]
-        return self.layers.table(model.layer, name, model.layout)
+        return self._tables[name]
 
     def is_built(self, name: str) -> bool:
         """Whether any build, in this session or an earlier one, has created the model."""

@@ -13,7 +13,6 @@ from martsmith.operators.joins import flag_followed, lookup
 from martsmith.operators.matching import linked_groups, match_identifiers
 from martsmith.operators.normalize import bridge
 from martsmith.operators.rows import earliest, union_all
-from martsmith.plans.models import with_customer_key
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import OFFER_SLOTS
@@ -50,7 +49,7 @@ def fact_page_views(
 ) -> DataFrame:
     """Factless fact of product page views: only keys, so it is measured by counting rows."""
     shop = Shop(spark, source_dir, run_time)
-    views = with_customer_key(_identified_views(shop), shop.customer_keys(), "viewed_at")
+    views = shop.customer_keys().attach(_identified_views(shop), "viewed_at")
     fact = with_product(views, shop.dim_products(), "product_key").select(
         "view_id",
         "viewed_at",

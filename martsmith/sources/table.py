@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder deletes it first: a job cannot read the table it is replacing, and a
-stop midway loses the table. So every write here goes to a new ``load=...`` folder, and only then
+stop midway loses the table. So every write here goes to a new ``load_id=`` folder, and only then
 is a pointer switched to it. Nothing is ever deleted, and running readers keep their files.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from martsmith.sources.pointer import Pointer
 
 FILE = "_file"
+_LOAD = "load_id"
 
 Notes = Mapping[str, object]
 
@@ -74,6 +75,7 @@ class Table:
         self.path = path
         self.layout = layout or Layout()
         self._pointer = Pointer(spark, f"{path}/_current")
+        self._listed: tuple[dict, DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -90,7 +92,11 @@ class Table:
     def scan(self, where: Column | None = None) -> DataFrame:
         """Like :meth:`read`, with the partition column and each row's ``FILE`` as well."""
         current = self._current()
-        rows = self._scan(current["paths"], StructType.fromJson(current["schema"]))
+        # Published files never change, so they are listed once per version.
+        if self._listed is None or self._listed[0] != current:
+            schema = StructType.fromJson(current["schema"])
+            self._listed = current, self._scan(current["paths"], schema)
+        rows = self._listed[1]
         return rows if where is None else rows.where(where)
 
     def read_files(self, files: Collection[str]) -> DataFrame:
@@ -110,7 +116,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Load:
         """Write ``rows`` where no reader of the table looks."""
         arranged = self.layout.arrange(rows)
-        folder = f"load=v{uuid.uuid4().hex}"
+        folder = f"{_LOAD}=v{uuid.uuid4().hex}"
         arranged.write.partitionBy(self.layout.folders).parquet(f"{self.path}/{folder}")
         return Load(folder, arranged.schema)
 
@@ -167,9 +173,9 @@ class Table:
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{path}" for path in paths])
-        return rows.select(*schema.names, F.col("_metadata.file_path").alias(FILE))
+        return rows.selectExpr("*", f"_metadata.file_path AS {FILE}").drop(_LOAD)
 
 
 def _relative(file: str) -> str:
     """A file's URI as a path inside its table, so that a warehouse can be moved."""
-    return unquote(file[file.rindex("/load=") + 1 :])
+    return unquote(file[file.rindex(f"/{_LOAD}=") + 1 :])

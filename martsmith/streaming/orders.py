@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import TOTAL, or_zero
+from martsmith.operators.joins import needed_by
 from martsmith.operators.merge import STORED, insert_new, merge, pending_changes, write_changes
 from martsmith.operators.rows import latest, union_all
 from martsmith.plans import models
 from martsmith.plans.models import EVENT_ORDER
 from martsmith.plans.shop import Shop
-from martsmith.scratch import written
 from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import ORDER_FEED
 from martsmith.sources.table import Layout
@@ -43,12 +43,16 @@ def stream_fact_append(
     """Append each order event once to a fact, keyed to the customer version of its order date."""
     shop, layers = Shop(spark, source_dir), Layers(spark, warehouse_dir)
     fact = layers.table("streaming", "fact_order_events", EVENTS_BY_MONTH)
-    customers = written(shop.customer_keys(), "customer-keys")
+    customers = shop.customer_keys().stored()
     products, employees = shop.dim_products(), shop.dim_employees()
 
     def append(batch: DataFrame, _batch_id: str) -> None:
-        events = batch.dropDuplicates(["event_id"])
-        keyed = models.event_facts(events, customers, products, employees)
+        keyed = models.event_facts(
+            batch.dropDuplicates(["event_id"]),
+            customers.needed_by(batch),
+            needed_by(products, batch, "product_id"),
+            employees,
+        )
         rows = keyed.select(*_EVENT_COLUMNS, *_EVENT_KEYS, *_EVENT_MEASURES)
         insert_new(fact, rows, "event_id", fixed=["event_month", "updated_at"])
 
