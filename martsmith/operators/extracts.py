@@ -35,9 +35,12 @@ class Extracts:
 
     @classmethod
     def archive(cls, rows: DataFrame) -> Extracts:
-        """Earlier extracts that were kept in one table."""
-        times = rows.select(EXTRACTED_AT).distinct().collect()
-        return cls(rows, tuple(sorted(row[0] for row in times)))
+        """Earlier extracts that were kept in one table.
+
+        An empty archive counts as one empty extract, so that loading it still creates a table.
+        """
+        times = sorted(row[0] for row in rows.select(EXTRACTED_AT).distinct().collect())
+        return cls(rows, tuple(times or [datetime.min]))
 
     def followed_by(self, later: Extracts) -> Extracts:
         """Those of these extracts that precede ``later``, and then ``later``."""

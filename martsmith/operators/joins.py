@@ -38,13 +38,14 @@ def lookup(
     return rows.join(keyed.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def needed_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``table`` whose ``key`` occurs in ``batch``.
+def needed_by(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``dimension``, with few rows per key, whose ``key`` occurs in ``batch``.
 
-    Looking a small batch up in a large table would shuffle the table. Narrowing it first lets Spark
-    broadcast the batch's keys, if it finds them few, and filter the table as it is scanned.
+    Looking a small batch up in a large dimension would shuffle the dimension. Narrowing it first
+    lets Spark broadcast the batch's keys, if it finds them few, and filter during the scan. This is
+    a plain join, because two lookups in a row on one key would share a shuffle after all.
     """
-    return lookup(table, batch.select(key).distinct(), key, "left_semi")
+    return dimension.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def flag_followed(

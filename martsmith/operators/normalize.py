@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from martsmith.functions.keys import row_hash
 
 
-def snowflake(dimension: DataFrame, columns: Sequence[str], key: str) -> tuple[DataFrame, DataFrame]:
+def snowflake(
+    dimension: DataFrame, columns: Sequence[str], key: str
+) -> tuple[DataFrame, DataFrame]:
     """Move ``columns`` to a table of their own. Gives the slimmer dimension and that table.
 
     The two are linked by ``key``, a hash of the moved values, so the split needs no join.

@@ -89,8 +89,8 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order events that lack a required value, with how often each was delivered."""
-    required = ("customer_id", "product_id", "order_status", "channel", "order_date", *_LINE_NUMBERS)
-    checks = {column: not_null("order_feed", column) for column in required}
+    required = ("customer_id", "product_id", "order_status", "channel", "order_date")
+    checks = {column: not_null("order_feed", column) for column in (*required, *_LINE_NUMBERS)}
     gaps = offending_rows(Shop(spark, source_dir).source("order_feed"), checks, "column_name")
     return gaps.groupBy("event_id", "column_name").agg(F.count("*").alias("occurrences"))
 

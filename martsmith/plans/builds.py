@@ -78,7 +78,7 @@ def warehouse_build_blocked(
     run_time: datetime = RUN_TIME,
     new_checks: Sequence[Check] = (KNOWN_EMPLOYEE_REGION,),
 ) -> DataFrame:
-    """Build, then build again under ``new_checks``, to see what they stop and what stays readable."""
+    """Build, then build again with more checks, to see what they stop and what stays readable."""
     warehouse = Warehouse(Shop(spark, source_dir, run_time), warehouse_dir)
     warehouse.build()
     return build_report(warehouse, warehouse.build([*WAREHOUSE_CHECKS, *new_checks]))

@@ -125,7 +125,8 @@ def _build(checks: list[str]) -> str:
     return f"""
     WITH failed AS MATERIALIZED (SELECT * FROM ({union_all(checks)}) WHERE violations > 0),
     judged AS (
-        SELECT *, EXISTS (SELECT 1 FROM failed WHERE list_contains(upstream, table_name)) AS skipped,
+        SELECT *,
+               EXISTS (SELECT 1 FROM failed WHERE list_contains(upstream, table_name)) AS skipped,
                (SELECT count(*) FROM failed WHERE table_name = model)::INT AS failures
         FROM ({_MODEL_SIZES})
     )

@@ -40,7 +40,9 @@ def customers_snapshot(
     return table.read()
 
 
-def scd0_retain(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def scd0_retain(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Type 0: each customer as first seen, for cohort reports that later edits must not move."""
     table = Layers(spark, warehouse_dir).table("snapshots", "customers_first_seen")
     for load in _archive(Shop(spark, source_dir)).batches():
@@ -48,7 +50,9 @@ def scd0_retain(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return table.read()
 
 
-def scd1_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def scd1_upsert(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Type 1: customers overwritten from the rows that each poll finds newly updated."""
     table = Layers(spark, warehouse_dir).table("snapshots", "customers_polled")
     for load in _archive(Shop(spark, source_dir)).batches():

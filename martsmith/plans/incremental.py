@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.dates import date_key, date_key_of, instant
 from martsmith.operators.effective import Versions
-from martsmith.operators.joins import needed_by
+from martsmith.operators.joins import lookup, needed_by
 from martsmith.operators.merge import MergeResult, upsert, write_changes
 from martsmith.operators.rows import latest
 from martsmith.plans import models
 from martsmith.plans.models import EVENT_ORDER, FACT_COLUMNS, FACT_LAYOUT
-from martsmith.plans.shop import RUN_TIME, Shop
+from martsmith.plans.shop import Shop
 from martsmith.scratch import cached, written
 from martsmith.sources.layers import Layers
 from martsmith.sources.table import FILE, Table
@@ -92,7 +92,7 @@ class OrderFactLoader:
             self._report("full load", MergeResult(inserted=self.table.read().count()))
 
     def merge_past_mark(self, events: DataFrame, run: int) -> MergeResult:
-        """Merge the events that are newer than everything stored, as ``load_run`` number ``run``."""
+        """Merge the events that are newer than everything stored, with ``run`` as ``load_run``."""
         mark = self.table.read().agg(F.max("updated_at")).collect()[0][0]
         if mark is not None:
             events = events.where(F.col("updated_at") > instant(mark))
@@ -113,7 +113,7 @@ class OrderFactLoader:
             needed_by(shop.dim_products(), events, "product_id"),
             shop.dim_employees(),
         )
-        paid = models.with_payments(facts, needed_by(shop.payments(), events, "order_id"))
+        paid = models.with_payments(facts, _payments_for(shop, events))
         return paid.select(*FACT_COLUMNS, *EVENT_ORDER)
 
     def _report(self, step: str, result: MergeResult) -> MergeResult:
@@ -132,8 +132,7 @@ def fact_order_lifecycle(
 
     feed = shop.source("order_feed")
     headers = feed.select("order_id", "order_status", "order_date", "ship_date", *EVENT_ORDER)
-    payments = needed_by(shop.payments(), feed, "order_id")
-    progress = _milestones(latest(headers, "order_id", EVENT_ORDER), payments)
+    progress = _milestones(latest(headers, "order_id", EVENT_ORDER), _payments_for(shop, feed))
     upsert(table, progress, "order_id", newer_by=_recency())
     return table.read().drop(*EVENT_ORDER)
 
@@ -186,7 +185,8 @@ def backfill(table: Table, feed: DataFrame, first_day: date, last_day: date) ->
 
 
 def _sales_values(restated: bool) -> list[Column | str]:
-    return ["order_status", "quantity", "net_amount", F.lit(restated).alias("restated"), "updated_at"]
+    flag = F.lit(restated).alias("restated")
+    return ["order_status", "quantity", "net_amount", flag, "updated_at"]
 
 
 def rekey_facts(
@@ -207,11 +207,17 @@ def rekey_facts(
 
 
 def repair_customer_keys(table: Table, customers: Versions) -> DataFrame:
-    """Choose each stored line's customer version anew, store those that differ, and list them."""
+    """Choose each stored line's customer version anew, store those that differ, and list them.
+
+    The choice is made once per customer and day, and only the outdated days go back to the lines.
+    """
+    customer_day = ["customer_id", "order_date"]
     stored = table.scan().withColumnRenamed("customer_key", "old_customer_key")
-    rekeyed = customers.attach(stored, "order_date")
     differs = ~F.col("customer_key").eqNullSafe(F.col("old_customer_key"))
-    repairs = written(rekeyed.where(differs), "key-repairs")
+    in_use = stored.select(*customer_day, "old_customer_key").distinct()
+    outdated = customers.attach(in_use, "order_date").where(differs).drop("old_customer_key")
+    new_keys = written(outdated.distinct(), "new-keys")
+    repairs = written(lookup(stored, new_keys, customer_day, "inner", differs), "key-repairs")
     write_changes(table, repairs, "order_item_id")
     new_key = F.col("customer_key").alias("new_customer_key")
     return repairs.select("order_item_id", "customer_id", "old_customer_key", new_key)
@@ -225,3 +231,8 @@ def _no_event() -> Column:
 def _recency() -> list[Column]:
     """The later update wins. At equal times the database beats the feed, then the later event."""
     return [F.col("updated_at"), F.col("event_id").isNull(), F.col("event_id")]
+
+
+def _payments_for(shop: Shop, events: DataFrame) -> DataFrame:
+    """The payments of the orders in a batch, so that a small batch does not sum them all."""
+    return lookup(shop.payments(), events.select("order_id").distinct(), "order_id", "left_semi")

@@ -37,9 +37,9 @@ def daily_volume_baseline(
     A day is unusual if it misses the fit by more than one order and by more than ``deviations``
     times the root mean square error.
     """
-    orders = Shop(spark, source_dir).orders().where(F.col("order_date").between(first_day, last_day))
-    per_day = orders.groupBy(F.col("order_date").alias("date_day"))
-    counts = per_day.agg(F.count("*").alias("order_count"))
+    day = F.col("order_date")
+    orders = Shop(spark, source_dir).orders().where(day.between(first_day, last_day))
+    counts = orders.groupBy(day.alias("date_day")).agg(F.count("*").alias("order_count"))
     days = calendar(date_spine(spark, first_day, last_day)).join(counts, "date_day", "left")
 
     features = _vector(
@@ -65,7 +65,7 @@ def return_risk_model(
     warehouse_dir: str | None = None,
     score_from: date = date(2025, 7, 1),
 ) -> DataFrame:
-    """Learn from the orders before ``score_from`` which ones come back, and score the later ones."""
+    """Learn from the orders before ``score_from`` which ones come back, and score the rest."""
     shop = Shop(spark, source_dir)
     status = F.col("order_status")
     was_returned = F.when(status == "returned", True).when(status == "delivered", False)

@@ -166,7 +166,8 @@ def scd7_as_was_as_is(
     versions = written(shop.dim_customers(), "dim-customers")
     # The fact holds both the durable customer_id and the version's customer_key.
     fact = models.customer_keys(versions).attach(shop.orders_with_totals(), "order_date")
-    revenue = fact.groupBy("customer_id", "customer_key").agg(total("net_amount_total").alias("net"))
+    net = total("net_amount_total").alias("net")
+    revenue = fact.groupBy("customer_id", "customer_key").agg(net)
 
     group = F.struct("region", "segment")
     as_was = versions.select("customer_key", group.alias("as_was"))

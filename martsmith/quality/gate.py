@@ -40,13 +40,18 @@ def failed_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check])
 
 
 def publish_if_valid(
-    table: Table, name: str, candidate: DataFrame, checks: Sequence[Check], others: Tables
+    table: Table,
+    name: str,
+    candidate: DataFrame,
+    checks: Sequence[Check],
+    others: Tables | None = None,
 ) -> Audit:
     """Offer ``candidate`` as the new content of ``table``, which the checks know as ``name``.
 
-    The checks read the files as they were written, and get any other table from ``others``. A
-    refused candidate stays in its own folder for inspection.
+    The checks read the files as they were written, and get any other table from ``others`` or else
+    from the session's catalog. A refused candidate stays in its own folder for inspection.
     """
+    others = others or table.spark.table
     load = table.stage(candidate)
     staged = table.read_load(load)
     failures = failed_checks(

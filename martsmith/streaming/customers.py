@@ -24,8 +24,7 @@ def stream_cdc_dimension(
     shop, layers = Shop(spark, source_dir), Layers(spark, warehouse_dir)
     replica = open_replica(shop, layers, "streaming")
     stream = read_feed(spark, source_dir, CUSTOMER_CHANGE_LOG, pace)
-    checkpoint = layers.folder("checkpoints", "customers_replica")
-    consume(stream, lambda batch, _: replica.apply(batch), checkpoint, pace)
+    consume(stream, lambda batch, _: replica.apply(batch), replica.table, pace)
 
     customers = with_region(replica.read(), shop.source("region_country_map"))
     return customers.select("customer_id", *CUSTOMER_ATTRIBUTES, "region", "last_change_seq")
@@ -42,6 +41,5 @@ def stream_scd2_history(
     layers = Layers(spark, warehouse_dir)
     history = open_change_history(Shop(spark, source_dir, run_time), layers, "streaming")
     stream = read_feed(spark, source_dir, CUSTOMER_CHANGE_LOG, pace)
-    checkpoint = layers.folder("checkpoints", "customers_history")
-    consume(stream, lambda batch, _: history.apply(batch), checkpoint, pace)
+    consume(stream, lambda batch, _: history.apply(batch), history.table, pace)
     return history.table.read()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.sources.spec import TableSpec
+from martsmith.sources.table import Table
 
 # Takes a micro-batch and an id that stays the same if that batch is delivered again.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -15,7 +16,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a feed is consumed: until it is drained, or for good at an interval such as "1 minute"."""
+    """How a feed is read: until it is drained, or for good at an interval like ``1 minute``."""
 
     every: str | None = None
     files_per_batch: int = 1000
@@ -28,8 +29,11 @@ def read_feed(spark: SparkSession, source_dir: str, spec: TableSpec, pace: Pace)
     return reader.parquet(f"{source_dir}/{{{spec.name}.parquet}}")
 
 
-def consume(stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace) -> None:
-    """Hand every micro-batch to ``handle``, going on from where ``checkpoint`` left off."""
+def consume(stream: DataFrame, handle: BatchHandler, target: Table, pace: Pace) -> None:
+    """Hand every micro-batch to ``handle``, going on from where the last run left off.
+
+    The checkpoint lives in the folder of the ``target`` table, so the two are moved together.
+    """
 
     def deliver(batch: DataFrame, number: int) -> None:
         # The query id is kept in the checkpoint. A new checkpoint counts from 0 under a new id.
@@ -37,5 +41,7 @@ def consume(stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace
         handle(batch, f"{query_id}/{number}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(deliver).trigger(**trigger)
+    writer.start(checkpointLocation=f"{target.path}/_checkpoint").awaitTermination()
+    if not target.exists():
+        handle(target.spark.createDataFrame([], stream.schema), "nothing delivered yet")

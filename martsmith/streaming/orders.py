@@ -41,8 +41,8 @@ def stream_fact_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each order event once to a fact, keyed to the customer version of its order date."""
-    shop, layers = Shop(spark, source_dir), Layers(spark, warehouse_dir)
-    fact = layers.table("streaming", "fact_order_events", EVENTS_BY_MONTH)
+    shop = Shop(spark, source_dir)
+    fact = Layers(spark, warehouse_dir).table("streaming", "fact_order_events", EVENTS_BY_MONTH)
     customers = shop.customer_keys().stored()
     products, employees = shop.dim_products(), shop.dim_employees()
 
@@ -57,7 +57,7 @@ def stream_fact_append(
         insert_new(fact, rows, "event_id", fixed=["event_month", "updated_at"])
 
     stream = read_feed(spark, source_dir, ORDER_FEED, pace)
-    consume(stream, append, layers.folder("checkpoints", "fact_order_events"), pace)
+    consume(stream, append, fact, pace)
     return fact.read()
 
 
@@ -86,7 +86,7 @@ def stream_daily_revenue(
             write_changes(lines, changes, "order_item_id")
 
     stream = read_feed(spark, source_dir, ORDER_FEED, pace)
-    consume(stream, restate, layers.folder("checkpoints", "daily_revenue"), pace)
+    consume(stream, restate, revenue, pace)
     return revenue.read()
 
 
@@ -103,8 +103,7 @@ def stream_order_lifecycle(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep one row per order with its current status and the time of each milestone."""
-    layers = Layers(spark, warehouse_dir)
-    table = layers.table("streaming", "order_milestones")
+    table = Layers(spark, warehouse_dir).table("streaming", "order_milestones")
 
     def advance(batch: DataFrame, _batch_id: str) -> None:
         status = F.col("order_status")
@@ -120,7 +119,7 @@ def stream_order_lifecycle(
         merge(table, _furthest(progress), "order_id", lambda *parts: _furthest(union_all(parts)))
 
     stream = read_feed(spark, source_dir, ORDER_FEED, pace)
-    consume(stream, advance, layers.folder("checkpoints", "order_milestones"), pace)
+    consume(stream, advance, table, pace)
     current_status = F.col("last_event.order_status").alias("current_status")
     return table.read().select("order_id", current_status, *MILESTONES.values())
 

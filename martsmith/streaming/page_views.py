@@ -25,15 +25,14 @@ def stream_dedup(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Land each page view exactly once, however long after it a copy arrives."""
-    layers = Layers(spark, warehouse_dir)
-    table = layers.table("streaming", "page_views", VIEWS_BY_MONTH)
+    table = Layers(spark, warehouse_dir).table("streaming", "page_views", VIEWS_BY_MONTH)
 
     def land(batch: DataFrame, _batch_id: str) -> None:
         insert_new(table, batch.dropDuplicates(["view_id"]), "view_id", fixed=_SAME_IN_COPIES)
 
     stream = read_feed(spark, source_dir, PAGE_VIEWS, pace)
     views = stream.select("view_id", "viewed_at", "received_at", "login_email", "sku")
-    consume(views, land, layers.folder("checkpoints", "page_views"), pace)
+    consume(views, land, table, pace)
     return table.read()
 
 
@@ -62,5 +61,5 @@ def stream_hourly_views(
 
     stream = read_feed(spark, source_dir, PAGE_VIEWS, pace)
     views = stream.select("view_id", "viewed_at", "received_at", "sku")
-    consume(views, count, layers.folder("checkpoints", "hourly_views"), pace)
+    consume(views, count, hourly, pace)
     return hourly.read()

@@ -10,7 +10,7 @@ from martsmith.sources.table import Table
 from tests import made_up_shop
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     """A session whose time zone and locale are awkward on purpose: no result may depend on them."""
     jvm_options = [

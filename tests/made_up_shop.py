@@ -150,7 +150,7 @@ def odd_tables(seed=7):
             + (pick(PRICES), pick(PRICES), p > 2, PAST[0], pick(PAST))
             for p, sku in zip(products, rng.sample(SKUS, len(SKUS)), strict=True)
         ],
-        "employees": [(e, pick(TEXT), pick(TEXT), "rep", pick(["EMEA", "emea "])) for e in employees],
+        "employees": [(e, pick(TEXT), pick(TEXT), "", pick(["EMEA", "emea "])) for e in employees],
         "order_headers": [
             (o, customer_id(), some([*employees, 9]), status(), pick(DAYS), some([pick(DAYS)]))
             + (channel(), pick(PAST), pick(PAST))

@@ -1,5 +1,6 @@
 """Building small DataFrames, and comparing results."""
 
+import importlib
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -8,7 +9,9 @@ import duckdb
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from martsmith.jobs import JOBS
 from martsmith.operators.rows import summary_table
+from martsmith.plans import models_sql
 from martsmith.sources.shop_schema import SOURCES
 
 
@@ -36,6 +39,13 @@ def failing(rows):
     return rows.where(F.raise_error(F.concat(F.lit("stopped "), F.rand().cast("string"))).isNull())
 
 
+def sql_for(job):
+    """The SQL of the model that has the job's name, or else the SQL beside the job."""
+    if hasattr(models_sql, job.upper()):
+        return getattr(models_sql, job.upper())
+    return getattr(importlib.import_module(f"{JOBS[job].__module__}_sql"), job.upper())
+
+
 def run_sql(sql, source_dir):
     """The result of DuckDB SQL over the source tables, as a cursor."""
     connection = duckdb.connect()

@@ -1,13 +1,12 @@
 """Every job whose result SQL can state gives exactly that result."""
 
-import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martsmith.jobs import JOBS
 from martsmith.operators.timeline import HOT_KEY_ROWS
-from martsmith.plans import models_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sql_for
 
 # These are tested by their error bounds and their accuracy instead.
 WITHOUT_SQL = {
@@ -29,28 +28,30 @@ JOBS_THAT_SLICE_HOT_KEYS = [
 ]
 
 
-def sql_for(name):
-    """The SQL of a model, or else the one beside the job."""
-    if hasattr(models_sql, name.upper()):
-        return getattr(models_sql, name.upper())
-    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
+@pytest.fixture(
+    scope="module",
+    params=[
+        "odd_shop",
+        pytest.param("small_shop", marks=pytest.mark.thorough),
+        pytest.param("empty_shop", marks=pytest.mark.thorough),
+    ],
+)
+def comparisons(request, spark):
+    """Compare the selected jobs on one data set, several at a time since each is mostly waiting."""
+    source_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, source_dir), sql_for(name), source_dir)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows(spark, odd_shop, name):
-    assert_matches_sql(JOBS[name](spark, odd_shop), sql_for(name), odd_shop)
-
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, small_shop, name):
-    assert_matches_sql(JOBS[name](spark, small_shop), sql_for(name), small_shop)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_empty_tables(spark, empty_shop, name):
-    assert_matches_sql(JOBS[name](spark, empty_shop), sql_for(name), empty_shop)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_SLICE_HOT_KEYS)
