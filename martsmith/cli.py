@@ -18,7 +18,7 @@ from martsmith.plans.warehouse import Warehouse
 from martsmith.scratch import cached
 from martsmith.session import create_session
 from martsmith.sources.csv_files import read_lookup
-from martsmith.sources.shop_schema import DATABASE_TABLES, REGION_COUNTRY_MAP
+from martsmith.sources.shop_schema import REGION_COUNTRY_MAP
 from martsmith.streaming.feeds import Pace
 
 _SHOWN_ROWS = 100
@@ -53,6 +53,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     shop = Shop(spark, options.source_dir, options.run_time, overrides)
     warehouse = Warehouse(shop, options.warehouse_dir, replay_extracts=options.replay_extracts)
     outcomes = warehouse.build(checks=()) if options.skip_checks else warehouse.build()
+    if options.publish:
+        warehouse.publish_to_catalog()
     _deliver(build_report(warehouse, outcomes), options)
     return int(any(outcome.status != "passed" for outcome in outcomes))
 
@@ -80,11 +82,10 @@ def _violations(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Query the built models and the database's tables by name."""
+    """Query the built models by name, or the schemas source and marts."""
     warehouse = _open(spark, options)
     warehouse.register_views()
-    for spec in DATABASE_TABLES:
-        warehouse.shop.source(spec.name).createOrReplaceTempView(spec.name)
+    warehouse.publish_to_catalog()
     _deliver(spark.sql(options.query), options)
     return 0
 
@@ -136,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     build = add("build", _build, timed)
     build.add_argument("--region-map", help="CSV file to use as the country-to-region map")
     build.add_argument("--skip-checks", action="store_true", help="build every model untested")
+    build.add_argument("--publish", action="store_true", help="update the catalog's views")
     add("snapshot", _snapshot, timed)
     add("test", _test, stored)
     violations = add("violations", _violations, stored)

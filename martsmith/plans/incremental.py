@@ -14,7 +14,7 @@ from martsmith.functions.dates import date_key, date_key_of, instant
 from martsmith.operators.effective import Versions
 from martsmith.operators.joins import lookup, needed_by
 from martsmith.operators.merge import MergeResult, upsert, write_changes
-from martsmith.operators.rows import latest
+from martsmith.operators.rows import fill_nulls, latest
 from martsmith.plans import models
 from martsmith.plans.models import EVENT_ORDER, FACT_COLUMNS, FACT_LAYOUT
 from martsmith.plans.shop import Shop
@@ -113,8 +113,8 @@ class OrderFactLoader:
             needed_by(shop.dim_products(), events, "product_id"),
             shop.dim_employees(),
         )
-        paid = models.with_payments(facts, _payments_for(shop, events))
-        return paid.select(*FACT_COLUMNS, *EVENT_ORDER)
+        paid = lookup(facts, models.order_payments(_payments_for(shop, events)), "order_id")
+        return fill_nulls(paid, {"amount_paid": 0}).select(*FACT_COLUMNS, *EVENT_ORDER)
 
     def _report(self, step: str, result: MergeResult) -> MergeResult:
         log.info("%s, %s: %s", self.table.path, step, result)

@@ -150,9 +150,9 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_payments(rows: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add what was paid for each row's order. Summing first keeps instalments from fanning out."""
-    paid = lookup(rows, order_payments(payments), "order_id")
+def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add what was paid for each order. Summing first keeps instalments from fanning out."""
+    paid = orders.join(order_payments(payments), "order_id", "left")
     return paid.withColumn("amount_paid", or_zero("amount_paid"))
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -18,14 +17,19 @@ from martsmith.plans.rules import WAREHOUSE_CHECKS
 from martsmith.plans.shop import Shop
 from martsmith.quality.checks import Check, run_checks
 from martsmith.quality.gate import failed_checks
+from martsmith.sources import catalog
 from martsmith.sources.layers import Layers
 from martsmith.sources.pointer import Pointer
+from martsmith.sources.shop_schema import DATABASE_TABLES
 from martsmith.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
 
 _VIEW_LAYERS = ("staging", "intermediate")
-_CONCURRENT_WRITES = 4
+_CONCURRENT_MODELS = 8
+
+# The tables that the shop's database calls by another name.
+_DATABASE_NAMES = {"order_headers": "orders"}
 
 
 @dataclass(frozen=True)
@@ -189,6 +193,17 @@ class Warehouse:
         for name in filter(self.is_built, self.models):
             self.read(name).createOrReplaceTempView(name)
 
+    def publish_to_catalog(self) -> None:
+        """Point the catalog's ``source`` and ``marts`` schemas at the current tables."""
+        for schema in ("source", "marts"):
+            catalog.create_schema(self.spark, schema, self.layers.folder("catalog", schema))
+        for spec in DATABASE_TABLES:
+            name, path = _DATABASE_NAMES.get(spec.name, spec.name), spec.path(self.shop.location)
+            catalog.point_view(self.spark, "source", name, path, spec.columns)
+        for name, table in self._tables.items():
+            if self.models[name].layer == "marts" and table.exists():
+                catalog.point_view(self.spark, "marts", name, table.folder(), table.read().columns)
+
     def build(self, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> list[Outcome]:
         """Build and test stage after stage, never building on a model that failed a check.
 
@@ -205,11 +220,9 @@ class Warehouse:
                 for model in stage
                 if all(outcomes[name].status == "passed" for name in model.inputs)
             ]
-            self._materialize_all(ready)
-            due = [check for check in checks if check.table in ready]
-            failures = Counter(row.table_name for row in failed_checks(self.spark, self.read, due))
+            failures = self._build_side_by_side(ready, checks)
             for model in stage:
-                outcome = Outcome(model.name, failures[model.name] if model.name in ready else None)
+                outcome = Outcome(model.name, failures.get(model.name))
                 log.info("%s %s", model.name, outcome.status)
                 outcomes[model.name] = outcome
         return list(outcomes.values())
@@ -237,13 +250,26 @@ class Warehouse:
                 return check.violations(self.read)
         raise ValueError(f"no check {check_name} is declared on {target}")
 
-    def _materialize_all(self, names: Sequence[str]) -> None:
-        # Each thread needs its own copy of the caller's job group and scheduler pool.
+    def _build_side_by_side(self, names: Sequence[str], checks: Sequence[Check]) -> dict[str, int]:
+        """Build and test models that do not depend on each other, and count their failed checks."""
+        builds: dict[str, Future] = {}
+
+        def read_once_built(name: str) -> DataFrame:
+            if name in builds:
+                builds[name].result()
+            return self.read(name)
+
+        def count_failures(name: str) -> int:
+            builds[name].result()
+            own = [check for check in checks if check.table == name]
+            return len(failed_checks(self.spark, read_once_built, own))
+
+        # Each task gets its own copy of the caller's job group and scheduler pool.
         in_thread = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            running = [pool.submit(in_thread(self.materialize), name) for name in names]
-        for build in running:
-            build.result()
+        with ThreadPoolExecutor(_CONCURRENT_MODELS) as pool:
+            builds.update({name: pool.submit(in_thread(self.materialize), name) for name in names})
+            tests = {name: pool.submit(in_thread(count_failures), name) for name in names}
+        return {name: test.result() for name, test in tests.items()}
 
     def _view_record(self, name: str) -> Pointer:
         return Pointer(self.spark, self.layers.folder(self.models[name].layer, name))

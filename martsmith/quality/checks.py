@@ -75,17 +75,18 @@ class ParentCheck(Check):
     parent_column: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        return self._orphans(tables(self.table), tables)
+        return lookup(self._children(tables), self._parent_keys(tables), self.column, "left_anti")
 
     def tally(self, tables: Tables) -> DataFrame:
         """Count the rows of each key first, so that only distinct keys meet the parent."""
-        keys = tables(self.table).groupBy(self.column).agg(F.count("*").alias("failures"))
-        return self._orphans(keys, tables).select("failures")
+        keys = self._children(tables).groupBy(self.column).agg(F.count("*").alias("failures"))
+        return keys.join(self._parent_keys(tables), self.column, "left_anti")
 
-    def _orphans(self, children: DataFrame, tables: Tables) -> DataFrame:
-        parents = tables(self.parent).select(F.col(self.parent_column).alias(self.column))
-        keyed = children.where(F.col(self.column).isNotNull())
-        return lookup(keyed, parents.distinct(), self.column, "left_anti")
+    def _children(self, tables: Tables) -> DataFrame:
+        return tables(self.table).where(F.isnotnull(self.column))
+
+    def _parent_keys(self, tables: Tables) -> DataFrame:
+        return tables(self.parent).select(self.parent_column).toDF(self.column).distinct()
 
 
 def not_null(table: str, column: str) -> RowCheck:

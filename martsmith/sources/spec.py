@@ -37,9 +37,13 @@ class TableSpec:
         """The schema of the given columns, or of all, as a DDL string."""
         return ", ".join(f"`{name}` {self.columns[name]}" for name in columns or self.columns)
 
+    def path(self, location: str) -> str:
+        """The table's Parquet file or folder inside a source folder."""
+        return f"{location}/{self.name}.parquet"
+
     def read_parquet(self, spark: SparkSession, location: str) -> DataFrame:
-        """Scan ``<location>/<name>.parquet``, a file or a folder, without inferring anything."""
-        return spark.read.schema(self.ddl()).parquet(f"{location}/{self.name}.parquet")
+        """Scan the table with its declared schema, inferring nothing."""
+        return spark.read.schema(self.ddl()).parquet(self.path(location))
 
     def check_layout(self, present: list[str]) -> None:
         """Refuse unknown or repeated columns, and missing ones that nothing can stand in for."""

@@ -113,6 +113,17 @@ class Table:
         folder = "" if partition is None else f"/{self.layout.partition}={partition}/"
         return [file for file in self.scan().inputFiles() if folder in _relative(file)]
 
+    def folder(self) -> str:
+        """The one folder that holds all rows after a full refresh, for readers of plain Parquet."""
+        first, *others = self._current()["paths"]
+        if others:
+            raise ValueError(f"{self.path} is spread over several loads; compact it first")
+        return f"{self.path}/{first}"
+
+    def loads_in_use(self) -> set[str]:
+        """The load folders that hold published rows. A retention job may remove the others."""
+        return {path.split("/")[0] for path in self._current()["paths"]}
+
     def stage(self, rows: DataFrame) -> Load:
         """Write ``rows`` where no reader of the table looks."""
         arranged = self.layout.arrange(rows)
@@ -145,6 +156,11 @@ class Table:
         self._switch(kept, self.stage(rows), notes)
         return self
 
+    def compact(self) -> Table:
+        """Rewrite the many small files that appends leave behind as a single load."""
+        rows = self.read()
+        return self.replace(rows.hint("rebalance") if self.layout.spread == "as_is" else rows)
+
     def _current(self) -> dict:
         current = self._pointer.get()
         if current is None:

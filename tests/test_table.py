@@ -72,6 +72,15 @@ def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
     assert all("/copy/" in file for file in copy.files())
 
 
+def test_compacting_leaves_one_plain_folder_with_the_same_rows_and_notes(spark, table):
+    table.append(ids(1), {"step": 1}).append(ids(2))
+    assert len(table.loads_in_use()) == 2
+    with pytest.raises(ValueError, match="compact"):
+        table.folder()
+    assert bag(spark.read.parquet(table.compact().folder())) == bag([(1,), (2,)])
+    assert (len(table.files()), table.notes()) == (1, {"step": 1})
+
+
 def fake_session(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})

@@ -125,7 +125,8 @@ def test_the_stored_star_answers_like_the_sources(spark, source_dir, first_build
 
 
 def test_the_command_line_queries_and_tests_a_warehouse(source_dir, first_build, capsys):
-    query = "SELECT sum(net_amount) FROM fact_orders JOIN order_headers USING (order_id)"
+    query = """SELECT sum(net_amount) FROM marts.fact_orders
+    JOIN source.orders USING (order_id) JOIN stg_customers USING (customer_id)"""
     assert cli.main(["sql", source_dir, first_build, query]) == 0
     assert "28.79" in capsys.readouterr().out
     assert cli.main(["violations", source_dir, first_build, "stg_orders.order_id", "unique"]) == 0
