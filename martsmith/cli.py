@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.jobs import JOBS
 from martsmith.plans.builds import build_report
-from martsmith.plans.shop import Shop
+from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.plans.warehouse import Warehouse
 from martsmith.scratch import cached
 from martsmith.session import create_session
@@ -46,12 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build and test all models in order."""
-    overrides = {}
-    if options.region_map:
-        spec = REGION_COUNTRY_MAP
-        overrides[spec.name] = read_lookup(spark, options.region_map, spec)
-    shop = Shop(spark, options.source_dir, options.run_time, overrides)
-    warehouse = Warehouse(shop, options.warehouse_dir, replay_extracts=options.replay_extracts)
+    warehouse = _open(spark, options)
     outcomes = warehouse.build(checks=()) if options.skip_checks else warehouse.build()
     if options.publish:
         warehouse.publish_to_catalog()
@@ -61,10 +56,10 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
     """Record the customers as they are now in their history, and build nothing else."""
-    shop = Shop(spark, options.source_dir, options.run_time)
-    warehouse = Warehouse(shop, options.warehouse_dir, replay_extracts=options.replay_extracts)
+    warehouse = _open(spark, options)
     warehouse.materialize("customers_snapshot")
-    _deliver(warehouse.read("customers_snapshot").groupBy("valid_from").count(), options)
+    versions_per_run = warehouse.read("customers_snapshot").groupBy("valid_from").count()
+    _deliver(versions_per_run.orderBy("valid_from", ascending=False), options)
     return 0
 
 
@@ -85,7 +80,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Query the built models by name, or the schemas source and marts."""
     warehouse = _open(spark, options)
     warehouse.register_views()
-    warehouse.publish_to_catalog()
+    # A metastore is shared with other users, and only a build may change what they see.
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        warehouse.publish_to_catalog()
     _deliver(spark.sql(options.query), options)
     return 0
 
@@ -99,7 +96,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _open(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(Shop(spark, options.source_dir), options.warehouse_dir)
+    overrides = {}
+    if options.region_map:
+        spec = REGION_COUNTRY_MAP
+        overrides[spec.name] = read_lookup(spark, options.region_map, spec)
+    folders = options.source_dir, options.warehouse_dir
+    shop = Shop(spark, *folders, run_time=options.run_time, overrides=overrides)
+    return Warehouse(shop, replay_extracts=options.replay_extracts)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -127,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     parser = argparse.ArgumentParser(prog="martsmith", description=__doc__)
+    parser.set_defaults(run_time=RUN_TIME, replay_extracts=False, region_map=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *parents) -> argparse.ArgumentParser:

@@ -9,14 +9,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.functions.dates import instant
+from martsmith.functions.dates import instant, month_key
 from martsmith.operators.joins import lookup
 from martsmith.operators.merge import MergeResult, insert_new, merge, upsert
 from martsmith.operators.rows import latest
 from martsmith.operators.timeline import Timeline
-from martsmith.sources.table import Table
+from martsmith.sources.table import Layout, Table
 
 _HISTORY_START = "history_start"
+_LOG_LAYOUT = Layout("change_month", "year(valid_from) * 100 + month(valid_from)")
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,14 @@ class ChangeHistory:
     """
 
     table: Table
-    log: Table
     feed: ChangeFeed
     tracked: Sequence[str]
 
+    @property
+    def log(self) -> Table:
+        """Every distinct change so far, kept in the folder of the history."""
+        return Table(self.table.spark, f"{self.table.path}/changes", _LOG_LAYOUT)
+
     def start_from(self, source: DataFrame, start: datetime) -> None:
         """Open one version per row at ``start``, unless the history is already under way."""
         if not self.table.exists():
@@ -110,7 +115,9 @@ class ChangeHistory:
         is_settled = F.coalesce(F.col("valid_to") < since, F.lit(False))
         in_effect = earlier.where(~is_settled).withColumn("is_deleted", F.lit(False))
 
-        entries = lookup(self.log.read(), replay_from, key, "left_semi", where=start >= since)
+        first_month = replay_from.agg(month_key(F.min(since))).collect()[0][0]
+        recent = self.log.read(F.col(_LOG_LAYOUT.partition) >= F.lit(first_month))
+        entries = lookup(recent, replay_from, key, "left_semi", where=start >= since)
         counting = latest(entries, [key, "valid_from"], [self.feed.sequence])
         states = counting.drop(self.feed.sequence).unionByName(in_effect.drop("valid_to", "_since"))
         settled = earlier.where(is_settled).drop("_since")

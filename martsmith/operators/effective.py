@@ -28,6 +28,13 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= at) & still_valid)
 
 
+def known_before(history: DataFrame, moment: datetime) -> DataFrame:
+    """The history as it stood just before ``moment``, when later versions had not yet opened."""
+    at = instant(moment)
+    closed_by_then = F.when(F.col("valid_to") < at, F.col("valid_to"))
+    return history.where(F.col("valid_from") < at).withColumn("valid_to", closed_by_then)
+
+
 @dataclass(frozen=True)
 class Versions:
     """A history prepared for effective-dated joins. Build it with :meth:`of`.
@@ -45,40 +52,40 @@ class Versions:
     def of(
         cls, history: DataFrame, key: str, columns: Sequence[str], tie_break: Sequence[str] = ()
     ) -> Versions:
-        """Pack each key's versions, by ``valid_from`` and ``tie_break``, into small blocks.
+        """Pack each key's versions, by ``valid_from`` and ``tie_break``, into blocks of 32 at most.
 
         A key's blocks divide all of time, so a fact meets one block rather than each version of
         its key. Most keys have a single block.
         """
         # Of the versions that end on one day only the earliest can win. That leaves a key no more
         # rows than the calendar has days, however many versions it has, and makes the window safe.
-        end = F.coalesce(day_number("valid_to"), F.lit(_LAST_DAY)).alias("end")
-        version = F.struct("valid_from", *tie_break, F.struct(*columns).alias("values"))
-        contenders = history.groupBy(key, end).agg(F.min(version).alias("version"))
+        end = F.coalesce(day_number("valid_to"), F.lit(_LAST_DAY)).alias("_end")
+        version = F.struct("valid_from", *tie_break, F.struct(*columns).alias("_values"))
+        contenders = history.groupBy(key, end).agg(F.min(version).alias("_version"))
 
-        in_order = Window.partitionBy(key).orderBy("version")
+        in_order = Window.partitionBy(key).orderBy("_version")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        is_last = F.lead("end").over(in_order).isNull()
+        is_last = F.lead("_end").over(in_order).isNull()
         placed = contenders.select(
             key,
-            "end",
-            "version.values",
-            day_number("version.valid_from").alias("start"),
-            F.row_number().over(in_order).alias("place"),
-            F.coalesce(F.max("end").over(before), F.lit(_FIRST_DAY)).alias("_from"),
-            F.when(is_last, _LAST_DAY).otherwise(F.max("end").over(so_far)).alias("_until"),
-            F.first("version.values").over(so_far).alias("_earliest"),
+            "_end",
+            "_version._values",
+            day_number("_version.valid_from").alias("_start"),
+            F.row_number().over(in_order).alias("_place"),
+            F.coalesce(F.max("_end").over(before), F.lit(_FIRST_DAY)).alias("_from"),
+            F.when(is_last, _LAST_DAY).otherwise(F.max("_end").over(so_far)).alias("_until"),
+            F.first("_version._values").over(so_far).alias("_earliest"),
         )
-        packed = F.sort_array(F.collect_list(F.struct("place", "start", "end", "values")))
-        block = F.ceil(F.col("place") / _VERSIONS_PER_BLOCK).alias("block")
+        block = F.ceil(F.col("_place") / _VERSIONS_PER_BLOCK).alias("_block")
+        packed = F.sort_array(F.collect_list(F.struct("_place", "_start", "_end", "_values")))
         blocks = placed.groupBy(key, block).agg(
             F.min("_from").alias("_from"),
             F.max("_until").alias("_until"),
             F.first("_earliest").alias("_earliest"),
             packed.alias("_versions"),
         )
-        return cls(key, columns, blocks.drop("block"))
+        return cls(key, columns, blocks.drop("_block"))
 
     def stored(self) -> Versions:
         """The same versions, written once for a job that joins them again and again."""
@@ -102,9 +109,9 @@ class Versions:
 
         # Later versions start no sooner, so if the first that has not ended has not begun either,
         # none covers the day.
-        first_unended = F.get(F.filter("_versions", lambda version: version["end"] > day), 0)
-        covered = F.col("_candidate.start") <= day
-        values = F.when(covered, F.col("_candidate.values")).otherwise(F.col("_earliest"))
+        first_unended = F.get(F.filter("_versions", lambda version: version["_end"] > day), 0)
+        covered = F.col("_candidate._start") <= day
+        values = F.when(covered, F.col("_candidate._values")).otherwise(F.col("_earliest"))
 
         added = [values[name].alias(name) for name in self.columns]
         if match_column:

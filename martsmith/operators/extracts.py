@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import instant
 from martsmith.sources.table import Notes, Table
 
+log = logging.getLogger(__name__)
+
 EXTRACTED_AT = "extracted_at"
 
 _LOADED_THROUGH = "loaded_through"
@@ -58,7 +61,10 @@ class Extracts:
         """The extracts later than any that ``table`` has loaded, or None if there are none."""
         last = loaded_through(table)
         times = tuple(time for time in self.times if last is None or time > last)
-        return self._only(times) if times else None
+        if not times:
+            log.info("%s is loaded through %s already", table.path, last)
+            return None
+        return self._only(times)
 
     def notes(self) -> Notes:
         """What a table has to note when it loads these extracts, so as not to load them again."""

@@ -24,6 +24,9 @@ _RANGED_TYPES = ("int", "bigint", "date", "string", "timestamp_ntz")
 
 STORED = "_stored"
 
+# Up to this many updated keys are broadcast, so that their files are rewritten without a shuffle.
+BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -111,15 +114,23 @@ def write_changes(
 
     ``changes`` is read more than once, so it should be cached or written.
     """
+    key = names(key)
     per_file = dict(changes.groupBy(FILE).count().collect())
-    result = MergeResult(per_file.pop(None, 0), sum(per_file.values()))
+    inserted = per_file.pop(None, 0)
+    updated = sum(per_file.values())
     if not table.exists():
         table.replace(changes.drop(FILE, STORED), notes)
-    elif result != MergeResult() or notes:
-        key = names(key)
-        unchanged = table.read_files(per_file).join(changes.select(*key), key, "left_anti")
-        table.rewrite(per_file, unchanged.unionByName(changes.select(*unchanged.columns)), notes)
-    return result
+    elif inserted or updated or notes:
+        stored = table.read_files(per_file)
+        rows = changes.select(*stored.columns)
+        replaced = changes.where(F.isnotnull(FILE)).select(*key)
+        if updated <= BROADCAST_KEYS:
+            unchanged = stored.join(F.broadcast(replaced), key, "left_anti")
+            table.rewrite(per_file, rows, notes, placed=unchanged)
+        else:
+            unchanged = stored.join(replaced, key, "left_anti")
+            table.rewrite(per_file, rows.unionByName(unchanged), notes)
+    return MergeResult(inserted, updated)
 
 
 def merge(

@@ -32,9 +32,10 @@ def bridge(rows: DataFrame, key: str, groups: Mapping[str, Column], value: str)
         F.struct(F.lit(name).alias("group_name"), entries.alias("_entries"))
         for name, entries in groups.items()
     ]
+    slot_no = (F.col("_index") + 1).alias("slot_no")
     return (
         rows.select(key, F.inline(F.array(*labelled)))
-        .select(key, "group_name", F.posexplode("_entries"))
-        .select(key, "group_name", (F.col("pos") + 1).alias("slot_no"), F.trim("col").alias(value))
+        .select(key, "group_name", F.posexplode("_entries").alias("_index", "_entry"))
+        .select(key, "group_name", slot_no, F.trim("_entry").alias(value))
         .where(F.col(value) != "")
     )

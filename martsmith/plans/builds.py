@@ -38,7 +38,7 @@ def warehouse_build(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Build and test the star schema, and report each model's status, size and failed checks."""
-    warehouse = Warehouse(Shop(spark, source_dir, run_time), warehouse_dir)
+    warehouse = Warehouse(Shop(spark, source_dir, warehouse_dir, run_time=run_time))
     return build_report(warehouse, warehouse.build()).select(
         "model",
         "status",
@@ -54,7 +54,8 @@ def warehouse_first_build(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load an empty warehouse that has no customer history yet, and read the star back joined."""
-    warehouse = Warehouse(Shop(spark, source_dir, run_time), warehouse_dir, replay_extracts=False)
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    warehouse = Warehouse(shop, replay_extracts=False)
     warehouse.build(checks=())
 
     read = warehouse.read
@@ -79,7 +80,7 @@ def warehouse_build_blocked(
     new_checks: Sequence[Check] = (KNOWN_EMPLOYEE_REGION,),
 ) -> DataFrame:
     """Build, then build again with more checks, to see what they stop and what stays readable."""
-    warehouse = Warehouse(Shop(spark, source_dir, run_time), warehouse_dir)
+    warehouse = Warehouse(Shop(spark, source_dir, warehouse_dir, run_time=run_time))
     warehouse.build()
     return build_report(warehouse, warehouse.build([*WAREHOUSE_CHECKS, *new_checks]))
 
@@ -91,7 +92,7 @@ def warehouse_test(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run every declared check on a warehouse. If none is named, one is built for the purpose."""
-    warehouse = Warehouse(Shop(spark, source_dir, run_time), warehouse_dir)
+    warehouse = Warehouse(Shop(spark, source_dir, warehouse_dir, run_time=run_time))
     if warehouse_dir is None:
         warehouse.build(checks=())
     return warehouse.test()

@@ -17,7 +17,6 @@ from martsmith.operators.rows import first_rows, labelled_union
 from martsmith.operators.snapshots import HISTORY_LAYOUT, OnTimestamp, Snapshot
 from martsmith.plans.models import CUSTOMER_SNAPSHOT, TRACKED_ATTRIBUTES, customer_key, is_current
 from martsmith.plans.shop import RUN_TIME, Shop
-from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import CUSTOMER_ATTRIBUTES
 
 CUSTOMER_CHANGES = ChangeFeed("customer_id", CUSTOMER_ATTRIBUTES)
@@ -32,8 +31,8 @@ def customers_snapshot(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Type 2 customer history: a stored run for each archived extract, then one at ``run_time``."""
-    shop = Shop(spark, source_dir)
-    table = Layers(spark, warehouse_dir).table("snapshots", "customers_snapshot", HISTORY_LAYOUT)
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    table = shop.customer_history()
     runs = _archive(shop).followed_by(Extracts.single(shop.source("customers"), run_time))
     for run in runs.batches():
         CUSTOMER_SNAPSHOT.load(table, run)
@@ -44,8 +43,9 @@ def scd0_retain(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Type 0: each customer as first seen, for cohort reports that later edits must not move."""
-    table = Layers(spark, warehouse_dir).table("snapshots", "customers_first_seen")
-    for load in _archive(Shop(spark, source_dir)).batches():
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("snapshots", "customers_first_seen")
+    for load in _archive(shop).batches():
         snapshots.retain_first(table, load, "customer_id", _LOGGED)
     return table.read()
 
@@ -54,8 +54,9 @@ def scd1_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Type 1: customers overwritten from the rows that each poll finds newly updated."""
-    table = Layers(spark, warehouse_dir).table("snapshots", "customers_polled")
-    for load in _archive(Shop(spark, source_dir)).batches():
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("snapshots", "customers_polled")
+    for load in _archive(shop).batches():
         snapshots.overwrite_updated(table, load, "customer_id", CUSTOMER_ATTRIBUTES, "updated_at")
     return table.read()
 
@@ -64,9 +65,10 @@ def scd2_timestamp(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Type 2 history that trusts the source's update time, both to spot a change and to date it."""
+    shop = Shop(spark, source_dir, warehouse_dir)
     snapshot = Snapshot("customer_id", CUSTOMER_ATTRIBUTES, OnTimestamp("updated_at"))
-    table = Layers(spark, warehouse_dir).table("snapshots", "customers_by_update", HISTORY_LAYOUT)
-    for run in _archive(Shop(spark, source_dir)).batches():
+    table = shop.table("snapshots", "customers_by_update", HISTORY_LAYOUT)
+    for run in _archive(shop).batches():
         snapshot.load(table, run)
     return table.read()
 
@@ -78,67 +80,65 @@ def scd2_change_feed(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Type 2 history from captured changes, which also sees deletes and edits between extracts."""
-    shop = Shop(spark, source_dir, run_time)
-    history = open_change_history(shop, Layers(spark, warehouse_dir), "snapshots")
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    history = open_change_history(shop, "snapshots")
     history.apply(shop.source("customer_change_log"))
     return history.table.read()
 
 
 def cdc_apply(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring a stored copy of the customers up to date from captured changes."""
-    shop = Shop(spark, source_dir)
-    replica = open_replica(shop, Layers(spark, warehouse_dir), "landing")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    replica = open_replica(shop, "landing")
     replica.apply(shop.source("customer_change_log"))
     return replica.read()
 
 
-def open_replica(shop: Shop, layers: Layers, layer: str) -> Replica:
+def open_replica(shop: Shop, layer: str) -> Replica:
     """The stored copy of the customers, made from the source table on first use."""
-    replica = Replica(layers.table(layer, "customers_replica"), CUSTOMER_CHANGES)
+    replica = Replica(shop.table(layer, "customers_replica"), CUSTOMER_CHANGES)
     replica.start_from(shop.source("customers"))
     return replica
 
 
-def open_change_history(shop: Shop, layers: Layers, layer: str) -> ChangeHistory:
+def open_change_history(shop: Shop, layer: str) -> ChangeHistory:
     """The customer history that follows the change log, begun at the run time on first use."""
-    history = ChangeHistory(
-        layers.table(layer, "customers_history"),
-        layers.table(layer, "customer_changes"),
-        CUSTOMER_CHANGES,
-        TRACKED_ATTRIBUTES,
-    )
+    table = shop.table(layer, "customers_history")
+    history = ChangeHistory(table, CUSTOMER_CHANGES, TRACKED_ATTRIBUTES)
     history.start_from(shop.source("customers"), shop.run_time)
     return history
 
 
 def scd3_previous(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 3: each customer's current city beside the one before it."""
-    return _addresses(spark, source_dir).current_and_previous("city")
+    return _addresses(Shop(spark, source_dir)).current_and_previous("city")
 
 
 def scd4_split(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 4: a small table of current addresses for everyday joins, and the history apart."""
-    addresses, layers = _addresses(spark, source_dir), Layers(spark, warehouse_dir)
-    current = layers.table("marts", "dim_address_current").replace(addresses.current())
-    history = layers.table("marts", "dim_address_history").replace(addresses.rows)
+    shop = Shop(spark, source_dir, warehouse_dir)
+    addresses = _addresses(shop)
+    current = shop.table("marts", "dim_address_current").replace(addresses.current())
+    history = shop.table("marts", "dim_address_history").replace(addresses.rows)
     return labelled_union("stored_in", {"current": current.read(), "history": history.read()})
 
 
 def scd6_hybrid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 6: every address version with the previous city and the customer's current values."""
-    return _addresses(spark, source_dir).hybrid(current=_LOGGED, previous=["city"])
+    return _addresses(Shop(spark, source_dir)).hybrid(current=_LOGGED, previous=["city"])
 
 
 def fact_customer_moves(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """A fact with one row per change of a customer's address: when, where from and where to."""
-    moves = _addresses(spark, source_dir).transitions(["city", "country"])
+    shop = Shop(spark, source_dir, warehouse_dir)
+    moves = _addresses(shop).transitions(["city", "country"])
     when = [F.col("valid_from").alias("moved_at"), date_key("valid_from").alias("move_date_key")]
     fact = moves.select(
         "history_id", "customer_id", *when, "from_city", "from_country", "to_city", "to_country"
     )
-    return Layers(spark, warehouse_dir).table("marts", "fact_customer_moves").replace(fact).read()
+    return shop.table("marts", "fact_customer_moves").replace(fact).read()
 
 
 def join_effective_dated(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,13 +154,13 @@ def history_as_of(
     spark: SparkSession, source_dir: str, moment: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
     """The address and segment that every customer had at one ``moment``."""
-    valid = as_of(_addresses(spark, source_dir).rows, moment)
+    valid = as_of(_addresses(Shop(spark, source_dir)).rows, moment)
     return valid.select("history_id", "customer_id", *_LOGGED)
 
 
 def first_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The numbered address history of the customer with the lowest id."""
-    return _addresses(spark, source_dir).of_lowest_key()
+    return _addresses(Shop(spark, source_dir)).of_lowest_key()
 
 
 def customer_versions(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
@@ -182,6 +182,6 @@ def _archive(shop: Shop) -> Extracts:
     return Extracts.archive(shop.source("customer_extracts"))
 
 
-def _addresses(spark: SparkSession, source_dir: str) -> History:
-    rows = Shop(spark, source_dir).source("customer_address_history")
+def _addresses(shop: Shop) -> History:
+    rows = shop.source("customer_address_history")
     return History(rows, "customer_id", ["valid_from", "history_id"])

@@ -19,7 +19,6 @@ from martsmith.plans import models
 from martsmith.plans.models import EVENT_ORDER, FACT_COLUMNS, FACT_LAYOUT
 from martsmith.plans.shop import Shop
 from martsmith.scratch import cached, written
-from martsmith.sources.layers import Layers
 from martsmith.sources.table import FILE, Table
 
 log = logging.getLogger(__name__)
@@ -38,8 +37,8 @@ def incremental_fact(
 
     This is the cheap way to load, and it misses events that arrive late.
     """
-    shop = Shop(spark, source_dir)
-    table = Layers(spark, warehouse_dir).table("marts", "fact_orders_incremental", FACT_LAYOUT)
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "fact_orders_incremental", FACT_LAYOUT)
     loader = OrderFactLoader(shop, table)
     loader.load_once(F.lit(1).alias("load_run"))
     for run, events in enumerate(deliveries(shop.source("order_feed"), collection_times), start=2):
@@ -54,8 +53,8 @@ def incremental_fact_late_rows(
     collection_times: Sequence[datetime] = COLLECTION_TIMES,
 ) -> DataFrame:
     """Merge batches of events into the order fact so that each line ends at its newest state."""
-    shop = Shop(spark, source_dir)
-    table = Layers(spark, warehouse_dir).table("marts", "fact_orders_merged", FACT_LAYOUT)
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "fact_orders_merged", FACT_LAYOUT)
     loader = OrderFactLoader(shop, table)
     loader.load_once(_no_event())
     for events in deliveries(shop.source("order_feed"), collection_times):
@@ -125,8 +124,8 @@ def fact_order_lifecycle(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Accumulating snapshot: one row per order, updated as it is placed, paid and shipped."""
-    shop = Shop(spark, source_dir)
-    table = Layers(spark, warehouse_dir).table("marts", "fact_order_lifecycle")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "fact_order_lifecycle")
     if not table.exists():
         table.replace(_milestones(shop.orders().select("*", _no_event()), shop.payments()))
 
@@ -158,8 +157,8 @@ def fact_backfill(
     last_day: date = date(2025, 12, 31),
 ) -> DataFrame:
     """Restate one period of a stored fact from the feed's corrections, leaving the rest alone."""
-    shop = Shop(spark, source_dir)
-    table = Layers(spark, warehouse_dir).table("marts", "fact_sales", FACT_LAYOUT)
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "fact_sales", FACT_LAYOUT)
     if not table.exists():
         lines = models.fact_orders(shop.order_items(), shop.orders(), carry=["updated_at"])
         table.replace(lines.select("order_item_id", "order_date_key", *_sales_values(False)))
@@ -196,8 +195,8 @@ def rekey_facts(
     loaded_at: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
     """Repair the customer keys of a fact that was loaded before later versions were known."""
-    shop = Shop(spark, source_dir)
-    table = Layers(spark, warehouse_dir).table("marts", "fact_order_customers", FACT_LAYOUT)
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "fact_order_customers", FACT_LAYOUT)
     if not table.exists():
         known_then = shop.customer_keys(before=loaded_at)
         durable = ["customer_id", "order_date"]

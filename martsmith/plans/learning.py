@@ -17,7 +17,6 @@ from martsmith.operators.joins import lookup
 from martsmith.plans.models import order_lines
 from martsmith.plans.shop import Shop
 from martsmith.scratch import written
-from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import CHANNELS
 from martsmith.sources.table import Table
 
@@ -66,7 +65,7 @@ def return_risk_model(
     score_from: date = date(2025, 7, 1),
 ) -> DataFrame:
     """Learn from the orders before ``score_from`` which ones come back, and score the rest."""
-    shop = Shop(spark, source_dir)
+    shop = Shop(spark, source_dir, warehouse_dir)
     status = F.col("order_status")
     was_returned = F.when(status == "returned", True).when(status == "delivered", False)
     orders = shop.orders().select(
@@ -76,7 +75,7 @@ def return_risk_model(
     lines = lookup(shop.order_items(), categories, "product_id")
     is_past = F.col("order_date") < F.lit(score_from)
 
-    table = Layers(spark, warehouse_dir).table("models", "return_risk")
+    table = shop.table("models", "return_risk")
     ReturnRisk.train(orders.where(is_past & F.isnotnull("was_returned")), lines).save(table)
     scored = ReturnRisk.load(table).score(orders.where(~is_past), lines)
     return scored.select("order_id", "was_returned", "return_probability")

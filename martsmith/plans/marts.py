@@ -13,10 +13,9 @@ from martsmith.operators.calendar import monthly_snapshot
 from martsmith.operators.joins import lookup
 from martsmith.operators.masking import MaskingPolicy
 from martsmith.operators.measures import roll_up_balance
-from martsmith.plans import models
+from martsmith.plans import models, staging
 from martsmith.plans.rules import billable
 from martsmith.plans.shop import RUN_TIME, Shop
-from martsmith.sources.layers import Layers
 from martsmith.sources.table import Layout
 
 CUSTOMER_PRIVACY = MaskingPolicy(
@@ -43,24 +42,27 @@ def dim_customers(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Type 2 customer dimension: one keyed row per version, with its country's sales region."""
-    table = Layers(spark, warehouse_dir).table("marts", "dim_customers")
-    return table.replace(Shop(spark, source_dir, run_time).dim_customers()).read()
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    table = shop.table("marts", "dim_customers")
+    return table.replace(shop.dim_customers()).read()
 
 
 def dim_products(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Type 1 product dimension with a surrogate key and the unit margin."""
-    table = Layers(spark, warehouse_dir).table("marts", "dim_products")
-    return table.replace(Shop(spark, source_dir).dim_products()).read()
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "dim_products")
+    return table.replace(models.dim_products(staging.stg_products(spark, source_dir))).read()
 
 
 def dim_employees(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Type 1 employee dimension with a surrogate key."""
-    table = Layers(spark, warehouse_dir).table("marts", "dim_employees")
-    return table.replace(Shop(spark, source_dir).dim_employees()).read()
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "dim_employees")
+    return table.replace(models.dim_employees(staging.stg_employees(spark, source_dir))).read()
 
 
 def mask_pii(
@@ -72,8 +74,9 @@ def mask_pii(
     policy: MaskingPolicy = CUSTOMER_PRIVACY,
 ) -> DataFrame:
     """Customer dimension for reporting, without names or emails. Give real data a secret salt."""
-    masked = policy.apply(Shop(spark, source_dir, run_time).dim_customers(), salt)
-    table = Layers(spark, warehouse_dir).table("marts", "dim_customers_masked")
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    masked = policy.apply(shop.dim_customers(), salt)
+    table = shop.table("marts", "dim_customers_masked")
     return table.replace(masked).read()
 
 
@@ -84,17 +87,19 @@ def fact_orders(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Order-line fact with exact revenue, cost and margin, keyed to the customer as they were."""
-    table = Layers(spark, warehouse_dir).table("marts", "fact_orders", models.FACT_LAYOUT)
-    return table.replace(Shop(spark, source_dir, run_time).fact_orders()).read()
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    table = shop.table("marts", "fact_orders", models.FACT_LAYOUT)
+    return table.replace(shop.fact_orders()).read()
 
 
 def fact_table_layout(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store order lines so that a month or an order is read from few files; report each month."""
-    lines = Shop(spark, source_dir).order_lines()
+    shop = Shop(spark, source_dir, warehouse_dir)
+    lines = shop.order_lines()
     columns = ["order_item_id", "order_id", "order_date", "customer_id", "product_id", "net_amount"]
-    table = Layers(spark, warehouse_dir).table("marts", "order_lines", LINES_BY_MONTH_AND_ORDER)
+    table = shop.table("marts", "order_lines", LINES_BY_MONTH_AND_ORDER)
     stored = table.replace(lines.select(*columns)).scan()
     return stored.groupBy("order_month").agg(
         F.count("*").alias("line_count"),
@@ -110,7 +115,7 @@ def fact_payments(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Payment fact on the dimensions of the order fact, keyed to the customer when they paid."""
-    shop = Shop(spark, source_dir, run_time)
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
     payments = lookup(shop.payments(), shop.orders(), "order_id")
     keyed = shop.customer_keys().attach(payments, "paid_at")
     fact = keyed.select(
@@ -122,7 +127,7 @@ def fact_payments(
         "customer_key",
         "amount",
     )
-    table = Layers(spark, warehouse_dir).table("marts", "fact_payments", PAYMENTS_BY_MONTH)
+    table = shop.table("marts", "fact_payments", PAYMENTS_BY_MONTH)
     return table.replace(fact).read()
 
 
@@ -134,8 +139,9 @@ def periodic_snapshot(
     last_month: date = LAST_BALANCE_MONTH,
 ) -> DataFrame:
     """Each customer's account balance at every month end, idle months included."""
-    balances = account_balances(Shop(spark, source_dir), first_month, last_month)
-    table = Layers(spark, warehouse_dir).table("marts", "fact_account_balances")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    balances = account_balances(shop, first_month, last_month)
+    table = shop.table("marts", "fact_account_balances")
     return table.replace(balances.drop("segment")).read()
 
 

@@ -162,7 +162,7 @@ def scd7_as_was_as_is(
     spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Revenue by the customer's region and segment at order time, beside that by today's."""
-    shop = Shop(spark, source_dir, run_time)
+    shop = Shop(spark, source_dir, run_time=run_time)
     versions = written(shop.dim_customers(), "dim-customers")
     # The fact holds both the durable customer_id and the version's customer_key.
     fact = models.customer_keys(versions).attach(shop.orders_with_totals(), "order_date")

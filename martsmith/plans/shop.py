@@ -1,4 +1,4 @@
-"""The shop's source tables, and its models computed straight from them."""
+"""The shop's source tables and warehouse, and its models as lazy DataFrames."""
 
 from __future__ import annotations
 
@@ -9,37 +9,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import instant
-from martsmith.operators.effective import Versions
+from martsmith.operators.effective import Versions, known_before
 from martsmith.operators.extracts import EXTRACTED_AT, Extracts
+from martsmith.operators.snapshots import HISTORY_LAYOUT
 from martsmith.plans import models
+from martsmith.scratch import fresh_folder
 from martsmith.sources.shop_schema import SOURCES
+from martsmith.sources.table import Layout, Table
 
 # When the shop's database was read. Jobs never look at the clock, so a rerun gives the same rows.
 RUN_TIME = datetime(2026, 1, 1)
 
 
 class Shop:
-    """The source tables in ``location`` as of ``run_time``. Nothing here is stored or computed.
+    """What a job works on: the tables in ``source_dir`` as of ``run_time``, and a warehouse.
 
-    ``overrides`` supplies single tables from elsewhere, such as a CSV file or a database.
+    Without a ``warehouse_dir``, tables go to a new folder in the cluster's shared space.
+    ``overrides`` supplies single source tables from elsewhere, such as a CSV file or a database.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        source_dir: str,
+        warehouse_dir: str | None = None,
+        *,
         run_time: datetime = RUN_TIME,
         overrides: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
-        self.location = location
+        self.source_dir = source_dir
         self.run_time = run_time
+        self._warehouse_dir = warehouse_dir
         self._sources = dict(overrides or {})
 
+    @property
+    def warehouse_dir(self) -> str:
+        """The folder of the warehouse, which has one folder per layer."""
+        if self._warehouse_dir is None:
+            self._warehouse_dir = fresh_folder(self.spark, "warehouse")
+        return self._warehouse_dir
+
+    def folder(self, layer: str, name: str) -> str:
+        """The path of something called ``name`` in a layer such as ``marts``."""
+        return f"{self.warehouse_dir}/{layer}/{name}"
+
+    def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
+        """A table of the warehouse, which need not exist yet."""
+        return Table(self.spark, self.folder(layer, name), layout)
+
     def source(self, name: str) -> DataFrame:
         """A source table with its declared schema. Its files are listed once."""
         if name not in self._sources:
-            self._sources[name] = SOURCES[name].read_parquet(self.spark, self.location)
+            self._sources[name] = SOURCES[name].read_parquet(self.spark, self.source_dir)
         return self._sources[name]
 
     def orders(self) -> DataFrame:
@@ -62,18 +84,27 @@ class Shop:
         """The orders that have lines. Lines are summed before the join, so no order is hot."""
         return self.orders().join(models.order_totals(self.order_items()), "order_id")
 
-    def customer_versions(self, before: datetime | None = None) -> DataFrame:
-        """The history that all snapshot runs give, or only those ``before`` some time."""
+    def customer_history(self) -> Table:
+        """The table in which snapshot runs keep the versions of customers."""
+        return self.table("snapshots", "customers_snapshot", HISTORY_LAYOUT)
+
+    def customer_versions(self) -> DataFrame:
+        """The warehouse's customer history, so that all its facts share one set of keys.
+
+        If it has none yet, this is what runs over the archived extracts and the source would give.
+        """
+        if self._warehouse_dir and self.customer_history().exists():
+            return self.customer_history().read()
         earlier = F.col(EXTRACTED_AT) < instant(self.run_time)
         current = Extracts.single(self.source("customers"), self.run_time).rows
         extracted = self.source("customer_extracts").where(earlier).unionByName(current)
-        if before is not None:
-            extracted = extracted.where(F.col(EXTRACTED_AT) < instant(before))
         return models.CUSTOMER_SNAPSHOT.versions(extracted)
 
     def customer_keys(self, before: datetime | None = None) -> Versions:
-        """All that keying a fact takes of the customer dimension: each version's key and range."""
-        versions = self.customer_versions(before)
+        """The key and range of each customer version, or of those known ``before`` some time."""
+        versions = self.customer_versions()
+        if before is not None:
+            versions = known_before(versions, before)
         return models.customer_keys(versions.select("*", models.customer_key()))
 
     def dim_customers(self) -> DataFrame:

@@ -18,16 +18,15 @@ from martsmith.plans import models
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import Warehouse
 from martsmith.quality.checks import Tables
-from martsmith.sources.layers import Layers
 
 
 def open_star(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, *dimensions: str
 ) -> Tables:
     """The fact and the calendar, with at least the named ``dimensions`` and their keys."""
-    shop = Shop(spark, source_dir)
+    shop = Shop(spark, source_dir, warehouse_dir)
     if warehouse_dir is not None:
-        return Warehouse(shop, warehouse_dir).read
+        return Warehouse(shop).read
     derive = {
         "dim_customers": shop.dim_customers,
         "dim_products": shop.dim_products,
@@ -103,9 +102,9 @@ def snowflake_revenue(
     star = open_star(spark, source_dir, warehouse_dir, "dim_products")
     hierarchy = ["category", "subcategory"]
     slim_products, outrigger = snowflake(star("dim_products"), hierarchy, "category_key")
-    layers = Layers(spark, warehouse_dir)
-    products = layers.table("snowflake", "dim_products").replace(slim_products).read()
-    categories = layers.table("snowflake", "dim_categories").replace(outrigger).read()
+    shop = Shop(spark, source_dir, warehouse_dir)
+    products = shop.table("snowflake", "dim_products").replace(slim_products).read()
+    categories = shop.table("snowflake", "dim_categories").replace(outrigger).read()
 
     links = products.select("product_key", "category_key")
     revenue = (

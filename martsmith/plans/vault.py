@@ -15,7 +15,6 @@ from martsmith.operators.rows import fill_nulls, latest
 from martsmith.operators.vault import load_hub, load_link, load_satellite
 from martsmith.plans.models import UNKNOWN
 from martsmith.plans.shop import RUN_TIME, Shop
-from martsmith.sources.layers import Layers
 
 
 def vault_hub(
@@ -25,7 +24,7 @@ def vault_hub(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Hub of every customer id in any source, with when and where it was first seen."""
-    shop = Shop(spark, source_dir)
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
     seen_at = {
         "customer_change_log": F.col("received_at"),
         "customer_extracts": F.col("extracted_at"),
@@ -33,7 +32,7 @@ def vault_hub(
         "order_feed": F.col("received_at"),
     }
     sightings = {name: shop.source(name).withColumn("load_ts", at) for name, at in seen_at.items()}
-    table = Layers(spark, warehouse_dir).table("vault", "hub_customer")
+    table = shop.table("vault", "hub_customer")
     load_hub(table, sightings, "customer_id")
     return table.read()
 
@@ -45,13 +44,13 @@ def vault_link(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Append-only link of which customer ordered which product on which order."""
-    shop = Shop(spark, source_dir)
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
     sightings = {
         "order_items": shop.order_lines().withColumn("load_ts", instant(run_time)),
         "order_feed": shop.source("order_feed").withColumnRenamed("received_at", "load_ts"),
     }
     hubs = {"customer_id": "customer_hub_key", "product_id": "product_hub_key"}
-    table = Layers(spark, warehouse_dir).table("vault", "link_order")
+    table = shop.table("vault", "link_order")
     load_link(table, sightings, ["order_id", "customer_id", "product_id"], hubs)
     return table.read()
 
@@ -60,8 +59,9 @@ def vault_satellite(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, most_loads: int = 12
 ) -> DataFrame:
     """Satellite of customer addresses, which gains a row only when an address changes."""
-    table = Layers(spark, warehouse_dir).table("vault", "sat_customer_address")
-    archive = Extracts.archive(Shop(spark, source_dir).source("customer_extracts"))
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("vault", "sat_customer_address")
+    archive = Extracts.archive(shop.source("customer_extracts"))
     for load in archive.batches(most_loads):
         load_satellite(table, load, "customer_id", ["city", "country"], "address_hash")
     return table.read()
@@ -74,7 +74,7 @@ def vault_to_mart(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the vault, and from it alone count customers, orders and products by current country."""
-    location = Layers(spark, warehouse_dir).location
+    location = Shop(spark, source_dir, warehouse_dir).warehouse_dir
     return country_mart(
         vault_hub(spark, source_dir, location, run_time),
         vault_link(spark, source_dir, location, run_time),

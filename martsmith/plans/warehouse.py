@@ -18,7 +18,6 @@ from martsmith.plans.shop import Shop
 from martsmith.quality.checks import Check, run_checks
 from martsmith.quality.gate import failed_checks
 from martsmith.sources import catalog
-from martsmith.sources.layers import Layers
 from martsmith.sources.pointer import Pointer
 from martsmith.sources.shop_schema import DATABASE_TABLES
 from martsmith.sources.table import Layout, Table
@@ -147,7 +146,7 @@ class Outcome:
 
 
 class Warehouse:
-    """The models of a ``shop``, stored at ``location``.
+    """The models of a ``shop``, stored in its warehouse folder.
 
     With ``replay_extracts``, the customer history also takes in the archived extracts that are
     newer than its last run. Turn it off where there is no such archive.
@@ -156,19 +155,17 @@ class Warehouse:
     def __init__(
         self,
         shop: Shop,
-        location: str | None = None,
         *,
         replay_extracts: bool = True,
         stages: Sequence[Sequence[Model]] = STAGES,
     ) -> None:
         self.spark = shop.spark
         self.shop = shop
-        self.layers = Layers(shop.spark, location)
         self.replay_extracts = replay_extracts
         self.stages = stages
         self.models = {model.name: model for stage in stages for model in stage}
         self._tables = {
-            name: self.layers.table(model.layer, name, model.layout)
+            name: shop.table(model.layer, name, model.layout)
             for name, model in self.models.items()
             if not model.is_view
         }
@@ -196,9 +193,9 @@ class Warehouse:
     def publish_to_catalog(self) -> None:
         """Point the catalog's ``source`` and ``marts`` schemas at the current tables."""
         for schema in ("source", "marts"):
-            catalog.create_schema(self.spark, schema, self.layers.folder("catalog", schema))
+            catalog.create_schema(self.spark, schema, self.shop.folder("catalog", schema))
         for spec in DATABASE_TABLES:
-            name, path = _DATABASE_NAMES.get(spec.name, spec.name), spec.path(self.shop.location)
+            name, path = _DATABASE_NAMES.get(spec.name, spec.name), spec.path(self.shop.source_dir)
             catalog.point_view(self.spark, "source", name, path, spec.columns)
         for name, table in self._tables.items():
             if self.models[name].layer == "marts" and table.exists():
@@ -272,4 +269,4 @@ class Warehouse:
         return {name: test.result() for name, test in tests.items()}
 
     def _view_record(self, name: str) -> Pointer:
-        return Pointer(self.spark, self.layers.folder(self.models[name].layer, name))
+        return Pointer(self.spark, self.shop.folder(self.models[name].layer, name))

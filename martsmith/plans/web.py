@@ -14,7 +14,6 @@ from martsmith.operators.matching import linked_groups, match_identifiers
 from martsmith.operators.normalize import bridge
 from martsmith.operators.rows import earliest, union_all
 from martsmith.plans.shop import RUN_TIME, Shop
-from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import OFFER_SLOTS
 from martsmith.sources.table import Layout
 
@@ -27,7 +26,7 @@ def conform_source(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Map each web login to the customer who has, or once had, that email."""
-    shop = Shop(spark, source_dir)
+    shop = Shop(spark, source_dir, warehouse_dir)
     logins = (
         shop.source("page_views")
         .select("view_id", normalized_email("login_email").alias("login"))
@@ -38,7 +37,7 @@ def conform_source(
     mapping = match_identifiers(logins, _known_logins(shop), "login", "customer_id").select(
         "login", "match_status", "customer_id", "candidates", "view_count"
     )
-    return Layers(spark, warehouse_dir).table("marts", "map_logins").replace(mapping).read()
+    return shop.table("marts", "map_logins").replace(mapping).read()
 
 
 def fact_page_views(
@@ -48,7 +47,7 @@ def fact_page_views(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Factless fact of product page views: only keys, so it is measured by counting rows."""
-    shop = Shop(spark, source_dir, run_time)
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
     views = shop.customer_keys().attach(_identified_views(shop), "viewed_at")
     fact = with_product(views, shop.dim_products(), "product_key").select(
         "view_id",
@@ -57,7 +56,7 @@ def fact_page_views(
         "customer_key",
         "product_key",
     )
-    table = Layers(spark, warehouse_dir).table("marts", "fact_page_views", VIEWS_BY_MONTH)
+    table = shop.table("marts", "fact_page_views", VIEWS_BY_MONTH)
     return table.replace(fact).read()
 
 
@@ -85,10 +84,11 @@ def normalize_repeating_group(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Turn each view's cart list and offer columns into bridge rows that can be joined on sku."""
-    page_views = Shop(spark, source_dir).source("page_views")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    page_views = shop.source("page_views")
     views = page_views.select("view_id", "cart_skus", *OFFER_SLOTS).dropDuplicates(["view_id"])
     groups = {"cart": F.split("cart_skus", ","), "offer": F.array(*OFFER_SLOTS)}
-    table = Layers(spark, warehouse_dir).table("marts", "bridge_view_skus")
+    table = shop.table("marts", "bridge_view_skus")
     return table.replace(bridge(views, "view_id", groups, "sku")).read()
 
 

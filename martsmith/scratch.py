@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
@@ -27,7 +29,14 @@ def written(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Spark recomputes any part it loses."""
-    rows.persist()
+    # By default a cache keeps every shuffle partition, however empty, and each becomes a file.
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHES)
+    settings.set(_COALESCE_CACHES, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_COALESCE_CACHES, before)
     try:
         yield rows
     finally:

@@ -48,14 +48,16 @@ class Layout:
         """``rows`` with the partition column added."""
         return rows.withColumns({name: F.expr(self.derived_from) for name in self.folders})
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` distributed and sorted for writing."""
+    def arrange(self, rows: DataFrame, placed: DataFrame | None = None) -> DataFrame:
+        """``rows`` distributed and sorted for writing. ``placed`` rows stay in their tasks."""
         rows = self.with_partition(rows)
         order = [F.expr(expression) for expression in (*self.folders, *self.sort_by)]
         if self.spread == "rebalance":
             rows = rows.hint("rebalance", *self.folders)
         elif self.spread == "range":
             rows = rows.repartitionByRange(*order)
+        if placed is not None:
+            rows = rows.unionByName(self.with_partition(placed))
         return rows.sortWithinPartitions(*order) if self.sort_by else rows
 
 
@@ -124,9 +126,9 @@ class Table:
         """The load folders that hold published rows. A retention job may remove the others."""
         return {path.split("/")[0] for path in self._current()["paths"]}
 
-    def stage(self, rows: DataFrame) -> Load:
+    def stage(self, rows: DataFrame, placed: DataFrame | None = None) -> Load:
         """Write ``rows`` where no reader of the table looks."""
-        arranged = self.layout.arrange(rows)
+        arranged = self.layout.arrange(rows, placed)
         folder = f"{_LOAD}=v{uuid.uuid4().hex}"
         arranged.write.partitionBy(self.layout.folders).parquet(f"{self.path}/{folder}")
         return Load(folder, arranged.schema)
@@ -144,8 +146,17 @@ class Table:
         """Add ``rows``, creating the table if need be."""
         return self.rewrite([], rows, notes)
 
-    def rewrite(self, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
-        """Put ``rows`` in the place of ``files``. All other files stay as they are."""
+    def rewrite(
+        self,
+        files: Collection[str],
+        rows: DataFrame,
+        notes: Notes | None = None,
+        placed: DataFrame | None = None,
+    ) -> Table:
+        """Put ``rows`` in the place of ``files``. All other files stay as they are.
+
+        ``placed`` are further rows that come from those files unshuffled, and so need no shuffle.
+        """
         current = self._pointer.get()
         if current is None:
             return self.replace(rows, notes)
@@ -153,7 +164,7 @@ class Table:
         kept = current["paths"]
         if files:
             kept = sorted(set(map(_relative, self.files())) - set(map(_relative, files)))
-        self._switch(kept, self.stage(rows), notes)
+        self._switch(kept, self.stage(rows, placed), notes)
         return self
 
     def compact(self) -> Table:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.plans.history import open_change_history, open_replica
 from martsmith.plans.models import with_region
 from martsmith.plans.shop import RUN_TIME, Shop
-from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import CUSTOMER_ATTRIBUTES, CUSTOMER_CHANGE_LOG
 from martsmith.streaming.feeds import Pace, consume, read_feed
 
@@ -21,8 +20,8 @@ def stream_cdc_dimension(
 
     The region is looked up on reading, so an edit of the country map needs no replay.
     """
-    shop, layers = Shop(spark, source_dir), Layers(spark, warehouse_dir)
-    replica = open_replica(shop, layers, "streaming")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    replica = open_replica(shop, "streaming")
     stream = read_feed(spark, source_dir, CUSTOMER_CHANGE_LOG, pace)
     consume(stream, lambda batch, _: replica.apply(batch), replica.table, pace)
 
@@ -38,8 +37,8 @@ def stream_scd2_history(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Keep type 2 customer history from the stream of changes, fitting late ones into the past."""
-    layers = Layers(spark, warehouse_dir)
-    history = open_change_history(Shop(spark, source_dir, run_time), layers, "streaming")
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    history = open_change_history(shop, "streaming")
     stream = read_feed(spark, source_dir, CUSTOMER_CHANGE_LOG, pace)
     consume(stream, lambda batch, _: history.apply(batch), history.table, pace)
     return history.table.read()

@@ -12,7 +12,6 @@ from martsmith.operators.rows import latest, union_all
 from martsmith.plans import models
 from martsmith.plans.models import EVENT_ORDER
 from martsmith.plans.shop import Shop
-from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import ORDER_FEED
 from martsmith.sources.table import Layout
 from martsmith.streaming.feeds import Pace, consume, read_feed
@@ -41,8 +40,8 @@ def stream_fact_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each order event once to a fact, keyed to the customer version of its order date."""
-    shop = Shop(spark, source_dir)
-    fact = Layers(spark, warehouse_dir).table("streaming", "fact_order_events", EVENTS_BY_MONTH)
+    shop = Shop(spark, source_dir, warehouse_dir)
+    fact = shop.table("streaming", "fact_order_events", EVENTS_BY_MONTH)
     customers = shop.customer_keys().stored()
     products, employees = shop.dim_products(), shop.dim_employees()
 
@@ -69,9 +68,9 @@ def stream_daily_revenue(
     The latest event of each line is stored. One that supersedes it takes the old amount out of its
     day and channel, and puts the new amount in.
     """
-    layers = Layers(spark, warehouse_dir)
-    lines = layers.table("streaming", "latest_order_lines")
-    revenue = layers.table("streaming", "daily_revenue")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    lines = shop.table("streaming", "latest_order_lines")
+    revenue = shop.table("streaming", "daily_revenue")
     totals = RunningTotals(revenue, ["order_date", "channel"], "line_count")
 
     def restate(batch: DataFrame, batch_id: str) -> None:
@@ -103,7 +102,8 @@ def stream_order_lifecycle(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep one row per order with its current status and the time of each milestone."""
-    table = Layers(spark, warehouse_dir).table("streaming", "order_milestones")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("streaming", "order_milestones")
 
     def advance(batch: DataFrame, _batch_id: str) -> None:
         status = F.col("order_status")

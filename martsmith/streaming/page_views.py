@@ -10,7 +10,6 @@ from martsmith.operators.merge import insert_new, unseen_rows
 from martsmith.plans.models import UNKNOWN
 from martsmith.plans.shop import Shop
 from martsmith.plans.web import VIEWS_BY_MONTH, with_product
-from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import PAGE_VIEWS
 from martsmith.streaming.feeds import Pace, consume, read_feed
 from martsmith.streaming.totals import RunningTotals
@@ -25,7 +24,8 @@ def stream_dedup(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Land each page view exactly once, however long after it a copy arrives."""
-    table = Layers(spark, warehouse_dir).table("streaming", "page_views", VIEWS_BY_MONTH)
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("streaming", "page_views", VIEWS_BY_MONTH)
 
     def land(batch: DataFrame, _batch_id: str) -> None:
         insert_new(table, batch.dropDuplicates(["view_id"]), "view_id", fixed=_SAME_IN_COPIES)
@@ -40,10 +40,10 @@ def stream_hourly_views(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count views per category and hour of viewing. A late view still goes to its own hour."""
-    layers = Layers(spark, warehouse_dir)
-    products = Shop(spark, source_dir).source("products")
-    counted = layers.table("streaming", "counted_views", VIEWS_BY_MONTH)
-    hourly = layers.table("streaming", "hourly_views")
+    shop = Shop(spark, source_dir, warehouse_dir)
+    products = shop.source("products")
+    counted = shop.table("streaming", "counted_views", VIEWS_BY_MONTH)
+    hourly = shop.table("streaming", "hourly_views")
     totals = RunningTotals(hourly, ["hour_start", "category"], "view_count")
 
     def count(batch: DataFrame, batch_id: str) -> None:

@@ -7,7 +7,6 @@ from itertools import pairwise
 import pytest
 
 from martsmith.operators.changes import ChangeFeed, ChangeHistory, Replica
-from martsmith.sources.table import Table
 from tests.support import bag, frame
 
 FEED = ChangeFeed("id", ["name", "city"])
@@ -15,8 +14,8 @@ LOG = "change_seq long, op string, id int, name string, city string, changed_at
 START = [(key, "first", "X") for key in range(6)]
 
 
-def day(number):
-    return datetime(2026, 1, 1) + timedelta(days=number)
+def step(number):
+    return datetime(2026, 1, 1) + timedelta(days=10 * number)
 
 
 def starting_rows():
@@ -27,7 +26,7 @@ def shuffled_batches(seed):
     rng, ops = random.Random(seed), ["update", "update", "insert", "delete"]
     log = [
         (seq, rng.choice(ops), rng.randrange(1, 9), f"n{seq}", rng.choice(["X", "X", None]))
-        + (day(rng.randrange(-1, 12)),)
+        + (step(rng.randrange(-1, 12)),)
         for seq in range(90)
     ]
     deliveries = rng.sample(log + log[:30], 120)
@@ -35,8 +34,8 @@ def shuffled_batches(seed):
 
 
 def versions_by_walking(log):
-    versions = [[*row, day(0), None] for row in START]
-    counting = {(change[5], change[2]): change for change in sorted(log) if change[5] > day(0)}
+    versions = [[*row, step(0), None] for row in START]
+    counting = {(change[5], change[2]): change for change in sorted(log) if change[5] > step(0)}
     for (time, key), (_, op, _, name, city, _) in sorted(counting.items()):
         current = next((v for v in versions if v[0] == key and v[4] is None), None)
         if current and op != "delete" and current[2] == city:
@@ -49,9 +48,9 @@ def versions_by_walking(log):
 
 
 @pytest.fixture
-def history(spark, table, tmp_path):
-    history = ChangeHistory(table, Table(spark, str(tmp_path / "log")), FEED, ["city"])
-    history.start_from(starting_rows(), day(0))
+def history(table):
+    history = ChangeHistory(table, FEED, ["city"])
+    history.start_from(starting_rows(), step(0))
     return history
 
 
@@ -68,11 +67,11 @@ def test_history_is_right_after_every_batch_and_a_replay(history, seed):
 
 
 def test_a_change_that_altered_nothing_opens_a_version_once_a_late_one_precedes_it(history):
-    history.apply(frame(LOG, [(2, "update", 1, "back", "X", day(5))]))
+    history.apply(frame(LOG, [(2, "update", 1, "back", "X", step(5))]))
     assert history.table.read().count() == len(START)
-    history.apply(frame(LOG, [(1, "update", 1, "away", "Y", day(2))]))
+    history.apply(frame(LOG, [(1, "update", 1, "away", "Y", step(2))]))
     versions = history.table.read().where("id = 1").select("name", "valid_to")
-    assert bag(versions) == bag([("first", day(2)), ("away", day(5)), ("back", None)])
+    assert bag(versions) == bag([("first", step(2)), ("away", step(5)), ("back", None)])
 
 
 def test_a_replica_ends_at_the_last_change_of_each_key(table):
@@ -90,6 +89,6 @@ def test_a_replica_ends_at_the_last_change_of_each_key(table):
 
 def test_an_older_change_never_brings_a_deleted_key_back(table):
     replica = Replica(table, FEED)
-    replica.apply(frame(LOG, [(2, "delete", 1, None, None, day(1))]))
-    replica.apply(frame(LOG, [(1, "insert", 1, "a", "X", day(1))]))
+    replica.apply(frame(LOG, [(2, "delete", 1, None, None, step(1))]))
+    replica.apply(frame(LOG, [(1, "insert", 1, "a", "X", step(1))]))
     assert replica.read().isEmpty()

@@ -10,23 +10,17 @@ from martsmith.plans import incremental, incremental_sql, marts
 from martsmith.plans.incremental import COLLECTION_TIMES, OrderFactLoader, deliveries
 from martsmith.plans.models import FACT_LAYOUT
 from martsmith.plans.shop import Shop
-from martsmith.sources.layers import Layers
 from martsmith.sources.table import FILE
 from tests.support import assert_matches_sql, bag
 
 
 @pytest.fixture
-def shop(spark, odd_shop):
-    return Shop(spark, odd_shop)
+def shop(spark, odd_shop, tmp_path):
+    return Shop(spark, odd_shop, str(tmp_path))
 
 
-@pytest.fixture
-def layers(spark, tmp_path):
-    return Layers(spark, str(tmp_path))
-
-
-def test_a_run_reports_its_rows_and_its_repeat_finds_none(shop, layers):
-    loader = OrderFactLoader(shop, layers.table("marts", "fact", FACT_LAYOUT))
+def test_a_run_reports_its_rows_and_its_repeat_finds_none(shop):
+    loader = OrderFactLoader(shop, shop.table("marts", "fact", FACT_LAYOUT))
     loader.load_once(F.lit(1).alias("load_run"))
     stored = loader.table.read().count()
     result = loader.merge_past_mark(shop.source("order_feed"), run=2)
@@ -35,21 +29,21 @@ def test_a_run_reports_its_rows_and_its_repeat_finds_none(shop, layers):
     assert loader.merge_past_mark(shop.source("order_feed"), run=3) == MergeResult()
 
 
-def test_batches_in_reverse_and_replayed_give_the_same_fact(shop, layers):
-    loader = OrderFactLoader(shop, layers.table("marts", "fact", FACT_LAYOUT))
+def test_batches_in_reverse_and_replayed_give_the_same_fact(shop):
+    loader = OrderFactLoader(shop, shop.table("marts", "fact", FACT_LAYOUT))
     loader.load_once(F.lit(None).cast("long").alias("event_id"))
     early, late = deliveries(shop.source("order_feed"), COLLECTION_TIMES[:1])
     loader.merge_newer(late)
     loader.merge_newer(early)
     assert loader.merge_newer(late) == MergeResult()
     expected = incremental_sql.INCREMENTAL_FACT_LATE_ROWS
-    assert_matches_sql(loader.table.read(), expected, shop.location)
+    assert_matches_sql(loader.table.read(), expected, shop.source_dir)
 
 
-def test_a_backfill_leaves_other_months_alone_and_can_be_repeated(spark, shop, layers):
+def test_a_backfill_leaves_other_months_alone_and_can_be_repeated(spark, shop):
     long_ago, quarter = [date(2000, 1, 1)] * 2, (date(2025, 10, 1), date(2025, 12, 31))
-    incremental.fact_backfill(spark, shop.location, layers.location, *long_ago)
-    table = layers.table("marts", "fact_sales", FACT_LAYOUT)
+    incremental.fact_backfill(spark, shop.source_dir, shop.warehouse_dir, *long_ago)
+    table = shop.table("marts", "fact_sales", FACT_LAYOUT)
     before = set(table.files())
 
     assert incremental.backfill(table, shop.source("order_feed"), *quarter).updated > 0
@@ -57,24 +51,23 @@ def test_a_backfill_leaves_other_months_alone_and_can_be_repeated(spark, shop, l
     assert incremental.backfill(table, shop.source("order_feed"), *quarter) == MergeResult()
 
 
-def test_after_a_repair_every_line_has_the_key_of_a_full_build(spark, shop, layers):
-    assert not incremental.rekey_facts(spark, shop.location, layers.location).isEmpty()
-    stored = layers.table("marts", "fact_order_customers", FACT_LAYOUT).read()
+def test_after_a_repair_every_line_has_the_key_of_a_full_build(spark, shop):
+    assert not incremental.rekey_facts(spark, shop.source_dir, shop.warehouse_dir).isEmpty()
+    stored = shop.table("marts", "fact_order_customers", FACT_LAYOUT).read()
     keys = ["order_item_id", "order_date_key", "customer_key"]
     assert bag(stored.select(keys)) == bag(shop.fact_orders().select(keys))
-    assert incremental.rekey_facts(spark, shop.location, layers.location).isEmpty()
+    assert incremental.rekey_facts(spark, shop.source_dir, shop.warehouse_dir).isEmpty()
 
 
-def test_merging_order_progress_again_writes_nothing(spark, shop, layers):
-    first, second = (
-        incremental.fact_order_lifecycle(spark, shop.location, layers.location) for _ in range(2)
-    )
+def test_merging_order_progress_again_writes_nothing(spark, shop):
+    first = incremental.fact_order_lifecycle(spark, shop.source_dir, shop.warehouse_dir)
+    second = incremental.fact_order_lifecycle(spark, shop.source_dir, shop.warehouse_dir)
     assert sorted(first.inputFiles()) == sorted(second.inputFiles())
 
 
-def test_the_layout_keeps_an_order_in_one_file_and_a_file_in_one_month(spark, shop, layers):
-    marts.fact_table_layout(spark, shop.location, layers.location)
-    lines = layers.table("marts", "order_lines", marts.LINES_BY_MONTH_AND_ORDER).scan()
+def test_the_layout_keeps_an_order_in_one_file_and_a_file_in_one_month(spark, shop):
+    marts.fact_table_layout(spark, shop.source_dir, shop.warehouse_dir)
+    lines = shop.table("marts", "order_lines", marts.LINES_BY_MONTH_AND_ORDER).scan()
     files_per_order = lines.groupBy("order_id").agg(F.count_distinct(FILE))
     months_per_file = lines.groupBy(FILE).agg(F.count_distinct(F.trunc("order_date", "month")))
     assert {row[1] for row in files_per_order.collect() + months_per_file.collect()} == {1}

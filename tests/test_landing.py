@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from martsmith.plans import landing
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.sources import csv_files, database
-from martsmith.sources.layers import Layers
 from martsmith.sources.shop_schema import ORDER_HEADERS
 from martsmith.sources.spec import LayoutError
+from martsmith.sources.table import Table
 from tests import made_up_shop
 from tests.support import at, bag
 
 REQUIRED = "order_id,customer_id,order_status,order_date"
 
 
+@pytest.fixture
+def warehouse(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("warehouse"))
+
+
 def files(folder, **contents):
     folder.mkdir(exist_ok=True)
     for name, content in contents.items():
@@ -26,26 +31,25 @@ def files(folder, **contents):
     return str(folder)
 
 
-def test_the_region_map_keeps_text_exactly_and_failing_rows_too(spark, tmp_path, caplog):
+def test_the_region_map_keeps_text_exactly_and_failing_rows_too(spark, tmp_path, warehouse, caplog):
     # The countries are made up for the test.
     content = 'country,region\n"A, ""B""", x \n"two\nlines",""\nÅ\\,\n,\nÅ\\,R\n'
-    loaded = landing.load_region_map(spark, files(tmp_path, map=content))
+    loaded = landing.load_region_map(spark, files(tmp_path, map=content), warehouse)
     expected = [('A, "B"', " x "), ("two\nlines", None), ("Å\\", None), (None, None), ("Å\\", "R")]
     assert bag(loaded) == bag(expected)
     assert "region_country_map.country fails unique" in caplog.text
 
 
 @pytest.mark.parametrize("content", ["region,country\nR,A\n", "country\n", "country,region,x\n"])
-def test_a_region_map_with_other_columns_leaves_the_stored_one(spark, tmp_path, content):
-    warehouse = str(tmp_path / "warehouse")
+def test_a_region_map_with_other_columns_leaves_the_stored_one(spark, tmp_path, warehouse, content):
     landing.load_region_map(spark, files(tmp_path / "good", map="country,region\nA,R\n"), warehouse)
     with pytest.raises(Exception, match="(?i)header"):
         landing.load_region_map(spark, files(tmp_path / "bad", map=content), warehouse)
-    stored = Layers(spark, warehouse).table("seeds", "region_country_map").read()
+    stored = Table(spark, f"{warehouse}/seeds/region_country_map").read()
     assert bag(stored) == bag([("A", "R")])
 
 
-def test_omitted_columns_take_defaults_while_present_nulls_stay(spark, tmp_path):
+def test_omitted_columns_take_defaults_while_present_nulls_stay(spark, tmp_path, warehouse):
     location = files(
         tmp_path / "exports 1+1",
         short=f"\N{BYTE ORDER MARK}{REQUIRED}\r\n1,7,pending,2025-01-02\r\n",
@@ -53,7 +57,7 @@ def test_omitted_columns_take_defaults_while_present_nulls_stay(spark, tmp_path)
         empty="",
     )
     day = date(2025, 1, 2)
-    assert bag(landing.load_exports(spark, location)) == bag(
+    assert bag(landing.load_exports(spark, location, warehouse)) == bag(
         [
             (1, 7, None, "pending", day, None, "web", RUN_TIME, RUN_TIME),
             (2, 7, None, "", day, None, None, RUN_TIME, at("2024-03-10 02:30:00.000001")),
@@ -76,15 +80,15 @@ def test_a_large_export_is_divided_among_tasks(spark, tmp_path, settings):
     "content",
     ["order_id,customer_id\n1,7\n", f"{REQUIRED},note\n", f"{REQUIRED},order_id\n", "1,7,x,y\n"],
 )
-def test_an_export_with_an_unfit_header_is_refused(spark, tmp_path, content):
+def test_an_export_with_an_unfit_header_is_refused(spark, tmp_path, warehouse, content):
     with pytest.raises(LayoutError):
-        landing.load_exports(spark, files(tmp_path, orders=content))
+        landing.load_exports(spark, files(tmp_path, orders=content), warehouse)
 
 
 @pytest.mark.parametrize("line", ["x,7,pending,2025-01-02", "1,7,pending,2025-02-30", "1,7"])
-def test_an_export_with_an_unfit_value_is_refused(spark, tmp_path, line):
+def test_an_export_with_an_unfit_value_is_refused(spark, tmp_path, warehouse, line):
     with pytest.raises(Exception, match="MALFORMED"):
-        landing.load_exports(spark, files(tmp_path, orders=f"{REQUIRED}\n{line}\n"))
+        landing.load_exports(spark, files(tmp_path, orders=f"{REQUIRED}\n{line}\n"), warehouse)
 
 
 SPARSE_IDS = [-(2**63), *range(22), 2**63 - 1]
@@ -111,9 +115,9 @@ def shop_database(spark):
 
 
 @pytest.mark.parametrize("connections", [1, 5, 100])
-def test_an_extract_is_exact_however_it_is_divided(spark, shop_database, connections):
+def test_an_extract_is_exact_however_it_is_divided(spark, shop_database, warehouse, connections):
     extract = landing.extract_table(
-        spark, shop_database, database_table="orders", connections=connections
+        spark, shop_database, warehouse, database_table="orders", connections=connections
     )
     times = at("2024-03-10 02:30:00.000001"), at("2024-11-03 01:30")
     rest = (7, None, " é ", date(1500, 1, 1), None, "", *times)
@@ -128,9 +132,10 @@ def test_sparse_ids_still_give_equal_tasks(spark, shop_database):
 
 def test_every_event_is_admitted_or_quarantined_unchanged(spark, odd_shop, tmp_path):
     landing.order_feed_admit(spark, odd_shop, str(tmp_path))
-    layers, feed = Layers(spark, str(tmp_path)), Shop(spark, odd_shop).source("order_feed")
-    admitted = layers.table("landing", "order_events").read()
-    rejected = layers.table("quarantine", "order_events").read().drop("reject_reason")
+    shop = Shop(spark, odd_shop, str(tmp_path))
+    feed = shop.source("order_feed")
+    admitted = shop.table("landing", "order_events").read()
+    rejected = shop.table("quarantine", "order_events").read().drop("reject_reason")
     assert set(bag(rejected)) < set(bag(feed))
     landed_ids = admitted.union(rejected).select("event_id")
     assert bag(landed_ids) == bag(feed.select("event_id").distinct())

@@ -12,8 +12,11 @@ def rows(*records):
     return frame("id long, version int, value string", records)
 
 
-def test_upsert_replaces_inserts_and_counts(table):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_upsert_replaces_inserts_and_counts(table, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("martsmith.operators.merge.BROADCAST_KEYS", broadcast_keys)
     assert upsert(table, rows((1, 1, "a"), (2, 1, "b")), "id") == MergeResult(inserted=2)
+    table.compact()
     assert upsert(table, rows((2, 0, None), (3, 1, "c")), "id") == MergeResult(1, 1)
     assert bag(table.read()) == bag([(1, 1, "a"), (2, 0, None), (3, 1, "c")])
 
@@ -40,6 +43,13 @@ def test_a_row_that_moves_to_another_partition_appears_once(spark, tmp_path):
     assert bag(table.read()) == bag([(1, 2, "c")])
 
 
+def test_a_small_batch_makes_few_files_however_many_shuffle_partitions(spark, table, settings):
+    settings({"spark.sql.shuffle.partitions": 200})
+    batch = spark.range(1000).groupBy((F.col("id") * 2).alias("key")).count()
+    upsert(table.replace(batch.where("key < 10")), batch, "key")
+    assert table.read().count() == 1000 and len(table.files()) <= 2
+
+
 def test_a_null_key_is_refused(table):
     with pytest.raises(ValueError, match="null in the key"):
         upsert(table.replace(rows((1, 1, "a"))), rows((None, 1, "b")), "id")

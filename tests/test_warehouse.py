@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martsmith import cli
-from martsmith.plans import rules, star
+from martsmith.plans import marts, rules, star
 from martsmith.plans.builds import KNOWN_EMPLOYEE_REGION, TABLE_KEYS, version_usage
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import STAGES, Warehouse
@@ -41,7 +41,8 @@ def reopen(spark, source_dir, first_build, tmp_path):
         original = Shop(spark, source_dir)
         overrides = {name: edit(original.source(name)) for name, edit in (sources or {}).items()}
         stages = [[edited(model, (models or {}).get(model.name)) for model in s] for s in STAGES]
-        return Warehouse(Shop(spark, source_dir, run_time, overrides), location, stages=stages)
+        shop = Shop(spark, source_dir, location, run_time=run_time, overrides=overrides)
+        return Warehouse(shop, stages=stages)
 
     return open_copy
 
@@ -105,11 +106,18 @@ def test_only_reconciliation_notices_a_forgotten_discount(reopen):
     gross = F.col("quantity") * F.col("unit_price")
     warehouse = reopen(models={"fact_orders": lambda fact: fact.withColumn("net_amount", gross)})
     warehouse.materialize("fact_orders")
-    files = sorted(Path(warehouse.layers.location).rglob("*"))
+    files = sorted(Path(warehouse.shop.warehouse_dir).rglob("*"))
     failed = warehouse.test().where("NOT passed").select("check_name", "failures")
     assert bag(failed) == bag([("reconciliation", 1)])
     assert warehouse.violations("fact_orders.order_id", "reconciliation").first().order_id == 1
-    assert sorted(Path(warehouse.layers.location).rglob("*")) == files
+    assert sorted(Path(warehouse.shop.warehouse_dir).rglob("*")) == files
+
+
+def test_a_further_fact_is_keyed_to_the_stored_customer_versions(spark, source_dir, reopen):
+    warehouse = reopen()
+    payments = marts.fact_payments(spark, source_dir, warehouse.shop.warehouse_dir)
+    versions = payments.join(warehouse.read("dim_customers"), "customer_key")
+    assert bag(versions.select("valid_from")) == bag([(FIRST_RUN,)])
 
 
 def test_a_check_on_an_unknown_model_is_refused(reopen):
