@@ -1,27 +1,34 @@
-"""Build, test and query the warehouse, or run a single job."""
+"""Land sources; build, test and query the warehouse; or run a single job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.jobs import JOBS
+from martsmith.operators.rows import row_counts
+from martsmith.plans import landing
 from martsmith.plans.builds import build_report
+from martsmith.plans.rules import STRICT_CHECKS, WAREHOUSE_CHECKS
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.plans.warehouse import Warehouse
 from martsmith.scratch import cached
 from martsmith.session import create_session
 from martsmith.sources.csv_files import read_lookup
-from martsmith.sources.shop_schema import REGION_COUNTRY_MAP
+from martsmith.sources.database import Connection
+from martsmith.sources.shop_schema import DATABASE_NAMES, REGION_COUNTRY_MAP, SOURCES
 from martsmith.streaming.feeds import Pace
 
 _SHOWN_ROWS = 100
+_CHECK_SETS = {"standard": WAREHOUSE_CHECKS, "strict": STRICT_CHECKS, "none": ()}
 
 # How an option is read, by the type of the job parameter's default.
 _OPTION_READERS: dict[type, Callable[[str], object]] = {
@@ -44,10 +51,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(SparkSession.getActiveSession() or create_session(), options)
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Copy the tables of the shop's database into the warehouse's landing layer."""
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    connection = Connection(options.url, properties)
+    landed = {
+        name: landing.extract_table(
+            spark, connection, options.warehouse_dir, name, options.schema, options.connections
+        )
+        for name in DATABASE_NAMES
+    }
+    _deliver(row_counts(landed), options)
+    return 0
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load CSV exports of one source table into the warehouse's landing layer."""
+    rows = landing.load_exports(
+        spark, options.location, options.warehouse_dir, options.table, options.load_time
+    )
+    _deliver(row_counts({options.table: rows}), options)
+    return 0
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build and test all models in order."""
     warehouse = _open(spark, options)
-    outcomes = warehouse.build(checks=()) if options.skip_checks else warehouse.build()
+    outcomes = warehouse.build(_CHECK_SETS[options.checks])
     if options.publish:
         warehouse.publish_to_catalog()
     _deliver(build_report(warehouse, outcomes), options)
@@ -65,14 +95,15 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run every declared check on a built warehouse."""
-    with cached(_open(spark, options).test()) as report:
+    with cached(_open(spark, options).test(_CHECK_SETS[options.checks])) as report:
         _deliver(report.orderBy("passed", "model", "column_name", "check_name"), options)
         return int(not report.where("NOT passed").isEmpty())
 
 
 def _violations(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the rows that fail one check."""
-    _deliver(_open(spark, options).violations(options.target, options.check), options)
+    rows = _open(spark, options).violations(options.target, options.check, STRICT_CHECKS)
+    _deliver(rows, options)
     return 0
 
 
@@ -118,43 +149,62 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("source_dir", help="folder with one <table>.parquet per source table")
-    source.add_argument("--output", help="write the whole result to this new Parquet folder")
-    stored = argparse.ArgumentParser(add_help=False, parents=[source])
-    stored.add_argument("warehouse_dir", help="folder of the warehouse")
-    timed = argparse.ArgumentParser(add_help=False, parents=[stored])
-    timed.add_argument("run_time", type=datetime.fromisoformat, help="when the sources were read")
-    timed.add_argument(
-        "--replay-extracts", action="store_true", help="take in archived customer extracts first"
-    )
-
     parser = argparse.ArgumentParser(prog="martsmith", description=__doc__)
     parser.set_defaults(run_time=RUN_TIME, replay_extracts=False, region_map=None)
     commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (command, arguments) in _COMMANDS.items():
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        _declare(added, command, arguments)
 
-    def add(name: str, command: Callable, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=command.__doc__)
-        added.set_defaults(command=command)
-        return added
-
-    build = add("build", _build, timed)
-    build.add_argument("--region-map", help="CSV file to use as the country-to-region map")
-    build.add_argument("--skip-checks", action="store_true", help="build every model untested")
-    build.add_argument("--publish", action="store_true", help="update the catalog's views")
-    add("snapshot", _snapshot, timed)
-    add("test", _test, stored)
-    violations = add("violations", _violations, stored)
-    violations.add_argument("target", help="model.column")
-    violations.add_argument("check", help="name of the check, such as unique")
-    add("sql", _sql, stored).add_argument("query")
-
-    jobs = add("run", _run).add_subparsers(dest="job", required=True, metavar="job")
+    jobs = commands.add_parser("run", help=_run.__doc__)
+    by_job = jobs.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        one = jobs.add_parser(name, parents=[source], help=about.splitlines()[0], description=about)
+        added = by_job.add_parser(name, help=about.splitlines()[0], description=about)
+        _declare(added, _run, ["source_dir"])
         for parameter in _options_of(job):
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             read = _OPTION_READERS[type(default)]
-            one.add_argument(flag, type=read, default=default, help="default: %(default)s")
+            added.add_argument(flag, type=read, default=default, help="default: %(default)s")
     return parser
+
+
+def _declare(parser: argparse.ArgumentParser, command: Callable, arguments: Sequence[str]) -> None:
+    parser.set_defaults(command=command)
+    for name in (*arguments, "--output"):
+        parser.add_argument(name, **_ARGUMENTS[name])
+
+
+_FOLDERS = ("source_dir", "warehouse_dir")
+_RUN = (*_FOLDERS, "run_time", "--replay-extracts")
+
+_COMMANDS = {
+    "extract": (_extract, ["url", "warehouse_dir", "--schema", "--properties", "--connections"]),
+    "load": (_load, ["table", "location", "warehouse_dir", "load_time"]),
+    "build": (_build, [*_RUN, "--region-map", "--checks", "--publish"]),
+    "snapshot": (_snapshot, _RUN),
+    "test": (_test, [*_FOLDERS, "--checks"]),
+    "violations": (_violations, [*_FOLDERS, "target", "check"]),
+    "sql": (_sql, [*_FOLDERS, "query"]),
+}
+
+_ARGUMENTS: dict[str, dict] = {
+    "source_dir": {"help": "folder with one <table>.parquet per source table, or a landing layer"},
+    "warehouse_dir": {"help": "folder of the warehouse"},
+    "run_time": {"type": datetime.fromisoformat, "help": "when the sources were read"},
+    "url": {"help": "JDBC URL of the shop's database"},
+    "table": {"choices": SOURCES, "metavar": "table", "help": "name of the source table"},
+    "location": {"help": "CSV file, or folder of them"},
+    "load_time": {"type": datetime.fromisoformat, "help": "value for omitted time columns"},
+    "target": {"help": "model.column"},
+    "check": {"help": "name of the check, such as unique"},
+    "query": {"help": "a Spark SQL query"},
+    "--schema": {"help": "database schema that holds the tables"},
+    "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the user"},
+    "--connections": {"type": int, "default": 8, "help": "parallel reads of each table"},
+    "--replay-extracts": {"action": "store_true", "help": "take in archived customer extracts"},
+    "--region-map": {"help": "CSV file to use as the country-to-region map"},
+    "--checks": {"choices": _CHECK_SETS, "default": "standard", "help": "which checks to run"},
+    "--publish": {"action": "store_true", "help": "point the catalog's views at the new tables"},
+    "--output": {"help": "write the whole result to this new Parquet folder"},
+}

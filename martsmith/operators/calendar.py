@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import date_key, month_start
 from martsmith.functions.money import TOTAL, or_zero
 
+# The English names, in calendar order. Formatting a date would pass it through a time zone.
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 
 def date_spine(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """One ``date_day`` per day, both ends included. The first day is there in any case."""
@@ -31,10 +37,10 @@ def calendar(spine: DataFrame) -> DataFrame:
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
         F.month(day).alias("month"),
-        F.date_format(day, "MMMM").alias("month_name"),
+        F.element_at(F.lit(MONTH_NAMES), F.month(day)).alias("month_name"),
         F.weekofyear(day).alias("iso_week"),
         day_of_week.alias("day_of_week"),
-        F.date_format(day, "EEEE").alias("day_name"),
+        F.element_at(F.lit(DAY_NAMES), day_of_week).alias("day_name"),
         (day_of_week >= 6).alias("is_weekend"),
     )
 

@@ -111,7 +111,7 @@ class ChangeHistory:
     def _replayed(self, stored: DataFrame, replay_from: DataFrame) -> DataFrame:
         """The whole history of the keys in ``replay_from``, worked out anew from that time on."""
         key, since, start = self.feed.key, F.col("_since"), F.col("valid_from")
-        earlier = stored.join(replay_from, key).where(start < since)
+        earlier = stored.where(start < since)
         is_settled = F.coalesce(F.col("valid_to") < since, F.lit(False))
         in_effect = earlier.where(~is_settled).withColumn("is_deleted", F.lit(False))
 

@@ -142,7 +142,8 @@ def merge(
 ) -> None:
     """Replace the stored rows of the batch's keys by ``combine(those rows, batch)``.
 
-    A key may have any number of stored rows, both before and after.
+    A key may have any number of stored rows, both before and after. They reach ``combine`` with
+    those columns of their batch row that the table does not have.
     """
     if not table.exists():
         table.replace(combine(batch.where(F.lit(False)), batch), notes)
@@ -150,8 +151,9 @@ def merge(
     key = names(key)
     with cached(batch):
         files = _files_of(_stored_matches(table, batch, key))
-        stored, keys = table.read_files(files), batch.select(*key)
-        merged = combine(lookup(stored, keys, key, "left_semi"), batch)
+        stored = table.read_files(files)
+        keys = batch.select(*key, *[name for name in batch.columns if name not in stored.columns])
+        merged = combine(lookup(stored, keys, key, "inner"), batch)
         table.rewrite(files, lookup(stored, keys, key, "left_anti").unionByName(merged), notes)
 
 

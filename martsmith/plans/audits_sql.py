@@ -93,7 +93,7 @@ WHERE order_status <> 'cancelled' AND abs(difference) > 0.01
 _NOT_NULL = [(table.name, column) for table in DATABASE_TABLES for column in table.required] + [
     ("order_feed", column) for column in ("order_id", "order_item_id", "updated_at", *_REQUIRED)
 ]
-_UNIQUE = [(table.name, next(iter(table.columns))) for table in DATABASE_TABLES] + [
+_UNIQUE = [(table.name, table.key) for table in DATABASE_TABLES] + [
     ("customers", "email"),
     ("products", "sku"),
 ]

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from martsmith.functions.money import TOTAL, total
 from martsmith.operators.joins import lookup
 from martsmith.operators.rows import labelled_union, row_counts, summary_table
-from martsmith.plans.rules import WAREHOUSE_CHECKS
+from martsmith.plans.rules import KNOWN_EMPLOYEE_REGION, WAREHOUSE_CHECKS
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.plans.warehouse import Outcome, Warehouse
-from martsmith.quality.checks import Check, accepted_values
-from martsmith.sources.shop_schema import SALES_REGIONS
-
-# The source database accepts any text as an employee's region, so only the warehouse can object.
-KNOWN_EMPLOYEE_REGION = accepted_values("stg_employees", "region", SALES_REGIONS)
+from martsmith.quality.checks import Check
 
 # The columns that identify a row of each stored model.
 TABLE_KEYS = {

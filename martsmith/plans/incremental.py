@@ -64,14 +64,9 @@ def incremental_fact_late_rows(
 
 def deliveries(feed: DataFrame, collection_times: Sequence[datetime]) -> list[DataFrame]:
     """The batches in which a feed is picked up, divided by ``received_at``."""
-    received = F.col("received_at")
-    bounds = [None, *sorted(collection_times), None]
-    return [
-        feed.where(received >= instant(start) if start else F.lit(True)).where(
-            received < instant(end) if end else F.lit(True)
-        )
-        for start, end in pairwise(bounds)
-    ]
+    arrived = [F.col("received_at") < instant(time) for time in sorted(collection_times)]
+    collected = [F.lit(False), *arrived, F.lit(True)]
+    return [feed.where(by_now & ~earlier) for earlier, by_now in pairwise(collected)]
 
 
 class OrderFactLoader:

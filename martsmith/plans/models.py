@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.dates import date_key
 from martsmith.functions.keys import surrogate_key
-from martsmith.functions.money import cents, discounted, or_zero
+from martsmith.functions.money import AMOUNT, cents, discounted, or_zero
 from martsmith.functions.text import full_name, lower_case
 from martsmith.operators.calendar import calendar, date_spine
 from martsmith.operators.effective import Versions
 from martsmith.operators.joins import lookup
 from martsmith.operators.rows import fill_nulls
 from martsmith.operators.snapshots import OnDifference, Snapshot
-from martsmith.sources.shop_schema import CUSTOMER_ATTRIBUTES, ORDER_HEADERS, ORDER_ITEMS, PAYMENTS
+from martsmith.sources.shop_schema import (
+    CUSTOMER_ATTRIBUTES,
+    ID,
+    ORDER_HEADERS,
+    ORDER_ITEMS,
+    PAYMENTS,
+    PERCENT,
+    PRICE,
+    TEXT,
+)
+from martsmith.sources.spec import TableSpec
 from martsmith.sources.table import Layout
 
 CALENDAR_START = date(2023, 1, 1)
@@ -34,24 +44,29 @@ CUSTOMER_SNAPSHOT = Snapshot("customer_id", CUSTOMER_ATTRIBUTES, OnDifference(TR
 EVENT_ORDER = ("updated_at", "event_id")
 
 # The columns of the order fact: degenerate dimensions, keys, line measures, order measures.
-FACT_COLUMNS = (
-    "order_item_id",
-    "order_id",
-    "order_status",
-    "channel",
-    "order_date_key",
-    "customer_key",
-    "product_key",
-    "employee_key",
-    "quantity",
-    "unit_price",
-    "discount_pct",
-    "net_amount",
-    "cost_amount",
-    "margin_amount",
-    "days_to_ship",
-    "amount_paid",
+FACT_ORDERS = TableSpec(
+    "fact_orders",
+    {
+        "order_item_id": ID,
+        "order_id": ID,
+        "order_status": TEXT,
+        "channel": TEXT,
+        "order_date_key": "int",
+        "customer_key": TEXT,
+        "product_key": TEXT,
+        "employee_key": TEXT,
+        "quantity": "int",
+        "unit_price": PRICE,
+        "discount_pct": PERCENT,
+        "net_amount": AMOUNT,
+        "cost_amount": AMOUNT,
+        "margin_amount": AMOUNT,
+        "days_to_ship": "int",
+        "amount_paid": AMOUNT,
+    },
+    optional=("employee_key", "days_to_ship"),
 )
+FACT_COLUMNS = tuple(FACT_ORDERS.columns)
 FACT_LAYOUT = Layout("order_month", "int(order_date_key div 100)", ("order_item_id",), "rebalance")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.money import ONE_CENT, cents, or_zero
 from martsmith.operators.joins import lookup
-from martsmith.plans.models import order_payments, order_totals
+from martsmith.plans.models import FACT_ORDERS, order_payments, order_totals
 from martsmith.quality.checks import (
     Check,
     QueryCheck,
@@ -22,12 +22,15 @@ from martsmith.quality.checks import (
     satisfies,
     unique,
 )
+from martsmith.quality.contract import keeps_contract
+from martsmith.quality.ranges import sound_ranges
 from martsmith.sources.shop_schema import (
     CHANNELS,
     DATABASE_TABLES,
     ORDER_FEED,
     ORDER_STATUSES,
     PAYMENT_METHODS,
+    SALES_REGIONS,
     SEGMENTS,
 )
 
@@ -124,6 +127,18 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = (
     QueryCheck("fact_orders", "order_id", "reconciliation", _reconciliation),
 )
 
+# The source database accepts any text as an employee's region, so only the warehouse can object.
+KNOWN_EMPLOYEE_REGION = accepted_values("stg_employees", "region", SALES_REGIONS)
+
+# For teams that also want sound history and a fixed shape of the fact to gate their builds.
+STRICT_CHECKS: tuple[Check, ...] = (
+    *WAREHOUSE_CHECKS,
+    KNOWN_EMPLOYEE_REGION,
+    sound_ranges("dim_customers", "customer_id"),
+    relationships("fact_orders", "employee_key", "dim_employees"),
+    keeps_contract(FACT_ORDERS),
+)
+
 
 def _foreign_key(table: str, column: str, parent: str) -> Check:
     return relationships(table, column, parent, name="foreign_key")
@@ -140,7 +155,7 @@ def _at_least(table: str, column: str, least: int) -> Check:
 # What the shop's database enforces on writing. Landed files enforce none of it.
 DATABASE_CONSTRAINTS: tuple[Check, ...] = (
     *(not_null(table.name, column) for table in DATABASE_TABLES for column in table.required),
-    *(unique(table.name, next(iter(table.columns))) for table in DATABASE_TABLES),
+    *(unique(table.name, table.key) for table in DATABASE_TABLES),
     unique("customers", "email"),
     unique("products", "sku"),
     _foreign_key("order_headers", "customer_id", "customers"),

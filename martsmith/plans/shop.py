@@ -61,9 +61,14 @@ class Shop:
     def source(self, name: str) -> DataFrame:
         """A source table with its declared schema. Its files are listed once."""
         if name not in self._sources:
-            self._sources[name] = SOURCES[name].read_parquet(self.spark, self.source_dir)
+            self._sources[name] = SOURCES[name].read_parquet(self.spark, self.source_path(name))
         return self._sources[name]
 
+    def source_path(self, name: str) -> str:
+        """``<name>.parquet``, or the current load if ``source_dir`` is a layer of landed tables."""
+        landed = Table(self.spark, f"{self.source_dir}/{name}")
+        return landed.folder() if landed.exists() else f"{landed.path}.parquet"
+
     def orders(self) -> DataFrame:
         """The staged order headers."""
         return models.stg_orders(self.source("order_headers"))

@@ -19,7 +19,7 @@ from martsmith.quality.checks import Check, run_checks
 from martsmith.quality.gate import failed_checks
 from martsmith.sources import catalog
 from martsmith.sources.pointer import Pointer
-from martsmith.sources.shop_schema import DATABASE_TABLES
+from martsmith.sources.shop_schema import DATABASE_NAMES, SOURCES
 from martsmith.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,6 @@ log = logging.getLogger(__name__)
 _VIEW_LAYERS = ("staging", "intermediate")
 _CONCURRENT_MODELS = 8
 
-# The tables that the shop's database calls by another name.
-_DATABASE_NAMES = {"order_headers": "orders"}
-
 
 @dataclass(frozen=True)
 class Model:
@@ -194,9 +191,9 @@ class Warehouse:
         """Point the catalog's ``source`` and ``marts`` schemas at the current tables."""
         for schema in ("source", "marts"):
             catalog.create_schema(self.spark, schema, self.shop.folder("catalog", schema))
-        for spec in DATABASE_TABLES:
-            name, path = _DATABASE_NAMES.get(spec.name, spec.name), spec.path(self.shop.source_dir)
-            catalog.point_view(self.spark, "source", name, path, spec.columns)
+        for name, view in DATABASE_NAMES.items():
+            path = self.shop.source_path(name)
+            catalog.point_view(self.spark, "source", view, path, SOURCES[name].columns)
         for name, table in self._tables.items():
             if self.models[name].layer == "marts" and table.exists():
                 catalog.point_view(self.spark, "marts", name, table.folder(), table.read().columns)

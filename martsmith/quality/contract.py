@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.rows import summary_table
+from martsmith.quality.checks import Check, QueryCheck, Tables
 from martsmith.sources.spec import TableSpec
 from martsmith.sources.table import Table
 
@@ -57,6 +58,16 @@ def compliance(candidate: DataFrame, contract: TableSpec) -> Compliance:
     return Compliance({name: finding(name) for name in {**contract.columns, **types}}, nulls)
 
 
+def keeps_contract(contract: TableSpec) -> Check:
+    """As a declared check on the contract's table: fails on each column with a finding."""
+
+    def breaches(tables: Tables) -> DataFrame:
+        rows = tables(contract.name)
+        return compliance(rows, contract).report(rows.sparkSession).where("finding != 'ok'")
+
+    return QueryCheck(contract.name, "*", "contract", breaches)
+
+
 def write_if_accepted(table: Table, candidate: DataFrame, contract: TableSpec) -> Compliance:
     """Replace ``table`` by ``candidate`` if it keeps the contract; otherwise write nothing."""
     result = compliance(candidate, contract)

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.timeline import Timeline
+from martsmith.quality.checks import Check, QueryCheck
+
+
+def sound_ranges(table: str, key: str) -> Check:
+    """As a declared check: fails on each version that :func:`range_faults` finds."""
+    return QueryCheck(table, key, "ranges", lambda tables: range_faults(tables(table), key))
 
 
 def range_faults(history: DataFrame, key: str, tie_break: Sequence[str] = ()) -> DataFrame:

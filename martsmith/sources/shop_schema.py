@@ -154,7 +154,6 @@ PAGE_VIEWS = TableSpec(
     optional=_PAGE_DETAILS,
 )
 
-# The first column of each of these is its primary key.
 DATABASE_TABLES = (
     CUSTOMERS,
     PRODUCTS,
@@ -164,6 +163,10 @@ DATABASE_TABLES = (
     PAYMENTS,
     CUSTOMER_ADDRESS_HISTORY,
 )
+
+# What each of them is called inside the shop's database.
+DATABASE_NAMES = {**{spec.name: spec.name for spec in DATABASE_TABLES}, "order_headers": "orders"}
+
 FILES_AND_FEEDS = (
     CUSTOMER_EXTRACTS,
     REGION_COUNTRY_MAP,

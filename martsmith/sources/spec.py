@@ -33,17 +33,18 @@ class TableSpec:
         """The columns that must not be null."""
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def key(self) -> str:
+        """The first column, which identifies a row."""
+        return next(iter(self.columns))
+
     def ddl(self, *columns: str) -> str:
         """The schema of the given columns, or of all, as a DDL string."""
         return ", ".join(f"`{name}` {self.columns[name]}" for name in columns or self.columns)
 
-    def path(self, location: str) -> str:
-        """The table's Parquet file or folder inside a source folder."""
-        return f"{location}/{self.name}.parquet"
-
-    def read_parquet(self, spark: SparkSession, location: str) -> DataFrame:
-        """Scan the table with its declared schema, inferring nothing."""
-        return spark.read.schema(self.ddl()).parquet(self.path(location))
+    def read_parquet(self, spark: SparkSession, path: str) -> DataFrame:
+        """Scan a file or folder with the declared schema, inferring nothing."""
+        return spark.read.schema(self.ddl()).parquet(path)
 
     def check_layout(self, present: list[str]) -> None:
         """Refuse unknown or repeated columns, and missing ones that nothing can stand in for."""

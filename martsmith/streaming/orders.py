@@ -12,6 +12,7 @@ from martsmith.operators.rows import latest, union_all
 from martsmith.plans import models
 from martsmith.plans.models import EVENT_ORDER
 from martsmith.plans.shop import Shop
+from martsmith.scratch import cached
 from martsmith.sources.shop_schema import ORDER_FEED
 from martsmith.sources.table import Layout
 from martsmith.streaming.feeds import Pace, consume, read_feed
@@ -46,14 +47,11 @@ def stream_fact_append(
     products, employees = shop.dim_products(), shop.dim_employees()
 
     def append(batch: DataFrame, _batch_id: str) -> None:
-        keyed = models.event_facts(
-            batch.dropDuplicates(["event_id"]),
-            customers.needed_by(batch),
-            needed_by(products, batch, "product_id"),
-            employees,
-        )
-        rows = keyed.select(*_EVENT_COLUMNS, *_EVENT_KEYS, *_EVENT_MEASURES)
-        insert_new(fact, rows, "event_id", fixed=["event_month", "updated_at"])
+        with cached(batch.dropDuplicates(["event_id"])) as events:
+            ordered = needed_by(products, events, "product_id")
+            keyed = models.event_facts(events, customers.needed_by(events), ordered, employees)
+            rows = keyed.select(*_EVENT_COLUMNS, *_EVENT_KEYS, *_EVENT_MEASURES)
+            insert_new(fact, rows, "event_id", fixed=["event_month", "updated_at"])
 
     stream = read_feed(spark, source_dir, ORDER_FEED, pace)
     consume(stream, append, fact, pace)
@@ -72,20 +70,17 @@ def stream_daily_revenue(
     lines = shop.table("streaming", "latest_order_lines")
     revenue = shop.table("streaming", "daily_revenue")
     totals = RunningTotals(revenue, ["order_date", "channel"], "line_count")
+    values = ["order_date", "channel", "net_amount"]
 
     def restate(batch: DataFrame, batch_id: str) -> None:
-        events = models.stg_order_events(batch).select(
-            "order_item_id", "order_date", "channel", "net_amount", *EVENT_ORDER
-        )
-        newest = latest(events, "order_item_id", EVENT_ORDER)
-        values = ["order_date", "channel", "net_amount"]
+        newest = latest(batch, "order_item_id", EVENT_ORDER)
         with pending_changes(lines, newest, "order_item_id", EVENT_ORDER, values) as changes:
             withdrawn = _contributions(changes.select(f"{STORED}.*"), -1)
             totals.add(_contributions(changes, 1).unionByName(withdrawn), batch_id)
             write_changes(lines, changes, "order_item_id")
 
-    stream = read_feed(spark, source_dir, ORDER_FEED, pace)
-    consume(stream, restate, revenue, pace)
+    events = models.stg_order_events(read_feed(spark, source_dir, ORDER_FEED, pace))
+    consume(events.select("order_item_id", *values, *EVENT_ORDER), restate, revenue, pace)
     return revenue.read()
 
 
@@ -106,24 +101,24 @@ def stream_order_lifecycle(
     table = shop.table("streaming", "order_milestones")
 
     def advance(batch: DataFrame, _batch_id: str) -> None:
-        status = F.col("order_status")
-        event = F.struct(*EVENT_ORDER, "order_status")
-        progress = batch.select(
-            "order_id",
-            F.when(status.isin(*MILESTONES), event).alias("last_event"),
-            *[
-                F.when(status == name, F.col("updated_at")).alias(milestone)
-                for name, milestone in MILESTONES.items()
-            ],
-        )
-        merge(table, _furthest(progress), "order_id", lambda *parts: _furthest(union_all(parts)))
+        merge(table, _furthest(batch), "order_id", lambda *parts: _furthest(union_all(parts)))
 
-    stream = read_feed(spark, source_dir, ORDER_FEED, pace)
-    consume(stream, advance, table, pace)
+    consume(_progress(read_feed(spark, source_dir, ORDER_FEED, pace)), advance, table, pace)
     current_status = F.col("last_event.order_status").alias("current_status")
     return table.read().select("order_id", current_status, *MILESTONES.values())
 
 
+def _progress(events: DataFrame) -> DataFrame:
+    """What each event alone says about its order. One with an unknown status says nothing."""
+    status = F.col("order_status")
+    last_event = F.when(status.isin(*MILESTONES), F.struct(*EVENT_ORDER, "order_status"))
+    reached = [
+        F.when(status == name, F.col("updated_at")).alias(milestone)
+        for name, milestone in MILESTONES.items()
+    ]
+    return events.select("order_id", last_event.alias("last_event"), *reached)
+
+
 def _furthest(progress: DataFrame) -> DataFrame:
     """Fold an order's rows into one. Minimum and maximum ignore both repeats and arrival order."""
     first_times = [F.min(milestone).alias(milestone) for milestone in MILESTONES.values()]

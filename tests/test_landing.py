@@ -7,10 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from martsmith import cli
 from martsmith.plans import landing
 from martsmith.plans.shop import RUN_TIME, Shop
+from martsmith.plans.star import star_margin_by_region
 from martsmith.sources import csv_files, database
-from martsmith.sources.shop_schema import ORDER_HEADERS
+from martsmith.sources.shop_schema import DATABASE_NAMES, ORDER_HEADERS
 from martsmith.sources.spec import LayoutError
 from martsmith.sources.table import Table
 from tests import made_up_shop
@@ -116,9 +118,7 @@ def shop_database(spark):
 
 @pytest.mark.parametrize("connections", [1, 5, 100])
 def test_an_extract_is_exact_however_it_is_divided(spark, shop_database, warehouse, connections):
-    extract = landing.extract_table(
-        spark, shop_database, warehouse, database_table="orders", connections=connections
-    )
+    extract = landing.extract_table(spark, shop_database, warehouse, connections=connections)
     times = at("2024-03-10 02:30:00.000001"), at("2024-11-03 01:30")
     rest = (7, None, " é ", date(1500, 1, 1), None, "", *times)
     assert bag(extract) == bag([(i, *rest) for i in SPARSE_IDS])
@@ -130,6 +130,24 @@ def test_sparse_ids_still_give_equal_tasks(spark, shop_database):
     assert list(bag(rows.select(F.spark_partition_id())).values()) == [6, 6, 6, 6]
 
 
+def test_a_warehouse_is_built_from_a_database_and_csv_files(spark, tmp_path, warehouse):
+    shop = Shop(spark, made_up_shop.write(tmp_path / "shop", made_up_shop.clean_tables()))
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    for name, table in DATABASE_NAMES.items():
+        rows = shop.source(name)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, f"shop.{table}")
+    lines = "order_item_id,order_id,product_id,quantity,unit_price\n1,1,1,3,2.50\n"
+    exports = files(tmp_path / "exports", lines=lines)
+    region_map = files(tmp_path / "map", map="country,region\nCzechia,EMEA\n")
+
+    landed, run_time = f"{warehouse}/landing", RUN_TIME.isoformat()
+    cli.main(["extract", url, warehouse, "--schema", "shop"])
+    cli.main(["load", "order_items", exports, warehouse, run_time])
+    cli.main(["build", landed, warehouse, run_time, "--region-map", region_map, "--checks", "none"])
+    margins = star_margin_by_region(spark, landed, warehouse)
+    assert bag(margins) == bag([(2025, 1, "EMEA", "EMEA", "Lighting", 1, 7.5, -10.5)])
+
+
 def test_every_event_is_admitted_or_quarantined_unchanged(spark, odd_shop, tmp_path):
     landing.order_feed_admit(spark, odd_shop, str(tmp_path))
     shop = Shop(spark, odd_shop, str(tmp_path))

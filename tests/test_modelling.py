@@ -29,6 +29,12 @@ def test_calendar_attributes(spark, expected):
     assert bag(calendar(date_spine(spark, expected[0], expected[0]))) == bag([expected])
 
 
+def test_a_day_that_the_session_zone_skipped_keeps_its_name(spark, settings):
+    settings({"spark.sql.session.timeZone": "Pacific/Apia"})
+    skipped = date(2011, 12, 30)
+    assert calendar(date_spine(spark, skipped, skipped)).first().day_name == "Friday"
+
+
 def test_a_spine_that_ends_before_it_starts_has_its_first_day(spark):
     assert bag(date_spine(spark, date(2024, 5, 5), date(2024, 1, 1))) == bag([(date(2024, 5, 5),)])
 

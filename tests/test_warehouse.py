@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martsmith import cli
 from martsmith.plans import marts, rules, star
-from martsmith.plans.builds import KNOWN_EMPLOYEE_REGION, TABLE_KEYS, version_usage
+from martsmith.plans.builds import TABLE_KEYS, version_usage
+from martsmith.plans.rules import KNOWN_EMPLOYEE_REGION
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import STAGES, Warehouse
 from tests import made_up_shop
@@ -113,6 +114,17 @@ def test_only_reconciliation_notices_a_forgotten_discount(reopen):
     assert sorted(Path(warehouse.shop.warehouse_dir).rglob("*")) == files
 
 
+def test_the_strict_checks_notice_a_renamed_column(reopen):
+    renamed = {"fact_orders": lambda fact: fact.withColumnRenamed("channel", "sold_through")}
+    warehouse = reopen(models=renamed)
+    further = rules.STRICT_CHECKS[len(rules.WAREHOUSE_CHECKS) :]
+    assert warehouse.test(further).where("NOT passed").isEmpty()
+    warehouse.materialize("fact_orders")
+    found = warehouse.violations("fact_orders.*", "contract", further)
+    expected = [("channel", "missing"), ("sold_through", "unexpected")]
+    assert bag(found.select("column_name", "finding")) == bag(expected)
+
+
 def test_a_further_fact_is_keyed_to_the_stored_customer_versions(spark, source_dir, reopen):
     warehouse = reopen()
     payments = marts.fact_payments(spark, source_dir, warehouse.shop.warehouse_dir)
