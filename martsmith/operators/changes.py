@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ class ChangeHistory:
     feed: ChangeFeed
     tracked: Sequence[str]
 
-    @property
+    @cached_property
     def log(self) -> Table:
         """Every distinct change so far, kept in the folder of the history."""
         return Table(self.table.spark, f"{self.table.path}/changes", _LOG_LAYOUT)

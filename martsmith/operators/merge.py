@@ -63,7 +63,11 @@ def unseen_rows(
     """The rows that :func:`insert_new` would append, for a caller that has more to do with them."""
     key = names(key)
     with cached(batch):
-        yield batch.join(_stored_matches(table, batch, key, fixed).select(*key), key, "left_anti")
+        if not table.exists():
+            yield batch
+            return
+        stored = table.scan(_range_of(table, batch, key, fixed)).select(*key)
+        yield batch.join(stored.join(batch, key, "left_semi"), key, "left_anti")
 
 
 def upsert(
@@ -110,7 +114,7 @@ def pending_changes(
 def write_changes(
     table: Table, changes: DataFrame, key: Names, notes: Notes | None = None
 ) -> MergeResult:
-    """Store edited rows of ``table.scan()``, and insert those without a ``FILE``.
+    """Store edited rows of ``table.locate()``, and insert those without a ``FILE``.
 
     ``changes`` is read more than once, so it should be cached or written.
     """
@@ -159,7 +163,7 @@ def merge(
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
     """Set columns on the rows that meet ``condition``, as SQL's UPDATE does."""
-    files = _files_of(table.scan(condition))
+    files = _files_of(table.locate(condition))
     if not files:
         return
     rows = table.read_files(files)
@@ -171,20 +175,23 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
     table.rewrite(files, table.layout.with_partition(rows).withColumns(edits).select(*types))
 
 
-def _files_of(scanned: DataFrame) -> list[str]:
-    return [row[FILE] for row in scanned.select(FILE).distinct().collect()]
+def _files_of(located: DataFrame) -> list[str]:
+    return [row[FILE] for row in located.select(FILE).distinct().collect()]
 
 
-def _stored_matches(
-    table: Table, batch: DataFrame, key: list[str], fixed: Sequence[str] = ()
-) -> DataFrame:
-    """The stored rows that have a key of the cached ``batch``, each with its ``FILE``.
-
-    The batch's range of values is pushed into the scan. Measuring it also fills the cache, so
-    Spark knows the true size of the keys when it decides whether to broadcast them.
-    """
+def _stored_matches(table: Table, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows that have a key of the cached ``batch``, each with its ``FILE``."""
     if not table.exists():
         return batch.where(F.lit(False)).withColumn(FILE, F.lit(None).cast("string"))
+    return lookup(table.locate(_range_of(table, batch, key)), batch.select(*key), key, "left_semi")
+
+
+def _range_of(table: Table, batch: DataFrame, key: list[str], fixed: Sequence[str] = ()) -> Column:
+    """A filter, for the scan of ``table``, on the range of values in the cached ``batch``.
+
+    Measuring the range also fills the cache, so Spark knows the true size of the batch's keys when
+    it decides whether to broadcast them.
+    """
     rows = table.layout.with_partition(batch)
     types = dict(rows.dtypes)
     ranged = [name for name in (*key, *fixed) if types[name] in _RANGED_TYPES]
@@ -199,4 +206,4 @@ def _stored_matches(
     for name, span in zip(ranged, spans, strict=True):
         inside = F.col(name).between(*[F.lit(bound).cast(types[name]) for bound in span])
         conditions.append(inside if name in key else inside | F.col(name).isNull())
-    return lookup(table.scan(all_of(conditions)), batch.select(*key), key, "left_semi")
+    return all_of(conditions)

@@ -168,7 +168,7 @@ def backfill(table: Table, feed: DataFrame, first_day: date, last_day: date) ->
     """
     first, last = date_key_of(first_day), date_key_of(last_day)
     in_months = F.col("order_month").between(first // 100, last // 100)
-    stored = table.scan(in_months & F.col("order_date_key").between(first, last)).select(
+    stored = table.locate(in_months & F.col("order_date_key").between(first, last)).select(
         "order_item_id", "order_date_key", FILE, F.col("updated_at").alias("stored_at")
     )
     events = models.stg_order_events(feed).select("order_item_id", "event_id", *_sales_values(True))
@@ -206,11 +206,12 @@ def repair_customer_keys(table: Table, customers: Versions) -> DataFrame:
     The choice is made once per customer and day, and only the outdated days go back to the lines.
     """
     customer_day = ["customer_id", "order_date"]
-    stored = table.scan().withColumnRenamed("customer_key", "old_customer_key")
+    as_old = {"customer_key": "old_customer_key"}
     differs = ~F.col("customer_key").eqNullSafe(F.col("old_customer_key"))
-    in_use = stored.select(*customer_day, "old_customer_key").distinct()
+    in_use = table.read().select(*customer_day, *as_old).withColumnsRenamed(as_old).distinct()
     outdated = customers.attach(in_use, "order_date").where(differs).drop("old_customer_key")
     new_keys = written(outdated.distinct(), "new-keys")
+    stored = table.locate().withColumnsRenamed(as_old)
     repairs = written(lookup(stored, new_keys, customer_day, "inner", differs), "key-repairs")
     write_changes(table, repairs, "order_item_id")
     new_key = F.col("customer_key").alias("new_customer_key")

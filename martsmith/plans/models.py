@@ -230,9 +230,9 @@ def with_order_keys(
     return orders
 
 
-def with_product_costs(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the product key, and cost and margin at the product's current unit cost."""
-    costs = products.select("product_id", "product_key", "unit_cost")
+def with_product_costs(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """Add the product's key and ``columns``, and cost and margin at its current unit cost."""
+    costs = products.select("product_id", "product_key", "unit_cost", *columns)
     cost = F.col("quantity") * F.col("unit_cost")
     amounts = {"cost_amount": cents(cost), "margin_amount": cents(F.col("net_amount") - cost)}
     return lookup(lines, costs, "product_id").withColumns(amounts).drop("unit_cost")

@@ -11,53 +11,88 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.dates import month_start
 from martsmith.functions.money import TOTAL, total
+from martsmith.operators.effective import Versions
 from martsmith.operators.joins import lookup
 from martsmith.operators.normalize import snowflake
-from martsmith.operators.rows import fill_nulls
 from martsmith.plans import models
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import Warehouse
-from martsmith.quality.checks import Tables
 
+_LABELS = ["customer_region", "employee_region", "category"]
 
-def open_star(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, *dimensions: str
-) -> Tables:
-    """The fact and the calendar, with at least the named ``dimensions`` and their keys."""
-    shop = Shop(spark, source_dir, warehouse_dir)
-    if warehouse_dir is not None:
-        return Warehouse(shop).read
-    derive = {
-        "dim_customers": shop.dim_customers,
-        "dim_products": shop.dim_products,
-        "dim_employees": shop.dim_employees,
-    }
-    star = {name: derive[name]() for name in dimensions}
-    fact = models.fact_orders(
-        shop.order_items(),
-        shop.orders(),
-        customers=shop.customer_keys() if "dim_customers" in star else None,
-        products=star.get("dim_products"),
-        employees=star.get("dim_employees"),
-    )
-    return {**star, "dim_date": shop.dim_date(), "fact_orders": fact}.__getitem__
 
+class StoredStar:
+    """The marts of a built warehouse."""
 
-def dated_facts(star: Tables) -> DataFrame:
-    """The fact with its calendar attributes. Orders dated outside the calendar drop out."""
-    # One row per day: the calendar stays small whatever the size of the shop.
-    days = F.broadcast(star("dim_date").withColumnRenamed("date_key", "order_date_key"))
-    return star("fact_orders").join(days, "order_date_key")
+    def __init__(self, shop: Shop) -> None:
+        self.shop = shop
+        self._read = Warehouse(shop).read
+
+    def products(self) -> DataFrame:
+        """The product dimension."""
+        return self._read("dim_products")
+
+    def sales(self) -> DataFrame:
+        """The fact with its calendar attributes."""
+        return _dated(self._read("fact_orders"), self._read("dim_date"))
+
+    def product_sales(self) -> DataFrame:
+        """Sales that have a ``product_key`` column."""
+        return self.sales()
+
+    def labelled_sales(self) -> DataFrame:
+        """Sales with their margin, their customer's and employee's region, and their category."""
+        labels = [
+            self._read("dim_customers").selectExpr("customer_key", "region AS customer_region"),
+            self._read("dim_employees").selectExpr("employee_key", "region AS employee_region"),
+            self.products().select("product_key", "category"),
+        ]
+        sales = self.sales()
+        for dimension in labels:
+            sales = lookup(sales, dimension, dimension.columns[0])
+        return sales
+
+
+class DerivedStar:
+    """The rows of a :class:`StoredStar`, from only those sources that each question needs."""
+
+    def __init__(self, shop: Shop) -> None:
+        self.shop = shop
+
+    def products(self) -> DataFrame:
+        """The product dimension."""
+        return self.shop.dim_products()
+
+    def sales(self) -> DataFrame:
+        """The fact, without dimension keys, with its calendar attributes."""
+        fact = models.fact_orders(self.shop.order_items(), self.shop.orders())
+        return _dated(fact, self.shop.dim_date())
+
+    def product_sales(self) -> DataFrame:
+        """Sales that have a ``product_key`` column."""
+        shop = self.shop
+        fact = models.fact_orders(shop.order_items(), shop.orders(), products=self.products())
+        return _dated(fact, shop.dim_date())
+
+    def labelled_sales(self) -> DataFrame:
+        """Labels are attached where keys would be, which saves joining each dimension twice."""
+        shop = self.shop
+        customers = shop.dim_customers().withColumnRenamed("region", "customer_region")
+        employees = shop.dim_employees().selectExpr("employee_id", "region AS employee_region")
+        regions = Versions.of(customers, "customer_id", ["customer_region"])
+        orders = lookup(models.with_order_keys(shop.orders(), regions), employees, "employee_id")
+        items = models.with_product_costs(shop.order_items(), self.products(), "category")
+        return _dated(models.order_lines(items, orders), shop.dim_date())
 
 
 def star_revenue(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Revenue by year, month and product category, over orders of every status."""
-    star = open_star(spark, source_dir, warehouse_dir, "dim_products")
-    categories = star("dim_products").select("product_key", "category")
+    star = _open_star(spark, source_dir, warehouse_dir)
+    categories = star.products().select("product_key", "category")
     return (
-        lookup(dated_facts(star), categories, "product_key", "inner")
+        lookup(star.product_sales(), categories, "product_key", "inner")
         .groupBy("year", "month_name", "category")
         .agg(total("net_amount").alias("revenue"))
     )
@@ -67,31 +102,24 @@ def monthly_revenue_mart(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Revenue per month of the calendar, from the lines' amounts in cents."""
-    return (
-        dated_facts(open_star(spark, source_dir, warehouse_dir))
-        .groupBy(month_start("date_day").alias("month_start"))
-        .agg(total("net_amount").alias("revenue"))
-    )
+    sales = _open_star(spark, source_dir, warehouse_dir).sales()
+    month = month_start("date_day").alias("month_start")
+    return sales.groupBy(month).agg(total("net_amount").alias("revenue"))
 
 
 def star_margin_by_region(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarterly orders, revenue and margin by the region that the customer was in at the time."""
-    labels = {
-        "dim_customers": ("customer_key", "region", "customer_region"),
-        "dim_employees": ("employee_key", "region", "employee_region"),
-        "dim_products": ("product_key", "category", "category"),
-    }
-    star = open_star(spark, source_dir, warehouse_dir, *labels)
-    sales = dated_facts(star)
-    for dimension, (key, attribute, label) in labels.items():
-        described = lookup(sales, star(dimension).select(key, F.col(attribute).alias(label)), key)
-        sales = fill_nulls(described, {label: models.UNKNOWN})
-    return sales.groupBy("year", "quarter", "customer_region", "employee_region", "category").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        total("net_amount").alias("revenue"),
-        F.sum("margin_amount").cast(TOTAL).alias("margin"),
+    sales = _open_star(spark, source_dir, warehouse_dir).labelled_sales()
+    return (
+        sales.fillna(models.UNKNOWN, _LABELS)
+        .groupBy("year", "quarter", *_LABELS)
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            total("net_amount").alias("revenue"),
+            F.sum("margin_amount").cast(TOTAL).alias("margin"),
+        )
     )
 
 
@@ -99,18 +127,31 @@ def snowflake_revenue(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store categories apart from products, and report revenue through the extra table."""
-    star = open_star(spark, source_dir, warehouse_dir, "dim_products")
+    star = _open_star(spark, source_dir, warehouse_dir)
     hierarchy = ["category", "subcategory"]
-    slim_products, outrigger = snowflake(star("dim_products"), hierarchy, "category_key")
-    shop = Shop(spark, source_dir, warehouse_dir)
-    products = shop.table("snowflake", "dim_products").replace(slim_products).read()
-    categories = shop.table("snowflake", "dim_categories").replace(outrigger).read()
+    slim_products, outrigger = snowflake(star.products(), hierarchy, "category_key")
+    products = star.shop.table("snowflake", "dim_products").replace(slim_products).read()
+    categories = star.shop.table("snowflake", "dim_categories").replace(outrigger).read()
 
     links = products.select("product_key", "category_key")
     revenue = (
-        lookup(dated_facts(star), links, "product_key", "inner")
+        lookup(star.product_sales(), links, "product_key", "inner")
         .groupBy("year", "month_name", "category_key")
         .agg(total("net_amount").alias("revenue"))
     )
     named = lookup(revenue, categories, "category_key", "inner")
     return named.select("year", "month_name", *hierarchy, "revenue")
+
+
+def _open_star(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None
+) -> StoredStar | DerivedStar:
+    shop = Shop(spark, source_dir, warehouse_dir)
+    return DerivedStar(shop) if warehouse_dir is None else StoredStar(shop)
+
+
+def _dated(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders dated outside the calendar drop out."""
+    # One row per day: the calendar stays small whatever the size of the shop.
+    days = F.broadcast(calendar.withColumnRenamed("date_key", "order_date_key"))
+    return fact.join(days, "order_date_key")

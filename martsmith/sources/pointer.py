@@ -20,6 +20,7 @@ class Pointer:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._path(folder)
         self._fs = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._last_seen = 0
 
     def get(self) -> dict | None:
         """The current document, or None if none was ever set."""
@@ -45,8 +46,15 @@ class Pointer:
             raise RuntimeError(f"another writer got to {target} first")
 
     def _newest(self) -> int:
-        sorted_files = self._fs.globStatus(self._path(self._folder, "*.json"))
-        return int(sorted_files[-1].getPath().getName().split(".")[0]) if sorted_files else 0
+        """List the folder once and count on from there, since a stream adds a file per batch."""
+        number = self._last_seen
+        if not number:
+            sorted_files = self._fs.globStatus(self._path(self._folder, "*.json"))
+            number = int(sorted_files[-1].getPath().getName().split(".")[0]) if sorted_files else 0
+        while self._fs.exists(self._file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
 
     def _file(self, number: int):
         return self._path(self._folder, f"{number:010d}.json")

@@ -89,10 +89,10 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The published rows. A ``where`` on the partition column skips the other folders."""
-        return self.scan(where).drop(FILE, *self.layout.folders)
+        return self.scan(where).drop(*self.layout.folders)
 
     def scan(self, where: Column | None = None) -> DataFrame:
-        """Like :meth:`read`, with the partition column and each row's ``FILE`` as well."""
+        """Like :meth:`read`, with the partition column as well."""
         current = self._current()
         # Published files never change, so they are listed once per version.
         if self._listed is None or self._listed[0] != current:
@@ -101,6 +101,10 @@ class Table:
         rows = self._listed[1]
         return rows if where is None else rows.where(where)
 
+    def locate(self, where: Column | None = None) -> DataFrame:
+        """Like :meth:`scan`, with the ``FILE`` that each row is stored in."""
+        return self.scan(where).withColumn(FILE, F.col("_metadata.file_path"))
+
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows of some of the table's files."""
         schema = StructType.fromJson(self._current()["schema"])
@@ -164,13 +168,19 @@ class Table:
         kept = current["paths"]
         if files:
             kept = sorted(set(map(_relative, self.files())) - set(map(_relative, files)))
-        self._switch(kept, self.stage(rows, placed), notes)
+        load = self.stage(rows, placed)
+        if self._pointer.get() != current:
+            raise RuntimeError(f"another writer changed {self.path} in the meantime")
+        self._switch(kept, load, notes)
         return self
 
     def compact(self) -> Table:
         """Rewrite the many small files that appends leave behind as a single load."""
-        rows = self.read()
-        return self.replace(rows.hint("rebalance") if self.layout.spread == "as_is" else rows)
+        files = self.files()
+        rows = self.read_files(files)
+        if self.layout.spread == "as_is":
+            rows = rows.hint("rebalance", *self.layout.folders)
+        return self.rewrite(files, rows)
 
     def _current(self) -> dict:
         current = self._pointer.get()
@@ -195,12 +205,11 @@ class Table:
         return rows.select(*stored)
 
     def _rows(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self._scan(paths, schema).drop(FILE, *self.layout.folders)
+        return self._scan(paths, schema).drop(*self.layout.folders)
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{path}" for path in paths])
-        return rows.selectExpr("*", f"_metadata.file_path AS {FILE}").drop(_LOAD)
+        return reader.parquet(*[f"{self.path}/{path}" for path in paths]).drop(_LOAD)
 
 
 def _relative(file: str) -> str:

@@ -67,7 +67,7 @@ def test_merging_order_progress_again_writes_nothing(spark, shop):
 
 def test_the_layout_keeps_an_order_in_one_file_and_a_file_in_one_month(spark, shop):
     marts.fact_table_layout(spark, shop.source_dir, shop.warehouse_dir)
-    lines = shop.table("marts", "order_lines", marts.LINES_BY_MONTH_AND_ORDER).scan()
+    lines = shop.table("marts", "order_lines", marts.LINES_BY_MONTH_AND_ORDER).locate()
     files_per_order = lines.groupBy("order_id").agg(F.count_distinct(FILE))
     months_per_file = lines.groupBy(FILE).agg(F.count_distinct(F.trunc("order_date", "month")))
     assert {row[1] for row in files_per_order.collect() + months_per_file.collect()} == {1}

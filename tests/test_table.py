@@ -45,6 +45,19 @@ def test_staged_rows_stay_unseen_until_published(table):
     assert bag(table.read()) == bag([(2,)])
 
 
+def test_a_second_writer_is_noticed_and_loses_nothing(spark, table, monkeypatch):
+    stage = table.replace(ids(1)).stage
+
+    def stage_while_another_appends(*arguments):
+        Table(spark, table.path).append(ids(2))
+        return stage(*arguments)
+
+    monkeypatch.setattr(table, "stage", stage_while_another_appends)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.append(ids(3))
+    assert bag(table.read()) == bag([(1,), (2,)])
+
+
 def test_appending_other_columns_is_refused(table):
     with pytest.raises(ValueError, match="holds"):
         table.replace(ids(1)).append(frame("id string", [("1",)]))
@@ -65,6 +78,10 @@ def test_a_filter_on_the_partition_prunes_folders(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(tens" in plan_of(rows)
 
 
+def test_a_plain_read_does_not_pay_for_file_names(table):
+    assert "file_path" not in plan_of(table.replace(ids(1)).read())
+
+
 def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
     table.replace(ids(1, 2)).rewrite(table.files()[:1], ids(3))
     copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "copy")))

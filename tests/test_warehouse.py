@@ -16,7 +16,7 @@ from martsmith.plans.rules import KNOWN_EMPLOYEE_REGION
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import STAGES, Warehouse
 from tests import made_up_shop
-from tests.support import bag, failing
+from tests.support import assert_matches_sql, bag, failing, sql_for
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 6, 1), datetime(2025, 7, 1, 15, 30)
 
@@ -144,6 +144,12 @@ def test_the_stored_star_answers_like_the_sources(spark, source_dir, first_build
     assert bag(stored) == bag(job(spark, source_dir))
 
 
+def test_the_stored_star_is_right_on_odd_rows_too(spark, odd_shop, tmp_path):
+    Warehouse(Shop(spark, odd_shop, str(tmp_path))).build(checks=())
+    for job in (star.monthly_revenue_mart, star.star_margin_by_region, star.snowflake_revenue):
+        assert_matches_sql(job(spark, odd_shop, str(tmp_path)), sql_for(job.__name__), odd_shop)
+
+
 def test_the_command_line_queries_and_tests_a_warehouse(source_dir, first_build, capsys):
     query = """SELECT sum(net_amount) FROM marts.fact_orders
     JOIN source.orders USING (order_id) JOIN stg_customers USING (customer_id)"""
