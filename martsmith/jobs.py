@@ -23,8 +23,9 @@ from martsmith.plans import (
 )
 from martsmith.streaming import customers, orders, page_views
 
-_BATCH = (builds, landing, staging, marts, star, reports, history, incremental, web, audits, vault)
-_MODULES = (*_BATCH, learning, orders, customers, page_views)
+_LOADING = (builds, landing, staging, marts, history, incremental, web, vault)
+_ANALYSIS = (star, reports, audits, learning)
+_STREAMING = (orders, customers, page_views)
 
 
 def _is_job(function: Callable) -> bool:
@@ -35,7 +36,7 @@ def _is_job(function: Callable) -> bool:
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_LOADING, *_ANALYSIS, *_STREAMING)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
 }

@@ -122,12 +122,21 @@ def overwrite_updated(
     pending = extracts.new_to(table)
     if pending is None:
         return
-    polls = [loaded_through(table), *pending.times]
-    times = F.lit([time and time.isoformat() for time in polls]).cast("array<timestamp_ntz>")
-    previous_poll = F.get(times, (F.array_position(times, F.col(EXTRACTED_AT)) - 2).cast("int"))
-    rows = pending.rows.where(previous_poll.isNull() | (F.col(updated_at) > previous_poll)).select(
-        key, *attributes, updated_at, F.col(EXTRACTED_AT).alias("loaded_at")
-    )
-    if len(pending.times) > 1:
-        rows = latest(rows, key, ["loaded_at"])
+    rows = polled_rows(pending, key, attributes, updated_at, since=loaded_through(table))
     upsert(table, rows, key, notes=pending.notes())
+
+
+def polled_rows(
+    extracts: Extracts,
+    key: str,
+    attributes: Sequence[str],
+    updated_at: str,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Each key's last row among those that were updated after the extract before their own."""
+    polls = [time and time.isoformat() for time in (since, *extracts.times)]
+    times = F.lit(polls).cast("array<timestamp_ntz>")
+    previous_poll = F.get(times, (F.array_position(times, F.col(EXTRACTED_AT)) - 2).cast("int"))
+    taken = extracts.rows.where(previous_poll.isNull() | (F.col(updated_at) > previous_poll))
+    rows = taken.select(key, *attributes, updated_at, F.col(EXTRACTED_AT).alias("loaded_at"))
+    return latest(rows, key, ["loaded_at"]) if len(extracts.times) > 1 else rows

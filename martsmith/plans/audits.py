@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.money import ONE_CENT
 from martsmith.operators.rows import labelled_union, union_all
+from martsmith.operators.snapshots import polled_rows
 from martsmith.plans import models, rules
-from martsmith.plans.shop import Shop
+from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.quality import profiling
 from martsmith.quality.checks import (
     accepted_values,
@@ -22,9 +23,16 @@ from martsmith.quality.checks import (
     run_checks,
     unique,
 )
+from martsmith.quality.differences import differences
 from martsmith.quality.freshness import freshness
 from martsmith.quality.ranges import range_faults
-from martsmith.sources.shop_schema import CHANNELS, ORDER_STATUSES, SALES_REGIONS, SEGMENTS
+from martsmith.sources.shop_schema import (
+    CHANNELS,
+    CUSTOMER_ATTRIBUTES,
+    ORDER_STATUSES,
+    SALES_REGIONS,
+    SEGMENTS,
+)
 
 # The column that shows when each source last received data.
 LOADED_AT = {
@@ -162,6 +170,18 @@ def check_reconciliation_strict(
     return rules.unsettled_orders(shop.order_items(), shop.orders(), shop.payments(), tolerance)
 
 
+def check_polling_gaps(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The customers that a copy kept by polling ``updated_at`` would have wrong by now.
+
+    These are the erasures and silent edits that only snapshots or change capture would see.
+    """
+    shop = Shop(spark, source_dir, run_time=run_time)
+    polled = polled_rows(shop.customer_runs(), "customer_id", CUSTOMER_ATTRIBUTES, "updated_at")
+    return differences(shop.source("customers"), polled, "customer_id", CUSTOMER_ATTRIBUTES)
+
+
 def check_source_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often the landed tables and the order feed break each of the database's constraints."""
     constraints = [*rules.DATABASE_CONSTRAINTS, *rules.FEED_CONSTRAINTS]

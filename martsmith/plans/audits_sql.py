@@ -1,11 +1,13 @@
 """DuckDB SQL for the results of the jobs in ``audits``, and exact values for its estimates."""
 
 from martsmith.plans.audits import JOINED_TABLES, LOADED_AT, SUPPOSED_DEPENDENCIES
+from martsmith.plans.history_sql import polled_customers
 from martsmith.plans.models import FACT_COLUMNS
-from martsmith.plans.models_sql import FACT_ORDERS, ORDER_LINES, date_key, union_all
+from martsmith.plans.models_sql import CUSTOMER_RUNS, FACT_ORDERS, ORDER_LINES, date_key, union_all
 from martsmith.plans.reports_sql import ORDER_NET_TOTALS, PAYMENTS_PER_ORDER
 from martsmith.sources.shop_schema import (
     CHANNELS,
+    CUSTOMER_ATTRIBUTES,
     DATABASE_TABLES,
     ORDER_STATUSES,
     PAYMENT_METHODS,
@@ -90,6 +92,18 @@ LEFT JOIN ({PAYMENTS_PER_ORDER}) p USING (order_id)
 WHERE order_status <> 'cancelled' AND abs(difference) > 0.01
 """
 
+_STALE_COLUMNS = ", ".join(
+    f"if(c.{name} IS DISTINCT FROM p.{name}, '{name}', NULL)" for name in CUSTOMER_ATTRIBUTES
+)
+
+CHECK_POLLING_GAPS = f"""
+WITH polled AS MATERIALIZED ({polled_customers(f"({CUSTOMER_RUNS})")})
+SELECT customer_id, 'stale' AS finding, concat_ws(',', {_STALE_COLUMNS}) AS stale_columns
+FROM customers c JOIN polled p USING (customer_id) WHERE stale_columns <> ''
+UNION ALL SELECT customer_id, 'missing', NULL FROM customers ANTI JOIN polled USING (customer_id)
+UNION ALL SELECT customer_id, 'surplus', NULL FROM polled ANTI JOIN customers USING (customer_id)
+"""
+
 _NOT_NULL = [(table.name, column) for table in DATABASE_TABLES for column in table.required] + [
     ("order_feed", column) for column in ("order_id", "order_item_id", "updated_at", *_REQUIRED)
 ]

@@ -11,7 +11,6 @@ from martsmith.functions.dates import date_key
 from martsmith.operators import snapshots
 from martsmith.operators.changes import ChangeFeed, ChangeHistory, Replica
 from martsmith.operators.effective import Versions, as_of
-from martsmith.operators.extracts import Extracts
 from martsmith.operators.history import History, recover_history
 from martsmith.operators.rows import first_rows, labelled_union
 from martsmith.operators.snapshots import HISTORY_LAYOUT, OnTimestamp, Snapshot
@@ -33,8 +32,7 @@ def customers_snapshot(
     """Type 2 customer history: a stored run for each archived extract, then one at ``run_time``."""
     shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
     table = shop.customer_history()
-    runs = _archive(shop).followed_by(Extracts.single(shop.source("customers"), run_time))
-    for run in runs.batches():
+    for run in shop.customer_runs().batches():
         CUSTOMER_SNAPSHOT.load(table, run)
     return table.read()
 
@@ -45,7 +43,7 @@ def scd0_retain(
     """Type 0: each customer as first seen, for cohort reports that later edits must not move."""
     shop = Shop(spark, source_dir, warehouse_dir)
     table = shop.table("snapshots", "customers_first_seen")
-    for load in _archive(shop).batches():
+    for load in shop.customer_archive().batches():
         snapshots.retain_first(table, load, "customer_id", _LOGGED)
     return table.read()
 
@@ -56,7 +54,7 @@ def scd1_upsert(
     """Type 1: customers overwritten from the rows that each poll finds newly updated."""
     shop = Shop(spark, source_dir, warehouse_dir)
     table = shop.table("snapshots", "customers_polled")
-    for load in _archive(shop).batches():
+    for load in shop.customer_archive().batches():
         snapshots.overwrite_updated(table, load, "customer_id", CUSTOMER_ATTRIBUTES, "updated_at")
     return table.read()
 
@@ -68,7 +66,7 @@ def scd2_timestamp(
     shop = Shop(spark, source_dir, warehouse_dir)
     snapshot = Snapshot("customer_id", CUSTOMER_ATTRIBUTES, OnTimestamp("updated_at"))
     table = shop.table("snapshots", "customers_by_update", HISTORY_LAYOUT)
-    for run in _archive(shop).batches():
+    for run in shop.customer_archive().batches():
         snapshot.load(table, run)
     return table.read()
 
@@ -178,10 +176,6 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices.withColumnRenamed("row_count", "line_count")
 
 
-def _archive(shop: Shop) -> Extracts:
-    return Extracts.archive(shop.source("customer_extracts"))
-
-
 def _addresses(shop: Shop) -> History:
     rows = shop.source("customer_address_history")
     return History(rows, "customer_id", ["valid_from", "history_id"])

@@ -15,17 +15,23 @@ FROM customer_extracts
 ORDER BY extracted_at
 """
 
-SCD1_UPSERT = f"""
-WITH loads AS (
-    SELECT extracted_at, lag(extracted_at) OVER (ORDER BY extracted_at) AS previous_load
-    FROM (SELECT DISTINCT extracted_at FROM customer_extracts)
-)
-SELECT DISTINCT ON (customer_id)
-       customer_id, {CUSTOMER_ATTRIBUTES}, updated_at, extracted_at AS loaded_at
-FROM customer_extracts JOIN loads USING (extracted_at)
-WHERE previous_load IS NULL OR updated_at > previous_load
-ORDER BY extracted_at DESC
-"""
+
+def polled_customers(extracts: str) -> str:
+    """The type 1 dimension that polling a relation of extracts by update time gives."""
+    return f"""
+    WITH loads AS (
+        SELECT extracted_at, lag(extracted_at) OVER (ORDER BY extracted_at) AS previous_load
+        FROM (SELECT DISTINCT extracted_at FROM {extracts})
+    )
+    SELECT DISTINCT ON (customer_id)
+           customer_id, {CUSTOMER_ATTRIBUTES}, updated_at, extracted_at AS loaded_at
+    FROM {extracts} JOIN loads USING (extracted_at)
+    WHERE previous_load IS NULL OR updated_at > previous_load
+    ORDER BY extracted_at DESC
+    """
+
+
+SCD1_UPSERT = polled_customers("customer_extracts")
 
 SCD2_TIMESTAMP = f"""
 SELECT customer_id, {CUSTOMER_ATTRIBUTES}, updated_at AS valid_from,

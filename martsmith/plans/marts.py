@@ -30,6 +30,9 @@ LINES_BY_MONTH_AND_ORDER = Layout(
     spread="range",
 )
 PAYMENTS_BY_MONTH = Layout("paid_month", "int(paid_date_key div 100)", ("payment_id",), "rebalance")
+RETURNS_BY_MONTH = Layout(
+    "return_month", "int(return_date_key div 100)", ("order_item_id",), "rebalance"
+)
 
 FIRST_BALANCE_MONTH = date(2023, 1, 1)
 LAST_BALANCE_MONTH = date(2025, 12, 1)
@@ -131,6 +134,31 @@ def fact_payments(
     return table.replace(fact).read()
 
 
+def fact_returns(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Fact of returned order lines on the same dimensions, dated by when the return was noted."""
+    shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    returned = shop.orders().where(F.col("order_status") == "returned")
+    keyed = shop.customer_keys().attach(returned, "updated_at")
+    lines = models.order_lines(shop.order_items(), keyed)
+    fact = models.with_product_costs(lines, shop.dim_products()).select(
+        "order_item_id",
+        "order_id",
+        date_key("updated_at").alias("return_date_key"),
+        date_key("order_date").alias("order_date_key"),
+        "customer_key",
+        "product_key",
+        "quantity",
+        "net_amount",
+        F.datediff(F.col("updated_at").cast("date"), "order_date").alias("days_to_return"),
+    )
+    return shop.table("marts", "fact_returns", RETURNS_BY_MONTH).replace(fact).read()
+
+
 def periodic_snapshot(
     spark: SparkSession,
     source_dir: str,

@@ -29,6 +29,16 @@ SELECT payment_id, order_id, payment_method, {date_key("paid_at")} AS paid_date_
 FROM ({with_customer_key(_PAYMENTS_WITH_ORDERS, "payment_id", "paid_at")})
 """
 
+FACT_RETURNS = f"""
+SELECT order_item_id, order_id, {date_key("l.updated_at")} AS return_date_key,
+       {date_key("order_date")} AS order_date_key, customer_key,
+       md5(p.product_id::VARCHAR) AS product_key, quantity, net_amount,
+       date_diff('day', order_date, l.updated_at::DATE)::INT AS days_to_return
+FROM ({with_customer_key(ORDER_LINES, "order_item_id", "updated_at")}) l
+LEFT JOIN products p ON p.product_id = l.product_id
+WHERE order_status = 'returned'
+"""
+
 PERIODIC_SNAPSHOT = f"""
 WITH activity AS (
     SELECT customer_id, {month_start("order_date")} AS active_in, net_amount AS bill, 0 AS receipt

@@ -76,13 +76,15 @@ SELECT order_id, customer_id, employee_id,
 FROM ({STG_ORDERS}) o
 """
 
+CUSTOMER_RUNS = f"""
+SELECT * FROM customer_extracts WHERE extracted_at < {RUN_TIME}
+UNION ALL
+SELECT *, {RUN_TIME} FROM customers
+"""
+
 CUSTOMERS_SNAPSHOT = f"""
-WITH runs AS (
-    SELECT * FROM customer_extracts WHERE extracted_at < {RUN_TIME}
-    UNION ALL
-    SELECT *, {RUN_TIME} FROM customers
-), opened AS (
-    SELECT * FROM runs
+WITH opened AS (
+    SELECT * FROM ({CUSTOMER_RUNS})
     QUALIFY [city, country, segment, email] IS DISTINCT FROM
         lag([city, country, segment, email]) OVER (PARTITION BY customer_id ORDER BY extracted_at)
 )

@@ -89,6 +89,15 @@ class Shop:
         """The orders that have lines. Lines are summed before the join, so no order is hot."""
         return self.orders().join(models.order_totals(self.order_items()), "order_id")
 
+    def customer_archive(self) -> Extracts:
+        """The earlier extracts of the customers table."""
+        return Extracts.archive(self.source("customer_extracts"))
+
+    def customer_runs(self) -> Extracts:
+        """The archived extracts before the run time, and then the customers table itself."""
+        current = Extracts.single(self.source("customers"), self.run_time)
+        return self.customer_archive().followed_by(current)
+
     def customer_history(self) -> Table:
         """The table in which snapshot runs keep the versions of customers."""
         return self.table("snapshots", "customers_snapshot", HISTORY_LAYOUT)

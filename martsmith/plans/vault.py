@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import instant
-from martsmith.operators.extracts import Extracts
 from martsmith.operators.joins import lookup
 from martsmith.operators.measures import drill_across
 from martsmith.operators.rows import fill_nulls, latest
@@ -58,11 +57,13 @@ def vault_link(
 def vault_satellite(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, most_loads: int = 12
 ) -> DataFrame:
-    """Satellite of customer addresses, which gains a row only when an address changes."""
+    """Satellite of customer addresses, which gains a row only when an address changes.
+
+    The archived extracts are taken in at most ``most_loads`` steps; the rows are the same for any.
+    """
     shop = Shop(spark, source_dir, warehouse_dir)
     table = shop.table("vault", "sat_customer_address")
-    archive = Extracts.archive(shop.source("customer_extracts"))
-    for load in archive.batches(most_loads):
+    for load in shop.customer_archive().batches(most_loads):
         load_satellite(table, load, "customer_id", ["city", "country"], "address_hash")
     return table.read()
 

@@ -68,7 +68,7 @@ class CustomerHistoryModel(Model):
         shop = warehouse.shop
         runs = Extracts.single(self.compute(warehouse), shop.run_time)
         if warehouse.replay_extracts:
-            runs = Extracts.archive(shop.source("customer_extracts")).followed_by(runs)
+            runs = shop.customer_archive().followed_by(runs)
         models.CUSTOMER_SNAPSHOT.load(warehouse.table(self.name), runs)
 
 

@@ -8,12 +8,17 @@ from pyspark.sql import SparkSession
 
 # Results never depend on these settings; they only decide how fast the jobs run.
 RECOMMENDED_SETTINGS = {
+    # Split hot keys in joins. Beyond 2,000 shuffle partitions Spark records only average block
+    # sizes, which would hide a hot key, unless it is told to record the skewed blocks exactly.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keep a few thousand sketches per task in a hash table, rather than sorting the rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Loads and micro-batches run many similar queries, so make each cheap to plan and compile.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -26,18 +26,28 @@ def test_a_lookup_equals_a_plain_join_null_keys_included(how):
     assert bag(lookup(rows, other, "k", how)) == bag(rows.join(other, "k", how))
 
 
-def test_spark_splits_a_hot_key_in_a_lookup_where_it_cannot_in_a_plain_join(spark, settings):
+@pytest.fixture
+def hot_rows(spark, settings):
+    """One key holds a third of these rows."""
     settings(AS_IF_HUGE)
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) k", "hash(id) v")
-    grouped = rows.groupBy("k").count()
+    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) k", "hash(id) v")
 
-    def is_split(joined):
-        result = joined.agg(F.max("v"), F.sum("count"))
-        result.collect()
-        return "skew=true" in plan_of(result)
 
-    assert is_split(lookup(rows, grouped, "k"))
-    assert not is_split(rows.join(grouped, "k", "left"))
+def is_split(joined):
+    result = joined.agg(F.max("v"), F.sum("count"))
+    result.collect()
+    return "skew=true" in plan_of(result)
+
+
+def test_spark_splits_a_hot_key_in_a_lookup_where_it_cannot_in_a_plain_join(hot_rows):
+    grouped = hot_rows.groupBy("k").count()
+    assert is_split(lookup(hot_rows, grouped, "k"))
+    assert not is_split(hot_rows.join(grouped, "k", "left"))
+
+
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(hot_rows, settings):
+    settings({"spark.sql.shuffle.partitions": 2500})
+    assert is_split(lookup(hot_rows, hot_rows.groupBy("k").count(), "k"))
 
 
 def test_flag_followed_equals_trying_every_pair():

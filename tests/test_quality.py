@@ -6,6 +6,7 @@ import pytest
 
 from martsmith.quality import checks, profiling
 from martsmith.quality.contract import write_if_accepted
+from martsmith.quality.differences import differences
 from martsmith.quality.freshness import freshness
 from martsmith.quality.ranges import range_faults
 from martsmith.sources.spec import TableSpec
@@ -83,6 +84,14 @@ def test_range_faults_compare_with_the_furthest_earlier_end():
     assert bag(faults) == bag(expected)
 
 
+def test_differences_name_the_side_or_the_columns_at_fault():
+    schema = "id int, a string, b string"
+    source = frame(schema, [(1, "x", None), (2, "x", None), (3, None, None)])
+    target = frame(schema, [(1, "x", None), (2, "X", ""), (4, None, None)])
+    expected = [(2, "stale", "a,b"), (3, "missing", None), (4, "surplus", None)]
+    assert bag(differences(source, target, "id", ["a", "b"])) == bag(expected)
+
+
 def test_null_counts_as_a_value_in_dependencies_and_grain():
     rows = frame("k int, a int, b int", [(1, 5, None), (1, None, None), (2, 6, 1), (2, 6, 1)])
     assert bag(profiling.dependency_violations(rows, "k", "a")) == bag([(1, 2, 2)])
