@@ -21,6 +21,9 @@ from martsmith.scratch import written
 HOT_KEY_ROWS = "spark.martsmith.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# Slices reach their tasks by hash, so it takes several per task to even the load out.
+_SLICES_PER_TASK = 4
+
 _SLICE = "_slice"
 _CARRY = "_carry"
 
@@ -45,7 +48,7 @@ class Timeline:
         if not hot_hashes:
             return cls(key, tuple(order), rows)
         is_hot = F.xxhash64(key).isin(hot_hashes)
-        slices = rows.where(is_hot).repartitionByRange(2 * tasks, key, *order)
+        slices = rows.where(is_hot).repartitionByRange(_SLICES_PER_TASK * tasks, key, *order)
         # Range bounds come from a sample. Writing the slices fixes them for every later reader.
         sliced = written(slices.withColumn(_SLICE, F.spark_partition_id()), "hot-keys")
         return cls(key, tuple(order), rows.where(~is_hot), sliced)

@@ -40,7 +40,10 @@ _EVENT_MEASURES = ("quantity", "net_amount", "margin_amount")
 def stream_fact_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each order event once to a fact, keyed to the customer version of its order date."""
+    """Append each order event once to a fact, keyed to the customer version of its order date.
+
+    The dimensions are those at the start of the job. Restart it to pick up newer ones.
+    """
     shop = Shop(spark, source_dir, warehouse_dir)
     fact = shop.table("streaming", "fact_order_events", EVENTS_BY_MONTH)
     customers = shop.customer_keys().stored()
