@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import functools
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -50,9 +50,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _single_machine_folder().name
-
-
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="martsmith-")
+    own = tempfile.TemporaryDirectory(prefix="martsmith-")
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
+    return context.getCheckpointDir()
