@@ -1,0 +1,35 @@
+"""Large intermediate tables that are needed only while one operator runs."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martsmith.scratch import fresh_folder
+
+
+class Workspace:
+    """A new folder in shared storage, which is removed at the end of the ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = fresh_folder(spark, label)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        folder.getFileSystem(settings).delete(folder, True)
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back, so that they survive the loss of any executor."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def release_shuffles(self) -> None:
+        """Have Spark drop the shuffle files of finished jobs now, not at its half-hourly sweep."""
+        self._spark._jvm.System.gc()
