@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martsmith.functions.columns import any_of
 from martsmith.operators.rows import union_all
-from martsmith.sources.spec import LayoutError, TableSpec
+from martsmith.sources.files import first_bytes
+from martsmith.sources.spec import TableSpec
 
 # Quotes are doubled inside quoted values, and such values may span lines.
 _STRICT_CSV = {
@@ -25,7 +26,8 @@ _STRICT_CSV = {
 # Naming a null marker that never occurs keeps "" (empty text) apart from a bare field (null).
 _KEEP_EMPTY_TEXT = {"nullValue": "\x00"}
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_HEADER_BYTES = 16 << 10
+_HEADERS_AT_ONCE = 16
 
 
 def read_lookup(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -46,7 +48,7 @@ def read_exports(
     defaults. Spark can only divide a large file among tasks if ``line_breaks_in_values`` is off.
     """
     options = {**_STRICT_CSV, **_KEEP_EMPTY_TEXT, "multiLine": line_breaks_in_values}
-    layouts = _files_by_header(spark, location, spec) or {tuple(spec.columns): []}
+    layouts = _files_by_header(spark, location) or {tuple(spec.columns): []}
     parts = []
     for header, files in layouts.items():
         spec.check_layout(list(header))
@@ -55,25 +57,20 @@ def read_exports(
     return union_all(parts)
 
 
-def _files_by_header(
-    spark: SparkSession, location: str, spec: TableSpec
-) -> dict[tuple[str, ...], list[str]]:
-    """Group the non-empty files by their header. Tasks read them; one line per file comes back."""
-    lines = spark.read.text(location, recursiveFileLookup=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("uri"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
-    # Data lines all fall into one null group per file, so that next to nothing is shuffled.
-    names_a_column = any_of(F.col("value").contains(name) for name in spec.columns)
-    candidate = F.when(names_a_column, F.struct("place", "value")).alias("line")
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path")
-    headers = lines.select("uri", candidate).distinct().groupBy(path).agg(F.min("line")["value"])
+def _files_by_header(spark: SparkSession, location: str) -> dict[tuple[str, ...], list[str]]:
+    """Group the non-empty files by their header, reading only the start of each."""
 
+    def header_of(file: str) -> tuple[str, ...] | None:
+        start = first_bytes(spark, file, _HEADER_BYTES)
+        lines = start.decode("utf-8-sig", "replace").lstrip("\r\n").splitlines()
+        if not lines and len(start) < _HEADER_BYTES:
+            return None
+        return tuple(next(csv.reader(lines[:1]), ()))
+
+    files = sorted(map(unquote, spark.read.text(location, recursiveFileLookup=True).inputFiles()))
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for file, line in headers.collect():
-        if line is None:
-            raise LayoutError(f"{file} has no header that names a column of {spec.name}")
-        header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
-        layouts.setdefault(tuple(header), []).append(file)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(header_of, files), strict=True):
+            if header is not None:
+                layouts.setdefault(header, []).append(file)
     return layouts
