@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.jobs import JOBS
 from martsmith.operators.rows import row_counts
 from martsmith.plans import landing
-from martsmith.plans.builds import build_report
+from martsmith.plans.builds import LOADED_FROM, build_report, load_coverage
 from martsmith.plans.rules import STRICT_CHECKS, WAREHOUSE_CHECKS
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.plans.warehouse import Warehouse
@@ -67,9 +67,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load CSV exports of one source table into the warehouse's landing layer."""
-    rows = landing.load_exports(
-        spark, options.location, options.warehouse_dir, options.table, options.load_time
-    )
+    what = options.location, options.warehouse_dir, options.table, options.load_time
+    rows = landing.load_exports(spark, *what, line_breaks_in_values=not options.one_line_rows)
     _deliver(row_counts({options.table: rows}), options)
     return 0
 
@@ -107,6 +106,13 @@ def _violations(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _gaps(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the keys that a mart lacks, has beyond its source, or has several times."""
+    keys = load_coverage(_open(spark, options), options.mart)
+    _deliver(keys.where("finding IS NOT NULL OR repeated"), options)
+    return 0
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Query the built models by name, or the schemas source and marts."""
     warehouse = _open(spark, options)
@@ -180,11 +186,12 @@ _RUN = (*_FOLDERS, "run_time", "--replay-extracts")
 
 _COMMANDS = {
     "extract": (_extract, ["url", "warehouse_dir", "--schema", "--properties", "--connections"]),
-    "load": (_load, ["table", "location", "warehouse_dir", "load_time"]),
+    "load": (_load, ["table", "location", "warehouse_dir", "load_time", "--one-line-rows"]),
     "build": (_build, [*_RUN, "--region-map", "--checks", "--publish"]),
     "snapshot": (_snapshot, _RUN),
     "test": (_test, [*_FOLDERS, "--checks"]),
     "violations": (_violations, [*_FOLDERS, "target", "check"]),
+    "gaps": (_gaps, [*_FOLDERS, "mart"]),
     "sql": (_sql, [*_FOLDERS, "query"]),
 }
 
@@ -198,10 +205,12 @@ _ARGUMENTS: dict[str, dict] = {
     "load_time": {"type": datetime.fromisoformat, "help": "value for omitted time columns"},
     "target": {"help": "model.column"},
     "check": {"help": "name of the check, such as unique"},
+    "mart": {"choices": LOADED_FROM, "help": "what to compare with its source"},
     "query": {"help": "a Spark SQL query"},
     "--schema": {"help": "database schema that holds the tables"},
     "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the user"},
     "--connections": {"type": int, "default": 8, "help": "parallel reads of each table"},
+    "--one-line-rows": {"action": "store_true", "help": "no value spans lines, so split big files"},
     "--replay-extracts": {"action": "store_true", "help": "take in archived customer extracts"},
     "--region-map": {"help": "CSV file to use as the country-to-region map"},
     "--checks": {"choices": _CHECK_SETS, "default": "standard", "help": "which checks to run"},

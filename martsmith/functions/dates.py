@@ -29,6 +29,12 @@ def date_key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def date_of_key(key: ColumnLike) -> Column:
+    """The date that an integer yyyymmdd stands for."""
+    key = column(key)
+    return F.make_date(F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100)
+
+
 def month_key(day: ColumnLike) -> Column:
     """The month as the integer yyyymm."""
     return F.year(day) * 100 + F.month(day)

@@ -22,10 +22,11 @@ from martsmith.plans import (
     web,
 )
 from martsmith.streaming import customers, orders, page_views
+from martsmith.streaming import star as live_star
 
 _LOADING = (builds, landing, staging, marts, history, incremental, web, vault)
 _ANALYSIS = (star, reports, audits, learning)
-_STREAMING = (orders, customers, page_views)
+_STREAMING = (orders, customers, page_views, live_star)
 
 
 def _is_job(function: Callable) -> bool:

@@ -79,6 +79,11 @@ class ChangeHistory:
     feed: ChangeFeed
     tracked: Sequence[str]
 
+    @staticmethod
+    def layout(key: str) -> Layout:
+        """Closed versions apart from open ones, since only a late change rewrites them."""
+        return Layout("is_open", "valid_to IS NULL", (key, "valid_from"), "range")
+
     @cached_property
     def log(self) -> Table:
         """Every distinct change so far, kept in the folder of the history."""
@@ -107,22 +112,20 @@ class ChangeHistory:
         )
         insert_new(self.log, entries.distinct(), feed.sequence)
         replay_from = entries.groupBy(feed.key).agg(F.min("valid_from").alias("_since"))
-        merge(self.table, replay_from, feed.key, self._replayed)
+        unsettled = F.expr("valid_to IS NULL OR valid_to >= _since")
+        merge(self.table, replay_from, feed.key, self._replayed, where=unsettled)
 
     def _replayed(self, stored: DataFrame, replay_from: DataFrame) -> DataFrame:
-        """The whole history of the keys in ``replay_from``, worked out anew from that time on."""
+        """The versions of the keys in ``replay_from``, worked out anew from that time on."""
         key, since, start = self.feed.key, F.col("_since"), F.col("valid_from")
-        earlier = stored.where(start < since)
-        is_settled = F.coalesce(F.col("valid_to") < since, F.lit(False))
-        in_effect = earlier.where(~is_settled).withColumn("is_deleted", F.lit(False))
+        in_effect = stored.where(start < since).withColumn("is_deleted", F.lit(False))
 
         first_month = replay_from.agg(month_key(F.min(since))).collect()[0][0]
         recent = self.log.read(F.col(_LOG_LAYOUT.partition) >= F.lit(first_month))
         entries = lookup(recent, replay_from, key, "left_semi", where=start >= since)
         counting = latest(entries, [key, "valid_from"], [self.feed.sequence])
         states = counting.drop(self.feed.sequence).unionByName(in_effect.drop("valid_to", "_since"))
-        settled = earlier.where(is_settled).drop("_since")
-        return settled.unionByName(versions_from_states(states, key, self.tracked))
+        return versions_from_states(states, key, self.tracked)
 
 
 def versions_from_states(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

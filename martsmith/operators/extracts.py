@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import instant
+from martsmith.scratch import Workspace
 from martsmith.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -45,17 +45,35 @@ class Extracts:
         times = sorted(row[0] for row in rows.select(EXTRACTED_AT).distinct().collect())
         return cls(rows, tuple(times or [datetime.min]))
 
+    def before(self, moment: datetime) -> Extracts:
+        """The extracts taken before ``moment``, or else an empty one."""
+        times = tuple(time for time in self.times if time < moment) or (datetime.min,)
+        return Extracts(self.rows.where(F.col(EXTRACTED_AT) < instant(moment)), times)
+
     def followed_by(self, later: Extracts) -> Extracts:
         """Those of these extracts that precede ``later``, and then ``later``."""
         start = later.times[0]
-        rows = self.rows.where(F.col(EXTRACTED_AT) < instant(start)).unionByName(later.rows)
+        rows = self.before(start).rows.unionByName(later.rows)
         return Extracts(rows, (*[time for time in self.times if time < start], *later.times))
 
-    def batches(self, most: int = 12) -> Iterator[Extracts]:
-        """The extracts one by one in time order, or several at a time beyond ``most`` of them."""
-        size = max(math.ceil(len(self.times) / most), 1)
-        for start in range(0, len(self.times), size):
-            yield self._only(self.times[start : start + size])
+    def last(self) -> Extracts:
+        """The latest extract alone."""
+        return self._only(self.times[-1:])
+
+    def one_by_one(self, table: Table) -> Iterator[Extracts]:
+        """Each extract that is new to ``table``, in time order, to be loaded before the next.
+
+        They are first written to a folder each, so that a load scans only its own extract.
+        """
+        pending = self.new_to(table)
+        if pending is None:
+            return
+        with Workspace(table.spark, "extracts") as space:
+            named = pending.rows.withColumn("run", F.col(EXTRACTED_AT).cast("string"))
+            filed = space.written(named, "run")
+            for time in pending.times:
+                own = F.col("run") == instant(time).cast("string")
+                yield Extracts(filed.where(own).drop("run"), (time,))
 
     def new_to(self, table: Table) -> Extracts | None:
         """The extracts later than any that ``table`` has loaded, or None if there are none."""

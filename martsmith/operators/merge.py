@@ -1,8 +1,9 @@
 """Changing stored tables by key.
 
-A merge looks up the batch's keys in the table's key column, and rewrites only the files that hold
-a changed row. It takes effect in one step, so a stopped merge leaves the earlier table intact.
-A batch has one row per key, and a table that does not exist yet is created from it.
+A merge looks up the batch's keys in the table's key column, and rewrites only the folders that hold
+a changed row, so give the table a layout by key. A merge takes effect in one step, and a stopped
+one leaves the earlier table intact. A batch has one row per key, and a table that does not exist
+yet is created from it.
 """
 
 from __future__ import annotations
@@ -10,21 +11,24 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import ColumnLike, Names, all_of, any_of, names
+from martsmith.functions.dates import instant
 from martsmith.operators.joins import lookup
 from martsmith.scratch import cached
-from martsmith.sources.table import FILE, Notes, Table
+from martsmith.sources.table import FILE, Notes, Table, folder_of
 
 # Types whose least and greatest value survive a trip through text.
 _RANGED_TYPES = ("int", "bigint", "date", "string", "timestamp_ntz")
 
 STORED = "_stored"
+_MARK = "high_water_mark"
 
-# Up to this many updated keys are broadcast, so that their files are rewritten without a shuffle.
+# Up to this many updated keys are broadcast, so that stored rows are shuffled only for writing.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -119,21 +123,18 @@ def write_changes(
     ``changes`` is read more than once, so it should be cached or written.
     """
     key = names(key)
-    per_file = dict(changes.groupBy(FILE).count().collect())
-    inserted = per_file.pop(None, 0)
-    updated = sum(per_file.values())
+    per_folder = _rows_per_folder(changes)
+    inserted = per_folder.pop(None, 0)
+    updated = sum(per_folder.values())
     if not table.exists():
         table.replace(changes.drop(FILE, STORED), notes)
     elif inserted or updated or notes:
-        stored = table.read_files(per_file)
-        rows = changes.select(*stored.columns)
+        stored = table.read_folders(per_folder)
         replaced = changes.where(F.isnotnull(FILE)).select(*key)
         if updated <= BROADCAST_KEYS:
-            unchanged = stored.join(F.broadcast(replaced), key, "left_anti")
-            table.rewrite(per_file, rows, notes, placed=unchanged)
-        else:
-            unchanged = stored.join(replaced, key, "left_anti")
-            table.rewrite(per_file, rows.unionByName(unchanged), notes)
+            replaced = F.broadcast(replaced)
+        unchanged = stored.join(replaced, key, "left_anti")
+        table.rewrite(per_folder, changes.select(*stored.columns).unionByName(unchanged), notes)
     return MergeResult(inserted, updated)
 
 
@@ -143,40 +144,78 @@ def merge(
     key: Names,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     notes: Notes | None = None,
+    where: Column | None = None,
 ) -> None:
     """Replace the stored rows of the batch's keys by ``combine(those rows, batch)``.
 
     A key may have any number of stored rows, both before and after. They reach ``combine`` with
-    those columns of their batch row that the table does not have.
+    those columns of their batch row that the table does not have. Stored rows that fail ``where``,
+    which sees the same columns, are left as they are.
     """
     if not table.exists():
         table.replace(combine(batch.where(F.lit(False)), batch), notes)
         return
     key = names(key)
     with cached(batch):
-        files = _files_of(_stored_matches(table, batch, key))
-        stored = table.read_files(files)
-        keys = batch.select(*key, *[name for name in batch.columns if name not in stored.columns])
-        merged = combine(lookup(stored, keys, key, "inner"), batch)
-        table.rewrite(files, lookup(stored, keys, key, "left_anti").unionByName(merged), notes)
+        located = table.locate(_range_of(table, batch, key))
+        keys = batch.select(*key, *[name for name in batch.columns if name not in located.columns])
+        folders = _rows_per_folder(lookup(located, keys, key, "left_semi", where))
+        stored = table.read_folders(folders)
+        merged = combine(lookup(stored, keys, key, "inner", where), batch)
+        untouched = lookup(stored, keys, key, "left_anti", where)
+        table.rewrite(folders, untouched.unionByName(merged), notes)
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
     """Set columns on the rows that meet ``condition``, as SQL's UPDATE does."""
-    files = _files_of(table.locate(condition))
-    if not files:
+    folders = _rows_per_folder(table.locate(condition))
+    if not folders:
         return
-    rows = table.read_files(files)
+    rows = table.read_folders(folders)
     types = dict(rows.dtypes)
     edits = {
         name: F.when(condition, value.cast(types[name])).otherwise(F.col(name))
         for name, value in assignments.items()
     }
-    table.rewrite(files, table.layout.with_partition(rows).withColumns(edits).select(*types))
+    table.rewrite(folders, table.layout.with_partition(rows).withColumns(edits).select(*types))
 
 
-def _files_of(located: DataFrame) -> list[str]:
-    return [row[FILE] for row in located.select(FILE).distinct().collect()]
+@dataclass(frozen=True)
+class HighWaterMark:
+    """The latest time in a ``column`` of a table. It is noted with each write, so needs no scan."""
+
+    table: Table
+    column: str
+
+    def past(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that are newer than everything stored."""
+        mark = self.table.notes().get(_MARK)
+        if mark is None:
+            return rows
+        return rows.where(F.col(self.column) > instant(datetime.fromisoformat(mark)))
+
+    def load(self, rows: DataFrame, notes: Notes | None = None) -> MergeResult:
+        """Refresh the table in full."""
+        load = self.table.stage(rows)
+        count, mark = self._measure(self.table.read_load(load))
+        self.table.publish(load, {**(notes or {}), _MARK: mark})
+        return MergeResult(inserted=count)
+
+    def merge(self, batch: DataFrame, key: Names, notes: Notes | None = None) -> MergeResult:
+        """Upsert rows that are :meth:`past` the mark, and move it on. No rows, no write."""
+        with cached(batch):
+            count, mark = self._measure(batch)
+            if not count:
+                return MergeResult()
+            return upsert(self.table, batch, key, notes={**(notes or {}), _MARK: mark})
+
+    def _measure(self, rows: DataFrame) -> tuple[int, str | None]:
+        count, newest = rows.agg(F.count("*"), F.max(self.column)).collect()[0]
+        return count, newest and newest.isoformat()
+
+
+def _rows_per_folder(located: DataFrame) -> dict[str | None, int]:
+    return dict(located.groupBy(folder_of(FILE)).count().collect())
 
 
 def _stored_matches(table: Table, batch: DataFrame, key: list[str]) -> DataFrame:
@@ -192,7 +231,7 @@ def _range_of(table: Table, batch: DataFrame, key: list[str], fixed: Sequence[st
     Measuring the range also fills the cache, so Spark knows the true size of the batch's keys when
     it decides whether to broadcast them.
     """
-    rows = table.layout.with_partition(batch)
+    rows = table.layout.with_partition(batch) if table.layout.partition in fixed else batch
     types = dict(rows.dtypes)
     ranged = [name for name in (*key, *fixed) if types[name] in _RANGED_TYPES]
     null_keys, *spans = rows.agg(

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martsmith.operators.effective import as_of
 from martsmith.operators.extracts import EXTRACTED_AT, Extracts, loaded_through
 from martsmith.operators.merge import insert_new, upsert
 from martsmith.operators.rows import earliest, latest
@@ -37,6 +38,10 @@ class OnDifference:
         values = F.struct(*self.tracked)
         return ~values.eqNullSafe(F.lag(values).over(sightings))
 
+    def recorded(self, history: DataFrame, run_time: datetime) -> DataFrame:
+        """The versions against which a repeat of the run at ``run_time`` opens nothing."""
+        return as_of(history, run_time)
+
 
 @dataclass(frozen=True)
 class OnTimestamp:
@@ -53,6 +58,10 @@ class OnTimestamp:
         newest = F.max("valid_from").over(sightings.rowsBetween(Window.unboundedPreceding, -1))
         return F.coalesce(F.col("valid_from") > newest, F.lit(True))
 
+    def recorded(self, history: DataFrame, run_time: datetime) -> DataFrame:
+        """The versions against which a repeat of any run opens nothing."""
+        return history.where(F.col("valid_to").isNull())
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -67,33 +76,50 @@ class Snapshot:
         self.load(table, Extracts.single(source, run_time))
 
     def load(self, table: Table, extracts: Extracts) -> None:
-        """Continue the history in ``table``, which has ``HISTORY_LAYOUT``, in one shuffle."""
+        """Continue the history in ``table``, which has ``HISTORY_LAYOUT``, in one shuffle.
+
+        History cannot be backdated. If no extract is newer than the last run, the latest of them
+        has to agree with what is stored for its time, or a ``ValueError`` is raised.
+        """
         if table.layout != HISTORY_LAYOUT:
             raise ValueError(f"{table.path} must be opened with HISTORY_LAYOUT")
         pending = extracts.new_to(table)
         if pending is None:
-            return
-        if table.exists():
-            versions = self.versions(pending.rows, table.read(F.col(HISTORY_LAYOUT.partition)))
-            table.rewrite(table.files("true"), versions, pending.notes())
+            self._refuse_news(table, extracts.last())
+        elif table.exists():
+            open_folders = table.folders("true")
+            versions = self.versions(pending.rows, table.read_folders(open_folders))
+            table.rewrite(open_folders, versions, pending.notes())
         else:
             table.replace(self.versions(pending.rows), pending.notes())
 
     def versions(self, extracted: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
         """The versions that the ``extracted`` rows give, following on ``open_versions``."""
+        valid_to = F.lead("valid_from").over(self._sightings()).alias("valid_to")
+        openings = self._openings(extracted, open_versions)
+        return openings.select(self.key, *self.attributes, "valid_from", valid_to)
+
+    def _openings(self, extracted: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """The ``stored`` versions, and the ``extracted`` rows that begin further ones."""
         columns = [self.key, *self.attributes]
         rows = extracted.select(*columns, self.strategy.start().alias("valid_from"), EXTRACTED_AT)
-        if open_versions is not None:
-            stored = open_versions.select(*columns, "valid_from")
-            rows = rows.unionByName(stored, allowMissingColumns=True)
-
-        sightings = Window.partitionBy(self.key).orderBy(F.asc_nulls_first(EXTRACTED_AT))
+        if stored is not None:
+            rows = rows.unionByName(stored.select(*columns, "valid_from"), allowMissingColumns=True)
+        sightings = self._sightings()
         opens = self._refusing_bad_keys(sightings).otherwise(self.strategy.opens(sightings))
-        return (
-            rows.withColumn("_opens", opens)
-            .where("_opens")
-            .select(*columns, "valid_from", F.lead("valid_from").over(sightings).alias("valid_to"))
-        )
+        return rows.withColumn("_opens", opens).where("_opens")
+
+    def _refuse_news(self, table: Table, repeat: Extracts) -> None:
+        (run_time,) = repeat.times
+        openings = self._openings(repeat.rows, self.strategy.recorded(table.read(), run_time))
+        if not openings.where(F.isnotnull(EXTRACTED_AT)).isEmpty():
+            raise ValueError(
+                f"the source differs from what {table.path} holds for {run_time}; "
+                f"give a run time after {loaded_through(table)}"
+            )
+
+    def _sightings(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(F.asc_nulls_first(EXTRACTED_AT))
 
     def _refusing_bad_keys(self, sightings: WindowSpec) -> Column:
         repeated = F.lag(EXTRACTED_AT).over(sightings) == F.col(EXTRACTED_AT)

@@ -55,15 +55,14 @@ def load_satellite(
         F.col(EXTRACTED_AT).alias("load_ts"),
         *attributes,
         row_hash(*attributes).alias(hash_column),
-        F.lit(True).alias("_incoming"),
     )
-    if table.exists():
-        stored = table.read().select("hub_key", "load_ts", hash_column)
-        rows = rows.unionByName(stored, allowMissingColumns=True)
     before = F.lag(hash_column).over(Window.partitionBy("hub_key").orderBy("load_ts"))
-    is_new = F.col("_incoming") & ~F.col(hash_column).eqNullSafe(before)
-    new_rows = rows.withColumn("_is_new", is_new).where("_is_new").drop("_incoming", "_is_new")
-    table.append(new_rows, pending.notes())
+    if table.exists():
+        newest = F.max_by(hash_column, "load_ts").alias("_stored")
+        rows = rows.join(table.read().groupBy("hub_key").agg(newest), "hub_key", "left")
+        before = F.coalesce(before, "_stored")
+    changed = rows.withColumn("_is_new", ~F.col(hash_column).eqNullSafe(before)).where("_is_new")
+    table.append(changed.drop("_stored", "_is_new"), pending.notes())
 
 
 def _first_sightings(sightings: Sightings, keys: Sequence[str]) -> DataFrame:

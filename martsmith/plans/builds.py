@@ -15,6 +15,7 @@ from martsmith.plans.rules import KNOWN_EMPLOYEE_REGION, WAREHOUSE_CHECKS
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.plans.warehouse import Outcome, Warehouse
 from martsmith.quality.checks import Check
+from martsmith.quality.differences import key_coverage
 
 # The columns that identify a row of each stored model.
 TABLE_KEYS = {
@@ -26,6 +27,15 @@ TABLE_KEYS = {
     "fact_orders": ("order_item_id",),
 }
 
+# What each mart is loaded from: the staging model, the key they share, and an amount to compare.
+LOADED_FROM = {
+    "dim_customers": ("stg_customers", "customer_id", None),
+    "dim_products": ("stg_products", "product_id", None),
+    "dim_employees": ("stg_employees", "employee_id", None),
+    "fact_orders": ("stg_order_items", "order_item_id", "net_amount"),
+    "star": ("stg_order_items", "order_item_id", "net_amount"),
+}
+
 
 def warehouse_build(
     spark: SparkSession,
@@ -94,6 +104,42 @@ def warehouse_test(
     return warehouse.test()
 
 
+def check_load_completeness(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compare each mart with its source: rows, keys lost, added or multiplied, and revenue.
+
+    This changes nothing in a warehouse. If none is named, one is built for the purpose.
+    """
+    warehouse = Warehouse(Shop(spark, source_dir, warehouse_dir))
+    if warehouse_dir is None:
+        warehouse.build(checks=())
+
+    def summary(target: str) -> DataFrame:
+        sides, has_amount = ("source", "target"), F.lit(LOADED_FROM[target][2] is not None)
+        return load_coverage(warehouse, target).agg(
+            *[F.zeroifnull(F.sum(f"{side}_rows")).alias(f"{side}_rows") for side in sides],
+            F.count_if(F.col("finding") == "missing").alias("missing_keys"),
+            F.count_if(F.col("finding") == "extra").alias("extra_keys"),
+            F.count_if("repeated").alias("repeated_keys"),
+            *[F.when(has_amount, total(f"{s}_amount")).alias(f"{s}_amount") for s in sides],
+        )
+
+    return labelled_union("target", {target: summary(target) for target in LOADED_FROM})
+
+
+def load_coverage(warehouse: Warehouse, target: str) -> DataFrame:
+    """The :func:`key_coverage` of a mart, or of the ``star``: the lines that its joins keep."""
+    source, key, amount = LOADED_FROM[target]
+    read = warehouse.read
+    if target != "star":
+        return key_coverage(read(source), read(target), key, amount)
+    days = read("dim_date").select(F.col("date_key").alias("order_date_key"))
+    dated = lookup(read("fact_orders"), days, "order_date_key", "left_semi")
+    star = lookup(dated, read("dim_products"), "product_key", "left_semi")
+    return key_coverage(read(source), star, key, amount)
+
+
 def build_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
     """The outcomes of a build, each with the ``readable_rows`` that its model has afterwards."""
     report = summary_table(

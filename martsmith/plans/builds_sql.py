@@ -158,3 +158,37 @@ LEFT JOIN customers c ON c.customer_id = l.customer_id
 LEFT JOIN products p ON p.product_id = l.product_id
 LEFT JOIN employees e ON e.employee_id = l.employee_id
 """
+
+
+def _completeness(name: str, target: str, source: str, key: str) -> str:
+    def amount(rows: str) -> str:
+        summed = f"(SELECT ifnull(sum(net_amount), 0) FROM {rows})"
+        return f"{summed if key == 'order_item_id' else 'NULL'}::DECIMAL(28, 2)"
+
+    def only_in(rows: str, others: str) -> str:
+        return f"(SELECT count(DISTINCT {key}) FROM {rows} ANTI JOIN {others} USING ({key}))"
+
+    return f"""
+    SELECT '{name}' AS target, (SELECT count(*) FROM {source}) AS source_rows,
+           (SELECT count(*) FROM {target}) AS target_rows,
+           {only_in(source, target)} AS missing_keys, {only_in(target, source)} AS extra_keys,
+           (SELECT count(*) FROM (SELECT 1 FROM {target} GROUP BY {key} HAVING count(*) > 1))
+               AS repeated_keys,
+           {amount(source)} AS source_amount, {amount(target)} AS target_amount
+    """
+
+
+_STAR = """(
+FROM fact_orders WHERE order_date_key IN (SELECT date_key FROM dim_date)
+                   AND product_key IN (SELECT product_key FROM dim_products)
+)"""
+
+CHECK_LOAD_COMPLETENESS = WITH_MODELS + union_all(
+    [
+        _completeness("dim_customers", "dim_customers", "customers", "customer_id"),
+        _completeness("dim_products", "dim_products", "products", "product_id"),
+        _completeness("dim_employees", "dim_employees", "employees", "employee_id"),
+        _completeness("fact_orders", "fact_orders", "stg_order_items", "order_item_id"),
+        _completeness("star", _STAR, "stg_order_items", "order_item_id"),
+    ]
+)

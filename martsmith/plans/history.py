@@ -17,8 +17,10 @@ from martsmith.operators.snapshots import HISTORY_LAYOUT, OnTimestamp, Snapshot
 from martsmith.plans.models import CUSTOMER_SNAPSHOT, TRACKED_ATTRIBUTES, customer_key, is_current
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.sources.shop_schema import CUSTOMER_ATTRIBUTES
+from martsmith.sources.table import Layout
 
 CUSTOMER_CHANGES = ChangeFeed("customer_id", CUSTOMER_ATTRIBUTES)
+BY_CUSTOMER = Layout.by_key("customer_id")
 
 _LOGGED = ("city", "country", "segment")
 
@@ -32,8 +34,9 @@ def customers_snapshot(
     """Type 2 customer history: a stored run for each archived extract, then one at ``run_time``."""
     shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
     table = shop.customer_history()
-    for run in shop.customer_runs().batches():
+    for run in shop.customer_archive().before(run_time).one_by_one(table):
         CUSTOMER_SNAPSHOT.load(table, run)
+    CUSTOMER_SNAPSHOT.run(table, shop.source("customers"), run_time)
     return table.read()
 
 
@@ -43,7 +46,7 @@ def scd0_retain(
     """Type 0: each customer as first seen, for cohort reports that later edits must not move."""
     shop = Shop(spark, source_dir, warehouse_dir)
     table = shop.table("snapshots", "customers_first_seen")
-    for load in shop.customer_archive().batches():
+    for load in shop.customer_archive().one_by_one(table):
         snapshots.retain_first(table, load, "customer_id", _LOGGED)
     return table.read()
 
@@ -53,8 +56,8 @@ def scd1_upsert(
 ) -> DataFrame:
     """Type 1: customers overwritten from the rows that each poll finds newly updated."""
     shop = Shop(spark, source_dir, warehouse_dir)
-    table = shop.table("snapshots", "customers_polled")
-    for load in shop.customer_archive().batches():
+    table = shop.table("snapshots", "customers_polled", BY_CUSTOMER)
+    for load in shop.customer_archive().one_by_one(table):
         snapshots.overwrite_updated(table, load, "customer_id", CUSTOMER_ATTRIBUTES, "updated_at")
     return table.read()
 
@@ -66,7 +69,7 @@ def scd2_timestamp(
     shop = Shop(spark, source_dir, warehouse_dir)
     snapshot = Snapshot("customer_id", CUSTOMER_ATTRIBUTES, OnTimestamp("updated_at"))
     table = shop.table("snapshots", "customers_by_update", HISTORY_LAYOUT)
-    for run in shop.customer_archive().batches():
+    for run in shop.customer_archive().one_by_one(table):
         snapshot.load(table, run)
     return table.read()
 
@@ -94,14 +97,14 @@ def cdc_apply(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 def open_replica(shop: Shop, layer: str) -> Replica:
     """The stored copy of the customers, made from the source table on first use."""
-    replica = Replica(shop.table(layer, "customers_replica"), CUSTOMER_CHANGES)
+    replica = Replica(shop.table(layer, "customers_replica", BY_CUSTOMER), CUSTOMER_CHANGES)
     replica.start_from(shop.source("customers"))
     return replica
 
 
 def open_change_history(shop: Shop, layer: str) -> ChangeHistory:
     """The customer history that follows the change log, begun at the run time on first use."""
-    table = shop.table(layer, "customers_history")
+    table = shop.table(layer, "customers_history", ChangeHistory.layout("customer_id"))
     history = ChangeHistory(table, CUSTOMER_CHANGES, TRACKED_ATTRIBUTES)
     history.start_from(shop.source("customers"), shop.run_time)
     return history
@@ -161,9 +164,17 @@ def first_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _addresses(Shop(spark, source_dir)).of_lowest_key()
 
 
-def customer_versions(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
-    """A preview of the customer dimension: its first versions by customer and start time."""
-    versions = Shop(spark, source_dir).customer_versions()
+def customer_versions(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    count: int = 10,
+    customer_id: int | None = None,
+) -> DataFrame:
+    """The customer dimension's first versions by customer and start time, or one customer's."""
+    versions = Shop(spark, source_dir, warehouse_dir).customer_versions()
+    if customer_id is not None:
+        versions = versions.where(F.col("customer_id") == customer_id)
     return first_rows(versions, ["customer_id", "valid_from"], count).select(
         customer_key(), "customer_id", *_LOGGED, "valid_from", "valid_to", is_current()
     )

@@ -4,28 +4,88 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.functions.dates import date_key, date_key_of, instant
-from martsmith.operators.effective import Versions
+from martsmith.functions.dates import date_key, instant
+from martsmith.operators.effective import known_before
 from martsmith.operators.joins import lookup, needed_by
-from martsmith.operators.merge import MergeResult, upsert, write_changes
+from martsmith.operators.merge import HighWaterMark, MergeResult, upsert, write_changes
 from martsmith.operators.rows import fill_nulls, latest
 from martsmith.plans import models
-from martsmith.plans.models import EVENT_ORDER, FACT_COLUMNS, FACT_LAYOUT
-from martsmith.plans.shop import Shop
-from martsmith.scratch import cached, written
-from martsmith.sources.table import FILE, Table
+from martsmith.plans.models import EVENT_ORDER, FACT_COLUMNS, MERGED_FACT_LAYOUT
+from martsmith.plans.rekeying import REKEYED, catch_up_with_history, keyed_to
+from martsmith.plans.shop import RUN_TIME, Shop
+from martsmith.scratch import cached
+from martsmith.sources.table import FILE, Layout, Table
 
 log = logging.getLogger(__name__)
 
 # The times at which the order feed is collected. A last batch takes all that arrives after them.
 COLLECTION_TIMES = (datetime(2026, 1, 11), datetime(2026, 1, 21))
 
+_PROGRESS = ("order_status", "placed_date_key", "shipped_date_key", "days_to_ship")
+
+
+def load_changed_orders(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    run_number: int = 0,
+) -> DataFrame:
+    """Snapshot the customers, and bring the order fact up to date from the source tables alone.
+
+    Merged lines get ``run_number`` as their ``load_run``; 0 stands for one more than the last.
+    """
+    location = warehouse_dir or Shop(spark, source_dir).warehouse_dir
+    loader = ChangedOrderLoader(Shop(spark, source_dir, location, run_time=run_time))
+    loader.run(run_number)
+    return loader.table.read()
+
+
+@dataclass(frozen=True)
+class RunResult:
+    """How many lines a run merged, and how many others it gave a new customer key."""
+
+    merged: MergeResult
+    rekeyed: int
+
+
+class ChangedOrderLoader:
+    """Keeps an order fact up with the source's orders and the warehouse's customer history.
+
+    An order counts as changed when its ``updated_at`` advances. Edits of lines, payments or costs
+    that leave that time alone reach the fact only with the order's next change.
+    """
+
+    def __init__(self, shop: Shop) -> None:
+        self.shop = shop
+        self.table = shop.table("marts", "fact_orders_current", MERGED_FACT_LAYOUT)
+        self._mark = HighWaterMark(self.table, "updated_at")
+
+    def run(self, number: int = 0) -> RunResult:
+        """Merge, then re-key. Each step notes its progress, so a rerun does only what is left."""
+        notes = {"load_run": number or self.table.notes().get("load_run", 0) + 1}
+        added = {"load_run": F.lit(notes["load_run"]), REKEYED: F.lit(False)}
+        shop, carry = self.shop, ["customer_id", "updated_at"]
+        versions = shop.customer_versions()
+        if self.table.exists():
+            orders = self._mark.past(shop.orders())
+            with cached(lookup(shop.order_items(), orders, "order_id", "left_semi")) as items:
+                facts = shop.facts_of(items, orders, carry).withColumns(added)
+                merged = self._mark.merge(facts, "order_item_id", notes)
+            result = RunResult(merged, catch_up_with_history(self.table, versions).count())
+        else:
+            facts = shop.fact_orders(carry).withColumns(added)
+            result = RunResult(self._mark.load(facts, {**notes, **keyed_to(versions)}), 0)
+        log.info("%s, run %d: %s", self.table.path, notes["load_run"], result)
+        return result
+
 
 def incremental_fact(
     spark: SparkSession,
@@ -38,7 +98,7 @@ def incremental_fact(
     This is the cheap way to load, and it misses events that arrive late.
     """
     shop = Shop(spark, source_dir, warehouse_dir)
-    table = shop.table("marts", "fact_orders_incremental", FACT_LAYOUT)
+    table = shop.table("marts", "fact_orders_incremental", MERGED_FACT_LAYOUT)
     loader = OrderFactLoader(shop, table)
     loader.load_once(F.lit(1).alias("load_run"))
     for run, events in enumerate(deliveries(shop.source("order_feed"), collection_times), start=2):
@@ -54,7 +114,7 @@ def incremental_fact_late_rows(
 ) -> DataFrame:
     """Merge batches of events into the order fact so that each line ends at its newest state."""
     shop = Shop(spark, source_dir, warehouse_dir)
-    table = shop.table("marts", "fact_orders_merged", FACT_LAYOUT)
+    table = shop.table("marts", "fact_orders_merged", MERGED_FACT_LAYOUT)
     loader = OrderFactLoader(shop, table)
     loader.load_once(_no_event())
     for events in deliveries(shop.source("order_feed"), collection_times):
@@ -75,23 +135,19 @@ class OrderFactLoader:
     def __init__(self, shop: Shop, table: Table) -> None:
         self.shop = shop
         self.table = table
-        # Every run joins the customer versions, so their history is worked out only once.
-        self._customers = shop.customer_keys().stored()
+        self._mark = HighWaterMark(table, "updated_at")
 
     def load_once(self, *extra_columns: Column) -> None:
         """Load the whole fact from the database tables, unless it is stored already."""
         if not self.table.exists():
-            fact = self.shop.fact_orders(self._customers, carry=["updated_at"])
-            self.table.replace(fact.select("*", *extra_columns))
-            self._report("full load", MergeResult(inserted=self.table.read().count()))
+            fact = self.shop.fact_orders(carry=["updated_at"])
+            self._report("full load", self._mark.load(fact.select("*", *extra_columns)))
 
     def merge_past_mark(self, events: DataFrame, run: int) -> MergeResult:
         """Merge the events that are newer than everything stored, with ``run`` as ``load_run``."""
-        mark = self.table.read().agg(F.max("updated_at")).collect()[0][0]
-        if mark is not None:
-            events = events.where(F.col("updated_at") > instant(mark))
-        rows = self._latest_facts(events).drop("event_id").withColumn("load_run", F.lit(run))
-        return self._report(f"run {run}", upsert(self.table, rows, "order_item_id"))
+        facts = self._latest_facts(self._mark.past(events))
+        rows = facts.drop("event_id").withColumn("load_run", F.lit(run))
+        return self._report(f"run {run}", self._mark.merge(rows, "order_item_id"))
 
     def merge_newer(self, events: DataFrame) -> MergeResult:
         """Merge the events that are newer than their own stored line, however late they are."""
@@ -103,11 +159,11 @@ class OrderFactLoader:
         lines = latest(events, "order_item_id", EVENT_ORDER)
         facts = models.event_facts(
             lines,
-            self._customers.needed_by(events),
+            shop.customer_keys(events),
             needed_by(shop.dim_products(), events, "product_id"),
             shop.dim_employees(),
         )
-        paid = lookup(facts, models.order_payments(_payments_for(shop, events)), "order_id")
+        paid = lookup(facts, models.order_payments(shop.payments_of(events)), "order_id")
         return fill_nulls(paid, {"amount_paid": 0}).select(*FACT_COLUMNS, *EVENT_ORDER)
 
     def _report(self, step: str, result: MergeResult) -> MergeResult:
@@ -118,30 +174,39 @@ class OrderFactLoader:
 def fact_order_lifecycle(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Accumulating snapshot: one row per order, updated as it is placed, paid and shipped."""
-    shop = Shop(spark, source_dir, warehouse_dir)
-    table = shop.table("marts", "fact_order_lifecycle")
-    if not table.exists():
-        table.replace(_milestones(shop.orders().select("*", _no_event()), shop.payments()))
+    """Accumulating snapshot: one row per order, updated as it is placed, paid and shipped.
 
-    feed = shop.source("order_feed")
-    headers = feed.select("order_id", "order_status", "order_date", "ship_date", *EVENT_ORDER)
-    progress = _milestones(latest(headers, "order_id", EVENT_ORDER), _payments_for(shop, feed))
-    upsert(table, progress, "order_id", newer_by=_recency())
+    Every run weighs headers, events and payments against the stored rows in one shuffle, and
+    writes the orders that differ. Payments count whether or not the order has a newer event.
+    """
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "fact_order_lifecycle", Layout.by_key("order_id"))
+    columns = ["order_id", *_PROGRESS[:2], "paid_date_key", *_PROGRESS[2:], *EVENT_ORDER]
+
+    events = models.stg_order_events(shop.source("order_feed"))
+    reported = shop.orders().unionByName(events, allowMissingColumns=True)
+    days = {"placed_date_key": date_key("order_date"), "shipped_date_key": date_key("ship_date")}
+    news = reported.withColumns(days).select("order_id", _progress(is_news=True))
+    paid = shop.payments().select("order_id", date_key("paid_at").alias("paid_date_key"))
+    known = news.unionByName(paid, allowMissingColumns=True)
+    folded = [F.max("progress").alias("progress"), F.min("paid_date_key").alias("paid_date_key")]
+
+    if table.exists():
+        row = F.struct(F.struct(*columns).alias("row"), FILE).alias("stored")
+        stored = table.locate().select("order_id", _progress(is_news=False), row)
+        orders = known.unionByName(stored, allowMissingColumns=True).groupBy("order_id")
+        current = orders.agg(*folded, F.max("stored").alias("stored")).select("*", "progress.*")
+        changed = current.where(~F.struct(*columns).eqNullSafe(F.col("stored.row")))
+        with cached(changed.select(*columns, f"stored.{FILE}")) as changes:
+            write_changes(table, changes, "order_id")
+    else:
+        table.replace(known.groupBy("order_id").agg(*folded).select("*", "progress.*")[columns])
     return table.read().drop(*EVENT_ORDER)
 
 
-def _milestones(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    first_payments = payments.groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
-    return orders.join(first_payments, "order_id", "left").select(
-        "order_id",
-        "order_status",
-        date_key("order_date").alias("placed_date_key"),
-        date_key("paid_at").alias("paid_date_key"),
-        date_key("ship_date").alias("shipped_date_key"),
-        models.days_to_ship(),
-        *EVENT_ORDER,
-    )
+def _progress(is_news: bool) -> Column:
+    """An order's state as a struct whose greatest is the current one. News beats the stored row."""
+    return F.struct(*_recency(), F.lit(is_news).alias("is_news"), *_PROGRESS).alias("progress")
 
 
 def fact_backfill(
@@ -153,7 +218,7 @@ def fact_backfill(
 ) -> DataFrame:
     """Restate one period of a stored fact from the feed's corrections, leaving the rest alone."""
     shop = Shop(spark, source_dir, warehouse_dir)
-    table = shop.table("marts", "fact_sales", FACT_LAYOUT)
+    table = shop.table("marts", "fact_sales", MERGED_FACT_LAYOUT)
     if not table.exists():
         lines = models.fact_orders(shop.order_items(), shop.orders(), carry=["updated_at"])
         table.replace(lines.select("order_item_id", "order_date_key", *_sales_values(False)))
@@ -164,11 +229,10 @@ def fact_backfill(
 def backfill(table: Table, feed: DataFrame, first_day: date, last_day: date) -> MergeResult:
     """Give the stored lines of a period the values of their latest event, if that is newer.
 
-    Only the folders of the period's months are read, and only files with a correction rewritten.
+    Only the folders of the period's months are read, and only those with a correction rewritten.
+    If the period begins or ends inside a month, other days of it are written again unchanged.
     """
-    first, last = date_key_of(first_day), date_key_of(last_day)
-    in_months = F.col("order_month").between(first // 100, last // 100)
-    stored = table.locate(in_months & F.col("order_date_key").between(first, last)).select(
+    stored = table.locate(models.ordered_between(first_day, last_day)).select(
         "order_item_id", "order_date_key", FILE, F.col("updated_at").alias("stored_at")
     )
     events = models.stg_order_events(feed).select("order_item_id", "event_id", *_sales_values(True))
@@ -191,31 +255,16 @@ def rekey_facts(
 ) -> DataFrame:
     """Repair the customer keys of a fact that was loaded before later versions were known."""
     shop = Shop(spark, source_dir, warehouse_dir)
-    table = shop.table("marts", "fact_order_customers", FACT_LAYOUT)
-    if not table.exists():
-        known_then = shop.customer_keys(before=loaded_at)
-        durable = ["customer_id", "order_date"]
-        lines = models.fact_orders(shop.order_items(), shop.orders(), known_then, carry=durable)
-        table.replace(lines.select("order_item_id", "order_date_key", "customer_key", *durable))
-    return repair_customer_keys(table, shop.customer_keys())
-
-
-def repair_customer_keys(table: Table, customers: Versions) -> DataFrame:
-    """Choose each stored line's customer version anew, store those that differ, and list them.
-
-    The choice is made once per customer and day, and only the outdated days go back to the lines.
-    """
-    customer_day = ["customer_id", "order_date"]
-    as_old = {"customer_key": "old_customer_key"}
-    differs = ~F.col("customer_key").eqNullSafe(F.col("old_customer_key"))
-    in_use = table.read().select(*customer_day, *as_old).withColumnsRenamed(as_old).distinct()
-    outdated = customers.attach(in_use, "order_date").where(differs).drop("old_customer_key")
-    new_keys = written(outdated.distinct(), "new-keys")
-    stored = table.locate().withColumnsRenamed(as_old)
-    repairs = written(lookup(stored, new_keys, customer_day, "inner", differs), "key-repairs")
-    write_changes(table, repairs, "order_item_id")
-    new_key = F.col("customer_key").alias("new_customer_key")
-    return repairs.select("order_item_id", "customer_id", "old_customer_key", new_key)
+    table = shop.table("marts", "fact_order_customers", MERGED_FACT_LAYOUT)
+    ranges = shop.customer_versions().select("customer_id", "valid_from", "valid_to")
+    with cached(ranges) as versions:
+        if not table.exists():
+            known_then = known_before(versions, loaded_at)
+            orders = models.with_order_keys(shop.orders(), models.version_keys(known_then))
+            fact = models.order_lines(shop.order_items(), orders)
+            lines = fact.select("order_item_id", "order_date_key", "customer_key", "customer_id")
+            table.replace(lines, keyed_to(known_then))
+        return catch_up_with_history(table, versions)
 
 
 def _no_event() -> Column:
@@ -225,9 +274,4 @@ def _no_event() -> Column:
 
 def _recency() -> list[Column]:
     """The later update wins. At equal times the database beats the feed, then the later event."""
-    return [F.col("updated_at"), F.col("event_id").isNull(), F.col("event_id")]
-
-
-def _payments_for(shop: Shop, events: DataFrame) -> DataFrame:
-    """The payments of the orders in a batch, so that a small batch does not sum them all."""
-    return lookup(shop.payments(), events.select("order_id").distinct(), "order_id", "left_semi")
+    return [F.col("updated_at"), F.isnull("event_id").alias("from_database"), F.col("event_id")]

@@ -12,6 +12,11 @@ from martsmith.plans.models_sql import (
 
 _STARTING_FACT = order_facts(ORDER_LINES, "order_item_id", "updated_at")
 
+LOAD_CHANGED_ORDERS = f"""
+SELECT *, 1 AS load_run, false AS rekeyed
+FROM ({order_facts(ORDER_LINES, "order_item_id", "customer_id", "updated_at")})
+"""
+
 
 def _run(number: int, received: str) -> str:
     """The table after one run, from the table after the run before it."""

@@ -21,3 +21,17 @@ SELECT event_id, order_item_id, channel, discount_pct,
        END AS reject_reason
 FROM ({ORDER_EVENTS})
 """
+
+_HEADER = ("customer_id", "employee_id", "order_status", "channel", "order_date", "ship_date")
+
+NORMALIZE_ORDER_FEED = f"""
+WITH lines AS (
+    SELECT DISTINCT ON (order_item_id) * FROM order_feed ORDER BY updated_at DESC, event_id DESC
+), headers AS (
+    SELECT DISTINCT ON (order_id) * FROM lines ORDER BY updated_at DESC, event_id DESC
+)
+SELECT l.order_item_id, order_id, l.product_id, l.quantity, l.unit_price, l.discount_pct,
+       {", ".join(f"h.{name}" for name in _HEADER)},
+       {" OR ".join(f"l.{name} IS DISTINCT FROM h.{name}" for name in _HEADER)} AS header_conflict
+FROM lines l JOIN headers h USING (order_id)
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,18 @@ from martsmith.plans.rules import billable
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.sources.table import Layout
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_PRIVACY = MaskingPolicy(
     hashed=("email",), dropped=("customer_id", "first_name", "last_name", "full_name", "city")
 )
 
-# Files hold disjoint ranges of orders. Only an order of very many lines is divided among tasks.
+# For trying the masking out in a scratch folder. It is no secret, and so protects nothing.
+DEMO_SALT = "demo-salt"
+
+# Files hold disjoint ranges of whole orders.
 LINES_BY_MONTH_AND_ORDER = Layout(
-    "order_month",
-    "year(order_date) * 100 + month(order_date)",
-    sort_by=("order_id", "order_item_id div 65536"),
-    spread="range",
+    "order_month", "year(order_date) * 100 + month(order_date)", ("order_id",), "range"
 )
 PAYMENTS_BY_MONTH = Layout("paid_month", "int(paid_date_key div 100)", ("payment_id",), "rebalance")
 RETURNS_BY_MONTH = Layout(
@@ -68,17 +71,36 @@ def dim_employees(
     return table.replace(models.dim_employees(staging.stg_employees(spark, source_dir))).read()
 
 
+def dim_date(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    start: date = models.CALENDAR_START,
+) -> DataFrame:
+    """Calendar from ``start`` to 90 days after the run. Logs how many orders it does not cover."""
+    shop = Shop(spark, source_dir, warehouse_dir)
+    days = shop.table("marts", "dim_date").replace(models.dim_date(spark, run_time, start)).read()
+    last = days.agg(F.max("date_day")).collect()[0][0]
+    outside = shop.orders().where(~F.col("order_date").between(start, last)).count()
+    level = logging.WARNING if outside else logging.INFO
+    log.log(level, "%d orders are dated outside the calendar of %s to %s", outside, start, last)
+    return days
+
+
 def mask_pii(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     run_time: datetime = RUN_TIME,
-    salt: str = "demo-salt",
+    salt: str | None = None,
     policy: MaskingPolicy = CUSTOMER_PRIVACY,
 ) -> DataFrame:
-    """Customer dimension for reporting, without names or emails. Give real data a secret salt."""
+    """Customer dimension for reporting, without names or emails. A warehouse needs a ``salt``."""
+    if warehouse_dir and not salt:
+        raise ValueError("give a secret salt to publish masked customers in a warehouse")
     shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
-    masked = policy.apply(shop.dim_customers(), salt)
+    masked = policy.apply(shop.dim_customers(), salt or DEMO_SALT)
     table = shop.table("marts", "dim_customers_masked")
     return table.replace(masked).read()
 
@@ -95,6 +117,24 @@ def fact_orders(
     return table.replace(shop.fact_orders()).read()
 
 
+def fact_date_range(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = date(2024, 12, 15),
+    last_day: date = date(2025, 2, 14),
+) -> DataFrame:
+    """The order lines of a range of days from a warehouse's fact, reading only their months.
+
+    If no warehouse is named, the fact is stored for the purpose.
+    """
+    shop = Shop(spark, source_dir, warehouse_dir)
+    table = shop.table("marts", "fact_orders", models.FACT_LAYOUT)
+    if warehouse_dir is None:
+        table.replace(shop.fact_orders())
+    return table.read(models.ordered_between(first_day, last_day))
+
+
 def fact_table_layout(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

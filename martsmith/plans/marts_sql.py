@@ -2,6 +2,7 @@
 
 from martsmith.plans.models_sql import (
     DIM_CUSTOMERS,
+    FACT_ORDERS,
     ORDER_LINES,
     date_key,
     month_start,
@@ -14,6 +15,8 @@ SELECT customer_key, sha256('demo-salt|' || lower(email)) AS email_hash, country
 FROM ({DIM_CUSTOMERS})
 """
 
+FACT_DATE_RANGE = f"FROM ({FACT_ORDERS}) WHERE order_date_key BETWEEN 20241215 AND 20250214"
+
 FACT_TABLE_LAYOUT = f"""
 SELECT strftime(order_date, '%Y%m')::INT AS order_month, count(*) AS line_count,
        count(DISTINCT order_id) AS order_count, sum(net_amount)::DECIMAL(28, 2) AS net_amount_total

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.functions.dates import date_key
+from martsmith.functions.dates import date_key, date_key_of
 from martsmith.functions.keys import surrogate_key
 from martsmith.functions.money import AMOUNT, cents, discounted, or_zero
 from martsmith.functions.text import full_name, lower_case
@@ -68,6 +69,8 @@ FACT_ORDERS = TableSpec(
 )
 FACT_COLUMNS = tuple(FACT_ORDERS.columns)
 FACT_LAYOUT = Layout("order_month", "int(order_date_key div 100)", ("order_item_id",), "rebalance")
+# For a fact that is merged into: each month is divided further, into disjoint ranges of lines.
+MERGED_FACT_LAYOUT = replace(FACT_LAYOUT, spread="range")
 
 
 def exact_line_amount() -> Column:
@@ -95,6 +98,13 @@ def is_current() -> Column:
     return F.col("valid_to").isNull().alias("is_current")
 
 
+def ordered_between(first_day: date, last_day: date) -> Column:
+    """A range of order dates, both included, such that a stored fact skips the other months."""
+    first, last = date_key_of(first_day), date_key_of(last_day)
+    in_months = F.col(FACT_LAYOUT.partition).between(first // 100, last // 100)
+    return in_months & F.col("order_date_key").between(first, last)
+
+
 def _name_columns() -> list[Column | str]:
     return ["first_name", "last_name", full_name("first_name", "last_name").alias("full_name")]
 
@@ -218,6 +228,11 @@ def customer_keys(dimension: DataFrame) -> Versions:
     return Versions.of(dimension, "customer_id", ["customer_key"])
 
 
+def version_keys(versions: DataFrame) -> Versions:
+    """Like :func:`customer_keys`, from a customer history that has no keys yet."""
+    return customer_keys(versions.select("customer_id", "valid_from", "valid_to", customer_key()))
+
+
 def with_order_keys(
     orders: DataFrame, customers: Versions | None = None, employees: DataFrame | None = None
 ) -> DataFrame:
@@ -240,7 +255,7 @@ def with_product_costs(lines: DataFrame, products: DataFrame, *columns: str) ->
 
 def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines beside their order's header. Lines of unknown orders drop out."""
-    return lookup(items, orders, "order_id", "inner")
+    return items.join(orders, "order_id")
 
 
 def fact_orders(
@@ -249,16 +264,21 @@ def fact_orders(
     customers: Versions | None = None,
     products: DataFrame | None = None,
     employees: DataFrame | None = None,
+    payments: DataFrame | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The transaction fact, one row per order line. An omitted dimension leaves its columns out.
+    """The transaction fact, one row per order line. An omitted input leaves its columns out.
 
     Keys that hold for a whole order are found once per order, and products are joined while the
-    lines are still narrow. ``carry`` names further columns of the order to keep.
+    lines are still narrow. Payments and lines come last, and share one shuffle of the orders.
+    ``carry`` names further columns of the order or the line to keep.
     """
+    orders = with_order_keys(orders, customers, employees)
+    if payments is not None:
+        orders = with_payments(orders, payments)
     if products is not None:
         items = with_product_costs(items, products)
-    lines = order_lines(items, with_order_keys(orders, customers, employees))
+    lines = order_lines(items, orders)
     return lines.select(*[name for name in FACT_COLUMNS if name in lines.columns], *carry)
 
 

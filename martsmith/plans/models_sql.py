@@ -48,7 +48,7 @@ FROM employees
 STG_PRODUCTS = """
 SELECT * EXCLUDE (is_active, created_at, updated_at)
          REPLACE (ifnull(subcategory, 'Uncategorized') AS subcategory),
-       (unit_price::DECIMAL(18, 2) - unit_cost) AS unit_margin, is_active, created_at, updated_at
+       (unit_price - unit_cost)::DECIMAL(18, 2) AS unit_margin, is_active, created_at, updated_at
 FROM products
 """
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import month_start
 from martsmith.functions.money import TOTAL, or_zero, total
 from martsmith.operators.calendar import calendar
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import lookup, needed_by
 from martsmith.operators.measures import at_grain, drill_across, estimate_distinct, weighted_average
 from martsmith.operators.rows import fill_nulls, first_rows, row_counts
 from martsmith.plans import models
 from martsmith.plans.rules import billable
 from martsmith.plans.shop import RUN_TIME, Shop
+from martsmith.plans.warehouse import Warehouse
 from martsmith.scratch import written
 from martsmith.sources.shop_schema import SOURCES
 
@@ -28,15 +29,25 @@ def point_lookup(spark: SparkSession, source_dir: str, order_id: int = 42) -> Da
     return Shop(spark, source_dir).source("order_headers").where(F.col("order_id") == order_id)
 
 
-def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The number of rows in every source table: the first thing to look at after a delivery."""
-    shop = Shop(spark, source_dir)
-    return row_counts({name: shop.source(name) for name in SOURCES})
+def table_row_counts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The rows in every source table and mart: as a warehouse stores them, or as it would."""
+    shop = Shop(spark, source_dir, warehouse_dir)
+    marts = (shop.dim_customers, shop.dim_products, shop.dim_employees, shop.dim_date)
+    tables = {name: shop.source(name) for name in SOURCES}
+    for derive in (*marts, shop.fact_orders):
+        name = derive.__name__
+        tables[name] = Warehouse(shop).read(name) if warehouse_dir else derive()
+    return row_counts(tables)
 
 
 def fact_preview(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """The first lines of the order fact, to show its shape: almost all keys and numbers."""
-    return first_rows(Shop(spark, source_dir).fact_orders(), ["order_item_id"], count)
+    shop = Shop(spark, source_dir)
+    ordered = lookup(shop.order_items(), shop.orders(), "order_id", "left_semi")
+    items = written(first_rows(ordered, ["order_item_id"], count), "first-lines")
+    return shop.facts_of(items, needed_by(shop.orders(), items, "order_id"))
 
 
 def orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,8 +125,8 @@ def grain_safe_sum(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def days_to_ship_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean shipping time per month and channel, in which an order counts once, not per line."""
-    lines = Shop(spark, source_dir).order_lines()
-    orders = at_grain(lines, "order_id", "order_date", "channel", "days_to_ship")
+    shop = Shop(spark, source_dir)
+    orders = models.order_lines(at_grain(shop.order_items(), "order_id"), shop.orders())
     return orders.groupBy(month_start("order_date").alias("month_start"), "channel").agg(
         F.count("*").alias("order_count"),
         F.count("days_to_ship").alias("shipped_orders"),
@@ -163,7 +174,8 @@ def scd7_as_was_as_is(
 ) -> DataFrame:
     """Revenue by the customer's region and segment at order time, beside that by today's."""
     shop = Shop(spark, source_dir, run_time=run_time)
-    versions = written(shop.dim_customers(), "dim-customers")
+    personal = ("first_name", "last_name", "full_name", "email", "city", "country")
+    versions = written(shop.dim_customers().drop(*personal), "customer-groups")
     # The fact holds both the durable customer_id and the version's customer_key.
     fact = models.customer_keys(versions).attach(shop.orders_with_totals(), "order_date")
     net = total("net_amount_total").alias("net")

@@ -3,6 +3,9 @@
 from martsmith.plans.models_sql import (
     AMOUNT_PAID,
     DIM_CUSTOMERS,
+    DIM_DATE,
+    DIM_EMPLOYEES,
+    DIM_PRODUCTS,
     EXACT_AMOUNT,
     FACT_ORDERS,
     ORDER_LINES,
@@ -16,8 +19,17 @@ from martsmith.sources.shop_schema import SOURCES
 
 POINT_LOOKUP = "SELECT * FROM order_headers WHERE order_id = 42"
 
+_COUNTED = {name: f"FROM {name}" for name in SOURCES} | {
+    "dim_customers": DIM_CUSTOMERS,
+    "dim_products": DIM_PRODUCTS,
+    "dim_employees": DIM_EMPLOYEES,
+    "dim_date": DIM_DATE,
+    "fact_orders": FACT_ORDERS,
+}
+
 TABLE_ROW_COUNTS = union_all(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCES
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
+    for name, rows in _COUNTED.items()
 )
 
 FACT_PREVIEW = f"SELECT * FROM ({FACT_ORDERS}) ORDER BY order_item_id LIMIT 5"

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import instant
-from martsmith.operators.effective import Versions, known_before
+from martsmith.operators.effective import Versions
 from martsmith.operators.extracts import EXTRACTED_AT, Extracts
+from martsmith.operators.joins import lookup, needed_by
 from martsmith.operators.snapshots import HISTORY_LAYOUT
 from martsmith.plans import models
 from martsmith.scratch import fresh_folder
+from martsmith.sources import files
 from martsmith.sources.shop_schema import SOURCES
 from martsmith.sources.table import Layout, Table
 
@@ -26,6 +28,7 @@ class Shop:
 
     Without a ``warehouse_dir``, tables go to a new folder in the cluster's shared space.
     ``overrides`` supplies single source tables from elsewhere, such as a CSV file or a database.
+    A job that gives no ``run_time`` leaves the warehouse's customer history as it finds it.
     """
 
     def __init__(
@@ -34,12 +37,13 @@ class Shop:
         source_dir: str,
         warehouse_dir: str | None = None,
         *,
-        run_time: datetime = RUN_TIME,
+        run_time: datetime | None = None,
         overrides: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
-        self.run_time = run_time
+        self.run_time = run_time or RUN_TIME
+        self._history_is_due = bool(warehouse_dir and run_time)
         self._warehouse_dir = warehouse_dir
         self._sources = dict(overrides or {})
 
@@ -94,9 +98,12 @@ class Shop:
         return Extracts.archive(self.source("customer_extracts"))
 
     def customer_runs(self) -> Extracts:
-        """The archived extracts before the run time, and then the customers table itself."""
+        """Any archived extracts before the run time, and then the customers table itself."""
         current = Extracts.single(self.source("customers"), self.run_time)
-        return self.customer_archive().followed_by(current)
+        name = "customer_extracts"
+        if name in self._sources or files.exists(self.spark, self.source_path(name)):
+            return self.customer_archive().followed_by(current)
+        return current
 
     def customer_history(self) -> Table:
         """The table in which snapshot runs keep the versions of customers."""
@@ -105,8 +112,12 @@ class Shop:
     def customer_versions(self) -> DataFrame:
         """The warehouse's customer history, so that all its facts share one set of keys.
 
-        If it has none yet, this is what runs over the archived extracts and the source would give.
+        It is first brought up to the run time. Where no history is kept, this is what runs over
+        the archived extracts and the source would give.
         """
+        if self._history_is_due:
+            models.CUSTOMER_SNAPSHOT.load(self.customer_history(), self.customer_runs())
+            self._history_is_due = False
         if self._warehouse_dir and self.customer_history().exists():
             return self.customer_history().read()
         earlier = F.col(EXTRACTED_AT) < instant(self.run_time)
@@ -114,12 +125,12 @@ class Shop:
         extracted = self.source("customer_extracts").where(earlier).unionByName(current)
         return models.CUSTOMER_SNAPSHOT.versions(extracted)
 
-    def customer_keys(self, before: datetime | None = None) -> Versions:
-        """The key and range of each customer version, or of those known ``before`` some time."""
+    def customer_keys(self, batch: DataFrame | None = None) -> Versions:
+        """The key and range of each customer version, or of those that a small ``batch`` needs."""
         versions = self.customer_versions()
-        if before is not None:
-            versions = known_before(versions, before)
-        return models.customer_keys(versions.select("*", models.customer_key()))
+        if batch is not None:
+            versions = needed_by(versions, batch, "customer_id")
+        return models.version_keys(versions)
 
     def dim_customers(self) -> DataFrame:
         """The customer dimension."""
@@ -137,15 +148,18 @@ class Shop:
         """The calendar dimension."""
         return models.dim_date(self.spark, self.run_time)
 
-    def fact_orders(
-        self, customers: Versions | None = None, carry: Sequence[str] = ()
-    ) -> DataFrame:
-        """The whole order fact, keyed to ``customers`` if that dimension is stored already."""
-        return models.fact_orders(
-            self.order_items(),
-            models.with_payments(self.orders(), self.payments()),
-            self.customer_keys() if customers is None else customers,
-            self.dim_products(),
-            self.dim_employees(),
-            carry,
-        )
+    def fact_orders(self, carry: Sequence[str] = ()) -> DataFrame:
+        """The whole order fact, with the further columns in ``carry``."""
+        dimensions = self.customer_keys(), self.dim_products(), self.dim_employees()
+        items, orders = self.order_items(), self.orders()
+        return models.fact_orders(items, orders, *dimensions, self.payments(), carry)
+
+    def facts_of(self, items: DataFrame, orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The fact rows of a few lines and their orders, from only what they refer to."""
+        products = needed_by(self.dim_products(), items, "product_id")
+        dimensions = self.customer_keys(orders), products, self.dim_employees()
+        return models.fact_orders(items, orders, *dimensions, self.payments_of(orders), carry)
+
+    def payments_of(self, batch: DataFrame) -> DataFrame:
+        """The payments of the orders in a batch, so that a small batch does not sum them all."""
+        return lookup(self.payments(), batch.select("order_id").distinct(), "order_id", "left_semi")

@@ -14,6 +14,7 @@ from martsmith.functions.money import TOTAL, total
 from martsmith.operators.effective import Versions
 from martsmith.operators.joins import lookup
 from martsmith.operators.normalize import snowflake
+from martsmith.operators.rows import fill_nulls
 from martsmith.plans import models
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import Warehouse
@@ -36,9 +37,16 @@ class StoredStar:
         """The fact with its calendar attributes."""
         return _dated(self._read("fact_orders"), self._read("dim_date"))
 
-    def product_sales(self) -> DataFrame:
-        """Sales that have a ``product_key`` column."""
-        return self.sales()
+    def product_sales(self, products: DataFrame) -> DataFrame:
+        """Monthly sales beside their product. They are summed first, so no product is hot."""
+        months = self.sales().groupBy("year", "month_name", "product_key")
+        totals = months.agg(total("net_amount").alias("net_amount"))
+        return lookup(totals, products, "product_key", "inner")
+
+    def customer_sales(self, customer_id: int) -> tuple[DataFrame, DataFrame]:
+        """One customer's versions, and the fact rows that are keyed to them."""
+        versions = self._read("dim_customers").where(F.col("customer_id") == customer_id)
+        return versions, lookup(self._read("fact_orders"), versions, "customer_key", "left_semi")
 
     def labelled_sales(self) -> DataFrame:
         """Sales with their margin, their customer's and employee's region, and their category."""
@@ -68,11 +76,18 @@ class DerivedStar:
         fact = models.fact_orders(self.shop.order_items(), self.shop.orders())
         return _dated(fact, self.shop.dim_date())
 
-    def product_sales(self) -> DataFrame:
-        """Sales that have a ``product_key`` column."""
-        shop = self.shop
-        fact = models.fact_orders(shop.order_items(), shop.orders(), products=self.products())
-        return _dated(fact, shop.dim_date())
+    def product_sales(self, products: DataFrame) -> DataFrame:
+        """Sales beside their product, which is joined once, by its id."""
+        fact = models.fact_orders(self.shop.order_items(), self.shop.orders(), carry=["product_id"])
+        return lookup(_dated(fact, self.shop.dim_date()), products, "product_id", "inner")
+
+    def customer_sales(self, customer_id: int) -> tuple[DataFrame, DataFrame]:
+        """One customer's versions and fact rows. The id is pushed into the scans."""
+        theirs = F.col("customer_id") == customer_id
+        history = self.shop.customer_versions().where(theirs)
+        versions = history.select("*", models.customer_key(), models.is_current())
+        items, orders = self.shop.order_items(), self.shop.orders().where(theirs)
+        return versions, models.fact_orders(items, orders, models.customer_keys(versions))
 
     def labelled_sales(self) -> DataFrame:
         """Labels are attached where keys would be, which saves joining each dimension twice."""
@@ -90,9 +105,8 @@ def star_revenue(
 ) -> DataFrame:
     """Revenue by year, month and product category, over orders of every status."""
     star = _open_star(spark, source_dir, warehouse_dir)
-    categories = star.products().select("product_key", "category")
     return (
-        lookup(star.product_sales(), categories, "product_key", "inner")
+        star.product_sales(star.products().select("product_key", "product_id", "category"))
         .groupBy("year", "month_name", "category")
         .agg(total("net_amount").alias("revenue"))
     )
@@ -133,9 +147,8 @@ def snowflake_revenue(
     products = star.shop.table("snowflake", "dim_products").replace(slim_products).read()
     categories = star.shop.table("snowflake", "dim_categories").replace(outrigger).read()
 
-    links = products.select("product_key", "category_key")
     revenue = (
-        lookup(star.product_sales(), links, "product_key", "inner")
+        star.product_sales(products.select("product_key", "product_id", "category_key"))
         .groupBy("year", "month_name", "category_key")
         .agg(total("net_amount").alias("revenue"))
     )
@@ -143,6 +156,19 @@ def snowflake_revenue(
     return named.select("year", "month_name", *hierarchy, "revenue")
 
 
+def customer_timeline(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, customer_id: int = 1
+) -> DataFrame:
+    """All versions of one customer, with the orders and the revenue that fall under each."""
+    versions, lines = _open_star(spark, source_dir, warehouse_dir).customer_sales(customer_id)
+    sales = lines.groupBy("customer_key").agg(
+        F.count_distinct("order_id").alias("order_count"), total("net_amount").alias("revenue")
+    )
+    described = versions.select("customer_key", "city", "valid_from", "valid_to", "is_current")
+    timeline = described.join(sales, "customer_key", "left")
+    return fill_nulls(timeline, {"order_count": 0, "revenue": 0})
+
+
 def _open_star(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None
 ) -> StoredStar | DerivedStar:

@@ -46,3 +46,12 @@ LEFT JOIN ({DIM_EMPLOYEES}) e USING (employee_key)
 LEFT JOIN ({DIM_PRODUCTS}) p USING (product_key)
 GROUP BY ALL
 """
+
+CUSTOMER_TIMELINE = f"""
+SELECT customer_key, city, valid_from, valid_to, is_current,
+       count(DISTINCT order_id) AS order_count,
+       ifnull(sum(net_amount), 0)::DECIMAL(28, 2) AS revenue
+FROM ({DIM_CUSTOMERS}) LEFT JOIN ({FACT_ORDERS}) USING (customer_key)
+WHERE customer_id = 1
+GROUP BY ALL
+"""

@@ -55,15 +55,12 @@ def vault_link(
 
 
 def vault_satellite(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, most_loads: int = 12
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Satellite of customer addresses, which gains a row only when an address changes.
-
-    The archived extracts are taken in at most ``most_loads`` steps; the rows are the same for any.
-    """
+    """Satellite of customer addresses, which gains a row only when an address changes."""
     shop = Shop(spark, source_dir, warehouse_dir)
     table = shop.table("vault", "sat_customer_address")
-    for load in shop.customer_archive().batches(most_loads):
+    for load in shop.customer_archive().one_by_one(table):
         load_satellite(table, load, "customer_id", ["city", "country"], "address_hash")
     return table.read()
 
@@ -79,7 +76,7 @@ def vault_to_mart(
     return country_mart(
         vault_hub(spark, source_dir, location, run_time),
         vault_link(spark, source_dir, location, run_time),
-        vault_satellite(spark, source_dir, location, most_loads=1),
+        vault_satellite(spark, source_dir, location),
     )
 
 

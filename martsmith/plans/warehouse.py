@@ -185,7 +185,7 @@ class Warehouse:
     def register_views(self) -> None:
         """Let ``spark.sql`` query every built model by its name."""
         for name in filter(self.is_built, self.models):
-            self.read(name).createOrReplaceTempView(name)
+            self._exposed(name).createOrReplaceTempView(name)
 
     def publish_to_catalog(self) -> None:
         """Point the catalog's ``source`` and ``marts`` schemas at the current tables."""
@@ -196,7 +196,7 @@ class Warehouse:
             catalog.point_view(self.spark, "source", view, path, SOURCES[name].columns)
         for name, table in self._tables.items():
             if self.models[name].layer == "marts" and table.exists():
-                catalog.point_view(self.spark, "marts", name, table.folder(), table.read().columns)
+                catalog.point_view(self.spark, "marts", name, table.folder(), table.scan().columns)
 
     def build(self, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> list[Outcome]:
         """Build and test stage after stage, never building on a model that failed a check.
@@ -229,7 +229,7 @@ class Warehouse:
             self._view_record(name).set({"run_time": self.shop.run_time.isoformat()})
         else:
             model.store(self)
-            self.read(name).createOrReplaceTempView(name)
+            self._exposed(name).createOrReplaceTempView(name)
 
     def test(self, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
         """Report on every check, changing nothing."""
@@ -265,5 +265,9 @@ class Warehouse:
             tests = {name: pool.submit(in_thread(count_failures), name) for name in names}
         return {name: test.result() for name, test in tests.items()}
 
+    def _exposed(self, name: str) -> DataFrame:
+        """A model as SQL sees it: with its partition column, so that filters can skip folders."""
+        return self.read(name) if self.models[name].is_view else self.table(name).scan()
+
     def _view_record(self, name: str) -> Pointer:
         return Pointer(self.spark, self.shop.folder(self.models[name].layer, name))

@@ -48,22 +48,26 @@ def fact_page_views(
 ) -> DataFrame:
     """Factless fact of product page views: only keys, so it is measured by counting rows."""
     shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
+    return shop.table("marts", "fact_page_views", VIEWS_BY_MONTH).replace(view_facts(shop)).read()
+
+
+def view_facts(shop: Shop) -> DataFrame:
+    """Each distinct page view with its keys into the date, customer and product dimensions."""
     views = shop.customer_keys().attach(_identified_views(shop), "viewed_at")
-    fact = with_product(views, shop.dim_products(), "product_key").select(
+    return with_product(views, product_catalogue(shop.dim_products(), "product_key")).select(
         "view_id",
         "viewed_at",
         date_key("viewed_at").alias("view_date_key"),
         "customer_key",
         "product_key",
     )
-    table = shop.table("marts", "fact_page_views", VIEWS_BY_MONTH)
-    return table.replace(fact).read()
 
 
 def view_to_order_conversion(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
     """Per month and category, the views after which the viewer ordered the product in ``days``."""
     shop = Shop(spark, source_dir)
-    views = with_product(_identified_views(shop), shop.source("products"), "category")
+    categories = product_catalogue(shop.source("products"), "category")
+    views = with_product(_identified_views(shop), categories)
     flagged = flag_followed(
         views.where(F.isnotnull("product_id")),
         shop.order_lines(),
@@ -98,11 +102,16 @@ def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame
     return groups.withColumnRenamed("master", "master_customer_id")
 
 
-def with_product(views: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-    """Add ``product_id`` and ``columns`` of the viewed product; the lowest id if skus collide."""
-    code = normalized_code("sku").alias("_code")
-    catalogue = earliest(products.select(code, "product_id", *columns), "_code", ["product_id"])
-    return lookup(views.select("*", code), catalogue, "_code").drop("_code")
+def product_catalogue(products: DataFrame, *columns: str) -> DataFrame:
+    """``product_id`` and ``columns`` by stock code; the lowest id if codes collide."""
+    coded = products.select(normalized_code("sku").alias("_code"), "product_id", *columns)
+    return earliest(coded, "_code", ["product_id"])
+
+
+def with_product(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add what a :func:`product_catalogue` has on the viewed product."""
+    coded = views.withColumn("_code", normalized_code("sku"))
+    return lookup(coded, catalogue, "_code").drop("_code")
 
 
 def _known_logins(shop: Shop) -> DataFrame:

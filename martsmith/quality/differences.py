@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import Names, names
+from martsmith.functions.money import TOTAL, total
 
 
 def differences(
@@ -33,3 +34,29 @@ def differences(
             F.when(absence.isNull(), F.concat_ws(",", *differing)).alias("stale_columns"),
         )
     )
+
+
+def key_coverage(
+    source: DataFrame, target: DataFrame, key: str, amount: str | None = None
+) -> DataFrame:
+    """For each key on either side, its rows and its ``amount`` on both, in a single shuffle.
+
+    ``finding`` says whether the key is ``missing`` from the target or ``extra`` in it, and
+    ``repeated`` whether the target has it several times.
+    """
+    value = (F.col(amount) if amount else F.lit(None).cast(TOTAL)).alias("amount")
+    in_target = F.col("in_target")
+    stacked = source.select(key, value, F.lit(False).alias("in_target")).unionByName(
+        target.select(key, value, F.lit(True).alias("in_target"))
+    )
+    absence = F.when(F.col("target_rows") == 0, "missing").when(F.col("source_rows") == 0, "extra")
+    return (
+        stacked.groupBy(key)
+        .agg(
+            F.count_if(~in_target).alias("source_rows"),
+            F.count_if(in_target).alias("target_rows"),
+            total(F.when(~in_target, F.col("amount"))).alias("source_amount"),
+            total(F.when(in_target, F.col("amount"))).alias("target_amount"),
+        )
+        .withColumns({"finding": absence, "repeated": F.col("target_rows") > 1})
+    )

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+from martsmith.sources.files import hadoop_path
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -29,20 +29,38 @@ def written(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Spark recomputes any part it loses."""
-    # By default a cache keeps every shuffle partition, however empty, and each becomes a file.
-    settings = rows.sparkSession.conf
-    before = settings.get(_COALESCE_CACHES)
-    settings.set(_COALESCE_CACHES, "true")
-    try:
-        rows.persist()
-    finally:
-        settings.set(_COALESCE_CACHES, before)
+    rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+class Workspace:
+    """A new folder in shared storage, which is removed at the end of the ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = fresh_folder(spark, label)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, own_folder = hadoop_path(self._spark, self._folder)
+        file_system.delete(own_folder, True)
+
+    def written(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``rows`` and read them back, so that they survive the loss of any executor."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def release_shuffles(self) -> None:
+        """Have Spark drop the shuffle files of finished jobs now, not at its half-hourly sweep."""
+        self._spark._jvm.System.gc()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

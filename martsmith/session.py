@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Keep a few thousand sketches per task in a hash table, rather than sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Let a small cached batch have few partitions, rather than every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Loads and micro-batches run many similar queries, so make each cheap to plan and compile.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

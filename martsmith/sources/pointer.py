@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from martsmith.sources.files import hadoop_path
+
 
 class Pointer:
     """The newest of the numbered JSON files in a folder.
@@ -17,9 +19,7 @@ class Pointer:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._fs = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs, self._folder = hadoop_path(spark, folder)
         self._last_seen = 0
 
     def get(self) -> dict | None:
@@ -36,7 +36,7 @@ class Pointer:
     def set(self, document: dict) -> None:
         """Make ``document`` the current one."""
         target = self._file(self._newest() + 1)
-        draft = self._path(self._folder, f"_{uuid.uuid4().hex}.draft")
+        draft = self._folder.suffix(f"/_{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(document).encode())
@@ -49,7 +49,7 @@ class Pointer:
         """List the folder once and count on from there, since a stream adds a file per batch."""
         number = self._last_seen
         if not number:
-            sorted_files = self._fs.globStatus(self._path(self._folder, "*.json"))
+            sorted_files = self._fs.globStatus(self._folder.suffix("/*.json"))
             number = int(sorted_files[-1].getPath().getName().split(".")[0]) if sorted_files else 0
         while self._fs.exists(self._file(number + 1)):
             number += 1
@@ -57,4 +57,4 @@ class Pointer:
         return number
 
     def _file(self, number: int):
-        return self._path(self._folder, f"{number:010d}.json")
+        return self._folder.suffix(f"/{number:010d}.json")

@@ -2,36 +2,43 @@
 
 Overwriting a Parquet folder deletes it first: a job cannot read the table it is replacing, and a
 stop midway loses the table. So every write here goes to a new ``load_id=`` folder, and only then
-is a pointer switched to it. Nothing is ever deleted, and running readers keep their files.
+is a pointer, which names the table's partition folders, switched to it. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Literal
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martsmith.sources.files import hadoop_path
 from martsmith.sources.pointer import Pointer
 
 FILE = "_file"
-_LOAD = "load_id"
+_LOAD, _RANGE = "load_id", "key_range"
+
+_MOST_RANGES_PER_LOAD = 4096
+_SMALL_FOLDER_BYTES = 16 << 20
+_MOST_SMALL_LOADS = 8
 
 Notes = Mapping[str, object]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are arranged in files.
+    """How rows are arranged in folders, which are the unit that a merge rewrites.
 
     ``partition`` is a folder column that the SQL expression ``derived_from`` computes on writing.
     ``spread`` says how rows reach the writing tasks: ``as_is`` without a shuffle, ``rebalance`` by
-    partition with large ones split, or ``range`` so that files hold disjoint ``sort_by`` ranges.
+    partition with large ones split, or ``range`` into subfolders of disjoint ``sort_by`` ranges.
     """
 
     partition: str | None = None
@@ -39,26 +46,39 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     spread: Literal["as_is", "rebalance", "range"] = "as_is"
 
+    @classmethod
+    def by_key(cls, *key: str) -> Layout:
+        """Neighbouring keys together, so that a merge of a few of them rewrites little."""
+        return cls(sort_by=key, spread="range")
+
+    @classmethod
+    def by_month(cls, time: str) -> Layout:
+        """A folder for each month of the column ``time``."""
+        return cls("month", f"year({time}) * 100 + month({time})", (time,), "rebalance")
+
     @property
-    def folders(self) -> list[str]:
+    def derived(self) -> list[str]:
         """The partition column as a list, which is empty without one."""
         return [self.partition] if self.partition else []
 
+    @property
+    def levels(self) -> list[str]:
+        """The columns that become folders."""
+        return [*self.derived, _RANGE] if self.spread == "range" else self.derived
+
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column added."""
-        return rows.withColumns({name: F.expr(self.derived_from) for name in self.folders})
+        return rows.withColumns({name: F.expr(self.derived_from) for name in self.derived})
 
-    def arrange(self, rows: DataFrame, placed: DataFrame | None = None) -> DataFrame:
-        """``rows`` distributed and sorted for writing. ``placed`` rows stay in their tasks."""
-        rows = self.with_partition(rows)
-        order = [F.expr(expression) for expression in (*self.folders, *self.sort_by)]
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which have their partition column, distributed and sorted for writing."""
         if self.spread == "rebalance":
-            rows = rows.hint("rebalance", *self.folders)
+            rows = rows.hint("rebalance", *self.derived)
         elif self.spread == "range":
-            rows = rows.repartitionByRange(*order)
-        if placed is not None:
-            rows = rows.unionByName(self.with_partition(placed))
-        return rows.sortWithinPartitions(*order) if self.sort_by else rows
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            number = F.expr(f"spark_partition_id() div {math.ceil(tasks / _MOST_RANGES_PER_LOAD)}")
+            rows = rows.repartitionByRange(*self.derived, *self.sort_by).withColumn(_RANGE, number)
+        return rows.sortWithinPartitions(*self.levels, *self.sort_by) if self.sort_by else rows
 
 
 @dataclass(frozen=True)
@@ -69,8 +89,14 @@ class Load:
     schema: StructType
 
 
+def folder_of(file: str = FILE) -> Column:
+    """The folder of a stored file, as :meth:`Table.folders` names it."""
+    inside = F.regexp_extract(file, f".*/({_LOAD}=.*)/", 1)
+    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
+
+
 class Table:
-    """A stored table. ``notes`` given to a write are saved in the same step as its rows."""
+    """A stored table with one writer. ``notes`` are saved in the same step as a write's rows."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
@@ -89,15 +115,14 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The published rows. A ``where`` on the partition column skips the other folders."""
-        return self.scan(where).drop(*self.layout.folders)
+        return self.scan(where).drop(*self.layout.derived)
 
     def scan(self, where: Column | None = None) -> DataFrame:
         """Like :meth:`read`, with the partition column as well."""
         current = self._current()
         # Published files never change, so they are listed once per version.
         if self._listed is None or self._listed[0] != current:
-            schema = StructType.fromJson(current["schema"])
-            self._listed = current, self._scan(current["paths"], schema)
+            self._listed = current, self._scan(current["folders"], self._schema())
         rows = self._listed[1]
         return rows if where is None else rows.where(where)
 
@@ -105,41 +130,36 @@ class Table:
         """Like :meth:`scan`, with the ``FILE`` that each row is stored in."""
         return self.scan(where).withColumn(FILE, F.col("_metadata.file_path"))
 
-    def read_files(self, files: Collection[str]) -> DataFrame:
-        """The rows of some of the table's files."""
-        schema = StructType.fromJson(self._current()["schema"])
-        return self._rows([_relative(file) for file in files], schema)
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some of the table's folders. No others are listed."""
+        return self._scan(folders, self._schema()).drop(*self.layout.derived)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows of a load, published or not."""
-        return self._rows([load.folder], load.schema)
+        return self._scan([load.folder], load.schema).drop(*self.layout.derived)
 
-    def files(self, partition: str | None = None) -> list[str]:
-        """The published files: all, or those in the partition with the given value."""
-        folder = "" if partition is None else f"/{self.layout.partition}={partition}/"
-        return [file for file in self.scan().inputFiles() if folder in _relative(file)]
+    def folders(self, partition: object = None) -> list[str]:
+        """The published folders: all, or those of the partition with the given value."""
+        wanted = "" if partition is None else f"/{self.layout.partition}={partition}/"
+        return [folder for folder in self._current()["folders"] if wanted in f"{folder}/"]
 
     def folder(self) -> str:
         """The one folder that holds all rows after a full refresh, for readers of plain Parquet."""
-        first, *others = self._current()["paths"]
-        if others:
-            raise ValueError(f"{self.path} is spread over several loads; compact it first")
-        return f"{self.path}/{first}"
-
-    def loads_in_use(self) -> set[str]:
-        """The load folders that hold published rows. A retention job may remove the others."""
-        return {path.split("/")[0] for path in self._current()["paths"]}
+        load = self._current()["load"]
+        if not all(folder.startswith(load) for folder in self.folders()):
+            raise ValueError(f"{self.path} is spread over several loads; refresh it in full first")
+        return f"{self.path}/{load}"
 
-    def stage(self, rows: DataFrame, placed: DataFrame | None = None) -> Load:
+    def stage(self, rows: DataFrame) -> Load:
         """Write ``rows`` where no reader of the table looks."""
-        arranged = self.layout.arrange(rows, placed)
-        folder = f"{_LOAD}=v{uuid.uuid4().hex}"
-        arranged.write.partitionBy(self.layout.folders).parquet(f"{self.path}/{folder}")
-        return Load(folder, arranged.schema)
+        rows, folder = self.layout.with_partition(rows), f"{_LOAD}=v{uuid.uuid4().hex}"
+        writer = self.layout.arrange(rows).write.partitionBy(self.layout.levels)
+        writer.parquet(f"{self.path}/{folder}")
+        return Load(folder, rows.schema)
 
     def publish(self, load: Load, notes: Notes | None = None) -> None:
         """Switch readers to exactly the rows of ``load``."""
-        self._switch([], load, notes)
+        self._switch({}, load, notes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Full refresh. ``rows`` may be computed from this same table."""
@@ -148,70 +168,62 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Add ``rows``, creating the table if need be."""
-        return self.rewrite([], rows, notes)
-
-    def rewrite(
-        self,
-        files: Collection[str],
-        rows: DataFrame,
-        notes: Notes | None = None,
-        placed: DataFrame | None = None,
-    ) -> Table:
-        """Put ``rows`` in the place of ``files``. All other files stay as they are.
-
-        ``placed`` are further rows that come from those files unshuffled, and so need no shuffle.
+        return self.rewrite([], rows, notes) if self.exists() else self.replace(rows, notes)
+
+    def rewrite(self, old: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
+        """Put ``rows`` in the place of the ``old`` folders.
+
+        Where small loads have piled up in a partition, they are written along with ``rows``, so a
+        stream of batches does not leave ever more folders to list.
         """
-        current = self._pointer.get()
-        if current is None:
-            return self.replace(rows, notes)
-        rows = self._aligned(rows, StructType.fromJson(current["schema"]))
-        kept = current["paths"]
-        if files:
-            kept = sorted(set(map(_relative, self.files())) - set(map(_relative, files)))
-        load = self.stage(rows, placed)
-        if self._pointer.get() != current:
-            raise RuntimeError(f"another writer changed {self.path} in the meantime")
-        self._switch(kept, load, notes)
+        types = {field.name: field.dataType.simpleString() for field in self._schema()}
+        types.pop(self.layout.partition, None)
+        if dict(rows.dtypes) != types:
+            raise ValueError(f"{self.path} holds {types}, not {dict(rows.dtypes)}")
+        sizes = self._current()["folders"]
+        kept = sizes.keys() - old
+        if piled_up := _piled_up([name for name in kept if sizes[name] < _SMALL_FOLDER_BYTES]):
+            rows = rows.unionByName(self.read_folders(piled_up))
+        load = self.stage(rows.select(*types))
+        self._switch({name: sizes[name] for name in sorted(kept - piled_up)}, load, notes)
         return self
 
-    def compact(self) -> Table:
-        """Rewrite the many small files that appends leave behind as a single load."""
-        files = self.files()
-        rows = self.read_files(files)
-        if self.layout.spread == "as_is":
-            rows = rows.hint("rebalance", *self.layout.folders)
-        return self.rewrite(files, rows)
-
     def _current(self) -> dict:
         current = self._pointer.get()
         if current is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return current
 
-    def _switch(self, kept: list[str], load: Load, notes: Notes | None) -> None:
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._current()["schema"])
+
+    def _switch(self, kept: dict[str, int], load: Load, notes: Notes | None) -> None:
+        levels = "/*=*" * len(self.layout.levels)
+        file_system, table = hadoop_path(self.spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path))
+        sizes = dict(kept)
+        for status in file_system.globStatus(table.suffix(f"/{load.folder}{levels}")):
+            folder = status.getPath()
+            name = load.folder + folder.toString().rpartition(load.folder)[2]
+            sizes[name] = file_system.getContentSummary(folder).getLength()
         self._pointer.set(
             {
-                "paths": [*kept, load.folder],
+                "load": load.folder,
+                "folders": sizes,
                 "schema": load.schema.jsonValue(),
                 "notes": {**self.notes(), **(notes or {})},
             }
         )
 
-    def _aligned(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        stored = {f.name: f.dataType.simpleString() for f in schema}
-        stored.pop(self.layout.partition, None)
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
-        return rows.select(*stored)
-
-    def _rows(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self._scan(paths, schema).drop(*self.layout.folders)
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{path}" for path in paths]).drop(_LOAD)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop(_LOAD, _RANGE)
 
 
-def _relative(file: str) -> str:
-    """A file's URI as a path inside its table, so that a warehouse can be moved."""
-    return unquote(file[file.rindex(f"/{_LOAD}=") + 1 :])
+def _piled_up(folders: list[str]) -> set[str]:
+    """Those of the small ``folders`` whose partition has them from too many loads."""
+    by_partition = defaultdict(lambda: defaultdict(list))
+    for folder in folders:
+        load, _, partition = folder.partition(f"/{_RANGE}=")[0].partition("/")
+        by_partition[partition][load].append(folder)
+    crowded = [loads for loads in by_partition.values() if len(loads) >= _MOST_SMALL_LOADS]
+    return {folder for loads in crowded for of_load in loads.values() for folder in of_load}

@@ -70,8 +70,8 @@ def stream_daily_revenue(
     day and channel, and puts the new amount in.
     """
     shop = Shop(spark, source_dir, warehouse_dir)
-    lines = shop.table("streaming", "latest_order_lines")
-    revenue = shop.table("streaming", "daily_revenue")
+    lines = shop.table("streaming", "latest_order_lines", Layout.by_key("order_item_id"))
+    revenue = shop.table("streaming", "daily_revenue", Layout.by_month("order_date"))
     totals = RunningTotals(revenue, ["order_date", "channel"], "line_count")
     values = ["order_date", "channel", "net_amount"]
 
@@ -101,7 +101,7 @@ def stream_order_lifecycle(
 ) -> DataFrame:
     """Keep one row per order with its current status and the time of each milestone."""
     shop = Shop(spark, source_dir, warehouse_dir)
-    table = shop.table("streaming", "order_milestones")
+    table = shop.table("streaming", "order_milestones", Layout.by_key("order_id"))
 
     def advance(batch: DataFrame, _batch_id: str) -> None:
         merge(table, _furthest(batch), "order_id", lambda *parts: _furthest(union_all(parts)))

@@ -9,8 +9,10 @@ from martsmith.functions.dates import hour_start, seconds_between
 from martsmith.operators.merge import insert_new, unseen_rows
 from martsmith.plans.models import UNKNOWN
 from martsmith.plans.shop import Shop
-from martsmith.plans.web import VIEWS_BY_MONTH, with_product
+from martsmith.plans.web import VIEWS_BY_MONTH, product_catalogue, with_product
+from martsmith.scratch import cached, written
 from martsmith.sources.shop_schema import PAGE_VIEWS
+from martsmith.sources.table import Layout
 from martsmith.streaming.feeds import Pace, consume, read_feed
 from martsmith.streaming.totals import RunningTotals
 
@@ -41,16 +43,17 @@ def stream_hourly_views(
 ) -> DataFrame:
     """Count views per category and hour of viewing. A late view still goes to its own hour."""
     shop = Shop(spark, source_dir, warehouse_dir)
-    products = shop.source("products")
+    categories = written(product_catalogue(shop.source("products"), "category"), "catalogue")
     counted = shop.table("streaming", "counted_views", VIEWS_BY_MONTH)
-    hourly = shop.table("streaming", "hourly_views")
+    hourly = shop.table("streaming", "hourly_views", Layout.by_month("hour_start"))
     totals = RunningTotals(hourly, ["hour_start", "category"], "view_count")
 
     def count(batch: DataFrame, batch_id: str) -> None:
         views = batch.dropDuplicates(["view_id"])
         is_late = seconds_between("viewed_at", "received_at") > LATE_AFTER_SECONDS
-        with unseen_rows(counted, views, "view_id", _SAME_IN_COPIES) as new_views:
-            increments = with_product(new_views, products, "category").select(
+        unseen = unseen_rows(counted, views, "view_id", _SAME_IN_COPIES)
+        with unseen as new_views, cached(new_views):
+            increments = with_product(new_views, categories).select(
                 hour_start("viewed_at").alias("hour_start"),
                 F.coalesce("category", F.lit(UNKNOWN)).alias("category"),
                 F.lit(1).cast("long").alias("view_count"),

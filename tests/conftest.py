@@ -45,6 +45,14 @@ def small_shop(data_dir):
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def dirty_shop(data_dir):
+    """The sample tables with nulls, repeated rows and repeated keys, where the folder has them."""
+    if not (data_dir / "odd").is_dir():
+        pytest.skip("the test data has no odd tables")
+    return str(data_dir / "odd")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory):
     return made_up_shop.write(tmp_path_factory.mktemp("odd shop"), made_up_shop.odd_tables())

@@ -14,6 +14,14 @@ from martsmith.operators.rows import summary_table
 from martsmith.plans import models_sql
 from martsmith.sources.shop_schema import SOURCES
 
+# The types that DuckDB and Spark call by different names.
+SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
+
 
 def frame(schema, records):
     """A DataFrame of the given tuples."""
@@ -34,6 +42,11 @@ def bag(rows):
     )
 
 
+def files(table, partition=None):
+    """The files of a stored table, or of one of its partitions."""
+    return set(table.read_folders(table.folders(partition)).inputFiles())
+
+
 def failing(rows):
     """``rows``, except that any task that computes them dies."""
     return rows.where(F.raise_error(F.concat(F.lit("stopped "), F.rand().cast("string"))).isNull())
@@ -57,9 +70,10 @@ def run_sql(sql, source_dir):
 
 
 def assert_matches_sql(result, sql, source_dir):
-    """``result`` has the columns and the rows that ``sql`` gives."""
+    """``result`` has the columns, the types and the rows that ``sql`` gives."""
     expected = run_sql(sql, source_dir)
-    assert result.columns == [column[0] for column in expected.description]
+    types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
+    assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in types]
     assert bag(result) == bag(expected.fetchall())
 
 

@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martsmith.operators.merge import MergeResult
+from martsmith.operators.merge import HighWaterMark, MergeResult
 from martsmith.plans import incremental, incremental_sql, marts
 from martsmith.plans.incremental import COLLECTION_TIMES, OrderFactLoader, deliveries
-from martsmith.plans.models import FACT_LAYOUT
+from martsmith.plans.models import MERGED_FACT_LAYOUT
 from martsmith.plans.shop import Shop
 from martsmith.sources.table import FILE
-from tests.support import assert_matches_sql, bag
+from tests import made_up_shop
+from tests.support import assert_matches_sql, at, bag, files, frame
 
 
 @pytest.fixture
@@ -20,7 +21,7 @@ def shop(spark, odd_shop, tmp_path):
 
 
 def test_a_run_reports_its_rows_and_its_repeat_finds_none(shop):
-    loader = OrderFactLoader(shop, shop.table("marts", "fact", FACT_LAYOUT))
+    loader = OrderFactLoader(shop, shop.table("marts", "fact", MERGED_FACT_LAYOUT))
     loader.load_once(F.lit(1).alias("load_run"))
     stored = loader.table.read().count()
     result = loader.merge_past_mark(shop.source("order_feed"), run=2)
@@ -29,8 +30,16 @@ def test_a_run_reports_its_rows_and_its_repeat_finds_none(shop):
     assert loader.merge_past_mark(shop.source("order_feed"), run=3) == MergeResult()
 
 
+def test_the_mark_is_known_without_reading_the_table(table, monkeypatch):
+    rows = frame("id long, seen timestamp_ntz", [(1, at("2026-01-02")), (2, at("2026-01-03"))])
+    mark = HighWaterMark(table, "seen")
+    mark.load(rows.where("id = 1"))
+    monkeypatch.setattr(table, "scan", None)
+    assert bag(mark.past(rows).select("id")) == bag([(2,)])
+
+
 def test_batches_in_reverse_and_replayed_give_the_same_fact(shop):
-    loader = OrderFactLoader(shop, shop.table("marts", "fact", FACT_LAYOUT))
+    loader = OrderFactLoader(shop, shop.table("marts", "fact", MERGED_FACT_LAYOUT))
     loader.load_once(F.lit(None).cast("long").alias("event_id"))
     early, late = deliveries(shop.source("order_feed"), COLLECTION_TIMES[:1])
     loader.merge_newer(late)
@@ -43,17 +52,17 @@ def test_batches_in_reverse_and_replayed_give_the_same_fact(shop):
 def test_a_backfill_leaves_other_months_alone_and_can_be_repeated(spark, shop):
     long_ago, quarter = [date(2000, 1, 1)] * 2, (date(2025, 10, 1), date(2025, 12, 31))
     incremental.fact_backfill(spark, shop.source_dir, shop.warehouse_dir, *long_ago)
-    table = shop.table("marts", "fact_sales", FACT_LAYOUT)
-    before = set(table.files())
+    table = shop.table("marts", "fact_sales", MERGED_FACT_LAYOUT)
+    before = files(table)
 
     assert incremental.backfill(table, shop.source("order_feed"), *quarter).updated > 0
-    assert all("order_month=20251" in file for file in before ^ set(table.files()))
+    assert all("order_month=20251" in file for file in before ^ files(table))
     assert incremental.backfill(table, shop.source("order_feed"), *quarter) == MergeResult()
 
 
 def test_after_a_repair_every_line_has_the_key_of_a_full_build(spark, shop):
     assert not incremental.rekey_facts(spark, shop.source_dir, shop.warehouse_dir).isEmpty()
-    stored = shop.table("marts", "fact_order_customers", FACT_LAYOUT).read()
+    stored = shop.table("marts", "fact_order_customers", MERGED_FACT_LAYOUT).read()
     keys = ["order_item_id", "order_date_key", "customer_key"]
     assert bag(stored.select(keys)) == bag(shop.fact_orders().select(keys))
     assert incremental.rekey_facts(spark, shop.source_dir, shop.warehouse_dir).isEmpty()
@@ -65,8 +74,13 @@ def test_merging_order_progress_again_writes_nothing(spark, shop):
     assert sorted(first.inputFiles()) == sorted(second.inputFiles())
 
 
-def test_the_layout_keeps_an_order_in_one_file_and_a_file_in_one_month(spark, shop):
-    marts.fact_table_layout(spark, shop.source_dir, shop.warehouse_dir)
+def test_the_layout_keeps_an_order_in_one_file_and_a_file_in_one_month(shop, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 32})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tables = made_up_shop.odd_tables()
+    sparse = [(item_id << 20, *rest) for item_id, *rest in tables["order_items"]]
+    source_dir = made_up_shop.write(tmp_path / "sparse", tables | {"order_items": sparse})
+    marts.fact_table_layout(shop.spark, source_dir, shop.warehouse_dir)
     lines = shop.table("marts", "order_lines", marts.LINES_BY_MONTH_AND_ORDER).locate()
     files_per_order = lines.groupBy("order_id").agg(F.count_distinct(FILE))
     months_per_file = lines.groupBy(FILE).agg(F.count_distinct(F.trunc("order_date", "month")))

@@ -32,6 +32,7 @@ JOBS_THAT_SLICE_HOT_KEYS = [
     scope="module",
     params=[
         "odd_shop",
+        pytest.param("dirty_shop", marks=pytest.mark.thorough),
         pytest.param("small_shop", marks=pytest.mark.thorough),
         pytest.param("empty_shop", marks=pytest.mark.thorough),
     ],

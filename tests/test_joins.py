@@ -1,12 +1,16 @@
 """Lookups keep their meaning, and their hot keys can be split."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import flag_followed, lookup
+from martsmith.plans.shop import Shop
+from martsmith.plans.web import view_facts
+from martsmith.scratch import written
 from tests.support import bag, frame, plan_of
 
 # Makes a few hundred kilobytes behave like terabytes: nothing is broadcast, and skew shows.
@@ -50,6 +54,40 @@ def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(hot_rows, sett
     assert is_split(lookup(hot_rows, hot_rows.groupBy("k").count(), "k"))
 
 
+def split_joins(rows):
+    """The first key of each join in which Spark split a hot partition."""
+    rows.collect()
+    return set(re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)", plan_of(rows)))
+
+
+def with_hot(shop, table, values):
+    """A source table, 40 times as large, in which a third of the rows have the same ``values``."""
+    rows = shop.source(table).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(39))))
+    key = rows.columns[0]
+    rows = rows.withColumn(key, F.col(key) + F.col("copy") * 10**7).drop("copy")
+    third = F.col(key) % 3 == 0
+    hot = {name: F.when(third, value).otherwise(F.col(name)) for name, value in values.items()}
+    return written(rows.withColumns(hot).repartition(8), table)
+
+
+def test_the_order_fact_splits_a_hot_customer_and_a_hot_product(spark, small_shop, settings):
+    shop = Shop(spark, small_shop)
+    hot = {"order_headers": {"customer_id": 1}, "order_items": {"product_id": 1}}
+    overrides = {table: with_hot(shop, table, values) for table, values in hot.items()}
+    settings(AS_IF_HUGE)
+    fact = Shop(spark, small_shop, overrides=overrides).fact_orders()
+    assert {"customer_id", "product_id"} <= split_joins(fact.agg(F.max(F.hash("*"))))
+
+
+def test_the_view_fact_splits_a_hot_login_and_a_hot_sku(spark, small_shop, settings):
+    hot = {"login_email": "made.up@shop.test", "sku": "A-1"}
+    overrides = {"page_views": with_hot(Shop(spark, small_shop), "page_views", hot)}
+    # Spark splits a partition by the tasks that wrote it, so the views need several of those.
+    settings(AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"})
+    fact = view_facts(Shop(spark, small_shop, overrides=overrides))
+    assert {"login", "_code"} <= split_joins(fact.agg(F.max(F.hash("*"))))
+
+
 def test_flag_followed_equals_trying_every_pair():
     rng, within = random.Random(5), timedelta(days=7)
 

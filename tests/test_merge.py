@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.merge import MergeResult, insert_new, merge, update_where, upsert
 from martsmith.sources.table import Layout, Table
-from tests.support import bag, frame
+from tests.support import bag, files, frame
 
 
 def rows(*records):
@@ -16,24 +16,35 @@ def rows(*records):
 def test_upsert_replaces_inserts_and_counts(table, monkeypatch, broadcast_keys):
     monkeypatch.setattr("martsmith.operators.merge.BROADCAST_KEYS", broadcast_keys)
     assert upsert(table, rows((1, 1, "a"), (2, 1, "b")), "id") == MergeResult(inserted=2)
-    table.compact()
     assert upsert(table, rows((2, 0, None), (3, 1, "c")), "id") == MergeResult(1, 1)
     assert bag(table.read()) == bag([(1, 1, "a"), (2, 0, None), (3, 1, "c")])
 
 
 def test_upsert_rewrites_only_files_that_hold_a_changed_row(table):
-    first_files = set(table.replace(rows((1, 1, "a"), (9, 1, "z"))).files())
+    first_files = files(table.replace(rows((1, 1, "a"), (9, 1, "z"))))
     table.append(rows((5, 1, "b")))
     upsert(table, rows((5, 2, "c"), (9, 0, "stale")), "id", newer_by=["version"])
-    assert first_files < set(table.files())
+    assert first_files < files(table)
     assert bag(table.read()) == bag([(1, 1, "a"), (5, 2, "c"), (9, 1, "z")])
 
 
+def test_a_batch_of_neighbouring_keys_rewrites_few_of_many_files(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 32})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scattered = spark.range(20_000).selectExpr("xxhash64(id) AS id", "0 AS version")
+    table = Table(spark, str(tmp_path / "a b%20c+d"), Layout.by_key("id")).replace(scattered)
+    before = files(table)
+    batch = scattered.where("id BETWEEN 0 AND 1e17").withColumn("version", F.lit(1))
+    assert upsert(table, batch, "id").updated == table.read().where("version = 1").count() > 50
+    assert len(before) == 32 and len(before - files(table)) <= 2
+    assert table.read().count() == 20_000
+
+
 @pytest.mark.parametrize("batch", [[(1, 5, "same version")], [(1, None, "no version")], []])
 def test_a_batch_with_nothing_newer_writes_nothing(table, batch):
-    files = table.replace(rows((1, 5, "a"))).files()
+    before = files(table.replace(rows((1, 5, "a"))))
     assert upsert(table, rows(*batch), "id", newer_by=["version"]) == MergeResult()
-    assert table.files() == files
+    assert files(table) == before
 
 
 def test_a_row_that_moves_to_another_partition_appears_once(spark, tmp_path):
@@ -47,7 +58,7 @@ def test_a_small_batch_makes_few_files_however_many_shuffle_partitions(spark, ta
     settings({"spark.sql.shuffle.partitions": 200})
     batch = spark.range(1000).groupBy((F.col("id") * 2).alias("key")).count()
     upsert(table.replace(batch.where("key < 10")), batch, "key")
-    assert table.read().count() == 1000 and len(table.files()) <= 2
+    assert table.read().count() == 1000 and len(files(table)) <= 2
 
 
 def test_a_null_key_is_refused(table):

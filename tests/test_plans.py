@@ -43,6 +43,28 @@ def test_the_fact_reads_each_source_once(spark, small_shop):
     assert len(scanned) == len(set(scanned)) == 7
 
 
+@pytest.mark.parametrize("name", ["star_revenue", "snowflake_revenue"])
+def test_revenue_joins_products_once(spark, small_shop, name):
+    assert len(re.findall(r"Join \[\S*product_", plan_of(JOBS[name](spark, small_shop)))) == 1
+
+
+def test_the_fact_shuffles_orders_lines_and_payments_by_order_once_each(spark, small_shop):
+    plan = plan_of(Shop(spark, small_shop).fact_orders())
+    assert len(re.findall(r"hashpartitioning\(\S*order_id", plan)) == 3
+
+
+def test_a_filter_on_the_order_reaches_the_scans_of_headers_and_lines(spark, small_shop):
+    plan = plan_of(Shop(spark, small_shop).fact_orders().where("order_id = 42"))
+    filtered = re.findall(r"/(\w+)\.parquet\].*EqualTo\(order_id,42\)", plan)
+    assert {"order_headers", "order_items"} <= set(filtered)
+
+
+def test_a_timeline_scans_for_its_customer_only(spark, small_shop):
+    plan = plan_of(JOBS["customer_timeline"](spark, small_shop))
+    scans = re.findall(r"FileScan.*customer_id.*", plan)
+    assert scans and all("EqualTo(customer_id,1)" in scan for scan in scans)
+
+
 def test_a_point_lookup_is_pushed_into_the_scan(spark, small_shop):
     plan = plan_of(JOBS["point_lookup"](spark, small_shop))
     assert "EqualTo(order_id,42)" in plan and "Exchange" not in plan

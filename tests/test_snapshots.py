@@ -9,7 +9,7 @@ from martsmith.operators import snapshots, vault
 from martsmith.operators.extracts import Extracts
 from martsmith.operators.snapshots import HISTORY_LAYOUT, OnDifference, OnTimestamp, Snapshot
 from martsmith.sources.table import Table
-from tests.support import bag, failing, frame
+from tests.support import bag, failing, files, frame, plan_of
 
 JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
 BY_CITY = Snapshot("id", ["name", "city"], OnDifference(["city"]))
@@ -40,9 +40,9 @@ def test_an_untracked_change_or_an_absence_does_nothing(history, records):
 
 def test_going_back_opens_a_version_and_closed_ones_are_not_rewritten(history):
     BY_CITY.run(history, source((1, "a", "Y")), FEB)
-    closed = set(history.files("false"))
+    closed = files(history, "false")
     BY_CITY.run(history, source((1, "a", "X")), MAR)
-    assert closed and closed < set(history.files("false"))
+    assert closed and closed < files(history, "false")
     assert [row.city for row in history.read().orderBy("valid_from").collect()] == ["X", "Y", "X"]
 
 
@@ -61,6 +61,22 @@ def test_a_stopped_run_keeps_the_history_and_can_be_repeated(history):
     assert history.read().count() == 2
 
 
+@pytest.mark.parametrize("run_time", [datetime(2023, 1, 1), JAN, FEB])
+@pytest.mark.parametrize("records", [[(1, "a", "Z")], [(2, "a", "Y")]])
+def test_a_changed_source_at_an_old_run_time_is_refused(history, records, run_time):
+    BY_CITY.run(history, source((1, "a", "Y")), FEB)
+    with pytest.raises(ValueError, match="differs"):
+        BY_CITY.run(history, source(*records), run_time)
+
+
+def test_each_of_many_extracts_is_a_run_that_scans_only_its_own_rows(table):
+    times = [datetime(2024, 3, 10, 2, minute, 0, minute) for minute in range(15)]
+    archive = Extracts.archive(frame("id int, extracted_at timestamp_ntz", enumerate(times)))
+    runs = [(run.times, bag(run.rows), plan_of(run.rows)) for run in archive.one_by_one(table)]
+    assert [run[:2] for run in runs] == [((at,), bag([(n, at)])) for n, at in enumerate(times)]
+    assert all("PartitionFilters: [isnotnull(run" in plan for _, _, plan in runs)
+
+
 LOADERS = {
     "type 0": (None, lambda t, e: snapshots.retain_first(t, e, "id", ["city"])),
     "type 1": (None, lambda t, e: snapshots.overwrite_updated(t, e, "id", ["city"], "updated_at")),
@@ -83,10 +99,10 @@ def test_a_backlog_equals_single_loads_and_repeats_change_nothing(spark, tmp_pat
     at_once, one_by_one = (Table(spark, str(tmp_path / name), layout) for name in "ab")
 
     load(at_once, archive)
-    for extract in archive.batches():
-        load(one_by_one, extract)
-    files = one_by_one.files()
-    for extract in archive.batches(most=2):
+    for extract in archive.one_by_one(one_by_one):
         load(one_by_one, extract)
-    assert one_by_one.files() == files
+    before = files(one_by_one)
+    load(one_by_one, archive.before(MAR))
+    load(one_by_one, archive)
+    assert files(one_by_one) == before
     assert bag(one_by_one.read()) == bag(at_once.read())

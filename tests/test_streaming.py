@@ -50,6 +50,25 @@ def test_a_stream_that_dies_inside_a_batch_loses_and_repeats_nothing(spark, tmp_
     assert_matches_sql(run(), sql_for(name), source_dir)
 
 
+@pytest.mark.parametrize("ahead", ["order_feed", "customer_change_log"])
+def test_two_feeds_end_the_same_whichever_is_ahead_and_in_spite_of_a_stop(spark, tmp_path, ahead):
+    tables, feeds = made_up_shop.odd_tables(seed=11), ("order_feed", "customer_change_log")
+    first = {feed: tables[feed][:: 1 if feed == ahead else 4] for feed in feeds}
+    source_dir = made_up_shop.write(tmp_path / "shop", tables | first)
+
+    def run():
+        return JOBS["stream_warehouse"](spark, source_dir, str(tmp_path / "warehouse"))
+
+    run()
+    (behind,) = set(feeds) - {ahead}
+    path = tmp_path / "shop" / f"{behind}.parquet" / "1.parquet"
+    made_up_shop.write_file(path, behind, tables[behind])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        die_after_the_next_write(patch)
+        run()
+    assert_matches_sql(run(), sql_for("stream_warehouse"), source_dir)
+
+
 def test_a_feed_without_deliveries_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "order_feed.parquet").mkdir()
     assert JOBS["stream_daily_revenue"](spark, str(tmp_path)).isEmpty()

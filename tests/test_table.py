@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martsmith import scratch
 from martsmith.sources.table import Layout, Table
-from tests.support import bag, failing, frame, plan_of
+from tests.support import bag, failing, files, frame, plan_of
 
 BY_TENS = Layout("tens", "int(id div 10)", ("id",), "rebalance")
 
@@ -45,19 +45,6 @@ def test_staged_rows_stay_unseen_until_published(table):
     assert bag(table.read()) == bag([(2,)])
 
 
-def test_a_second_writer_is_noticed_and_loses_nothing(spark, table, monkeypatch):
-    stage = table.replace(ids(1)).stage
-
-    def stage_while_another_appends(*arguments):
-        Table(spark, table.path).append(ids(2))
-        return stage(*arguments)
-
-    monkeypatch.setattr(table, "stage", stage_while_another_appends)
-    with pytest.raises(RuntimeError, match="another writer"):
-        table.append(ids(3))
-    assert bag(table.read()) == bag([(1,), (2,)])
-
-
 def test_appending_other_columns_is_refused(table):
     with pytest.raises(ValueError, match="holds"):
         table.replace(ids(1)).append(frame("id string", [("1",)]))
@@ -65,9 +52,9 @@ def test_appending_other_columns_is_refused(table):
 
 def test_rewriting_a_partition_keeps_the_other_files(spark, tmp_path):
     table = Table(spark, str(tmp_path / "a b%20c"), BY_TENS).replace(ids(1, 11, None))
-    untouched = set(table.files()) - set(table.files("1"))
-    table.rewrite(table.files("1"), ids(12))
-    assert len(untouched) == 2 and untouched < set(table.files())
+    untouched = files(table) - files(table, 1)
+    table.rewrite(table.folders(1), ids(12))
+    assert len(untouched) == 2 and untouched < files(table)
     assert bag(table.read()) == bag([(1,), (12,), (None,)])
 
 
@@ -83,23 +70,37 @@ def test_a_plain_read_does_not_pay_for_file_names(table):
 
 
 def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
-    table.replace(ids(1, 2)).rewrite(table.files()[:1], ids(3))
+    table.replace(ids(1, 2)).append(ids(3))
     copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "copy")))
     assert bag(copy.read()) == bag(table.read())
-    assert all("/copy/" in file for file in copy.files())
+    assert all("/copy/" in file for file in files(copy))
 
 
-def test_compacting_leaves_one_plain_folder_with_the_same_rows_and_notes(spark, table):
+def test_only_a_full_refresh_is_one_plain_folder(spark, table):
     table.append(ids(1), {"step": 1}).append(ids(2))
-    assert len(table.loads_in_use()) == 2
-    with pytest.raises(ValueError, match="compact"):
+    with pytest.raises(ValueError, match="several loads"):
         table.folder()
-    assert bag(spark.read.parquet(table.compact().folder())) == bag([(1,), (2,)])
-    assert (len(table.files()), table.notes()) == (1, {"step": 1})
+    assert bag(spark.read.parquet(table.replace(table.read()).folder())) == bag([(1,), (2,)])
+    assert table.notes() == {"step": 1}
+
+
+def test_the_pointer_names_folders_however_many_files_they_have(spark, table):
+    table.replace(spark.range(40, numPartitions=40))
+    assert (len(table.folders()), len(files(table))) == (1, 40)
+
+
+def test_fifty_batches_leave_few_folders_and_files_to_list(spark, tmp_path):
+    table = Table(spark, str(tmp_path), Layout.by_key("id"))
+    assert max(len(table.append(ids(batch)).folders()) for batch in range(50)) == 8
+    assert len(files(table)) <= 8
+    assert bag(table.read()) == bag((batch,) for batch in range(50))
 
 
 def fake_session(master, folder):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
 

@@ -3,20 +3,21 @@
 import shutil
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from martsmith import cli
-from martsmith.plans import marts, rules, star
+from martsmith.plans import builds, history, marts, reports, rules, star
 from martsmith.plans.builds import TABLE_KEYS, version_usage
 from martsmith.plans.rules import KNOWN_EMPLOYEE_REGION
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import STAGES, Warehouse
 from tests import made_up_shop
-from tests.support import assert_matches_sql, bag, failing, sql_for
+from tests.support import assert_matches_sql, bag, failing, files, plan_of, sql_for
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 6, 1), datetime(2025, 7, 1, 15, 30)
 
@@ -74,7 +75,7 @@ def test_views_store_no_rows(first_build):
 
 def test_a_failed_check_skips_only_what_builds_on_it_and_keeps_their_tables(reopen):
     warehouse = reopen(sources={"employees": lambda rows: rows.replace("EMEA", "nowhere")})
-    before, fact_files = contents(warehouse), warehouse.table("fact_orders").files()
+    before, fact_files = contents(warehouse), files(warehouse.table("fact_orders"))
     outcomes = warehouse.build([KNOWN_EMPLOYEE_REGION])
     assert {o.model: o.status for o in outcomes if o.status != "passed"} == {
         "stg_employees": "failed",
@@ -82,7 +83,7 @@ def test_a_failed_check_skips_only_what_builds_on_it_and_keeps_their_tables(reop
         "dim_employees": "skipped",
         "fact_orders": "skipped",
     }
-    assert (contents(warehouse), warehouse.table("fact_orders").files()) == (before, fact_files)
+    assert (contents(warehouse), files(warehouse.table("fact_orders"))) == (before, fact_files)
 
 
 def test_a_build_that_dies_in_the_fact_is_finished_by_the_next(reopen):
@@ -132,6 +133,63 @@ def test_a_further_fact_is_keyed_to_the_stored_customer_versions(spark, source_d
     assert bag(versions.select("valid_from")) == bag([(FIRST_RUN,)])
 
 
+def test_a_date_range_reads_only_its_months_of_the_built_fact(spark, source_dir, first_build):
+    rows = marts.fact_date_range(spark, source_dir, first_build, date(2025, 2, 9), date(2025, 3, 1))
+    assert bag(rows.select("order_item_id")) == bag([(1,)])
+    assert "PartitionFilters: [isnotnull(order_month" in plan_of(rows)
+
+
+def test_sql_users_can_skip_months_too(spark, reopen):
+    warehouse = reopen()
+    warehouse.register_views()
+    warehouse.publish_to_catalog()
+    for name in ("fact_orders", "marts.fact_orders"):
+        rows = spark.sql(f"SELECT order_item_id FROM {name} WHERE order_month = 202508")
+        assert bag(rows) == bag([(2,)])
+        assert "PartitionFilters: [isnotnull(order_month" in plan_of(rows)
+
+
+def test_the_load_audit_finds_lost_added_and_multiplied_lines(spark, source_dir, reopen, tmp_path):
+    def spoil(fact):
+        return fact.union(fact.where("order_item_id = 1")).replace(2, 9, "order_item_id")
+
+    warehouse, output = reopen(models={"fact_orders": spoil}), str(tmp_path / "gaps")
+    warehouse.materialize("fact_orders")
+    location = warehouse.shop.warehouse_dir
+    audit = builds.check_load_completeness(spark, source_dir, location).where("target = 'star'")
+    assert bag(audit) == bag([("star", 2, 3, 1, 1, 1, Decimal("28.79"), Decimal("37.38"))])
+    cli.main(["gaps", source_dir, location, "fact_orders", "--output", output])
+    gaps = spark.read.parquet(output).select("order_item_id", "finding", "repeated")
+    assert bag(gaps) == bag([(1, None, True), (2, "missing", False), (9, "extra", False)])
+
+
+def test_row_counts_cover_the_stored_marts(spark, source_dir, first_build):
+    counts = dict(reports.table_row_counts(spark, source_dir, first_build).collect())
+    assert (counts["order_items"], counts["fact_orders"], counts["dim_date"]) == (2, 2, 973)
+
+
+def test_one_customers_versions(spark, source_dir, first_build):
+    versions = history.customer_versions(spark, source_dir, first_build, customer_id=2)
+    assert bag(versions.select("city", "valid_from")) == bag([("Lima", FIRST_RUN)])
+
+
+def test_the_calendar_reports_the_orders_that_it_leaves_out(spark, source_dir, caplog):
+    days = marts.dim_date(spark, source_dir, run_time=datetime(2020, 1, 1), start=date(2025, 3, 1))
+    assert bag(days.select("date_key")) == bag([(20250301,)])
+    assert "1 orders are dated outside" in caplog.text
+
+
+def test_masked_customers_are_not_published_without_a_salt(spark, source_dir, tmp_path):
+    with pytest.raises(ValueError, match="salt"):
+        marts.mask_pii(spark, source_dir, str(tmp_path))
+
+
+def test_reports_leave_no_names_or_emails_in_scratch_folders(spark, source_dir):
+    read = reports.scd7_as_was_as_is(spark, source_dir).inputFiles()
+    scratch = spark.read.parquet(*[file for file in read if source_dir not in file])
+    assert not {"first_name", "last_name", "full_name", "email"} & set(scratch.columns)
+
+
 def test_a_check_on_an_unknown_model_is_refused(reopen):
     with pytest.raises(ValueError, match="stg_staff"):
         reopen().build([replace(KNOWN_EMPLOYEE_REGION, table="stg_staff")])
@@ -146,7 +204,8 @@ def test_the_stored_star_answers_like_the_sources(spark, source_dir, first_build
 
 def test_the_stored_star_is_right_on_odd_rows_too(spark, odd_shop, tmp_path):
     Warehouse(Shop(spark, odd_shop, str(tmp_path))).build(checks=())
-    for job in (star.monthly_revenue_mart, star.star_margin_by_region, star.snowflake_revenue):
+    by_product = star.star_revenue, star.snowflake_revenue, star.star_margin_by_region
+    for job in (*by_product, star.monthly_revenue_mart, star.customer_timeline):
         assert_matches_sql(job(spark, odd_shop, str(tmp_path)), sql_for(job.__name__), odd_shop)
 
 
