@@ -29,9 +29,8 @@ from martsmith.llm.components import components
 from martsmith.llm.signatures import SignatureScheme
 from martsmith.llm.tally import Tally, map_with_tally
 from martsmith.llm.texts import BLOCK_BYTES, Blocks, as_list, shuffle_partitions, utf8
-from martsmith.llm.workspace import Workspace
 from martsmith.operators.joins import lookup
-from martsmith.scratch import written
+from martsmith.scratch import Workspace, written
 
 _TOKEN = np.dtype("<u8")
 _SETS = pa.schema(

@@ -82,11 +82,12 @@ def test_languages_of_unseen_texts_even_a_rare_one():
     alphabets = {"aa": "abcdefghij", "bb": "defghijklm", "cc": "абвгдежз"}
     langs = ["aa"] * 300 + ["bb"] * 60 + ["cc"] * 2
     examples = [(n, prose(n, 30, alphabets[lang]), lang) for n, lang in enumerate(langs)]
-    examples += [examples[-1], (None, "abc", "aa"), (1, None, "dd"), (2, "12", "dd"), (3, "z", None)]
+    examples += [examples[-1], (None, "abc", "aa")]
+    examples += [(1, None, "dd"), (2, "12", "dd"), (3, "z", None)]
     model = LanguageModel.fit(frame(EXAMPLES, examples), max_rows=150, landmarks=45)
     assert model.languages == ["aa", "bb", "cc"]
 
-    expected = {prose(f"new {n}", 12, alphabets[lang]): lang for n in range(9) for lang in alphabets}
+    expected = {prose(1000 + n, 12, alphabets[lang]): lang for n in range(9) for lang in alphabets}
     expected |= {None: "und", "": "und", "12 ×€ \U0001f600": "und"}
     expected["1 " * 50_000 + prose(0, 12, alphabets["cc"])] = "cc"
     found = docs(enumerate(expected)).select("text", model.predict()).collect()

@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, docs, edited, groups_by_all_pairs, pros
 from tests.support import bag, frame
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 4), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(n, 100) for n in (50, 75, 90, 100)])
 def test_sets_right_at_the_threshold_share_a_signature_that_has_room_for_both(threshold):
     generator, scheme = random.Random(0), SignatureScheme(threshold, classes=3)
     for _ in range(400):

@@ -53,7 +53,8 @@ def test_query_equals_its_sql(spark, corpus, name):
 def test_held_out_accuracy(spark, corpus, query, guess, table, truth):
     rows, truth = query(spark, corpus).collect(), column(corpus, table, truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    right = [row[guess] == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    unseen = [row for row in rows if row.held_out and row.doc_id in truth]
+    right = [row[guess] == truth[row.doc_id] for row in unseen]
     assert sum(right) >= 0.95 * len(right) > 0
 
 

@@ -17,7 +17,7 @@ def judged(pages, rules, **options):
 def test_hosts_paths_and_the_longest_rule():
     # The addresses are made up for the test.
     cases = {
-        "https://WWW.Example.ORG/es/x?y#z": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "http://WWW.Example.ORG/es/x?y#z": ("www.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/123": ("example.org", "/en/123", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
