@@ -2,7 +2,8 @@
 
 A text has nearly as many hashes as words, and most of them occur once. A Spark row for each would
 shuffle several times the corpus. Instead every block sends its hashes to the counting buckets as
-packed arrays of four bytes a hash, and hears back only about those that occur more than once.
+packed arrays of four bytes a hash, and hears back only about those that occur more than once. With
+a million blocks, the arrays are down to one hash each and the cost levels off at that of rows.
 
 A block sends each hash once, with its count, so a hash found in every document costs one entry per
 block. Hashes that agree in their bucket and their lower half are counted together: a count can be
@@ -11,7 +12,7 @@ too high, about once in a thousand, but is never too low and is the same for eve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +58,15 @@ def map_with_tally(
     buckets, message = blocks.count, from_arrow_schema(_MESSAGE)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _table(_requests(block["block"][0].as_py(), _keys(hashes_of(block), buckets)))
-
-    def answer(requests: pa.Table) -> pa.Table:
-        return _table(_replies(requests))
+        keys, counts = np.unique(_keys(hashes_of(block), buckets), return_counts=True)
+        starts = np.flatnonzero(changes(keys >> 32))
+        return _messages(block["block"][0].as_py(), keys[starts] >> 32, starts, keys, counts)
 
     def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
         return function(block, Tally(replies, buckets))
 
     requests = blocks.grouped().applyInArrow(ask, message)
-    replies = requests.groupBy("bucket").applyInArrow(answer, message)
+    replies = requests.groupBy("bucket").applyInArrow(_answer, message)
     answered = blocks.grouped().cogroup(replies.groupBy("block"))
     return answered.applyInArrow(apply, from_arrow_schema(schema))
 
@@ -76,14 +76,8 @@ def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) % np.uint64(buckets)) << 32 | hashes.astype(_KEY)
 
 
-def _requests(block: int, keys: np.ndarray) -> Iterator[tuple]:
-    keys, counts = np.unique(keys, return_counts=True)
-    starts = np.flatnonzero(changes(keys >> 32))
-    for start, end in zip(starts, [*starts[1:], len(keys)]):
-        yield block, int(keys[start] >> 32), keys[start:end], counts[start:end]
-
-
-def _replies(requests: pa.Table) -> Iterator[tuple]:
+def _answer(requests: pa.Table) -> pa.Table:
+    """Add up one bucket's counts, and send each block those of its keys that occur again."""
     keys, counts, bounds = _unpack(requests)
     entries = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint32)
     entries.sort()
@@ -92,24 +86,29 @@ def _replies(requests: pa.Table) -> Iterator[tuple]:
     totals = np.empty(len(keys), np.int64)
     totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
 
-    bucket = requests["bucket"][0].as_py()
-    for block, start, end in zip(as_list(requests["block"]), bounds, bounds[1:]):
-        shared = start + np.flatnonzero(totals[start:end] > 1)
-        if len(shared):
-            yield block, bucket, keys[shared], totals[shared]
-
-
-def _table(messages: Iterator[tuple]) -> pa.Table:
-    rows = [
-        {
-            "block": block,
-            "bucket": bucket,
-            "keys": keys.astype(_KEY).tobytes(),
-            "counts": np.minimum(counts, HIGHEST_COUNT).astype(_COUNT).tobytes(),
-        }
-        for block, bucket, keys, counts in messages
-    ]
-    return pa.Table.from_pylist(rows, _MESSAGE)
+    shared = np.flatnonzero(totals > 1)
+    block = np.repeat(requests["block"].to_numpy(), np.diff(bounds))[shared]
+    starts, bucket = np.flatnonzero(changes(block)), requests["bucket"][0].as_py()
+    return _messages(block[starts], bucket, starts, keys[shared], totals[shared])
+
+
+def _messages(
+    block: np.ndarray | int,
+    bucket: np.ndarray | int,
+    starts: np.ndarray,
+    keys: np.ndarray,
+    counts: np.ndarray,
+) -> pa.Table:
+    """One message for each stretch of ``keys`` and ``counts`` that begins at one of ``starts``."""
+    bounds = np.append(starts, len(keys)).astype(np.int32)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+    addresses = [np.full(len(starts), part, np.int32) for part in (block, bucket)]
+    counts = np.minimum(counts, HIGHEST_COUNT).astype(_COUNT)
+    return pa.table([*addresses, packed(keys.astype(_KEY)), packed(counts)], schema=_MESSAGE)
 
 
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
