@@ -2,7 +2,7 @@
 
 1. Shingles are counted over the corpus. That orders them, puts them in classes, and rules out every
    document with too many shingles of its own to be similar to any other.
-2. Documents that no third one could tell apart are linked, and one stands for them all.
+2. Documents that no third one could tell apart form a *family*, and one stands for them all.
 3. The others are posted under the token-combination signatures of their prefixes.
 4. Documents under one signature are verified against a few pivots at a time. Those already in one
    component are never compared, so a large group of near copies takes linear work. This goes on
@@ -70,14 +70,26 @@ class NearDuplicates:
         if not 0 < self.threshold <= 1 or min(self.words, self.pivots) < 1:
             raise ValueError("threshold must be in (0, 1], and words and pivots must be positive")
 
+    def join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every link, as the ``members`` of families and the ``pairs`` of linked families.
+
+        ``members`` has each ``doc_id`` that a ``pivot`` with a smaller id stands for. A family's
+        documents are all linked, and equally similar to any other. ``pairs`` has a ``doc_id`` and a
+        smaller ``pivot`` that stand for linked families, and their ``similarity``. Many near copies
+        of one text make quadratically many pairs; :meth:`group` avoids those.
+        """
+        with Workspace(docs.sparkSession, "jaccard-join") as space:
+            sets, distinct, postings = self._index(docs, space)
+            apart = postings.withColumns({"component": F.col("doc_id"), "is_pivot": F.lit(True)})
+            pairs = self._verified(_pivot_pairs(apart), distinct)
+            return written(_members(sets, distinct), "members"), written(pairs, "pairs")
+
     def group(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, and the smallest id linked as ``component_id``."""
-        rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-        blocks = Blocks.of(rows, self.block_bytes, shuffle_partitions(docs))
         with Workspace(docs.sparkSession, "near-duplicates") as space:
-            sets = space.written(map_with_tally(blocks, self._all_shingles, self._sets, _SETS))
-            space.release_shuffles()
-            grouped = _labelled(sets.select("doc_id", "size"), self._components(sets, space))
+            sets, distinct, postings = self._index(docs, space)
+            labels = self._components(_members(sets, distinct), distinct, postings, space)
+            grouped = _labelled(sets.select("doc_id", "size"), labels)
             return written(grouped.toDF("doc_id", "n_shingles", "component_id"), "components")
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
@@ -90,20 +102,28 @@ class NearDuplicates:
         threshold = Fraction(self.threshold).limit_denominator(10_000)
         return SignatureScheme(threshold, len(self.class_limits) + 1)
 
-    def _components(self, sets: DataFrame, space: Workspace) -> DataFrame:
-        sets = sets.where(F.col("digest").isNotNull())
+    def _index(self, docs: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Write every document's set, one set for each family, and the postings of the latter."""
+        rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+        blocks = Blocks.of(rows, self.block_bytes, shuffle_partitions(docs))
+        sets = space.written(map_with_tally(blocks, self._all_shingles, self._sets, _SETS))
+        space.release_shuffles()
         same = [F.first(name).alias(name) for name in ("size", "tokens", "class_sizes")]
-        distinct = space.written(sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same))
-        postings = space.written(distinct.mapInArrow(self._postings, from_arrow_schema(_POSTINGS)))
-
+        families = sets.where(F.isnotnull("digest")).groupBy("digest")
+        distinct = space.written(families.agg(F.min("doc_id").alias("doc_id"), *same))
+        postings = distinct.mapInArrow(self._postings, from_arrow_schema(_POSTINGS))
+        return sets, distinct, space.written(postings)
+
+    def _components(
+        self, members: DataFrame, distinct: DataFrame, postings: DataFrame, space: Workspace
+    ) -> DataFrame:
         def extended(links: DataFrame, pairs: DataFrame) -> DataFrame:
-            links = space.written(links.union(self._verified(pairs, distinct)))
+            found = self._verified(pairs, distinct).drop("similarity")
+            links = space.written(links.union(found))
             space.release_shuffles()
             return components(links)
 
-        standing_in = distinct.select("digest", F.col("doc_id").alias("pivot"))
-        copies = lookup(sets.select("doc_id", "digest"), standing_in, "digest", "inner")
-        labels = extended(copies.drop("digest").where("doc_id != pivot"), _first_partners(postings))
+        labels = extended(members, _first_partners(postings))
         pivots = self.pivots
         while True:
             postings = space.written(_undecided(_labelled(postings, labels), pivots))
@@ -114,19 +134,21 @@ class NearDuplicates:
             pivots *= _PIVOT_GROWTH
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of ``doc_id`` and ``pivot`` whose whole sets are similar."""
+        """The pairs of ``doc_id`` and ``pivot`` whose whole sets link, with their similarity."""
         scheme = self._scheme
 
-        def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+        def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
             tokens = zip(ones.field("tokens"), others.field("tokens"))
-            overlaps = np.array([_overlap(*pair) for pair in tokens])
-            sizes = (side.field("size").to_numpy() for side in (ones, others))
-            return pa.array(scheme.similar(overlaps, *sizes))
+            overlap = np.array([_overlap(*pair) for pair in tokens])
+            sizes = [side.field("size").to_numpy() for side in (ones, others)]
+            return pa.array(overlap / (sum(sizes) - overlap), mask=~scheme.similar(overlap, *sizes))
 
+        # Marked so that Spark evaluates it once, rather than again for the filter.
+        similarity = F.arrow_udf(compare, "double").asNondeterministic()("set", "other")
         sets = sets.select("doc_id", F.struct("size", "tokens").alias("set"))
         both = lookup(pairs, sets, "doc_id", "inner")
         both = lookup(both, sets.toDF("pivot", "other"), "pivot", "inner")
-        return both.where(F.arrow_udf(similar, "boolean")("set", "other")).select("doc_id", "pivot")
+        return both.select("doc_id", "pivot", similarity.alias("similarity")).dropna()
 
     def _shingles(self, text: bytes) -> np.ndarray:
         """The distinct shingle hashes of a text, in ascending order."""
@@ -180,6 +202,12 @@ def _overlap(tokens: pa.Scalar, others: pa.Scalar) -> int:
     return np.count_nonzero(both[1:] == both[:-1])
 
 
+def _members(sets: DataFrame, distinct: DataFrame) -> DataFrame:
+    standing_in = distinct.select("digest", F.col("doc_id").alias("pivot"))
+    members = lookup(sets.select("doc_id", "digest").dropna(), standing_in, "digest", "inner")
+    return members.drop("digest").where("doc_id != pivot")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(rows, labels, "doc_id").withColumn("component", F.coalesce("component", "doc_id"))
 

@@ -64,17 +64,28 @@ def repeats_by_scanning(records, length):
     return found
 
 
+def shingle_set(text, width=5):
+    """The distinct runs of ``width`` words; all the words of a shorter text."""
+    words = (text or "").encode().lower().split()
+    starts = range(max(1, len(words) - width + 1)) if words else []
+    return {tuple(words[start : start + width]) for start in starts}
+
+
+def links_by_all_pairs(records, percent=75, width=5):
+    """The similarity of each linked pair of ids, found by comparing every two documents."""
+    sets, links = {doc_id: shingle_set(text, width) for doc_id, text in records}, {}
+    for one, other in combinations(sorted(sets), 2):
+        both = len(sets[one] & sets[other])
+        either = len(sets[one]) + len(sets[other]) - both
+        if both and 100 * both >= percent * either:
+            links[one, other] = both / either
+    return links
+
+
 def groups_by_all_pairs(records, percent=75, width=5):
-    """Rows of id, set size and smallest linked id, found by comparing every two documents."""
-    sets = {}
-    for doc_id, text in records:
-        words = (text or "").encode().lower().split()
-        starts = range(max(1, len(words) - width + 1)) if words else []
-        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
-    group = {doc_id: doc_id for doc_id in sets}
-    for one, other in combinations(sets, 2):
-        both, either = len(sets[one] & sets[other]), len(sets[one] | sets[other])
-        if both and 100 * both >= percent * either and group[one] != group[other]:
-            low, high = sorted([group[one], group[other]])
-            group = {doc_id: low if at == high else at for doc_id, at in group.items()}
-    return [(doc_id, len(sets[doc_id]), group[doc_id]) for doc_id in sets]
+    """Rows of id, set size and smallest linked id."""
+    group = {doc_id: doc_id for doc_id, _ in records}
+    for one, other in links_by_all_pairs(records, percent, width):
+        low, high = sorted([group[one], group[other]])
+        group = {doc_id: low if at == high else at for doc_id, at in group.items()}
+    return [(doc_id, len(shingle_set(text, width)), group[doc_id]) for doc_id, text in records]

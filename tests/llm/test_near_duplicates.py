@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -10,7 +11,14 @@ from martsmith.llm.arrays import mix
 from martsmith.llm.components import components
 from martsmith.llm.near_duplicates import NearDuplicates
 from martsmith.llm.signatures import SignatureScheme
-from tests.llm.support import ODD_TEXTS, docs, edited, groups_by_all_pairs, prose
+from tests.llm.support import (
+    ODD_TEXTS,
+    docs,
+    edited,
+    groups_by_all_pairs,
+    links_by_all_pairs,
+    prose,
+)
 from tests.support import bag, frame
 
 
@@ -62,6 +70,22 @@ def test_groups_equal_those_of_all_pairs(join):
     assert bag(join.group(docs(corpus()))) == bag(expected)
 
 
+def test_families_and_their_pairs_expand_to_every_link():
+    members, pairs = NearDuplicates(class_limits=(10, 60)).join(docs(corpus()))
+    family = {doc_id: [doc_id] for doc_id, _ in corpus()}
+    for doc_id, pivot in members.collect():
+        family[pivot].append(doc_id)
+    within = {pair for ids in family.values() for pair in combinations(sorted(ids), 2)}
+    between = {
+        tuple(sorted(pair)): similarity
+        for doc_id, pivot, similarity in pairs.collect()
+        for pair in product(family[doc_id], family[pivot])
+    }
+    expected = links_by_all_pairs(corpus())
+    assert within | set(between) == set(expected)
+    assert between.items() <= expected.items()
+
+
 def test_the_first_of_each_group_stays_with_its_columns():
     text = prose(1, 50)
     rows = docs([(5, text), (3, text), (3, text), (None, text), (7, None), (8, None)])
