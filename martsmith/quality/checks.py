@@ -57,6 +57,13 @@ class RowCheck(Check):
         return tables(self.table).where(self.condition())
 
 
+class ValueCheck(RowCheck):
+    """Fails once for each distinct value for which ``is_broken`` holds."""
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return _occurrences(super().violations(tables), self.column)
+
+
 @dataclass(frozen=True)
 class QueryCheck(Check):
     """Fails on each row of a ``query``, which may read any of the tables."""
@@ -116,11 +123,7 @@ def unique(table: str, column: str) -> Check:
 
 def accepted_values(table: str, column: str, values: Sequence[object]) -> Check:
     """Fails on each distinct value outside ``values``, giving its ``occurrences``."""
-
-    def outside(tables: Tables) -> DataFrame:
-        return _occurrences(tables(table).where(~F.col(column).isin(*values)), column)
-
-    return QueryCheck(table, column, "accepted_values", outside)
+    return ValueCheck(table, column, "accepted_values", lambda value: ~value.isin(*values))
 
 
 def relationships(
@@ -149,6 +152,20 @@ def offending_rows(rows: DataFrame, checks: Mapping[object, RowCheck], label: st
     return offending.where(F.col(label).isNotNull())
 
 
+def _tally_together(rows: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
+    """The ``failures`` of each numbered ``_check`` on one table, from a single scan."""
+    values = [
+        F.when(F.col("_check") == number, F.col(check.column).cast("string"))
+        for number, check in checks.items()
+        if isinstance(check, ValueCheck)
+    ]
+    offending = offending_rows(rows, checks, "_check")
+    if not values:
+        return offending.selectExpr("_check", "1L failures")
+    counted = offending.groupBy("_check", F.coalesce(*values).alias("_value")).count()
+    return counted.selectExpr("_check", "if(_value IS NULL, count, 1) failures")
+
+
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Report ``table_name``, ``column_name``, ``check_name``, ``failures`` and ``passed``.
 
@@ -162,9 +179,7 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
             row_checks[check.table][number] = check
         else:
             tallies.append(check.tally(tables).selectExpr(f"{number} _check", "failures"))
-    for table, numbered in row_checks.items():
-        offending = offending_rows(tables(table), numbered, "_check")
-        tallies.append(offending.selectExpr("_check", "1L failures"))
+    tallies += [_tally_together(tables(table), numbered) for table, numbered in row_checks.items()]
 
     labels = summary_table(
         spark,
