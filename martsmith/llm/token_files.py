@@ -16,6 +16,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.arrays import bounds_of
+from martsmith.llm.arrays import bounds_of, changes
 from martsmith.llm.elias_fano import EliasFano
 from martsmith.llm.texts import as_list
 from martsmith.llm.tokenizing import ID, Encoder, encodable
@@ -32,6 +33,7 @@ from martsmith.llm.tokenizing import ID, Encoder, encodable
 _MAGIC = b"TOKENEF1"
 _HEADER = "<8sIIqQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_TOKENS_AT_ONCE = 1 << 18
 
 
 class Header(NamedTuple):
@@ -184,16 +186,20 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"]):
             file = TokenFile(memoryview(content.as_buffer()))
-            count = file.header.n_docs
-            bounds = file.bounds.take(np.arange(count + 1)).view(np.int64)
-            buffers = [None, pa.py_buffer(bounds * ID.itemsize), pa.py_buffer(file.ids.astype(ID))]
-            ids = pa.Array.from_buffers(pa.large_binary(), count, buffers)
-            yield pa.record_batch(
-                {
-                    "doc_id": file.doc_ids(),
-                    "n_tokens": np.diff(bounds),
-                    "ids": ids.cast(pa.binary()),
-                    "file": pa.repeat(name, count),
-                    "offset": bounds[:-1],
-                }
-            )
+            doc_ids = file.doc_ids()
+            bounds = file.bounds.take(np.arange(len(doc_ids) + 1)).view(np.int64)
+            cuts = [*np.flatnonzero(changes(bounds[:-1] // _TOKENS_AT_ONCE)), len(doc_ids)]
+            for first, end in pairwise(cuts):
+                own = bounds[first : end + 1]
+                ids = file.ids[own[0] : own[-1]].astype(ID)
+                offsets = ((own - own[0]) * ID.itemsize).astype(np.int32)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+                yield pa.record_batch(
+                    {
+                        "doc_id": doc_ids[first:end],
+                        "n_tokens": np.diff(own),
+                        "ids": pa.Array.from_buffers(pa.binary(), end - first, buffers),
+                        "file": pa.repeat(name, end - first),
+                        "offset": own[:-1],
+                    }
+                )

@@ -20,8 +20,8 @@ from martsmith.llm.texts import as_list, portions, utf8
 # In a binary column, ids are little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-_PORTION_BYTES = 2 << 20
-_REMEMBERED_PIECES = 500_000
+_PORTION_BYTES = 1 << 20
+_REMEMBERED_PIECES = 350_000
 _PIECES_PER_CALL = 256
 
 
@@ -64,6 +64,9 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's own word cache outlives the tokenizer, and would pile up task after task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property
