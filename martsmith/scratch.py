@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -58,6 +59,8 @@ class Workspace:
 
     def release_shuffles(self) -> None:
         """Have Spark drop the shuffle files of finished jobs now, not at its half-hourly sweep."""
+        # Py4J takes up to a second to let go of the objects that keep such a job alive.
+        time.sleep(1.2)
         self._spark._jvm.System.gc()
 
 
