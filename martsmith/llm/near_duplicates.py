@@ -119,9 +119,7 @@ class NearDuplicates:
     ) -> DataFrame:
         def extended(links: DataFrame, pairs: DataFrame) -> DataFrame:
             found = self._verified(pairs, distinct).drop("similarity")
-            links = space.written(links.union(found))
-            space.release_shuffles()
-            return components(links)
+            return components(space.written(links.union(found)))
 
         labels = extended(members, _first_partners(postings))
         pivots = self.pivots
