@@ -118,7 +118,7 @@ class RepeatRemover:
             return _Block(table).without(runs["start"].to_numpy(), ends, whole_characters)
 
         schema = StructType([*from_arrow_schema(_CUT), rows.schema["row"]])
-        return blocks.grouped().cogroup(repeated.groupBy("block")).applyInArrow(cut, schema)
+        return blocks.grouped().cogroup(blocks.grouped(repeated)).applyInArrow(cut, schema)
 
     def _anchors(self, table: pa.Table) -> np.ndarray:
         return _Block(table).segments(self.length)[0]

@@ -66,8 +66,8 @@ def map_with_tally(
         return function(block, Tally(replies, buckets))
 
     requests = blocks.grouped().applyInArrow(ask, message)
-    replies = requests.groupBy("bucket").applyInArrow(_answer, message)
-    answered = blocks.grouped().cogroup(replies.groupBy("block"))
+    replies = blocks.grouped(requests, "bucket").applyInArrow(_answer, message)
+    answered = blocks.grouped().cogroup(blocks.grouped(replies))
     return answered.applyInArrow(apply, from_arrow_schema(schema))
 
 

@@ -42,6 +42,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_in_turn(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Shuffle ``count`` equal groups, numbered from 0, to the tasks in turn.
+
+    Hashing so few groups would give some tasks several times their share, and others none.
+    """
+    return rows.repartitionById(min(count, shuffle_partitions(rows)), number)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents dealt by hash into ``count`` blocks, each small enough for a task's memory.
@@ -60,8 +68,8 @@ class Blocks:
         total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
         count = max(1, math.ceil(total / size), min(tasks, total // _SMALL_BLOCK_BYTES))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(docs.withColumn("block", block).repartition("block"), count)
+        return cls(docs.withColumn("block", block), count)
 
-    def grouped(self) -> GroupedData:
-        """One group per block."""
-        return self.rows.groupBy("block")
+    def grouped(self, rows: DataFrame | None = None, by: str = "block") -> GroupedData:
+        """One group per block, of the documents or of other ``rows`` that are numbered alike."""
+        return dealt_in_turn(self.rows if rows is None else rows, by, self.count).groupBy(by)
