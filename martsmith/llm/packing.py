@@ -46,9 +46,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    shared = encoder.shared(docs.sparkSession)
 
     def pack(block: pa.Table) -> pa.Table:
-        return _pack_block(block, encoder, capacity)
+        return _pack_block(block, shared.value, capacity)
 
     rows = docs.select(F.col("doc_id").cast("long"), encodable("text").alias("text"))
     return Blocks.of(rows, block_bytes).grouped().applyInArrow(pack, from_arrow_schema(_PIECES))

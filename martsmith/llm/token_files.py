@@ -99,10 +99,11 @@ class TokenStore:
         an empty one, rows that share an id are all stored in the order of their texts, and rows
         without an id are left out. The manifest comes last, so a store that has one is complete.
         """
+        shared = encoder.shared(self.spark)
 
         def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = TaskContext.get().partitionId()
-            for number, documents in enumerate(_filled(batches, encoder, file_tokens)):
+            for number, documents in enumerate(_filled(batches, shared.value, file_tokens)):
                 yield pa.record_batch({"content": [TokenFile.build(part, number, *documents)]})
 
         ordered = (

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,9 +23,10 @@ from martsmith.llm.texts import as_list, portions, utf8
 # In a binary column, ids are little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-_PORTION_BYTES = 1 << 20
-_REMEMBERED_PIECES = 350_000
+_PORTION_BYTES = 3 << 20
+_REMEMBERED_BYTES = 40 << 20
 _PIECES_PER_CALL = 256
+_KNOWN = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.uint32())})
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -36,18 +40,22 @@ def encodable(text: Column | str) -> Column:
 
 
 class Encoder:
-    """Encodes whole texts, adding no special tokens but ``end_id``. It travels with the tasks.
+    """Encodes whole texts, adding no special tokens but ``end_id``.
 
     A byte-level BPE never merges across the end of a word. For such a vocabulary, texts are cut at
-    word ends and a task encodes each distinct piece only once, which gives the same ids several
-    times faster. Any other vocabulary encodes text by text.
+    word ends and a piece that has been met before is not encoded again, which gives the same ids
+    several times faster. Any other vocabulary encodes text by text.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
         self.end_id = end_id
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_pieces = _keeps_words_apart(json.loads(self._definition))
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN.empty_table()
+
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """This encoder for tasks. A worker loads it once, and keeps what it learns between them."""
+        return spark.sparkContext.broadcast(_WithCode(self))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text, followed by the end id."""
@@ -83,28 +91,32 @@ class Encoder:
     def _encode_pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = b"".join(texts), bounds_of(texts)
         cuts = _word_ends(np.frombuffer(data, np.uint8), text_bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-
-        distinct = as_list(pieces.dictionary)
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known = {piece: self._known[piece] for piece in distinct if piece in self._known}
-        self._learn([piece for piece in distinct if piece not in self._known])
-
-        packed = [self._known[piece] for piece in distinct]
-        values = np.frombuffer(b"".join(packed), ID)
-        ids = pa.LargeListArray.from_arrays(bounds_of(packed) // ID.itemsize, values)
-        ids = ids.take(pieces.indices)
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._look_up(pieces.dictionary).take(pieces.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        calls = [pieces[i : i + _PIECES_PER_CALL] for i in range(0, len(pieces), _PIECES_PER_CALL)]
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece. Once too many are known, all but these are forgotten."""
+        wanted_as = pc.index_in(self._known["piece"], distinct)
+        old = wanted_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        old_ids, new_pieces = self._known["ids"].filter(wanted_as.is_valid()), distinct.take(new)
+        new_ids = self._encode_each(new_pieces)
+        ids = pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.append(old, new)))
+
+        self._known = pa.concat_tables([self._known, pa.table([new_pieces, new_ids], _KNOWN.names)])
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = pa.table([distinct, ids], _KNOWN.names)
+        return ids
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        texts = as_list(pieces)
+        calls = [texts[i : i + _PIECES_PER_CALL] for i in range(0, len(texts), _PIECES_PER_CALL)]
         ids, _ = self._ids(calls, is_pretokenized=True)
-        token_ends = np.cumsum(self._token_bytes[ids])
-        bounds = np.searchsorted(token_ends, bounds_of(map(str.encode, pieces)), "right")
-        packed, cuts = ids.tobytes(), (bounds * ID.itemsize).tolist()
-        self._known.update(zip(pieces, (packed[start:end] for start, end in zip(cuts, cuts[1:]))))
+        piece_ends = np.cumsum(pc.binary_length(pieces).to_numpy())
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right")
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
 
     def _ids(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all inputs, and where those of each input start."""
@@ -116,6 +128,16 @@ class Encoder:
         return np.concatenate([np.empty(0, ID), *parts]), bounds_of(parts)
 
 
+class _WithCode:
+    """Unpickles as ``value``. A broadcast would otherwise leave the code of its class behind."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether cutting a text at its :func:`_word_ends` leaves this vocabulary's ids as they are."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]

@@ -38,6 +38,14 @@ def test_encoding_by_pieces_gives_the_tokenizers_ids(texts):
     assert [ids.tolist() for ids in encoded] == [ids_of(text) for text in texts]
 
 
+def test_forgetting_pieces_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("martsmith.llm.tokenizing._PORTION_BYTES", 500)
+    monkeypatch.setattr("martsmith.llm.tokenizing._REMEMBERED_BYTES", 4000)
+    texts = [prose(n % 20, 30, "abc") for n in range(60)]
+    encoded = LOCAL_ENCODER.encode(pa.array([text.encode() for text in texts]))
+    assert [ids.tolist() for ids in encoded] == [ids_of(text) for text in texts]
+
+
 def test_another_kind_of_vocabulary_encodes_whole_texts():
     path, text = vocabulary_file("word_bpe_49k.json"), "It's  MIXED case, 12."
     (ids,) = Encoder(path, end_id=7).encode(pa.array([text.encode()]))
