@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm.bisecting import with_bucket
+from martsmith.llm.texts import dealt_in_turn
 
 _NEGLIGIBLE = 1e-17
 
@@ -59,11 +60,13 @@ def shuffle_into_shards(
 
     def deal(ordered: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("partition").orderBy("order")) - 1
-        ranked = ordered.withColumn("rank", rank).join(F.broadcast(cuts), "partition")
+        ranked = dealt_in_turn(ordered, "partition", partitions).withColumn("rank", rank)
+        ranked = ranked.join(F.broadcast(cuts), "partition")
         dealt = with_bucket(ranked, "shard", F.col("rank"), F.col("cuts"), shards)
+        within_shard = F.pmod(_hash(seed, "slice", "partition", "rank"), F.lit(slices)).cast("int")
         return dealt.drop("cuts").withColumns(
             {
-                "slice": F.pmod(_hash(seed, "slice", "partition", "rank"), F.lit(slices)),
+                "slice": F.col("shard") * slices + within_shard,
                 "order": _hash(seed, "second", "partition", "rank"),
             }
         )
@@ -71,13 +74,13 @@ def shuffle_into_shards(
     # Where a rank goes does not depend on the row that has it, so the keys suffice to size slices.
     filled = deal(keyed.select("partition", F.lit(0).alias("order"))).groupBy("shard", "slice")
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
-    first_slots = filled.count().select("shard", "slice", before.alias("first_slot"))
+    first_slots = filled.count().select("slice", before.alias("first_slot"))
 
-    in_slice = Window.partitionBy("shard", "slice").orderBy("order", "partition", "rank")
-    placed = deal(keyed).withColumn("place", F.row_number().over(in_slice) - 1)
+    place = F.row_number().over(Window.partitionBy("slice").orderBy("order", "partition", "rank"))
+    placed = dealt_in_turn(deal(keyed), "slice", shards * slices).withColumn("place", place - 1)
     slot = F.col("first_slot") + F.col("place")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
-    located = placed.join(F.broadcast(first_slots), ["shard", "slice"])
+    located = placed.join(F.broadcast(first_slots), "slice")
     return located.select(row.alias("row")).select("row.*")
 
 
