@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 COLLECTION_TIMES = (datetime(2026, 1, 11), datetime(2026, 1, 21))
 
 _PROGRESS = ("order_status", "placed_date_key", "shipped_date_key", "days_to_ship")
+_LIFECYCLE = ("order_id", *_PROGRESS[:2], "paid_date_key", *_PROGRESS[2:], *EVENT_ORDER)
 
 
 def load_changed_orders(
@@ -176,34 +177,40 @@ def fact_order_lifecycle(
 ) -> DataFrame:
     """Accumulating snapshot: one row per order, updated as it is placed, paid and shipped.
 
-    Every run weighs headers, events and payments against the stored rows in one shuffle, and
-    writes the orders that differ. Payments count whether or not the order has a newer event.
+    Every run takes in headers, events and payments. A payment counts even without a newer event.
     """
     shop = Shop(spark, source_dir, warehouse_dir)
     table = shop.table("marts", "fact_order_lifecycle", Layout.by_key("order_id"))
-    columns = ["order_id", *_PROGRESS[:2], "paid_date_key", *_PROGRESS[2:], *EVENT_ORDER]
+    headers = shop.orders().select("*", _no_event())
+    if not table.exists():
+        table.replace(_milestones(headers, shop.payments()).select(*_LIFECYCLE))
 
     events = models.stg_order_events(shop.source("order_feed"))
-    reported = shop.orders().unionByName(events, allowMissingColumns=True)
-    days = {"placed_date_key": date_key("order_date"), "shipped_date_key": date_key("ship_date")}
-    news = reported.withColumns(days).select("order_id", _progress(is_news=True))
-    paid = shop.payments().select("order_id", date_key("paid_at").alias("paid_date_key"))
-    known = news.unionByName(paid, allowMissingColumns=True)
-    folded = [F.max("progress").alias("progress"), F.min("paid_date_key").alias("paid_date_key")]
-
-    if table.exists():
-        row = F.struct(F.struct(*columns).alias("row"), FILE).alias("stored")
-        stored = table.locate().select("order_id", _progress(is_news=False), row)
-        orders = known.unionByName(stored, allowMissingColumns=True).groupBy("order_id")
-        current = orders.agg(*folded, F.max("stored").alias("stored")).select("*", "progress.*")
-        changed = current.where(~F.struct(*columns).eqNullSafe(F.col("stored.row")))
-        with cached(changed.select(*columns, f"stored.{FILE}")) as changes:
-            write_changes(table, changes, "order_id")
-    else:
-        table.replace(known.groupBy("order_id").agg(*folded).select("*", "progress.*")[columns])
+    states = headers.unionByName(events, allowMissingColumns=True)
+    as_stored = F.struct(*_LIFECYCLE).alias("as_stored")
+    stored = table.locate().select("order_id", _progress(is_news=False), as_stored, FILE)
+    current = _milestones(states, shop.payments(), stored)
+    changed = current.where(~F.struct(*_LIFECYCLE).eqNullSafe(F.col("as_stored")))
+    with cached(changed.select(*_LIFECYCLE, FILE)) as changes:
+        write_changes(table, changes, "order_id")
     return table.read().drop(*EVENT_ORDER)
 
 
+def _milestones(states: DataFrame, payments: DataFrame, *stored: DataFrame) -> DataFrame:
+    """Fold all that is known of each order into one row, in a single shuffle."""
+    days = {"placed_date_key": date_key("order_date"), "shipped_date_key": date_key("ship_date")}
+    known = states.withColumns(days).select("order_id", _progress(is_news=True))
+    for rows in (payments.select("order_id", "paid_at"), *stored):
+        known = known.unionByName(rows, allowMissingColumns=True)
+    greatest = [F.max(name).alias(name) for name in known.drop("order_id", "paid_at").columns]
+    return (
+        known.groupBy("order_id")
+        .agg(date_key(F.min("paid_at")).alias("paid_date_key"), *greatest)
+        .where(F.isnotnull("progress"))
+        .select("*", "progress.*")
+    )
+
+
 def _progress(is_news: bool) -> Column:
     """An order's state as a struct whose greatest is the current one. News beats the stored row."""
     return F.struct(*_recency(), F.lit(is_news).alias("is_news"), *_PROGRESS).alias("progress")

@@ -74,6 +74,13 @@ def test_merging_order_progress_again_writes_nothing(spark, shop):
     assert sorted(first.inputFiles()) == sorted(second.inputFiles())
 
 
+def test_a_payment_for_an_unknown_order_adds_no_order(spark, tmp_path):
+    tables = made_up_shop.clean_tables()
+    tables["payments"].append((2, 404, *tables["payments"][0][2:]))
+    orders = incremental.fact_order_lifecycle(spark, made_up_shop.write(tmp_path, tables))
+    assert bag(orders.select("order_id", "paid_date_key")) == bag([(1, 20230101), (2, None)])
+
+
 def test_the_layout_keeps_an_order_in_one_file_and_a_file_in_one_month(shop, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": 32})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
