@@ -30,6 +30,7 @@ from martsmith.llm.signatures import SignatureScheme
 from martsmith.llm.tally import Tally, map_with_tally
 from martsmith.llm.texts import BLOCK_BYTES, Blocks, as_list, shuffle_partitions, utf8
 from martsmith.operators.joins import lookup
+from martsmith.operators.merge import BROADCAST_KEYS
 from martsmith.scratch import Workspace, written
 
 _TOKEN = np.dtype("<u8")
@@ -93,8 +94,13 @@ class NearDuplicates:
             return written(grouped.toDF("doc_id", "n_shingles", "component_id"), "components")
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that have the smallest id of their group, columns as they are."""
+        """The rows of ``docs`` that have the smallest id of their group, columns as they are.
+
+        Up to a million counted ids to drop are broadcast. Beyond that, ``docs`` are shuffled.
+        """
         later = self.group(docs).where("doc_id != component_id").select(F.col("doc_id").alias("id"))
+        if later.count() <= BROADCAST_KEYS:
+            later = F.broadcast(later)
         return docs.join(later, docs["doc_id"] == later["id"], "left_anti")
 
     @property

@@ -86,7 +86,9 @@ def test_families_and_their_pairs_expand_to_every_link():
     assert between.items() <= expected.items()
 
 
-def test_the_first_of_each_group_stays_with_its_columns():
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_the_first_of_each_group_stays_with_its_columns(monkeypatch, broadcast_keys):
+    monkeypatch.setattr("martsmith.llm.near_duplicates.BROADCAST_KEYS", broadcast_keys)
     text = prose(1, 50)
     rows = docs([(5, text), (3, text), (3, text), (None, text), (7, None), (8, None)])
     kept = NearDuplicates().keep_first(rows)
