@@ -2,50 +2,64 @@
 
 A text has nearly as many hashes as words, and most of them occur once. A Spark row for each would
 shuffle several times the corpus. Instead every block sends its hashes to the counting buckets as
-packed arrays of four bytes a hash, and hears back only about those that occur more than once. With
-a million blocks, the arrays are down to one hash each and the cost levels off at that of rows.
+packed arrays, and hears back only about those that occur more than once.
 
-A block sends each hash once, with its count, so a hash found in every document costs one entry per
-block. Hashes that agree in their bucket and their lower half are counted together: a count can be
-too high, about once in a thousand, but is never too low and is the same for everyone who asks.
+If each of millions of blocks wrote to every bucket, the arrays would be down to one hash each. So a
+sender addresses a bounded number of receivers, and further buckets are reached through relays, as
+in a butterfly network. One hop serves a quarter of a terabyte, and two serve petabytes.
+
+Blocks and relays send each hash once, with its count, so a hash found in every document costs a
+receiver one entry per sender. Hashes that agree in their bucket and their lower half are counted
+together: a count can be too high, about once in a thousand, but is never too low and is the same
+for everyone who asks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from martsmith.llm.arrays import bounds_of, changes
-from martsmith.llm.texts import Blocks, as_list
+from martsmith.llm.texts import Blocks, as_list, dealt_in_turn
 
 HIGHEST_COUNT = 65_535
+FAN_OUT = 1 << 15
 
+# A reply keeps the sender and the receiver of the request that it answers.
 _MESSAGE = pa.schema(
-    {"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
+    {"sender": pa.int32(), "receiver": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
 )
-_KEY, _COUNT = np.dtype("<u4"), np.dtype("<u2")
+_COUNT = np.dtype("<u2")
+
+
+class _Totals:
+    """The counts of some ascending keys. Any other key occurs once."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._keys = np.append(keys, ~np.uint64(0))
+        self._counts = np.append(counts, 1)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[found] == keys, self._counts[found], 1)
 
 
+@dataclass(frozen=True)
 class Tally:
     """The corpus-wide counts of one block's hashes."""
 
-    def __init__(self, replies: pa.Table, buckets: int) -> None:
-        replies = replies.sort_by("bucket")
-        keys, counts, bounds = _unpack(replies)
-        bucket = np.repeat(replies["bucket"].to_numpy(), np.diff(bounds)).astype(np.uint64)
-        self._keys = np.append(bucket << 32 | keys, ~np.uint64(0))
-        self._counts = np.append(counts, 1)
-        self._buckets = buckets
+    totals: _Totals
+    buckets: int
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """How often each hash occurs. ``HIGHEST_COUNT`` stands for that many or more."""
-        keys = _keys(hashes, self._buckets)
-        found = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[found] == keys, self._counts[found], 1)
+        return self.totals.of(_keys(hashes, self.buckets))
 
 
 def map_with_tally(
@@ -53,66 +67,151 @@ def map_with_tally(
     hashes_of: Callable[[pa.Table], np.ndarray],
     function: Callable[[pa.Table, Tally], pa.Table],
     schema: pa.Schema,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """Count ``hashes_of`` all blocks, then apply ``function`` to each block and its counts."""
-    buckets, message = blocks.count, from_arrow_schema(_MESSAGE)
+    """Count ``hashes_of`` all blocks, then apply ``function`` to each block and its counts.
+
+    No block or relay sends to more than ``fan_out`` receivers.
+    """
+    hop = _Hop.first(blocks.count, fan_out)
+    buckets = hop.radix * hop.place
 
     def ask(block: pa.Table) -> pa.Table:
         keys, counts = np.unique(_keys(hashes_of(block), buckets), return_counts=True)
-        starts = np.flatnonzero(changes(keys >> 32))
-        return _messages(block["block"][0].as_py(), keys[starts] >> 32, starts, keys, counts)
+        return hop.ask(block["block"][0].as_py(), keys, counts)
 
     def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return function(block, Tally(replies, buckets))
+        return function(block, Tally(hop.totals(replies), buckets))
 
-    requests = blocks.grouped().applyInArrow(ask, message)
-    replies = blocks.grouped(requests, "bucket").applyInArrow(_answer, message)
-    answered = blocks.grouped().cogroup(blocks.grouped(replies))
+    requests = blocks.grouped().applyInArrow(ask, from_arrow_schema(_MESSAGE))
+    answered = blocks.grouped().cogroup(blocks.grouped(_replies(requests, hop, buckets), "sender"))
     return answered.applyInArrow(apply, from_arrow_schema(schema))
 
 
 def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket in the upper half, and the hash's own lower half."""
-    return ((hashes >> 32) % np.uint64(buckets)) << 32 | hashes.astype(_KEY)
+    return ((hashes >> 32) % np.uint64(buckets)) << 32 | hashes.astype(np.uint32)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one bucket's counts, and send each block those of its keys that occur again."""
-    keys, counts, bounds = _unpack(requests)
-    entries = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint32)
-    entries.sort()
-    order, starts = entries.astype(np.uint32), np.flatnonzero(changes(entries >> 32))
-    sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
+def _replies(requests: DataFrame, hop: _Hop, buckets: int) -> DataFrame:
+    """Answer the requests of one hop: a bucket by counting, and a relay by asking in its turn."""
 
-    shared = np.flatnonzero(totals > 1)
-    block = np.repeat(requests["block"].to_numpy(), np.diff(bounds))[shared]
-    starts, bucket = np.flatnonzero(changes(block)), requests["bucket"][0].as_py()
-    return _messages(block[starts], bucket, starts, keys[shared], totals[shared])
+    def grouped(messages: DataFrame, by: str) -> GroupedData:
+        return dealt_in_turn(messages, by, buckets).groupBy(by)
 
+    def count(asked: pa.Table) -> pa.Table:
+        return hop.reply(asked, _sums_by_key)
 
-def _messages(
-    block: np.ndarray | int,
-    bucket: np.ndarray | int,
-    starts: np.ndarray,
-    keys: np.ndarray,
-    counts: np.ndarray,
-) -> pa.Table:
-    """One message for each stretch of ``keys`` and ``counts`` that begins at one of ``starts``."""
-    bounds = np.append(starts, len(keys)).astype(np.int32)
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, counts, _ = hop.unpack(asked)
+        keys, same = np.unique(keys, return_inverse=True)
+        return hop.next.ask(asked["receiver"][0].as_py(), keys, np.bincount(same, counts))
 
-    def packed(values: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        return hop.reply(asked, lambda keys, _: hop.next.totals(replies).of(keys))
 
-    addresses = [np.full(len(starts), part, np.int32) for part in (block, bucket)]
-    counts = np.minimum(counts, HIGHEST_COUNT).astype(_COUNT)
-    return pa.table([*addresses, packed(keys.astype(_KEY)), packed(counts)], schema=_MESSAGE)
+    received, message = grouped(requests, "receiver"), from_arrow_schema(_MESSAGE)
+    if hop.is_last:
+        return received.applyInArrow(count, message)
+    replies = _replies(received.applyInArrow(pass_on, message), hop.next, buckets)
+    return received.cogroup(grouped(replies, "sender")).applyInArrow(pass_back, message)
 
 
-def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys and counts of all messages, and where each message starts among them."""
-    packed = as_list(messages["keys"])
-    counts = np.frombuffer(b"".join(as_list(messages["counts"])), _COUNT)
-    return np.frombuffer(b"".join(packed), _KEY), counts, bounds_of(packed) // _KEY.itemsize
+def _sums_by_key(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of the counts of all entries with its 32-bit key."""
+    entries = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint32)
+    entries.sort()
+    order, starts = entries.astype(np.uint32), np.flatnonzero(changes(entries >> 32))
+    sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    totals = np.empty(len(keys), np.int64)
+    totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
+    return totals
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """A step towards the buckets, which sets one digit of the sender's number to the bucket's.
+
+    Numbers are in base ``radix``, and that digit is worth ``place``. A key sheds the digit as it is
+    sent, so on the last hop it takes only four bytes.
+    """
+
+    radix: int
+    place: int
+
+    @classmethod
+    def first(cls, blocks: int, fan_out: int) -> _Hop:
+        """The start of the shortest route to at least as many buckets as there are ``blocks``."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = 1
+        while fan_out**hops < blocks:
+            hops += 1
+        radix = min(fan_out, math.ceil(blocks ** (1 / hops)))
+        return cls(radix, radix ** (hops - 1))
+
+    @property
+    def is_last(self) -> bool:
+        return self.place == 1
+
+    @property
+    def next(self) -> _Hop:
+        return _Hop(self.radix, self.place // self.radix)
+
+    def ask(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The requests that carry a sender's distinct, ascending ``keys``."""
+        digit, rest = np.divmod(keys, np.uint64(self.place << 32))
+        starts = np.flatnonzero(changes(digit))
+        receivers = sender + (digit[starts].astype(np.int64) - self._digit(sender)) * self.place
+        return self._messages(sender, receivers, starts, rest, counts)
+
+    def reply(
+        self, requests: pa.Table, total: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> pa.Table:
+        """Tell one receiver's senders of their keys whose ``total(keys, counts)`` exceeds one."""
+        keys, counts, lengths = self.unpack(requests)
+        totals = total(keys, counts)
+        shared = np.flatnonzero(totals > 1)
+        sender = np.repeat(requests["sender"].to_numpy(), lengths)[shared]
+        starts, receiver = np.flatnonzero(changes(sender)), requests["receiver"][0].as_py()
+        return self._messages(sender[starts], receiver, starts, keys[shared], totals[shared])
+
+    def totals(self, replies: pa.Table) -> _Totals:
+        """What the replies to one sender say, under the keys that it had before sending them."""
+        replies = replies.sort_by("receiver")
+        rest, counts, lengths = self.unpack(replies)
+        digit = self._digit(replies["receiver"].to_numpy()).astype(np.uint64)
+        return _Totals(np.repeat(digit * np.uint64(self.place << 32), lengths) + rest, counts)
+
+    def unpack(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys and counts of all messages, and how many of them each message holds."""
+        packed = as_list(messages["counts"])
+        keys = np.frombuffer(b"".join(as_list(messages["keys"])), self._key_type)
+        lengths = np.diff(bounds_of(packed)) // _COUNT.itemsize
+        return keys, np.frombuffer(b"".join(packed), _COUNT), lengths
+
+    @property
+    def _key_type(self) -> np.dtype:
+        return np.dtype("<u4" if self.is_last else "<u8")
+
+    def _digit(self, number: np.ndarray | int) -> np.ndarray | int:
+        return number // self.place % self.radix
+
+    def _messages(
+        self,
+        sender: np.ndarray | int,
+        receiver: np.ndarray | int,
+        starts: np.ndarray,
+        keys: np.ndarray,
+        counts: np.ndarray,
+    ) -> pa.Table:
+        """One message for each stretch of ``keys`` and ``counts`` from one of ``starts`` on."""
+        bounds = np.append(starts, len(keys)).astype(np.int32)
+
+        def packed(values: np.ndarray) -> pa.Array:
+            buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+            return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+        addresses = [np.full(len(starts), part, np.int32) for part in (sender, receiver)]
+        keys, counts = keys.astype(self._key_type), np.minimum(counts, HIGHEST_COUNT).astype(_COUNT)
+        return pa.table([*addresses, packed(keys), packed(counts)], schema=_MESSAGE)
