@@ -117,7 +117,7 @@ class RepeatRemover:
             ends = runs["end"].to_numpy() + self.length - 1
             return _Block(table).without(runs["start"].to_numpy(), ends, whole_characters)
 
-        schema = StructType([*from_arrow_schema(_CUT), rows.schema["row"]])
+        schema = StructType([*from_arrow_schema(_CUT), blocks.rows.schema["row"]])
         return blocks.grouped().cogroup(blocks.grouped(repeated)).applyInArrow(cut, schema)
 
     def _anchors(self, table: pa.Table) -> np.ndarray:

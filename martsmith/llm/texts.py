@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from martsmith.scratch import written
+
 BLOCK_BYTES = 8 << 20
 _SMALL_BLOCK_BYTES = 256 << 10
 
@@ -50,13 +52,24 @@ def dealt_in_turn(rows: DataFrame, number: str, count: int) -> DataFrame:
     return rows.repartitionById(min(count, shuffle_partitions(rows)), number)
 
 
+def with_position_hash(rows: DataFrame, name: str, seed: int = 0) -> DataFrame:
+    """Add ``name``, a hash that spreads even rows that are equal in every column.
+
+    It comes from a row's place in its partition, which a repeated task need not find again. So the
+    rows are written with it, and that copy is the price of using this rather than a hash of values.
+    """
+    position = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
+    return written(rows.withColumn(name, position), "scattered")
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents dealt by hash into ``count`` blocks, each small enough for a task's memory.
 
-    Copies of a text and the documents of one source scatter evenly. A block's contents do not
-    depend on how the input was partitioned, so a repeated task sees the same block. All passes over
-    the blocks within one query share a single shuffle.
+    The hash is of the id and the text, so copies of a text and the documents of one source scatter
+    evenly. If the repeats of one row would overfill a block, rows go by their position instead.
+    Either way a repeated task sees the same block. All passes over the blocks within one query
+    share a single shuffle.
     """
 
     rows: DataFrame
@@ -65,10 +78,17 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, size: int = BLOCK_BYTES, tasks: int = 1) -> Blocks:
         """Blocks of about ``size`` bytes of ``text``, or smaller ones to keep ``tasks`` busy."""
-        total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+        content, weight = F.xxhash64("doc_id", "text"), F.octet_length("text") + 64
+        alike = docs.groupBy(content).agg(
+            F.sum(weight).alias("bytes"), (F.sum(weight) - F.max(weight)).alias("repeated")
+        )
+        total, repeated = alike.agg(F.sum("bytes"), F.max("repeated")).fillna(0).first()
         count = max(1, math.ceil(total / size), min(tasks, total // _SMALL_BLOCK_BYTES))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(docs.withColumn("block", block), count)
+        if repeated > size:
+            hashed = with_position_hash(docs, "block")
+        else:
+            hashed = docs.withColumn("block", content)
+        return cls(hashed.withColumn("block", F.pmod("block", F.lit(count)).cast("int")), count)
 
     def grouped(self, rows: DataFrame | None = None, by: str = "block") -> GroupedData:
         """One group per block, of the documents or of other ``rows`` that are numbered alike."""
