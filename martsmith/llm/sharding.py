@@ -18,20 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm.bisecting import with_bucket
-from martsmith.llm.texts import dealt_in_turn
+from martsmith.llm.texts import dealt_in_turn, with_position_hash
 
 _NEGLIGIBLE = 1e-17
 
+# A partition with this many times its even share of the rows holds a hot key.
+_CROWDED = 4
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 0, max_cells: int = 500_000
 ) -> DataFrame:
     """Add ``shard``, from 0, and the ``slot`` in it, gapless from 0, to every row.
 
-    The shards' row counts are at most one apart. The result depends on the rows and the ``seed``,
-    but not on how the input is partitioned. ``key`` spreads the rows over the partitions and so
-    should be close to unique, but null and repeated keys and rows all get slots of their own.
-    Columns that are named ``shard`` or ``slot`` already are replaced.
+    The shards' row counts are at most one apart. Null and repeated keys and rows all get slots of
+    their own. Columns that are named ``shard`` or ``slot`` already are replaced.
+
+    ``key`` spreads the rows over the partitions, and the result depends only on the rows and the
+    ``seed``. If one key is so frequent that it crowds a partition, rows are spread by their place
+    in the input instead, and the result depends on that too.
 
     Only the matrix is held outside the executors, and ``max_cells`` bounds it by limiting the
     number of partitions. A shard is permuted in slices, so no task holds a whole one.
@@ -40,19 +45,8 @@ def shuffle_into_shards(
         raise ValueError(f"shards must be from 1 to {max_cells}")
     partitions = max(1, min(math.isqrt(rows.count()), max_cells // shards))
     slices = math.ceil(partitions / shards)
-    partition = F.pmod(_hash(seed, "partition", key), F.lit(partitions)).cast("int")
-    # Ordering by the whole row keeps rows with one key in the same order when a task is repeated.
-    hashable = [
-        F.to_json(_column(name)) if "map<" in kind else _column(name) for name, kind in rows.dtypes
-    ]
-    keyed = rows.select(
-        partition.alias("partition"),
-        _hash(seed, "first", *hashable).alias("order"),
-        F.struct("*").alias("row"),
-    )
-
-    sizes = dict(keyed.groupBy("partition").count().collect())
-    matrix = communication_matrix([sizes.get(p, 0) for p in range(partitions)], shards, seed)
+    keyed, sizes = even_partitions(rows, key, partitions, seed)
+    matrix = communication_matrix(sizes, shards, seed)
     listed = F.lit(json.dumps([list(accumulate(counts)) for counts in matrix]))
     cuts = rows.sparkSession.range(1).select(
         F.posexplode(F.from_json(listed, "array<array<long>>")).alias("partition", "cuts")
@@ -89,6 +83,29 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def even_partitions(
+    rows: DataFrame, key: str, partitions: int, seed: int
+) -> tuple[DataFrame, list[int]]:
+    """Each ``row`` with its ``partition`` and a random ``order`` in it; and their row counts."""
+
+    def spread(ordered: DataFrame, by: Column) -> tuple[DataFrame, list[int]]:
+        partition = F.pmod(_hash(seed, "partition", by), F.lit(partitions)).cast("int")
+        keyed = ordered.withColumn("partition", partition)
+        sizes = dict(keyed.groupBy("partition").count().collect())
+        return keyed, [sizes.get(number, 0) for number in range(partitions)]
+
+    # Ordering by the whole row keeps rows with one key in the same order when a task is repeated.
+    hashable = [
+        F.to_json(_column(name)) if "map<" in kind else _column(name) for name, kind in rows.dtypes
+    ]
+    order = _hash(seed, "first", *hashable)
+    ordered = rows.select(order.alias("order"), F.struct("*").alias("row"))
+    keyed, sizes = spread(ordered, F.col("row")[key])
+    if max(sizes) * partitions <= _CROWDED * sum(sizes):
+        return keyed, sizes
+    return spread(with_position_hash(ordered, "order", seed), F.col("order"))
+
+
 def communication_matrix(sizes: Sequence[int], shards: int, seed: int) -> list[list[int]]:
     """How many rows each partition sends to each shard, as a uniform shuffle would have it."""
     generator = random.Random(seed)

@@ -9,6 +9,7 @@ import pytest
 
 from martsmith.llm.sharding import (
     communication_matrix,
+    even_partitions,
     hypergeometric,
     shuffle_into_shards,
     write_shards,
@@ -65,3 +66,22 @@ def test_shards_are_written_as_folders_and_no_rows_give_none(spark, tmp_path):
     second = spark.read.parquet(str(tmp_path / "shards" / "shard=1"))
     assert bag(second) == bag(sharded.where("shard = 1").drop("shard"))
     assert shuffle_into_shards(docs([]), 3).collect() == []
+
+
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_a_row_that_is_a_third_of_all_is_spread_over_partitions_and_shards(spark, hot_id):
+    rows = spark.range(3000).selectExpr(f"if(id % 3 = 0, {hot_id}, id + 10) AS doc_id")
+    _, sizes = even_partitions(rows, "doc_id", 30, seed=0)
+    assert sum(sizes) == 3000 and max(sizes) < 150
+
+    placed = shuffle_into_shards(rows, 4).collect()
+    assert bag(row[:1] for row in placed) == bag(rows)
+    assert bag(row[1:] for row in placed) == bag((n % 4, n // 4) for n in range(3000))
+    hot = Counter(row.shard for row in placed if row.doc_id in (None, 7))
+    assert all(200 < hot[shard] < 300 for shard in range(4))
+
+
+def test_sizing_the_partitions_reads_only_the_key(spark, data_dir):
+    rows = spark.read.parquet(str(data_dir / "sf0.001/documents.parquet"))
+    keyed, _ = even_partitions(rows, "doc_id", 5, seed=0)
+    assert "ReadSchema: struct<doc_id:bigint>" in plan_of(keyed.select("partition"))
