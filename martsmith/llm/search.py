@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.arrays import changes
 from martsmith.llm.sorted_access import top_rows
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -59,8 +58,13 @@ def top_inner_products(
 
 
 def _tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each usable row in its ``own`` block, once for every block of the ``other`` side."""
-    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull)).select(
+    """Each id's vector in its ``own`` block, once for every block of the ``other`` side.
+
+    Rows that share an id are reduced to one first, so a hot id cannot overfill its block.
+    """
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+    distinct = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return distinct.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("vector").cast("array<long>").alias("vector"),
         F.pmod(F.hash("vec_id"), F.lit(own_blocks)).alias(own),
@@ -81,10 +85,9 @@ def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors padded to ``width``."""
+    """The ids in ascending order, and their vectors padded to ``width``."""
     ids, lengths = rows["vec_id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
     matrix = np.zeros((len(ids), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    order = np.lexsort([*matrix.T[::-1], ids])
-    order = order[changes(ids[order])]
+    order = np.argsort(ids)
     return ids[order], matrix[order]

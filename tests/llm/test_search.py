@@ -67,3 +67,9 @@ def test_odd_vectors_and_none():
     assert bag(top_inner_products(rows, rows, 5)) == bag(expected)
     assert top_inner_products(rows, vectors([]), 5).collect() == []
     assert top_inner_products(vectors([]), rows, 5).collect() == []
+
+
+def test_the_lowest_vector_stands_for_a_hot_id():
+    rows = vectors([(1, [1.0]), (2, [2.0]), *((3, [float(n)]) for n in range(-5, 300))])
+    found = top_inner_products(rows, rows, 5, queries_per_block=200, rows_per_block=200)
+    assert bag(found) == bag(by_all_pairs({1: [256], 2: [512], 3: [-1280]}, 5))
