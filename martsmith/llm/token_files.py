@@ -29,12 +29,16 @@ from martsmith.llm.arrays import bounds_of, changes
 from martsmith.llm.elias_fano import EliasFano
 from martsmith.llm.texts import as_list
 from martsmith.llm.tokenizing import ID, Encoder, encodable
+from martsmith.scratch import Workspace
 
 _MAGIC = b"TOKENEF1"
 _HEADER = "<8sIIqQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _TOKENS_AT_ONCE = 1 << 18
 
+# So much of a text goes into the bounds between tasks, which lets them divide a hot id's rows.
+_BOUND_BYTES = 64
+
 
 class Header(NamedTuple):
     """What follows a file's eight magic bytes. Files are in the order of ``part``, ``number``."""
@@ -109,7 +113,7 @@ class TokenStore:
         ordered = (
             docs.where(F.col("doc_id").isNotNull())
             .select(F.col("doc_id").cast("long"), encodable("text").alias("text"))
-            .repartitionByRange("doc_id")
+            .repartitionByRange("doc_id", F.substring("text", 1, _BOUND_BYTES))
             .sortWithinPartitions("doc_id", "text")
         )
         # The text sink copies a value's bytes as they are. Going through it gets any file system
@@ -117,7 +121,9 @@ class TokenStore:
         contents = ordered.mapInArrow(to_files, "content binary")
         writer = contents.select(F.col("content").cast("string")).write
         writer.option("maxRecordsPerFile", 1).text(f"{self.path}/files", compression="none")
-        self._list_files().write.parquet(f"{self.path}/manifest")
+        with Workspace(self.spark, "token-headers") as space:
+            headers = space.written(self._file_headers())
+            _with_first_token(headers).write.parquet(f"{self.path}/manifest")
         return self
 
     def manifest(self) -> DataFrame:
@@ -143,21 +149,20 @@ class TokenStore:
         files = self.spark.read.format("binaryFile").load(f"{self.path}/files").where("length > 0")
         return files.select(F.substring_index("path", "/", -1).alias("name"), "content")
 
-    def _list_files(self) -> DataFrame:
-        """Sum tokens within each writing task's files, and then over the tasks' totals."""
+    def _file_headers(self) -> DataFrame:
         starts = self._files().withColumn("content", F.substring("content", 1, _HEADER_BYTES))
         schema = ", ".join(["name string", *(f"{field} long" for field in Header._fields)])
-        in_part, tokens = Window.partitionBy("part"), F.col("n_tokens")
-        within = F.sum(tokens).over(in_part.orderBy("number")) - tokens
-        parts = (
-            starts.mapInArrow(_headers, schema)
-            .withColumn("first_token", within)
-            .groupBy("part")
-            .agg(F.sum(tokens).alias("n_tokens"), F.collect_list(F.struct("*")).alias("files"))
-        )
-        before = F.sum(tokens).over(Window.orderBy("part")) - tokens
-        files = parts.withColumn("before", before).select("before", F.inline("files"))
-        return files.withColumn("first_token", F.expr("before + first_token")).drop("before")
+        return starts.mapInArrow(_headers, schema)
+
+
+def _with_first_token(headers: DataFrame) -> DataFrame:
+    """Sum tokens within each writing task's files. Only the tasks' totals are put in one order."""
+    tokens = F.col("n_tokens")
+    parts = headers.groupBy("part").agg(F.sum(tokens).alias("n_tokens"))
+    before = F.sum(tokens).over(Window.orderBy("part")) - tokens
+    within = F.sum(tokens).over(Window.partitionBy("part").orderBy("number")) - tokens
+    located = headers.join(parts.select("part", before.alias("before")), "part")
+    return located.select(*headers.columns, (F.col("before") + within).alias("first_token"))
 
 
 def _filled(

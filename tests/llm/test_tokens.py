@@ -101,6 +101,16 @@ def test_stored_documents_come_back_in_order(spark, tmp_path, settings):
         assert mapped.document(1).tolist() == expected[1]
 
 
+def test_the_texts_of_a_hot_id_are_divided_among_tasks_in_order(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = sorted(prose(n, 30, "abc") for n in range(80))
+    store = TokenStore(spark, str(tmp_path / "store"))
+    store.write(docs([(5, text) for text in reversed(texts)]), Encoder(VOCABULARY, 2))
+    assert store.manifest().select("part").distinct().count() > 4
+    rows = store.with_start(store.read()).orderBy("start").collect()
+    assert [unpacked(row.ids) for row in rows] == [ids_of(text) for text in texts]
+
+
 def test_an_empty_store(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path / "store")).write(docs([]), Encoder(VOCABULARY, 2))
     assert store.with_start(store.read()).collect() == []
