@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm.arrays import changes
+from martsmith.llm.model_files import load_fields, save_fields
 from martsmith.llm.texts import portions, utf8
 from martsmith.operators.joins import lookup
 from martsmith.scratch import written
@@ -140,6 +141,16 @@ class LanguageModel:
         coefficients = np.linalg.pinv(system, 1e-12, hermitian=True) @ (kernel.T @ indicators)
         return cls(languages, basis.gram_weights(coefficients), longest_gram)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was saved at ``path``."""
+        stored = load_fields(spark, cls, path)
+        return cls(stored["languages"].tolist(), stored["weights"], int(stored["longest_gram"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, for corpora that have no languages to learn from."""
+        save_fields(spark, self, path)
+
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest ``lang`` and its regressor's ``score``, held to 0 to 1.
 

@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm.boosting import Boosting, Forest
+from martsmith.llm.model_files import load_fields, save_fields
 from martsmith.llm.texts import portions, utf8
 
 THRESHOLD = 0.3
@@ -130,6 +131,16 @@ class QualityClassifier:
         samples = values.reshape(-1, len(Statistics._fields))
         return cls(boosting.fit(samples, sample["label"].to_numpy()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The classifier that was saved at ``path``."""
+        stored = load_fields(spark, Forest, path)
+        return cls(Forest(float(stored.pop("prior")), **stored))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new folder, to judge later corpora by the same standard."""
+        save_fields(spark, self.forest, path)
+
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is good, without a shuffle. Null scores as empty does."""
 

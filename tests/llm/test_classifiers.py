@@ -99,3 +99,18 @@ def test_without_examples_every_language_is_undetermined():
     model = LanguageModel.fit(frame(EXAMPLES, []))
     found = docs(enumerate(ODD_TEXTS)).select(model.predict()).collect()
     assert {tuple(best) for (best,) in found} == {("und", 0.0)}
+
+
+def test_saved_models_judge_as_the_fitted_ones_do(spark, tmp_path):
+    rows = frame(EXAMPLES, [(n, graded(n), "abc"[n % 3]) for n in range(30)])
+    labels = frame(LABELS, [(n, int(n % 3 > 0)) for n in range(30)])
+    quality, language = QualityClassifier.fit(rows, labels), LanguageModel.fit(rows)
+    quality.save(spark, f"{tmp_path}/quality")
+    language.save(spark, f"{tmp_path}/language")
+
+    score = QualityClassifier.load(spark, f"{tmp_path}/quality").score()
+    best = LanguageModel.load(spark, f"{tmp_path}/language").predict()
+    expected = rows.select(quality.score(), language.predict())
+    assert rows.select(score, best).collect() == expected.collect()
+    with pytest.raises(ValueError, match="does not hold"):
+        LanguageModel.load(spark, f"{tmp_path}/quality")
