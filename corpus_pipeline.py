@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``. ``CORPUS`` is a folder that holds
-``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``.
+``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. With ``--work-dir``, a run that
+was stopped goes on after its last finished stage.
 
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of ``docs``.
 Null texts count as empty, and no documents give no rows. What becomes of null and repeated ids is
@@ -19,7 +20,8 @@ from martsmith.llm.decontamination import Benchmark
 from martsmith.llm.near_duplicates import NearDuplicates
 from martsmith.llm.queries import packed, quality_classifier, read_table
 from martsmith.llm.repeats import RepeatRemover
-from martsmith.scratch import written
+from martsmith.llm.stages import Versioned
+from martsmith.scratch import fresh_folder
 from martsmith.session import create_session
 
 
@@ -60,17 +62,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each result is written for the next to read."""
-    rows = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the corpus's documents. Each result is written for the next to read.
+
+    Results go to ``work_dir``, or to a new scratch folder. Stages that an earlier run finished
+    there are skipped, unless a file of the corpus has changed since.
+    """
+    work_dir = work_dir or fresh_folder(spark, "pipeline")
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    result = Versioned.of(read_table(spark, sf_dir, "documents"), inputs)
     for name, stage in STAGES:
-        rows = written(stage(spark, rows, sf_dir), name)
-    return rows
+        result = result.then(f"{work_dir}/{name}", stage, sf_dir)
+    return result.rows
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("corpus")
     parser.add_argument("output")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from it")
     arguments = parser.parse_args()
-    run(create_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
+    pieces = run(create_session("corpus-pipeline"), arguments.corpus, arguments.work_dir)
+    pieces.write.parquet(arguments.output)
