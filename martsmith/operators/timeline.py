@@ -44,10 +44,9 @@ class Timeline:
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
         """Count the rows of each key, and slice the keys that are too large for one task."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot_hashes = _hot_key_hashes(rows, key, tasks)
-        if not hot_hashes:
+        is_hot = _needs_slicing(rows, key, tasks)
+        if is_hot is None:
             return cls(key, tuple(order), rows)
-        is_hot = F.xxhash64(key).isin(hot_hashes)
         slices = rows.where(is_hot).repartitionByRange(_SLICES_PER_TASK * tasks, key, *order)
         # Range bounds come from a sample. Writing the slices fixes them for every later reader.
         sliced = written(slices.withColumn(_SLICE, F.spark_partition_id()), "hot-keys")
@@ -114,12 +113,14 @@ class Timeline:
         return replace(self, ordinary=ordinary, sliced=sliced)
 
 
-def _hot_key_hashes(rows: DataFrame, key: str, tasks: int) -> list[int]:
-    """Hashes of the oversized keys. A key below the top ``tasks`` fits an average task."""
+def _needs_slicing(rows: DataFrame, key: str, most_listed: int) -> Column | None:
+    """True on the rows of every oversized key, or on all rows if such keys are too many to list."""
     most_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     sizes = rows.groupBy(F.xxhash64(key).alias("hash")).count()
-    largest = sizes.where(F.col("count") > most_rows).orderBy(F.desc("count")).limit(tasks)
-    return [row["hash"] for row in largest.collect()]
+    hashes = [row["hash"] for row in sizes.where(F.col("count") > most_rows).take(most_listed + 1)]
+    if not hashes:
+        return None
+    return F.xxhash64(key).isin(hashes) if len(hashes) <= most_listed else F.lit(True)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

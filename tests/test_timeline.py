@@ -55,3 +55,10 @@ def test_a_hot_key_is_spread_over_many_slices_even_if_its_times_are_equal(settin
     timeline = timeline_of(skewed_records())
     assert timeline.ordinary.where("k = 1").isEmpty()
     assert max(bag(timeline.sliced.select("_slice")).values()) < 30
+
+
+def test_no_hot_key_stays_whole_when_they_outnumber_the_tasks(settings):
+    settings({HOT_KEY_ROWS: 30})
+    timeline = timeline_of([(i % 10, 0, i, None) for i in range(1000)])
+    assert timeline.ordinary.isEmpty()
+    assert max(bag(timeline.sliced.select("k", "_slice")).values()) < 50
