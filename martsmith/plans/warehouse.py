@@ -30,7 +30,10 @@ _CONCURRENT_MODELS = 8
 
 @dataclass(frozen=True)
 class Model:
-    """A view or a fully refreshed table: ``define`` applied to its ``source`` and ``inputs``."""
+    """A view or a fully refreshed table: ``define`` applied to its ``source`` and ``inputs``.
+
+    It is built only if its ``inputs``, and the models that it is ``gated_by``, pass their checks.
+    """
 
     name: str
     layer: str
@@ -38,6 +41,7 @@ class Model:
     source: str | None = None
     inputs: tuple[str, ...] = ()
     layout: Layout | None = None
+    gated_by: tuple[str, ...] = ()
 
     @property
     def is_view(self) -> bool:
@@ -73,9 +77,10 @@ class CustomerHistoryModel(Model):
 
 
 def _fact_orders(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, *dimensions: DataFrame
+    items: DataFrame, orders: DataFrame, customers: DataFrame, *others: DataFrame
 ) -> DataFrame:
-    return models.fact_orders(items, orders, models.customer_keys(customers), *dimensions)
+    """Payments join last. Taking them from the enriched orders would shuffle by order twice."""
+    return models.fact_orders(items, orders, models.customer_keys(customers), *others)
 
 
 # The models in stages. Those of one stage need only earlier stages, and are built side by side.
@@ -116,12 +121,14 @@ STAGES: tuple[tuple[Model, ...], ...] = (
             _fact_orders,
             inputs=(
                 "stg_order_items",
-                "int_orders_enriched",
+                "stg_orders",
                 "dim_customers",
                 "dim_products",
                 "dim_employees",
+                "stg_payments",
             ),
             layout=models.FACT_LAYOUT,
+            gated_by=("int_orders_enriched",),
         ),
     ),
 )
@@ -212,7 +219,7 @@ class Warehouse:
             ready = [
                 model.name
                 for model in stage
-                if all(outcomes[name].status == "passed" for name in model.inputs)
+                if all(outcomes[name].status == "passed" for name in model.inputs + model.gated_by)
             ]
             failures = self._build_side_by_side(ready, checks)
             for model in stage:

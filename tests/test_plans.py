@@ -6,6 +6,7 @@ import pytest
 
 from martsmith.jobs import JOBS
 from martsmith.plans.shop import Shop
+from martsmith.plans.warehouse import Warehouse
 from tests.support import plan_of
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
@@ -53,6 +54,15 @@ def test_the_fact_shuffles_orders_lines_and_payments_by_order_once_each(spark, s
     assert len(re.findall(r"hashpartitioning\(\S*order_id", plan)) == 3
 
 
+def test_so_does_the_fact_of_a_stored_build(spark, small_shop, tmp_path):
+    warehouse = Warehouse(Shop(spark, small_shop, str(tmp_path)), replay_extracts=False)
+    for name in warehouse.models:
+        if name != "fact_orders":
+            warehouse.materialize(name)
+    plan = plan_of(warehouse.models["fact_orders"].compute(warehouse))
+    assert len(re.findall(r"hashpartitioning\(\S*order_id", plan)) == 3
+
+
 def test_a_filter_on_the_order_reaches_the_scans_of_headers_and_lines(spark, small_shop):
     plan = plan_of(Shop(spark, small_shop).fact_orders().where("order_id = 42"))
     filtered = re.findall(r"/(\w+)\.parquet\].*EqualTo\(order_id,42\)", plan)
