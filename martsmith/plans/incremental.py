@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +14,24 @@ from pyspark.sql import functions as F
 from martsmith.functions.dates import date_key, instant
 from martsmith.operators.effective import known_before
 from martsmith.operators.joins import lookup, needed_by
-from martsmith.operators.merge import HighWaterMark, MergeResult, upsert, write_changes
+from martsmith.operators.merge import HighWaterMark, MergeResult, merge, upsert, write_changes
 from martsmith.operators.rows import fill_nulls, latest
 from martsmith.plans import models
 from martsmith.plans.models import EVENT_ORDER, FACT_COLUMNS, MERGED_FACT_LAYOUT
 from martsmith.plans.rekeying import REKEYED, catch_up_with_history, keyed_to
 from martsmith.plans.shop import RUN_TIME, Shop
 from martsmith.scratch import cached
-from martsmith.sources.table import FILE, Layout, Table
+from martsmith.sources.table import FILE, Layout, Notes, Table
 
 log = logging.getLogger(__name__)
 
 # The times at which the order feed is collected. A last batch takes all that arrives after them.
 COLLECTION_TIMES = (datetime(2026, 1, 11), datetime(2026, 1, 21))
 
+# A payment may reach the source this long after the time that it bears.
+PAYMENT_DELAY = timedelta(days=7)
+_PAYMENTS_READ_AT = "payments_read_at"
+
 _PROGRESS = ("order_status", "placed_date_key", "shipped_date_key", "days_to_ship")
 _LIFECYCLE = ("order_id", *_PROGRESS[:2], "paid_date_key", *_PROGRESS[2:], *EVENT_ORDER)
 
@@ -58,10 +62,11 @@ class RunResult:
 
 
 class ChangedOrderLoader:
-    """Keeps an order fact up with the source's orders and the warehouse's customer history.
+    """Keeps an order fact up with the source's orders and payments, and with customer history.
 
-    An order counts as changed when its ``updated_at`` advances. Edits of lines, payments or costs
-    that leave that time alone reach the fact only with the order's next change.
+    An order counts as changed when its ``updated_at`` advances. A new payment leaves that time
+    alone, and is found by its own. Edits of lines, costs or old payments reach the fact only with
+    the order's next change.
     """
 
     def __init__(self, shop: Shop) -> None:
@@ -70,23 +75,39 @@ class ChangedOrderLoader:
         self._mark = HighWaterMark(self.table, "updated_at")
 
     def run(self, number: int = 0) -> RunResult:
-        """Merge, then re-key. Each step notes its progress, so a rerun does only what is left."""
+        """Merge orders and payments, then re-key. Each step notes its progress for a rerun."""
         notes = {"load_run": number or self.table.notes().get("load_run", 0) + 1}
         added = {"load_run": F.lit(notes["load_run"]), REKEYED: F.lit(False)}
         shop, carry = self.shop, ["customer_id", "updated_at"]
         versions = shop.customer_versions()
+        payments_read = {_PAYMENTS_READ_AT: shop.run_time.isoformat()}
         if self.table.exists():
             orders = self._mark.past(shop.orders())
             with cached(lookup(shop.order_items(), orders, "order_id", "left_semi")) as items:
                 facts = shop.facts_of(items, orders, carry).withColumns(added)
                 merged = self._mark.merge(facts, "order_item_id", notes)
+            self._merge_payments(payments_read)
             result = RunResult(merged, catch_up_with_history(self.table, versions).count())
         else:
             facts = shop.fact_orders(carry).withColumns(added)
-            result = RunResult(self._mark.load(facts, {**notes, **keyed_to(versions)}), 0)
+            result = RunResult(self._mark.load(facts, notes | payments_read | keyed_to(versions)), 0)
         log.info("%s, run %d: %s", self.table.path, notes["load_run"], result)
         return result
 
+    def _merge_payments(self, notes: Notes) -> None:
+        """Sum the payments of orders paid since the last run, and correct lines that differ."""
+        recent = self.shop.payments()
+        if last_read := self.table.notes().get(_PAYMENTS_READ_AT):
+            since = datetime.fromisoformat(last_read) - PAYMENT_DELAY
+            recent = recent.where(F.col("paid_at") >= instant(since))
+        totals = models.order_payments(self.shop.payments_of(recent))
+        paid = totals.select("order_id", F.col("amount_paid").alias("paid_now"))
+
+        def corrected(lines: DataFrame, _paid: DataFrame) -> DataFrame:
+            return lines.drop("amount_paid").withColumnRenamed("paid_now", "amount_paid")
+
+        merge(self.table, paid, "order_id", corrected, notes, F.expr("amount_paid != paid_now"))
+
 
 def incremental_fact(
     spark: SparkSession,

@@ -151,3 +151,19 @@ def test_a_load_merges_only_changed_orders_and_rekeys_only_changed_customers(
     stored = files(second.table)
     assert len(quiet_months) == 2 and quiet_months < stored
     assert (second.run(), files(second.table)) == (RunResult(MergeResult(), 0), stored)
+
+
+def test_a_payment_reaches_the_lines_of_an_order_that_did_not_change(spark, tmp_path_factory):
+    tables, warehouse = made_up_shop.clean_tables(), str(tmp_path_factory.mktemp("warehouse"))
+
+    def load(run_time):
+        source_dir = made_up_shop.write(tmp_path_factory.mktemp("source"), tables)
+        loader = ChangedOrderLoader(Shop(spark, source_dir, warehouse, run_time=run_time))
+        loader.run()
+        return loader
+
+    other_month = files(load(RUN_TIME).table, 202508)
+    tables["payments"].append((90, 1, "bank_transfer", Decimal("4.00"), datetime(2025, 12, 30)))
+    second = load(FEBRUARY)
+    assert bag(second.table.read().select(*FACT_COLUMNS)) == bag(second.shop.fact_orders())
+    assert other_month and other_month < files(second.table)
