@@ -2,8 +2,11 @@
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting"
 (2003). Of the k-grams in each window of words, the one with the smallest hash is a fingerprint.
-Equal windows choose the same k-gram, so no shared window is missed. A fingerprint carries the words
-around it, and where a document's and an item's agree, the match is extended over those words.
+Equal windows choose the same k-gram, so no shared window is missed. A fingerprint that both a
+document and an item have is a hit, and is extended to either side over the windows that chose it.
+
+A stock phrase can be a fingerprint of thousands of items and of millions of documents. So a hit is
+extended once and looked up among the items' extensions, rather than compared with item after item.
 
 The benchmark may be of any size. All that is broadcast by force is a bit filter of fixed size,
 which keeps nearly all of the corpus's fingerprints out of the join.
@@ -32,15 +35,14 @@ _FILTER_BITS = 1 << 26
 # Lowers A to Z, and blanks every ASCII character that is neither a letter nor a digit.
 _TO_WORDS = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
-_WORDS = pa.list_(pa.binary())
+# A k-gram's hash, with the words of all windows that chose it and the position of the first word.
 _FINGERPRINT = pa.struct(
     {
         "bit": pa.int32(),
         "window": pa.int32(),
+        "gram": pa.int64(),
         "position": pa.int32(),
-        "gram": _WORDS,
-        "before": _WORDS,
-        "after": _WORDS,
+        "context": pa.list_(pa.binary()),
     }
 )
 _SCANNED = pa.struct({"n_words": pa.int64(), "fingerprints": pa.list_(_FINGERPRINT)})
@@ -73,7 +75,7 @@ class Benchmark:
             return pa.array(found, _SCANNED)
 
         scanned = F.arrow_udf(scan, from_arrow_type(_SCANNED))(utf8("text"))
-        fingerprints = items.select("item_id", F.inline(scanned["fingerprints"])).drop("position")
+        fingerprints = items.select("item_id", F.inline(scanned["fingerprints"]))
         return cls(written(fingerprints.distinct(), "benchmark"), gram)
 
     def find_in(self, docs: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ class Benchmark:
         Every row is judged by its own text, whether or not its id is null or repeated.
         """
         scanned = self._scan(docs)
-        found = lookup(scanned.drop("fingerprints"), self._hits(scanned), "digest")
+        found = lookup(scanned.drop("fingerprints"), self._overlap(scanned), "digest")
         return found.select(
             "doc_id",
             "n_words",
@@ -124,21 +126,19 @@ class Benchmark:
         words[masks["word"].to_numpy()] = masks["mask"].to_numpy()
         return words.view(np.uint8)
 
-    def _matches(self, scanned: DataFrame) -> DataFrame:
-        """Join on fingerprints, extend both ways, and keep the matches that fill a window."""
+    def _matches(self, scanned: DataFrame, *item_columns: str) -> DataFrame:
+        """Join on fingerprints, extend the hits, and keep the windows that an item has too.
+
+        A window comes once for each value of the ``item_columns``, and without any just once.
+        """
+        key = ["window", "gram"]
         found = scanned.select("digest", F.inline("fingerprints")).drop("bit").distinct()
-        known = self.fingerprints.drop("bit").withColumnsRenamed(
-            {"before": "item_before", "after": "item_after"}
-        )
-        start = F.col("position") - _agreeing("before", "item_before")
-        end = F.col("position") + F.size("gram") + _agreeing("after", "item_after")
-        return (
-            lookup(found, known, ["window", "gram"], "inner")
-            .where(end - start >= F.col("window"))
-            .select("digest", "item_id", F.sequence(start, end - 1).alias("words"))
-        )
+        hits = lookup(found, self.fingerprints.select(*key).distinct(), key, "left_semi")
+        known = _extended(self.fingerprints, *item_columns).drop("start").distinct()
+        return lookup(_extended(hits, "digest"), known, "passage", "inner")
 
-    def _hits(self, scanned: DataFrame) -> DataFrame:
+    def _overlap(self, scanned: DataFrame) -> DataFrame:
+        covered = F.sequence("start", F.col("start") + F.size("passage") - 1)
         words = F.col("words")
         starts = F.filter(words, lambda word, i: ~F.get(words, i - 1).eqNullSafe(word - 1))
         lasts = F.filter(words, lambda word, i: ~F.get(words, i + 1).eqNullSafe(word + 1))
@@ -146,10 +146,10 @@ class Benchmark:
             starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end"))
         )
         return (
-            self._matches(scanned)
+            self._matches(scanned, "item_id")
             .groupBy("digest")
             .agg(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(words)))).alias("words"),
+                F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("words"),
                 F.sort_array(F.collect_set("item_id")).alias("items"),
             )
             .withColumns({"n_hit": F.size(words).cast("long"), "spans": spans})
@@ -174,31 +174,28 @@ class _Portion:
             k = min(gram, window)
             grams = gram_hashes(hashes, k)
             chosen = window_minima(grams, window - k + 1)
-            chosen = chosen[owner[: len(chosen)] == owner[window - 1 :]]
-            chosen = chosen[changes(chosen)]
-            bits = ((grams[chosen] + window) % _FILTER_BITS).astype(np.int64)
+            starts = np.flatnonzero(owner[: len(chosen)] == owner[window - 1 :])
+            opens = changes(chosen[starts])
+            firsts, lasts = starts[opens], starts[np.roll(opens, -1)]
+            least = grams[chosen[firsts]].view(np.int64)
+            bits = (least + window) % _FILTER_BITS
             passed = slice(None) if wanted is None else (wanted[bits >> 3] >> (bits & 7) & 1) == 1
-            for at, bit in zip(chosen[passed].tolist(), bits[passed].tolist()):
-                context = self._context(owner[at], at, k, window - k)
-                texts[owner[at]]["fingerprints"].append({"bit": bit, "window": window, **context})
+            runs = np.stack([owner[firsts], bits, least, firsts, lasts], axis=1)[passed]
+            for text, bit, hashed, first, last in runs.tolist():
+                position, context = first - self.bounds[text], self.words[first : last + window]
+                texts[text]["fingerprints"].append((bit, window, hashed, position, context))
         return texts
 
-    def _context(self, text: int, at: int, k: int, reach: int) -> dict:
-        """The k-gram ``at`` a word, with ``reach`` words on either side, the nearest first."""
-        first, end = self.bounds[text : text + 2].tolist()
-        return {
-            "position": at - first,
-            "gram": self.words[at : at + k],
-            "before": self.words[max(first, at - reach) : at][::-1],
-            "after": self.words[at + k : min(end, at + k + reach)],
-        }
-
 
 def _digest() -> Column:
     return F.unhex(F.sha2(utf8("text"), 256))
 
 
-def _agreeing(words: str, others: str) -> Column:
-    """How many words two lists have in common from their starts."""
-    same = F.zip_with(words, others, lambda word, other: word.eqNullSafe(other))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended(fingerprints: DataFrame, *columns: str) -> DataFrame:
+    """The ``start`` and the words, as ``passage``, of each window that chose a fingerprint."""
+    shift = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("window")))
+    return fingerprints.withColumn("shift", shift).select(
+        *columns,
+        (F.col("position") + F.col("shift")).alias("start"),
+        F.slice("context", F.col("shift") + 1, F.col("window")).alias("passage"),
+    )

@@ -100,8 +100,9 @@ class TokenStore:
         """Encode ``docs`` into a new store, in ascending order of ``doc_id``.
 
         A file is closed by the document that takes it to ``file_tokens``. A null text is stored as
-        an empty one, rows that share an id are all stored in the order of their texts, and rows
-        without an id are left out. The manifest comes last, so a store that has one is complete.
+        an empty one, and rows without an id are left out. Rows that share an id are all stored, in
+        the order of their texts' first 64 bytes and then of their hashes. The manifest comes last,
+        so a store that has one is complete.
         """
         shared = encoder.shared(self.spark)
 
@@ -110,15 +111,9 @@ class TokenStore:
             for number, documents in enumerate(_filled(batches, shared.value, file_tokens)):
                 yield pa.record_batch({"content": [TokenFile.build(part, number, *documents)]})
 
-        ordered = (
-            docs.where(F.col("doc_id").isNotNull())
-            .select(F.col("doc_id").cast("long"), encodable("text").alias("text"))
-            .repartitionByRange("doc_id", F.substring("text", 1, _BOUND_BYTES))
-            .sortWithinPartitions("doc_id", "text")
-        )
         # The text sink copies a value's bytes as they are. Going through it gets any file system
         # that Spark can reach, and a commit protocol that discards the files of failed tasks.
-        contents = ordered.mapInArrow(to_files, "content binary")
+        contents = _in_order(docs).mapInArrow(to_files, "content binary")
         writer = contents.select(F.col("content").cast("string")).write
         writer.option("maxRecordsPerFile", 1).text(f"{self.path}/files", compression="none")
         with Workspace(self.spark, "token-headers") as space:
@@ -155,6 +150,19 @@ class TokenStore:
         return starts.mapInArrow(_headers, schema)
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Ids and texts, sorted across tasks. Their input partitions divide the copies of a hot row."""
+    order = ["doc_id", F.substring("text", 1, _BOUND_BYTES), F.xxhash64("text")]
+    return (
+        docs.where(F.col("doc_id").isNotNull())
+        .select(F.col("doc_id").cast("long"), encodable("text").alias("text"))
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
+        .drop("origin")
+    )
+
+
 def _with_first_token(headers: DataFrame) -> DataFrame:
     """Sum tokens within each writing task's files. Only the tasks' totals are put in one order."""
     tokens = F.col("n_tokens")

@@ -25,7 +25,9 @@ from martsmith.llm.texts import as_list, shuffle_partitions
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SAMPLES_PER_RANGE = 32
-_CUT_BYTES = 256
+
+# The input partition is part of a page's identity, so the copies of a hot row never all meet.
+_PAGE = ("id", "host", "path", "origin")
 
 
 def host_of(url: Column | str) -> Column:
@@ -53,8 +55,8 @@ def judge_urls(
     or with characters that its part of a URL cannot hold, is ignored.
     """
     rules = _intervals(rules)
-    depths = sorted(row.depth for row in rules.select("depth").distinct().collect()) or [1]
-    probes = _probes(pages, key, depths)
+    depths, longest = rules.agg(F.collect_set("depth"), F.max(F.length("key"))).first()
+    probes = _probes(pages, key, sorted(depths) or [1], longest or 0)
     cuts = [b64encode(cut).decode() for cut in _range_cuts(probes)]
     listed = F.from_json(F.lit(json.dumps(cuts)), "array<binary>")
 
@@ -73,7 +75,7 @@ def judge_urls(
     )
     judged = (
         merged.mapInArrow(_sweep, merged.drop("key", "range").schema)
-        .groupBy("id", "host", "path")
+        .groupBy(*_PAGE)
         .agg(F.max("rule").alias("rule"), F.count_if("leading").cast("int").alias("copies"))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies")))
     )
@@ -94,8 +96,8 @@ def _labels() -> Column:
     return F.reverse(F.split("host", r"\."))
 
 
-def _key(labels: Column, *tail: Column) -> Column:
-    return F.concat(F.array_join(labels, "."), F.lit("#"), "path", *tail).cast("binary")
+def _key(labels: Column) -> Column:
+    return F.concat(F.array_join(labels, "."), F.lit("#"), "path").cast("binary")
 
 
 def _intervals(rules: DataFrame) -> DataFrame:
@@ -112,27 +114,29 @@ def _intervals(rules: DataFrame) -> DataFrame:
     )
 
 
-def _probes(pages: DataFrame, key: str, depths: list[int]) -> DataFrame:
-    """The keys of each page. A hashed tail lets ranges divide even a single hot URL."""
+def _probes(pages: DataFrame, key: str, depths: list[int], longest: int) -> DataFrame:
+    """The keys of each page.
+
+    Bytes beyond the ``longest`` key of a rule cannot move a key into or out of an interval. A hash
+    takes their place, which lets ranges divide even a single hot URL, however long it is.
+    """
     depth, leading = F.col("depth"), F.col("depth") == depths[0]
-    probe = _key(F.slice(_labels(), 1, depth), F.lit("?"), F.hex(F.hash("id")))
+    deciding = F.substring(_key(F.slice(_labels(), 1, depth)), 1, longest)
+    probe = F.concat(deciding, F.lit(b"?"), F.hex(F.hash(*_PAGE)).cast("binary"))
     return (
-        pages.select(key, host_of("url"), path_of("url"))
-        .toDF("id", "host", "path")
+        pages.select(key, host_of("url"), path_of("url"), F.spark_partition_id())
+        .toDF(*_PAGE)
         .withColumn("depth", F.explode(F.lit(depths)))
         .where(leading | (depth <= F.size(_labels())))
-        .select(probe.alias("key"), "id", "host", "path", leading.alias("leading"))
+        .select(probe.alias("key"), *_PAGE, leading.alias("leading"))
     )
 
 
 def _range_cuts(probes: DataFrame) -> list[bytes]:
     """Keys that cut the probes into even ranges. They decide where work is done, not its result."""
-    sample = (
-        probes.orderBy(F.xxhash64("key"))
-        .limit(shuffle_partitions(probes) * _SAMPLES_PER_RANGE)
-        .select(F.substring("key", 1, _CUT_BYTES))
-    )
-    keys = sorted(bytes(key) for (key,) in sample.collect())
+    size = shuffle_partitions(probes) * _SAMPLES_PER_RANGE
+    sample = probes.select("key", F.rand(0).alias("draw")).orderBy("draw").limit(size)
+    keys = sorted(bytes(row.key) for row in sample.collect())
     return sorted(set(keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
 
 

@@ -57,6 +57,21 @@ def test_texts_of_two_words_in_which_hashes_tie_everywhere(window, gram):
     assert_equals_search(made[8:], list(enumerate(made[:8])), window, gram)
 
 
+def test_a_stock_phrase_in_many_items_and_documents():
+    phrase = "which of the following statements is not true"
+    items = [(n, f"{prose(n, 4)} {phrase} {prose(-n, 4)}") for n in range(1, 41)]
+    texts = [f"{prose(100 + n, 4)} {phrase} {prose(200 + n, 4)}" for n in range(40)]
+    assert_equals_search([*texts, items[7][1], f"{phrase} {prose(-9, 4)}"], items)
+
+
+def test_a_passage_of_many_items_matches_once_unless_the_items_are_asked_for():
+    passage = prose("template", 10)
+    benchmark = Benchmark.of(frame(ITEMS, [(n, f"{passage} {prose(n, 5)}") for n in range(50)]))
+    scanned = benchmark._scan(docs([(n, f"page{n} {passage}") for n in range(30)]))
+    assert benchmark._matches(scanned).count() == 30
+    assert benchmark._matches(scanned, "item_id").count() == 30 * 50
+
+
 def test_contaminated_rows_go_whatever_their_ids():
     rows = docs([(1, "a leak"), (1, "clean"), (None, "leak"), (None, "fine"), (2, None), (2, None)])
     kept = Benchmark.of(frame(ITEMS, [(1, "leak")])).drop_contaminated(rows)

@@ -111,6 +111,19 @@ def test_the_texts_of_a_hot_id_are_divided_among_tasks_in_order(spark, tmp_path,
     assert [unpacked(row.ids) for row in rows] == [ids_of(text) for text in texts]
 
 
+@pytest.mark.parametrize("ending", ["''", "id"])
+def test_a_hot_id_is_divided_even_if_its_texts_are_equal_or_start_alike(
+    spark, tmp_path, settings, ending
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = f"concat(repeat('same ', 20), {ending}) AS text"
+    rows = spark.range(80, numPartitions=8).selectExpr("5L AS doc_id", text)
+    store = TokenStore(spark, str(tmp_path / "store")).write(rows, Encoder(VOCABULARY, 2))
+    assert store.manifest().select("part").distinct().count() > 4
+    stored = [unpacked(row.ids) for row in store.read().collect()]
+    assert sorted(stored) == sorted(ids_of(row.text) for row in rows.collect())
+
+
 def test_an_empty_store(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path / "store")).write(docs([]), Encoder(VOCABULARY, 2))
     assert store.with_start(store.read()).collect() == []

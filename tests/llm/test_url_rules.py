@@ -2,9 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from martsmith.llm.queries import URL_RULES
 from martsmith.llm.url_rules import judge_urls
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 RULES = "host string, path string, verdict string"
 
@@ -56,6 +58,21 @@ def test_many_nested_rules_over_many_ranges_with_a_hot_url():
     assert bag(judged(pages, rules)) == bag(expected)
 
 
+def test_the_copies_of_one_long_row_do_not_meet_in_one_task(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    path = "/es/" + "x" * 1000
+    row = F.lit(None).cast("long").alias("page_id"), F.lit(f"x://example.org{path}").alias("url")
+    found = judge_urls(spark.range(1600, numPartitions=16).select(*row), frame(RULES, URL_RULES))
+    assert bag(found) == {(None, "example.org", path, "example.org/es/", "block"): 1600}
+    assert max(bag(found.select(F.spark_partition_id())).values()) < 800
+
+
+def test_only_ids_and_urls_are_read(spark, data_dir):
+    pages = spark.read.parquet(str(data_dir / "sf0.001" / "pages.parquet"))
+    plan = plan_of(judge_urls(pages, frame(RULES, URL_RULES)))
+    assert "ReadSchema: struct<page_id:bigint,url:string>" in plan
+
+
 def test_odd_rules_no_rules_and_no_pages():
     odd = [("NET", None, "block"), (None, "/", "block"), ("org", "/", None), ("org", "/?", "block")]
     pages, unruled = [(1, "http://a.net"), (2, "http://a.org/")], (2, "a.org", "/", None, "allow")
