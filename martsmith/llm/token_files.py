@@ -71,8 +71,7 @@ class TokenFile:
     @staticmethod
     def build(part: int, number: int, doc_ids: Sequence[int], docs: Sequence[np.ndarray]) -> bytes:
         """The content of a file for documents in ascending order of their ids."""
-        ids = np.concatenate(docs)
-        ids = ids.astype("<u2") if ids.max() < 1 << 16 else ids
+        ids = _narrowed(np.concatenate(docs))
         header = Header(part, number, doc_ids[0], len(docs), len(ids), ids.itemsize)
         distances = np.array([doc_id - doc_ids[0] for doc_id in doc_ids], np.uint64)
         tables = (EliasFano.encode(values).to_bytes() for values in (bounds_of(docs), distances))
@@ -173,6 +172,10 @@ def _with_first_token(headers: DataFrame) -> DataFrame:
     return located.select(*headers.columns, (F.col("before") + within).alias("first_token"))
 
 
+def _narrowed(ids: np.ndarray) -> np.ndarray:
+    return ids.astype("<u2", copy=False) if ids.max() < 1 << 16 else ids
+
+
 def _filled(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, file_tokens: int
 ) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -181,7 +184,7 @@ def _filled(
     for batch in batches:
         for doc_id, ids in zip(as_list(batch["doc_id"]), encoder.encode(batch["text"])):
             doc_ids.append(doc_id)
-            documents.append(ids)
+            documents.append(_narrowed(ids))
             tokens += len(ids)
             if tokens >= file_tokens:
                 yield doc_ids, documents

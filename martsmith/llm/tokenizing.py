@@ -59,11 +59,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text, followed by the end id."""
-        encode = self._encode_pieces if self._by_pieces else self._encode_whole
-        for portion in portions(texts, _PORTION_BYTES):
-            ids, bounds = encode(portion)
-            ended = np.insert(ids, bounds[1:], self.end_id)
-            yield from np.split(ended, (bounds + np.arange(len(bounds)))[1:-1])
+        for encoded in map(self._encode_portion, portions(texts, _PORTION_BYTES)):
+            # Arrow would hold on to the pages of its freed arrays for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+            yield from encoded
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,6 +84,11 @@ class Encoder:
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         return sizes
 
+    def _encode_portion(self, texts: list[bytes]) -> list[np.ndarray]:
+        ids, bounds = self._encode_pieces(texts) if self._by_pieces else self._encode_whole(texts)
+        ended = np.insert(ids, bounds[1:], self.end_id)
+        return np.split(ended, (bounds + np.arange(len(bounds)))[1:-1])
+
     def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return self._ids([text.decode() for text in texts], is_pretokenized=False)
 
