@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.columns import any_of
 from martsmith.operators.joins import lookup
 from martsmith.operators.rows import summary_table, union_all
+from martsmith.operators.sizing import spread
 
 Tables = Callable[[str], DataFrame]
 
@@ -93,7 +94,8 @@ class ParentCheck(Check):
         return tables(self.table).where(F.isnotnull(self.column))
 
     def _parent_keys(self, tables: Tables) -> DataFrame:
-        return tables(self.parent).select(self.parent_column).toDF(self.column).distinct()
+        keys = tables(self.parent).select(self.parent_column).toDF(self.column)
+        return spread(keys.where(F.isnotnull(self.column)), self.column).distinct()
 
 
 def not_null(table: str, column: str) -> RowCheck:
@@ -116,7 +118,7 @@ def unique(table: str, column: str) -> Check:
 
     def repeated(tables: Tables) -> DataFrame:
         filled = tables(table).where(F.col(column).isNotNull())
-        return _occurrences(filled, column).where("occurrences > 1")
+        return _occurrences(spread(filled, column), column).where("occurrences > 1")
 
     return QueryCheck(table, column, "unique", repeated)
 

@@ -85,3 +85,10 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    """Have a few rows take the steps that large tables take."""
+    monkeypatch.setattr("martsmith.operators.sizing.SMALL_SOURCE_BYTES", -1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
