@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.columns import Names, names
 from martsmith.functions.dates import instant, seconds_between
+from martsmith.operators.sizing import is_small
 
 _EPOCH = datetime(1970, 1, 1)
 
+# The bit filter of ``sift`` has at most this many 64-bit words, however many keys it stands for.
+SIEVE_WORDS = 1 << 19
+# Types in which equal values have equal hashes.
+_HASHED_TYPES = ("int", "bigint", "date", "string", "timestamp_ntz")
+
 
 def lookup(
     rows: DataFrame,
@@ -48,6 +54,36 @@ def needed_by(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return dimension.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def sift(rows: DataFrame, other: DataFrame, on: Names) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those whose key may occur in ``other``, and those whose key does not.
+
+    ``rows`` are not shuffled: they pass a broadcast filter with a bit set for each key's hash. The
+    first part has every match and some chance hits, so an exact join has to follow, but it moves
+    only that part. A row's part depends on its key alone, so a table may be sifted in pieces.
+    """
+    shared = set(rows.dtypes) & set(other.dtypes)
+    hashed = [name for name in names(on) if any((name, kind) in shared for kind in _HASHED_TYPES)]
+    code = F.xxhash64(F.lit(0), *hashed)
+    word = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    hit = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(hit).drop(*sieve.columns), marked.where(~hit).drop(*sieve.columns)
+
+
+def candidates_for(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
+    """The ``rows`` whose key may occur in ``other``. A small table is not worth sifting."""
+    return rows if is_small(rows) else sift(rows, other, on)[0]
+
+
+def matching(
+    rows: DataFrame, other: DataFrame, on: Names, where: Column | None = None
+) -> DataFrame:
+    """The ``rows`` of a large table that have a match in ``other``. Few others are shuffled."""
+    return lookup(candidates_for(rows, other, on), other, on, "left_semi", where)
+
+
 def flag_followed(
     events: DataFrame,
     outcomes: DataFrame,

@@ -1,9 +1,9 @@
 """Changing stored tables by key.
 
 A merge looks up the batch's keys in the table's key column, and rewrites only the folders that hold
-a changed row, so give the table a layout by key. A merge takes effect in one step, and a stopped
-one leaves the earlier table intact. A batch has one row per key, and a table that does not exist
-yet is created from it.
+a changed row, so give the table a layout by key. Their other rows are then copied without a
+shuffle. A merge takes effect in one step, and a stopped one leaves the earlier table intact. A
+batch has one row per key, and a table that does not exist yet is created from it.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.columns import ColumnLike, Names, all_of, any_of, names
 from martsmith.functions.dates import instant
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import lookup, matching, sift
 from martsmith.scratch import cached
-from martsmith.sources.table import FILE, Notes, Table, folder_of
+from martsmith.sources.table import FILE, Notes, Step, Table, folder_of
 
 # Types whose least and greatest value survive a trip through text.
 _RANGED_TYPES = ("int", "bigint", "date", "string", "timestamp_ntz")
@@ -28,7 +28,7 @@ _RANGED_TYPES = ("int", "bigint", "date", "string", "timestamp_ntz")
 STORED = "_stored"
 _MARK = "high_water_mark"
 
-# Up to this many updated keys are broadcast, so that stored rows are shuffled only for writing.
+# Up to this many updated keys are broadcast. Of more, only a bit filter is.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -131,10 +131,14 @@ def write_changes(
     elif inserted or updated or notes:
         stored = table.read_folders(per_folder)
         replaced = changes.where(F.isnotnull(FILE)).select(*key)
+        rows = changes.select(*stored.columns)
         if updated <= BROADCAST_KEYS:
-            replaced = F.broadcast(replaced)
-        unchanged = stored.join(replaced, key, "left_anti")
-        table.rewrite(per_folder, changes.select(*stored.columns).unionByName(unchanged), notes)
+            gone = F.broadcast(replaced)
+            table.rewrite(per_folder, rows, notes, lambda old: old.join(gone, key, "left_anti"))
+        else:
+            candidates, _ = sift(stored, replaced, key)
+            rows = rows.unionByName(candidates.join(replaced, key, "left_anti"))
+            table.rewrite(per_folder, rows, notes, lambda old: sift(old, replaced, key)[1])
     return MergeResult(inserted, updated)
 
 
@@ -194,9 +198,11 @@ class HighWaterMark:
             return rows
         return rows.where(F.col(self.column) > instant(datetime.fromisoformat(mark)))
 
-    def load(self, rows: DataFrame, notes: Notes | None = None) -> MergeResult:
-        """Refresh the table in full."""
-        load = self.table.stage(rows)
+    def load(
+        self, rows: DataFrame, notes: Notes | None = None, widen: Step | None = None
+    ) -> MergeResult:
+        """Refresh the table in full. For ``widen``, see :meth:`Table.stage`."""
+        load = self.table.stage(rows, widen)
         count, mark = self._measure(self.table.read_load(load))
         self.table.publish(load, {**(notes or {}), _MARK: mark})
         return MergeResult(inserted=count)
@@ -222,7 +228,7 @@ def _stored_matches(table: Table, batch: DataFrame, key: list[str]) -> DataFrame
     """The stored rows that have a key of the cached ``batch``, each with its ``FILE``."""
     if not table.exists():
         return batch.where(F.lit(False)).withColumn(FILE, F.lit(None).cast("string"))
-    return lookup(table.locate(_range_of(table, batch, key)), batch.select(*key), key, "left_semi")
+    return matching(table.locate(_range_of(table, batch, key)), batch.select(*key), key)
 
 
 def _range_of(table: Table, batch: DataFrame, key: list[str], fixed: Sequence[str] = ()) -> Column:

@@ -162,8 +162,9 @@ class OrderFactLoader:
     def load_once(self, *extra_columns: Column) -> None:
         """Load the whole fact from the database tables, unless it is stored already."""
         if not self.table.exists():
-            fact = self.shop.fact_orders(carry=["updated_at"])
-            self._report("full load", self._mark.load(fact.select("*", *extra_columns)))
+            fact = self.shop.narrow_fact(self.shop.version_ranges(), carry=["updated_at"])
+            loaded = self._mark.load(fact.select("*", *extra_columns), widen=models.widen_fact)
+            self._report("full load", loaded)
 
     def merge_past_mark(self, events: DataFrame, run: int) -> MergeResult:
         """Merge the events that are newer than everything stored, with ``run`` as ``load_run``."""

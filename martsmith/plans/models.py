@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +69,19 @@ FACT_ORDERS = TableSpec(
     optional=("employee_key", "days_to_ship"),
 )
 FACT_COLUMNS = tuple(FACT_ORDERS.columns)
-FACT_LAYOUT = Layout("order_month", "int(order_date_key div 100)", ("order_item_id",), "rebalance")
+FACT_LAYOUT = Layout(
+    "order_month", "int(order_date_key div 100)", ("order_item_id",), "rebalance", compact=True
+)
 # For a fact that is merged into: each month is divided further, into disjoint ranges of lines.
 MERGED_FACT_LAYOUT = replace(FACT_LAYOUT, spread="range")
 
+# In a narrow fact, each hashed key is still the values that it is made of; null if unknown.
+_KEY_PARTS = {
+    "customer_key": ("_customer", "_customer_from"),
+    "product_key": ("_product",),
+    "employee_key": ("_employee",),
+}
+
 
 def exact_line_amount() -> Column:
     """What an order line costs the customer, to a millionth."""
@@ -233,6 +243,12 @@ def version_keys(versions: DataFrame) -> Versions:
     return customer_keys(versions.select("customer_id", "valid_from", "valid_to", customer_key()))
 
 
+def version_starts(versions: DataFrame) -> Versions:
+    """Like :func:`version_keys`, for a :func:`narrow_fact`: gives when the version began."""
+    starts = versions.withColumn("_customer_from", F.col("valid_from"))
+    return Versions.of(starts, "customer_id", ["_customer_from"])
+
+
 def with_order_keys(
     orders: DataFrame, customers: Versions | None = None, employees: DataFrame | None = None
 ) -> DataFrame:
@@ -248,9 +264,13 @@ def with_order_keys(
 def with_product_costs(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Add the product's key and ``columns``, and cost and margin at its current unit cost."""
     costs = products.select("product_id", "product_key", "unit_cost", *columns)
+    return _with_margin(lookup(lines, costs, "product_id"))
+
+
+def _with_margin(lines: DataFrame) -> DataFrame:
     cost = F.col("quantity") * F.col("unit_cost")
     amounts = {"cost_amount": cents(cost), "margin_amount": cents(F.col("net_amount") - cost)}
-    return lookup(lines, costs, "product_id").withColumns(amounts).drop("unit_cost")
+    return lines.withColumns(amounts).drop("unit_cost")
 
 
 def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -269,17 +289,51 @@ def fact_orders(
 ) -> DataFrame:
     """The transaction fact, one row per order line. An omitted input leaves its columns out.
 
-    Keys that hold for a whole order are found once per order, and products are joined while the
-    lines are still narrow. Payments and lines come last, and share one shuffle of the orders.
     ``carry`` names further columns of the order or the line to keep.
     """
-    orders = with_order_keys(orders, customers, employees)
+    return widen_fact(narrow_fact(items, orders, customers, products, employees, payments, carry))
+
+
+def narrow_fact(
+    items: DataFrame,
+    orders: DataFrame,
+    customers: Versions | None = None,
+    products: DataFrame | None = None,
+    employees: DataFrame | None = None,
+    payments: DataFrame | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The joins of :func:`fact_orders`, without what :func:`widen_fact` computes from each row.
+
+    Hashed keys and amounts are most of a row's bytes, so they are best added after the last
+    shuffle. What holds for a whole order is found once per order, and products are joined before
+    the header. Payments and lines come last, and share one shuffle of the orders.
+    """
+    orders = with_order_keys(orders, customers)
+    if employees is not None:
+        known = employees.selectExpr("employee_id", "employee_id AS _employee")
+        orders = lookup(orders, known, "employee_id")
     if payments is not None:
         orders = with_payments(orders, payments)
     if products is not None:
-        items = with_product_costs(items, products)
+        costs = products.selectExpr("product_id", "product_id AS _product", "unit_cost")
+        items = lookup(items.drop("net_amount"), costs, "product_id")
     lines = order_lines(items, orders)
-    return lines.select(*[name for name in FACT_COLUMNS if name in lines.columns], *carry)
+    if "_customer_from" in lines.columns:
+        lines = lines.withColumn("_customer", F.col("customer_id"))
+    wanted = (*FACT_COLUMNS, *chain(*_KEY_PARTS.values()), "unit_cost")
+    return lines.select(*[name for name in wanted if name in lines.columns], *carry)
+
+
+def widen_fact(lines: DataFrame) -> DataFrame:
+    """Give the rows of a :func:`narrow_fact` their keys and amounts. Other columns stay, last."""
+    for key, parts in _KEY_PARTS.items():
+        if parts[0] in lines.columns:
+            lines = lines.withColumn(key, surrogate_key(*parts)).drop(*parts)
+    if "unit_cost" in lines.columns:
+        lines = _with_margin(lines.select("*", net_amount()))
+    others = [name for name in lines.columns if name not in FACT_COLUMNS]
+    return lines.select(*[name for name in FACT_COLUMNS if name in lines.columns], *others)
 
 
 def event_facts(

@@ -14,7 +14,7 @@ from martsmith.operators.extracts import EXTRACTED_AT, Extracts
 from martsmith.operators.joins import lookup, needed_by
 from martsmith.operators.snapshots import HISTORY_LAYOUT
 from martsmith.plans import models
-from martsmith.scratch import fresh_folder
+from martsmith.scratch import fresh_folder, written
 from martsmith.sources import files
 from martsmith.sources.shop_schema import SOURCES
 from martsmith.sources.table import Layout, Table
@@ -46,6 +46,7 @@ class Shop:
         self._history_is_due = bool(warehouse_dir and run_time)
         self._warehouse_dir = warehouse_dir
         self._sources = dict(overrides or {})
+        self._derived_ranges: DataFrame | None = None
 
     @property
     def warehouse_dir(self) -> str:
@@ -115,16 +116,32 @@ class Shop:
         It is first brought up to the run time. Where no history is kept, this is what runs over
         the archived extracts and the source would give.
         """
-        if self._history_is_due:
-            models.CUSTOMER_SNAPSHOT.load(self.customer_history(), self.customer_runs())
-            self._history_is_due = False
-        if self._warehouse_dir and self.customer_history().exists():
+        if self._has_current_history():
             return self.customer_history().read()
         earlier = F.col(EXTRACTED_AT) < instant(self.run_time)
         current = Extracts.single(self.source("customers"), self.run_time).rows
         extracted = self.source("customer_extracts").where(earlier).unionByName(current)
         return models.CUSTOMER_SNAPSHOT.versions(extracted)
 
+    def version_ranges(self) -> DataFrame:
+        """When each of the :meth:`customer_versions` was valid, for a job that asks repeatedly.
+
+        Where no history is kept they are written once, so the extracts are compared only once.
+        """
+        columns = ["customer_id", "valid_from", "valid_to"]
+        if self._has_current_history():
+            return self.customer_history().read().select(*columns)
+        if self._derived_ranges is None:
+            self._derived_ranges = written(self.customer_versions().select(*columns), "versions")
+        return self._derived_ranges
+
+    def _has_current_history(self) -> bool:
+        """Bring the stored history up to the run time if that is due; tell whether there is one."""
+        if self._history_is_due:
+            models.CUSTOMER_SNAPSHOT.load(self.customer_history(), self.customer_runs())
+            self._history_is_due = False
+        return bool(self._warehouse_dir) and self.customer_history().exists()
+
     def customer_keys(self, batch: DataFrame | None = None) -> Versions:
         """The key and range of each customer version, or of those that a small ``batch`` needs."""
         versions = self.customer_versions()
@@ -150,9 +167,13 @@ class Shop:
 
     def fact_orders(self, carry: Sequence[str] = ()) -> DataFrame:
         """The whole order fact, with the further columns in ``carry``."""
-        dimensions = self.customer_keys(), self.dim_products(), self.dim_employees()
+        return models.widen_fact(self.narrow_fact(self.customer_versions(), carry))
+
+    def narrow_fact(self, versions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The whole order fact over customer ``versions``, for a table that widens on writing."""
+        dimensions = models.version_starts(versions), self.dim_products(), self.dim_employees()
         items, orders = self.order_items(), self.orders()
-        return models.fact_orders(items, orders, *dimensions, self.payments(), carry)
+        return models.narrow_fact(items, orders, *dimensions, self.payments(), carry)
 
     def facts_of(self, items: DataFrame, orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The fact rows of a few lines and their orders, from only what they refer to."""

@@ -11,7 +11,7 @@ import math
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -29,7 +29,17 @@ _MOST_RANGES_PER_LOAD = 4096
 _SMALL_FOLDER_BYTES = 16 << 20
 _MOST_SMALL_LOADS = 8
 
+# A rewrite copies a key range of this size or more as it lies. Smaller ones are arranged anew.
+LEAST_COPIED_BYTES = 1 << 20
+# A writing task sorts its rows, and has the memory for about this much Parquet.
+_COPIED_BYTES_PER_TASK = 32 << 20
+
+# Zstandard halves a hex key, which Snappy cannot shorten. The usual dictionary of 1 MB is full
+# after 30,000 of them, and Parquet then spells out every further one.
+_COMPACT_FILES = {"compression": "zstd", "parquet.dictionary.page.size": 16 << 20}
+
 Notes = Mapping[str, object]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,12 +49,14 @@ class Layout:
     ``partition`` is a folder column that the SQL expression ``derived_from`` computes on writing.
     ``spread`` says how rows reach the writing tasks: ``as_is`` without a shuffle, ``rebalance`` by
     partition with large ones split, or ``range`` into subfolders of disjoint ``sort_by`` ranges.
+    ``compact`` spends some time on smaller files, which pays where rows hold hashed keys.
     """
 
     partition: str | None = None
     derived_from: str | None = None
     sort_by: tuple[str, ...] = ()
     spread: Literal["as_is", "rebalance", "range"] = "as_is"
+    compact: bool = False
 
     @classmethod
     def by_key(cls, *key: str) -> Layout:
@@ -150,29 +162,43 @@ class Table:
             raise ValueError(f"{self.path} is spread over several loads; refresh it in full first")
         return f"{self.path}/{load}"
 
-    def stage(self, rows: DataFrame) -> Load:
-        """Write ``rows`` where no reader of the table looks."""
-        rows, folder = self.layout.with_partition(rows), f"{_LOAD}=v{uuid.uuid4().hex}"
-        writer = self.layout.arrange(rows).write.partitionBy(self.layout.levels)
-        writer.parquet(f"{self.path}/{folder}")
-        return Load(folder, rows.schema)
+    def stage(self, rows: DataFrame, widen: Step | None = None) -> Load:
+        """Write ``rows`` where no reader of the table looks.
+
+        ``widen`` computes columns in the writing tasks, which keeps them out of the shuffle. It has
+        to work row by row, and pass on the columns that it does not know.
+        """
+        widen = widen or (lambda same: same)
+        folder = self._write(widen(self.layout.arrange(self.layout.with_partition(rows))))
+        return Load(folder, self.layout.with_partition(widen(rows)).schema)
 
     def publish(self, load: Load, notes: Notes | None = None) -> None:
         """Switch readers to exactly the rows of ``load``."""
         self._switch({}, load, notes)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Table:
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, widen: Step | None = None
+    ) -> Table:
         """Full refresh. ``rows`` may be computed from this same table."""
-        self.publish(self.stage(rows), notes)
+        self.publish(self.stage(rows, widen), notes)
         return self
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Add ``rows``, creating the table if need be."""
         return self.rewrite([], rows, notes) if self.exists() else self.replace(rows, notes)
 
-    def rewrite(self, old: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Table:
+    def rewrite(
+        self,
+        old: Collection[str],
+        rows: DataFrame,
+        notes: Notes | None = None,
+        staying: Step | None = None,
+    ) -> Table:
         """Put ``rows`` in the place of the ``old`` folders.
 
+        ``staying`` filters any part of the old rows down to those that remain as they are. These
+        are in order already, so key ranges are copied rather than shuffled again.
+
         Where small loads have piled up in a partition, they are written along with ``rows``, so a
         stream of batches does not leave ever more folders to list.
         """
@@ -184,10 +210,32 @@ class Table:
         kept = sizes.keys() - old
         if piled_up := _piled_up([name for name in kept if sizes[name] < _SMALL_FOLDER_BYTES]):
             rows = rows.unionByName(self.read_folders(piled_up))
-        load = self.stage(rows.select(*types))
-        self._switch({name: sizes[name] for name in sorted(kept - piled_up)}, load, notes)
+        folders = {name: sizes[name] for name in sorted(kept - piled_up)}
+        if staying:
+            ranges = old if self.layout.spread == "range" else ()
+            copied = {name: sizes[name] for name in ranges if sizes[name] >= LEAST_COPIED_BYTES}
+            per_job = _COPIED_BYTES_PER_TASK * self.spark.sparkContext.defaultParallelism
+            for group in _in_groups(copied, per_job):
+                folders |= self._sizes(self._copy(group, staying))
+            if others := set(old) - copied.keys():
+                rows = rows.unionByName(staying(self.read_folders(others)))
+        self._switch(folders, self.stage(rows.select(*types)), notes)
         return self
 
+    def _copy(self, folders: Collection[str], staying: Step) -> str:
+        """Write the ``staying`` rows of key ranges to a new load, each range to its own folder."""
+        stored = self._files(folders, self._schema())
+        # Each load numbers its own ranges, so those of different loads need numbers that differ.
+        rows = staying(stored.withColumn(_RANGE, F.hash(_LOAD, _RANGE)).drop(_LOAD))
+        rows = rows.select(*stored.drop(_LOAD).columns)
+        return self._write(rows.sortWithinPartitions(*self.layout.levels, *self.layout.sort_by))
+
+    def _write(self, arranged: DataFrame) -> str:
+        folder, layout = f"{_LOAD}=v{uuid.uuid4().hex}", self.layout
+        writer = arranged.write.partitionBy(layout.levels)
+        writer.options(**_COMPACT_FILES if layout.compact else {}).parquet(f"{self.path}/{folder}")
+        return folder
+
     def _current(self) -> dict:
         current = self._pointer.get()
         if current is None:
@@ -197,26 +245,40 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._current()["schema"])
 
-    def _switch(self, kept: dict[str, int], load: Load, notes: Notes | None) -> None:
+    def _sizes(self, load: str) -> dict[str, int]:
+        """The bytes in each folder of a load."""
         levels = "/*=*" * len(self.layout.levels)
         file_system, table = hadoop_path(self.spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path))
-        sizes = dict(kept)
-        for status in file_system.globStatus(table.suffix(f"/{load.folder}{levels}")):
+        sizes = {}
+        for status in file_system.globStatus(table.suffix(f"/{load}{levels}")):
             folder = status.getPath()
-            name = load.folder + folder.toString().rpartition(load.folder)[2]
+            name = load + folder.toString().rpartition(load)[2]
             sizes[name] = file_system.getContentSummary(folder).getLength()
+        return sizes
+
+    def _switch(self, kept: dict[str, int], load: Load, notes: Notes | None) -> None:
         self._pointer.set(
             {
                 "load": load.folder,
-                "folders": sizes,
+                "folders": kept | self._sizes(load.folder),
                 "schema": load.schema.jsonValue(),
                 "notes": {**self.notes(), **(notes or {})},
             }
         )
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        return self._files(folders, schema).drop(_LOAD, _RANGE)
+
+    def _files(self, folders: Collection[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop(_LOAD, _RANGE)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+
+def _in_groups(sizes: Mapping[str, int], most_bytes: int) -> Iterator[list[str]]:
+    """The folders in about equal groups, as few as keep each near ``most_bytes`` or below."""
+    by_size = sorted(sizes, key=sizes.get)
+    count = min(len(by_size), math.ceil(sum(sizes.values()) / most_bytes))
+    return (by_size[first::count] for first in range(count))
 
 
 def _piled_up(folders: list[str]) -> set[str]:
