@@ -144,10 +144,9 @@ class Shop:
 
     def customer_keys(self, batch: DataFrame | None = None) -> Versions:
         """The key and range of each customer version, or of those that a small ``batch`` needs."""
-        versions = self.customer_versions()
-        if batch is not None:
-            versions = needed_by(versions, batch, "customer_id")
-        return models.version_keys(versions)
+        if batch is None:
+            return models.version_keys(self.customer_versions())
+        return models.version_keys(needed_by(self.version_ranges(), batch, "customer_id"))
 
     def dim_customers(self) -> DataFrame:
         """The customer dimension."""

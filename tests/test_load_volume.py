@@ -80,3 +80,10 @@ def test_a_first_load_computes_keys_and_amounts_after_its_shuffle(spark, odd_sho
     assert [columns & COMPUTED for columns, _ in shuffled] == [set()]
     assert all(file.endswith(".zstd.parquet") for file in files(table))
     assert_matches_sql(table.read().drop("updated_at"), sql_for("fact_orders"), odd_shop)
+
+
+def test_batches_do_not_compare_the_customer_extracts_again(spark, odd_shop):
+    shop = Shop(spark, odd_shop)
+    batches = incremental.deliveries(shop.source("order_feed"), incremental.COLLECTION_TIMES)
+    (read,) = {frozenset(shop.customer_keys(batch).blocks.inputFiles()) for batch in batches}
+    assert not any("customer_extracts" in file for file in read)
