@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.money import ONE_CENT, cents, or_zero
 from martsmith.operators.joins import lookup
+from martsmith.operators.sizing import spread
 from martsmith.plans.models import FACT_ORDERS, order_payments, order_totals
 from martsmith.quality.checks import (
     Check,
@@ -47,7 +48,7 @@ def mismatched_payments(
 
     This catches join fan-out and wrong formulas, which leave every single row looking valid.
     """
-    totals = order_totals(lines).join(billable(orders), "order_id", "left_semi")
+    totals = order_totals(lines).join(spread(billable(orders), "order_id"), "order_id", "left_semi")
     captured = payments.select("order_id", F.col("amount").alias("amount_paid"))
     differs = F.abs(F.col("net_amount_total") - F.col("amount_paid")) > F.lit(tolerance)
     mismatched = lookup(captured, totals, "order_id", "inner", where=differs)
