@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.dates import date_key, instant
 from martsmith.operators.effective import known_before
-from martsmith.operators.joins import lookup, needed_by
+from martsmith.operators.joins import lookup, matching, needed_by
 from martsmith.operators.merge import HighWaterMark, MergeResult, merge, upsert, write_changes
 from martsmith.operators.rows import fill_nulls, latest
 from martsmith.plans import models
@@ -79,18 +79,19 @@ class ChangedOrderLoader:
         notes = {"load_run": number or self.table.notes().get("load_run", 0) + 1}
         added = {"load_run": F.lit(notes["load_run"]), REKEYED: F.lit(False)}
         shop, carry = self.shop, ["customer_id", "updated_at"]
-        versions = shop.customer_versions()
+        versions = shop.version_ranges()
         payments_read = {_PAYMENTS_READ_AT: shop.run_time.isoformat()}
         if self.table.exists():
             orders = self._mark.past(shop.orders())
-            with cached(lookup(shop.order_items(), orders, "order_id", "left_semi")) as items:
+            with cached(matching(shop.order_items(), orders, "order_id")) as items:
                 facts = shop.facts_of(items, orders, carry).withColumns(added)
                 merged = self._mark.merge(facts, "order_item_id", notes)
             self._merge_payments(payments_read)
             result = RunResult(merged, catch_up_with_history(self.table, versions).count())
         else:
-            facts = shop.fact_orders(carry).withColumns(added)
-            result = RunResult(self._mark.load(facts, notes | payments_read | keyed_to(versions)), 0)
+            facts = shop.narrow_fact(versions, carry).withColumns(added)
+            progress = notes | payments_read | keyed_to(versions)
+            result = RunResult(self._mark.load(facts, progress, models.widen_fact), 0)
         log.info("%s, run %d: %s", self.table.path, notes["load_run"], result)
         return result
 

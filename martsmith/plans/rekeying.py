@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.dates import date_key_of, date_of_key, instant
-from martsmith.operators.joins import needed_by
+from martsmith.operators.joins import candidates_for, needed_by
 from martsmith.operators.merge import write_changes
 from martsmith.plans import models
 from martsmith.scratch import written
@@ -59,7 +59,7 @@ def repair_customer_keys(
     ``customers`` has each ``customer_id`` once. ``lines`` narrows the search to a part of
     ``table.locate()``. If the table has a ``rekeyed`` column, it is set on the repaired lines.
     """
-    lines = table.locate() if lines is None else lines
+    lines = candidates_for(table.locate() if lines is None else lines, customers, "customer_id")
     theirs = (
         lines.join(customers, "customer_id", "left_semi")
         .withColumnRenamed("customer_key", "old_customer_key")

@@ -87,3 +87,16 @@ def test_batches_do_not_compare_the_customer_extracts_again(spark, odd_shop):
     batches = incremental.deliveries(shop.source("order_feed"), incremental.COLLECTION_TIMES)
     (read,) = {frozenset(shop.customer_keys(batch).blocks.inputFiles()) for batch in batches}
     assert not any("customer_extracts" in file for file in read)
+
+
+def test_an_order_load_starts_narrow_and_can_be_rekeyed(spark, odd_shop, as_if_large, shuffled):
+    shop = Shop(spark, odd_shop)
+    loader = incremental.ChangedOrderLoader(shop)
+    loader.run()
+    assert [columns & COMPUTED for columns, _ in shuffled] == [set()]
+    table, fact = loader.table, loader.table.read()
+    customer = fact.where("customer_key IS NOT NULL").agg(F.min("customer_id").alias("customer_id"))
+    theirs = F.col("customer_id").eqNullSafe(customer.first()[0])
+    table.replace(fact.withColumn("customer_key", F.when(~theirs, F.col("customer_key"))))
+    assert not rekeying.repair_customer_keys(table, shop.version_ranges(), customer).isEmpty()
+    assert bag(table.read()) == bag(fact.withColumn("rekeyed", theirs))
