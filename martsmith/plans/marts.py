@@ -114,7 +114,8 @@ def fact_orders(
     """Order-line fact with exact revenue, cost and margin, keyed to the customer as they were."""
     shop = Shop(spark, source_dir, warehouse_dir, run_time=run_time)
     table = shop.table("marts", "fact_orders", models.FACT_LAYOUT)
-    return table.replace(shop.fact_orders()).read()
+    lines = shop.narrow_fact(shop.customer_versions())
+    return table.replace(lines, widen=models.widen_fact).read()
 
 
 def fact_date_range(
@@ -131,7 +132,7 @@ def fact_date_range(
     shop = Shop(spark, source_dir, warehouse_dir)
     table = shop.table("marts", "fact_orders", models.FACT_LAYOUT)
     if warehouse_dir is None:
-        table.replace(shop.fact_orders())
+        table.replace(shop.narrow_fact(shop.customer_versions()), widen=models.widen_fact)
     return table.read(models.ordered_between(first_day, last_day))
 
 

@@ -76,11 +76,21 @@ class CustomerHistoryModel(Model):
         models.CUSTOMER_SNAPSHOT.load(warehouse.table(self.name), runs)
 
 
+class FactModel(Model):
+    """A model whose ``define`` gives a narrow fact, which is widened only after its shuffles."""
+
+    def compute(self, warehouse: Warehouse) -> DataFrame:
+        return models.widen_fact(super().compute(warehouse))
+
+    def store(self, warehouse: Warehouse) -> None:
+        warehouse.table(self.name).replace(super().compute(warehouse), widen=models.widen_fact)
+
+
 def _fact_orders(
     items: DataFrame, orders: DataFrame, customers: DataFrame, *others: DataFrame
 ) -> DataFrame:
     """Payments join last. Taking them from the enriched orders would shuffle by order twice."""
-    return models.fact_orders(items, orders, models.customer_keys(customers), *others)
+    return models.narrow_fact(items, orders, models.version_starts(customers), *others)
 
 
 # The models in stages. Those of one stage need only earlier stages, and are built side by side.
@@ -115,7 +125,7 @@ STAGES: tuple[tuple[Model, ...], ...] = (
         ),
     ),
     (
-        Model(
+        FactModel(
             "fact_orders",
             "marts",
             _fact_orders,

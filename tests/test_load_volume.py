@@ -100,3 +100,10 @@ def test_an_order_load_starts_narrow_and_can_be_rekeyed(spark, odd_shop, as_if_l
     table.replace(fact.withColumn("customer_key", F.when(~theirs, F.col("customer_key"))))
     assert not rekeying.repair_customer_keys(table, shop.version_ranges(), customer).isEmpty()
     assert bag(table.read()) == bag(fact.withColumn("rekeyed", theirs))
+
+
+def test_a_build_computes_keys_and_amounts_after_its_shuffle(spark, odd_shop, shuffled):
+    warehouse = Warehouse(Shop(spark, odd_shop))
+    warehouse.build(checks=())
+    assert [columns & COMPUTED for columns, _ in shuffled] == [set()]
+    assert_matches_sql(warehouse.read("fact_orders"), sql_for("fact_orders"), odd_shop)
