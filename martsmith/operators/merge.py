@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.columns import ColumnLike, Names, all_of, any_of, names
 from martsmith.functions.dates import instant
 from martsmith.operators.joins import lookup, matching, sift
+from martsmith.operators.sizing import is_small
 from martsmith.scratch import cached
 from martsmith.sources.table import FILE, Notes, Step, Table, folder_of
 
@@ -163,11 +164,13 @@ def merge(
     with cached(batch):
         located = table.locate(_range_of(table, batch, key))
         keys = batch.select(*key, *[name for name in batch.columns if name not in located.columns])
-        folders = _rows_per_folder(lookup(located, keys, key, "left_semi", where))
-        stored = table.read_folders(folders)
+        folders = _rows_per_folder(matching(located, keys, key, where))
+        stored, staying = table.read_folders(folders), None
+        if not is_small(stored):
+            stored, staying = sift(stored, keys, key)[0], lambda old: sift(old, keys, key)[1]
         merged = combine(lookup(stored, keys, key, "inner", where), batch)
         untouched = lookup(stored, keys, key, "left_anti", where)
-        table.rewrite(folders, untouched.unionByName(merged), notes)
+        table.rewrite(folders, untouched.unionByName(merged), notes, staying)
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:

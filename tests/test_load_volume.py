@@ -102,6 +102,21 @@ def test_an_order_load_starts_narrow_and_can_be_rekeyed(spark, odd_shop, as_if_l
     assert bag(table.read()) == bag(fact.withColumn("rekeyed", theirs))
 
 
+def test_a_conditional_merge_shuffles_only_the_rows_of_its_keys(ranges, shuffled, monkeypatch):
+    """The touched folders count as large together, while each of them is small."""
+    largest = max(Path(urlparse(file).path).stat().st_size for file in files(ranges))
+    monkeypatch.setattr("martsmith.operators.sizing.SMALL_SOURCE_BYTES", largest)
+    monkeypatch.setattr("martsmith.sources.table._COPIED_BYTES_PER_TASK", 1)
+
+    def raised(stored, _batch):
+        return stored.select("id", F.col("wanted").alias("version"))
+
+    batch = frame("id long, wanted int", [(0, 2), (2, 0), (999, 2)])
+    merge(ranges, batch, "id", raised, where=F.expr("version != wanted"))
+    assert [count for _, count in shuffled] == [3]
+    assert bag(ranges.read()) == bag((n, 2 * (n in (0, 999))) for n in range(1000))
+
+
 def test_a_build_computes_keys_and_amounts_after_its_shuffle(spark, odd_shop, shuffled):
     warehouse = Warehouse(Shop(spark, odd_shop))
     warehouse.build(checks=())
