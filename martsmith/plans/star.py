@@ -15,6 +15,7 @@ from martsmith.operators.effective import Versions
 from martsmith.operators.joins import lookup
 from martsmith.operators.normalize import snowflake
 from martsmith.operators.rows import fill_nulls
+from martsmith.operators.sizing import spread
 from martsmith.plans import models
 from martsmith.plans.shop import Shop
 from martsmith.plans.warehouse import Warehouse
@@ -58,7 +59,7 @@ class StoredStar:
         sales = self.sales()
         for dimension in labels:
             sales = lookup(sales, dimension, dimension.columns[0])
-        return sales
+        return spread(sales, "order_id")
 
 
 class DerivedStar:
@@ -97,7 +98,7 @@ class DerivedStar:
         regions = Versions.of(customers, "customer_id", ["customer_region"])
         orders = lookup(models.with_order_keys(shop.orders(), regions), employees, "employee_id")
         items = models.with_product_costs(shop.order_items(), self.products(), "category")
-        return _dated(models.order_lines(items, orders), shop.dim_date())
+        return _dated(models.order_lines(items, spread(orders, "order_id")), shop.dim_date())
 
 
 def star_revenue(

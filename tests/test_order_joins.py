@@ -14,3 +14,7 @@ def assert_orders_stay_spread(spark, source_dir, job):
 
 def test_reconciliation_totals_few_orders_per_task(spark, odd_shop, as_if_large):
     assert_orders_stay_spread(spark, odd_shop, "check_reconciliation")
+
+
+def test_margins_count_few_orders_per_task(spark, odd_shop, as_if_large):
+    assert_orders_stay_spread(spark, odd_shop, "star_margin_by_region")
