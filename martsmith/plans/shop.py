@@ -12,6 +12,7 @@ from martsmith.functions.dates import instant
 from martsmith.operators.effective import Versions
 from martsmith.operators.extracts import EXTRACTED_AT, Extracts
 from martsmith.operators.joins import lookup, needed_by
+from martsmith.operators.sizing import spread
 from martsmith.operators.snapshots import HISTORY_LAYOUT
 from martsmith.plans import models
 from martsmith.scratch import fresh_folder, written
@@ -88,7 +89,7 @@ class Shop:
 
     def order_lines(self) -> DataFrame:
         """The staged lines beside their staged headers."""
-        return models.order_lines(self.order_items(), self.orders())
+        return models.order_lines(self.order_items(), spread(self.orders(), "order_id"))
 
     def orders_with_totals(self) -> DataFrame:
         """The orders that have lines. Lines are summed before the join, so no order is hot."""

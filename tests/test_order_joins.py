@@ -18,3 +18,7 @@ def test_reconciliation_totals_few_orders_per_task(spark, odd_shop, as_if_large)
 
 def test_margins_count_few_orders_per_task(spark, odd_shop, as_if_large):
     assert_orders_stay_spread(spark, odd_shop, "star_margin_by_region")
+
+
+def test_conversion_groups_few_purchases_per_task(spark, odd_shop, as_if_large):
+    assert_orders_stay_spread(spark, odd_shop, "view_to_order_conversion")
