@@ -77,16 +77,21 @@ class CustomerHistoryModel(Model):
 
 
 class FactModel(Model):
-    """A model whose ``define`` gives a narrow fact, which is widened only after its shuffles."""
-
-    def compute(self, warehouse: Warehouse) -> DataFrame:
-        return models.widen_fact(super().compute(warehouse))
+    """The order fact. Unless it is redefined, it is widened only after its shuffles."""
 
     def store(self, warehouse: Warehouse) -> None:
-        warehouse.table(self.name).replace(super().compute(warehouse), widen=models.widen_fact)
+        if self.define is _fact_orders:
+            lines = _narrow_fact(*map(warehouse.read, self.inputs))
+            warehouse.table(self.name).replace(lines, widen=models.widen_fact)
+        else:
+            super().store(warehouse)
+
+
+def _fact_orders(*inputs: DataFrame) -> DataFrame:
+    return models.widen_fact(_narrow_fact(*inputs))
 
 
-def _fact_orders(
+def _narrow_fact(
     items: DataFrame, orders: DataFrame, customers: DataFrame, *others: DataFrame
 ) -> DataFrame:
     """Payments join last. Taking them from the enriched orders would shuffle by order twice."""
