@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import any_of
+from martsmith.operators import bitmaps
 from martsmith.operators.joins import lookup
 from martsmith.operators.rows import summary_table, union_all
-from martsmith.operators.sizing import spread
+from martsmith.operators.sizing import is_small, spread
 
 Tables = Callable[[str], DataFrame]
 
@@ -83,19 +84,31 @@ class ParentCheck(Check):
     parent_column: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        return lookup(self._children(tables), self._parent_keys(tables), self.column, "left_anti")
+        known = self._distinct(self._parents(tables))
+        return lookup(self._children(tables), known, self.column, "left_anti")
 
     def tally(self, tables: Tables) -> DataFrame:
-        """Count the rows of each key first, so that only distinct keys meet the parent."""
-        keys = self._children(tables).groupBy(self.column).agg(F.count("*").alias("failures"))
-        return keys.join(self._parent_keys(tables), self.column, "left_anti")
+        """Count the rows of each key first, so that only distinct keys meet the parent.
+
+        Many ids are compared as bitmaps, and counted only where those show an orphan.
+        """
+        key, children, parents = self.column, self._children(tables), self._parents(tables)
+        if _many_ids(children, key) and bitmaps.holds_ids(parents, key):
+            suspect = bitmaps.blocks_with_orphans(children, parents, key)
+            children = bitmaps.candidates_in(children, suspect, key)
+            parents = bitmaps.candidates_in(parents, suspect, key)
+        keys = children.groupBy(key).agg(F.count("*").alias("failures"))
+        return keys.join(self._distinct(parents), key, "left_anti")
 
     def _children(self, tables: Tables) -> DataFrame:
         return tables(self.table).where(F.isnotnull(self.column))
 
-    def _parent_keys(self, tables: Tables) -> DataFrame:
+    def _parents(self, tables: Tables) -> DataFrame:
         keys = tables(self.parent).select(self.parent_column).toDF(self.column)
-        return spread(keys.where(F.isnotnull(self.column)), self.column).distinct()
+        return keys.where(F.isnotnull(self.column))
+
+    def _distinct(self, parents: DataFrame) -> DataFrame:
+        return spread(parents, self.column).distinct()
 
 
 def not_null(table: str, column: str) -> RowCheck:
@@ -118,6 +131,9 @@ def unique(table: str, column: str) -> Check:
 
     def repeated(tables: Tables) -> DataFrame:
         filled = tables(table).where(F.col(column).isNotNull())
+        if _many_ids(filled, column):
+            suspect = bitmaps.blocks_with_repeats(filled, column)
+            filled = bitmaps.candidates_in(filled, suspect, column)
         return _occurrences(spread(filled, column), column).where("occurrences > 1")
 
     return QueryCheck(table, column, "unique", repeated)
@@ -139,6 +155,10 @@ def relationships(
     return ParentCheck(table, column, name, parent, parent_column or column)
 
 
+def _many_ids(rows: DataFrame, column: str) -> bool:
+    return bitmaps.holds_ids(rows, column) and not is_small(rows)
+
+
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("occurrences"))
 

@@ -1,7 +1,10 @@
 """Building small DataFrames, and comparing results."""
 
 import importlib
+import io
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -80,3 +83,12 @@ def assert_matches_sql(result, sql, source_dir):
 def plan_of(rows):
     """The physical plan as text; the adaptive final one once ``rows`` were collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(rows):
+    """How many rows the shuffles of a collected DataFrame moved, each to three digits."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", plan.getvalue())
+    assert counts
+    return sum(map(float, counts))
