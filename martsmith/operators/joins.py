@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.columns import Names, names
 from martsmith.functions.dates import instant, seconds_between
-from martsmith.operators.sizing import is_small
+from martsmith.operators.sizing import is_small, spread
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -44,6 +44,33 @@ def lookup(
     return rows.join(keyed.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def with_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Look ``facts`` up, in the given order, in the dimension that each key was taken from.
+
+    A key has to be null or occur in its dimension. Hashed keys are most of a fact's bytes, so a
+    large fact is joined on a 64-bit code of each text key, and gets the key back from the
+    dimension. If two rows of a dimension share a code, it is joined on the key itself.
+    """
+    on, is_large = {key: key for key in dimensions}, not is_small(facts)
+    for key, dimension in dimensions.items():
+        if is_large and (key, "string") in facts.dtypes and _codes_differ(dimension, key):
+            on[key] = f"_{key}_code"
+            facts = facts.withColumn(on[key], _code(key)).drop(key)
+    for key, dimension in dimensions.items():
+        coded = dimension if on[key] == key else dimension.withColumn(on[key], _code(key))
+        facts = lookup(facts, coded, on[key])
+    return facts.drop(*set(on.values()) - set(dimensions))
+
+
+def _code(key: str) -> Column:
+    return F.when(F.isnotnull(key), F.xxhash64(key))
+
+
+def _codes_differ(dimension: DataFrame, key: str) -> bool:
+    codes = spread(dimension.select(_code(key).alias("_code")).dropna(), "_code")
+    return codes.groupBy("_code").count().where("count > 1").isEmpty()
+
+
 def needed_by(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``dimension``, with few rows per key, whose ``key`` occurs in ``batch``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import TOTAL, total
-from martsmith.operators.joins import lookup
+from martsmith.operators.joins import lookup, with_dimensions
 from martsmith.operators.rows import labelled_union, row_counts, summary_table
 from martsmith.plans.rules import KNOWN_EMPLOYEE_REGION, WAREHOUSE_CHECKS
 from martsmith.plans.shop import RUN_TIME, Shop
@@ -65,15 +65,14 @@ def warehouse_first_build(
     warehouse.build(checks=())
 
     read = warehouse.read
+    # Products come before customers, whose longer columns then pass through no further shuffle.
     dimensions = {
-        "customer_key": read("dim_customers").withColumnRenamed("full_name", "customer_name"),
         "product_key": read("dim_products").select("product_key", "sku"),
+        "customer_key": read("dim_customers").withColumnRenamed("full_name", "customer_name"),
         "employee_key": read("dim_employees").selectExpr("employee_key", "full_name employee_name"),
         "order_date_key": read("dim_date").withColumnRenamed("date_key", "order_date_key"),
     }
-    star = read("fact_orders")
-    for key, dimension in dimensions.items():
-        star = lookup(star, dimension, key)
+    star = with_dimensions(read("fact_orders"), dimensions)
     described = ["customer_key", "customer_name", "region", "sku", "employee_name", "date_day"]
     return star.select("order_item_id", *described, "net_amount", "margin_amount")
 
