@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
+from martsmith.plans.builds import warehouse_build
 from martsmith.quality.checks import relationships, run_checks, unique
-from tests.support import bag, frame, rows_shuffled
+from tests.support import assert_matches_sql, bag, frame, plan_of, rows_shuffled, sql_for
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -41,3 +42,17 @@ def test_null_negative_and_scattered_ids_are_judged_exactly(spark, monkeypatch,
         "unique": sum(count > 1 for count in Counter(ids).values()),
         "relationships": sum(value not in known for value in ids),
     }
+
+
+def test_a_large_build_checks_its_ids_as_bitmaps(spark, small_shop, monkeypatch):
+    as_bitmaps = set()
+
+    def watched(session, tables, checks):
+        report = run_checks(session, tables, checks)
+        if "partial_bit_or" in plan_of(report):
+            as_bitmaps.add(checks[0].table)
+        return report
+
+    monkeypatch.setattr("martsmith.quality.gate.run_checks", watched)
+    assert_matches_sql(warehouse_build(spark, small_shop), sql_for("warehouse_build"), small_shop)
+    assert {"stg_orders", "stg_order_items", "stg_payments", "fact_orders"} <= as_bitmaps
