@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.money import TOTAL, total
+from martsmith.operators.bitmaps import holds_ids, id_blocks, ids_in_block
 from martsmith.operators.joins import lookup, with_dimensions
 from martsmith.operators.rows import labelled_union, row_counts, summary_table
 from martsmith.plans.rules import KNOWN_EMPLOYEE_REGION, WAREHOUSE_CHECKS
@@ -154,10 +155,17 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct keys and revenue of each stored table, which show whether it is complete."""
 
     def totals(name: str) -> DataFrame:
-        revenue = total("net_amount") if name == "fact_orders" else F.lit(None).cast(TOTAL)
-        return warehouse.read(name).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(*TABLE_KEYS[name]).alias("distinct_keys"),
+        rows, key, is_fact = warehouse.read(name), TABLE_KEYS[name], name == "fact_orders"
+        row_count, distinct_keys = F.count("*"), F.count_distinct(*key)
+        if is_fact and holds_ids(rows, *key):
+            # Counting distinct lines would shuffle each of them, with its own subtotals.
+            subtotals = F.count("*").alias("lines"), F.sum("net_amount").alias("net_amount")
+            rows = id_blocks(rows, *key, *subtotals)
+            row_count, distinct_keys = (F.zeroifnull(F.sum(n)) for n in ("lines", ids_in_block()))
+        revenue = total("net_amount") if is_fact else F.lit(None).cast(TOTAL)
+        return rows.agg(
+            row_count.alias("row_count"),
+            distinct_keys.alias("distinct_keys"),
             revenue.alias("net_amount_total"),
         )
 

@@ -8,9 +8,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from martsmith.operators.extracts import Extracts
+from martsmith.operators.joins import candidates_for
 from martsmith.operators.snapshots import HISTORY_LAYOUT
 from martsmith.plans import models
 from martsmith.plans.rules import WAREHOUSE_CHECKS
@@ -79,6 +80,19 @@ class CustomerHistoryModel(Model):
 class FactModel(Model):
     """The order fact. Unless it is redefined, it is widened only after its shuffles."""
 
+    def compute(self, warehouse: Warehouse, of_orders: Column | None = None) -> DataFrame:
+        """The whole fact, or the rows of the staged orders that meet the condition ``of_orders``.
+
+        Filtering the result instead would still shuffle the lines and payments of every order.
+        """
+        if of_orders is None:
+            return super().compute(warehouse)
+        inputs = {name: warehouse.read(name) for name in self.inputs}
+        inputs["stg_orders"] = inputs["stg_orders"].where(of_orders)
+        for name in ("stg_order_items", "stg_payments"):
+            inputs[name] = candidates_for(inputs[name], inputs["stg_orders"], "order_id")
+        return self.define(*inputs.values())
+
     def store(self, warehouse: Warehouse) -> None:
         if self.define is _fact_orders:
             lines = _narrow_fact(*map(warehouse.read, self.inputs))
