@@ -18,6 +18,14 @@ def surrogate_key(first: ColumnLike, *rest: ColumnLike) -> Column:
     return F.md5(F.concat(*pieces))
 
 
+def packed_key(key: ColumnLike) -> Column:
+    """Bytes that are equal exactly when the texts are. A :func:`surrogate_key` takes 17, not 32."""
+    text = column(key)
+    digest = F.concat(F.lit(b"\0"), F.unhex(text))
+    other = F.concat(F.lit(b"\1"), text.cast("binary"))
+    return F.when(text.rlike(r"\A[0-9a-f]{32}\z"), digest).otherwise(other)
+
+
 def row_hash(*values: ColumnLike) -> Column:
     """A SHA-256 that is equal for two rows exactly when all their ``values`` are.
 

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martsmith.functions.columns import any_of
 from martsmith.operators.effective import as_of
 from martsmith.operators.extracts import EXTRACTED_AT, Extracts, loaded_through
 from martsmith.operators.merge import insert_new, upsert
@@ -35,8 +36,9 @@ class OnDifference:
 
     def opens(self, sightings: WindowSpec) -> Column:
         """Whether a row begins a version."""
-        values = F.struct(*self.tracked)
-        return ~values.eqNullSafe(F.lag(values).over(sightings))
+        # A struct of the columns would be built before the shuffle, and carry each a second time.
+        differs = [~F.col(name).eqNullSafe(F.lag(name).over(sightings)) for name in self.tracked]
+        return any_of([F.row_number().over(sightings) == 1, *differs])
 
     def recorded(self, history: DataFrame, run_time: datetime) -> DataFrame:
         """The versions against which a repeat of the run at ``run_time`` opens nothing."""

@@ -81,6 +81,13 @@ _KEY_PARTS = {
     "product_key": ("_product",),
     "employee_key": ("_employee",),
 }
+# The columns of a narrow fact are grouped by what they describe. A shuffle then compresses all
+# that the lines of an order share as one repeat, rather than as many short ones.
+_NARROW_COLUMNS = (
+    ("discount_pct", "quantity", "unit_price", "unit_cost", "_product", "order_item_id"),
+    ("order_id", "amount_paid", "_customer", "_customer_from", "_employee"),
+    ("days_to_ship", "order_date_key", "order_status", "channel"),
+)
 
 
 def exact_line_amount() -> Column:
@@ -321,7 +328,7 @@ def narrow_fact(
     lines = order_lines(items, orders)
     if "_customer_from" in lines.columns:
         lines = lines.withColumn("_customer", F.col("customer_id"))
-    wanted = (*FACT_COLUMNS, *chain(*_KEY_PARTS.values()), "unit_cost")
+    wanted = dict.fromkeys(chain(*_NARROW_COLUMNS, FACT_COLUMNS))
     return lines.select(*[name for name in wanted if name in lines.columns], *carry)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.columns import any_of
+from martsmith.functions.keys import packed_key
 from martsmith.operators import bitmaps
 from martsmith.operators.joins import lookup
 from martsmith.operators.rows import summary_table, union_all
@@ -90,13 +91,17 @@ class ParentCheck(Check):
     def tally(self, tables: Tables) -> DataFrame:
         """Count the rows of each key first, so that only distinct keys meet the parent.
 
-        Many ids are compared as bitmaps, and counted only where those show an orphan.
+        Many ids are compared as bitmaps, and counted only where those show an orphan. Many text
+        keys are packed, since every task that meets a key sends it again.
         """
         key, children, parents = self.column, self._children(tables), self._parents(tables)
         if _many_ids(children, key) and bitmaps.holds_ids(parents, key):
             suspect = bitmaps.blocks_with_orphans(children, parents, key)
             children = bitmaps.candidates_in(children, suspect, key)
             parents = bitmaps.candidates_in(parents, suspect, key)
+        elif _many_texts(children, key) and (key, "string") in parents.dtypes:
+            packed = packed_key(key).alias(key)
+            children, parents = children.select(packed), parents.select(packed)
         keys = children.groupBy(key).agg(F.count("*").alias("failures"))
         return keys.join(self._distinct(parents), key, "left_anti")
 
@@ -159,6 +164,10 @@ def _many_ids(rows: DataFrame, column: str) -> bool:
     return bitmaps.holds_ids(rows, column) and not is_small(rows)
 
 
+def _many_texts(rows: DataFrame, column: str) -> bool:
+    return (column, "string") in rows.dtypes and not is_small(rows)
+
+
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("occurrences"))
 

@@ -92,3 +92,21 @@ def rows_shuffled(rows):
     counts = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", plan.getvalue())
     assert counts
     return sum(map(float, counts))
+
+
+def bytes_shuffled(rows):
+    """Collect ``rows``, and tell how many compressed bytes their shuffles wrote."""
+
+    def written_under(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written_under(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written_under(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written_under(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    total = written_under(rows._jdf.queryExecution().executedPlan())
+    assert total
+    return total
